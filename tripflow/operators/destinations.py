@@ -1,0 +1,195 @@
+"""Where one can go from an origin, and which of those places are cheapest and priciest.
+
+The unit of work is a *menu*: one row that holds, as arrays, a block of the destinations which an
+origin and a borough filter admit. A menu is scored and cut down to its best few entries within its
+row, so the hundreds of candidates behind each question are never shuffled or sorted as rows.
+"""
+
+import math
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tripflow.functions.labels import ALL_BOROUGHS, fare_label, zone_label
+from tripflow.functions.numeric import round_mean, to_cents
+from tripflow.models.serving import Model
+from tripflow.operators.lookups import as_lookup
+from tripflow.operators.pairs import with_route_distance
+from tripflow.operators.reshape import as_rows
+from tripflow.operators.zones import is_borough
+
+PLACES = 5
+SIDES = ("cheapest", "priciest")
+ZONES_PER_BLOCK = 300
+
+# All that a ranking depends on. In particular, the destination that was asked for plays no part.
+QUESTION = [
+    "pulocationid",
+    "borough_filter",
+    "hour",
+    "day_of_week",
+    "month_num",
+    "is_weekend",
+    "fleet_int",
+]
+
+
+def candidate_routes(
+    zones: DataFrame, distances: DataFrame, zones_per_block: int = ZONES_PER_BLOCK
+) -> DataFrame:
+    """Every route between two different zones, with the distance that a quote would use.
+
+    The size of this table follows from the zone list alone, not from trips or requests. Destinations
+    are hashed into blocks, which keeps menus short however long the list is.
+    """
+    n_blocks = max(1, math.ceil(zones.count() / zones_per_block))
+    origins = zones.selectExpr(
+        "locationid AS pulocationid", f"explode(sequence(0, {n_blocks - 1})) AS block"
+    )
+    blocked = _as_destinations(zones).withColumn("block", F.pmod(F.hash("dolocationid"), n_blocks))
+    routes = origins.join(blocked, "block").where("pulocationid != dolocationid")
+    return with_route_distance(routes, distances)
+
+
+def with_shortlists(
+    scenarios: DataFrame, candidates: DataFrame, fare_model: Model, places: int = PLACES
+) -> DataFrame:
+    """Add each scenario's ``cheapest`` and ``priciest`` destinations as arrays, best first.
+
+    Each different question is answered once. Their number is limited by the choices on the form, so
+    scoring stops growing with the requests. Both arrays are null if no destination qualifies.
+    """
+    menus = as_lookup(_menus(candidates, F.explode(_filters_that_admit("borough"))))
+    # A question is a few bytes but hundreds of predictions, so tasks are not sized by bytes here.
+    n_tasks = scenarios.sparkSession.sparkContext.defaultParallelism
+    questions = scenarios.select(*QUESTION).distinct().repartition(n_tasks, *QUESTION)
+    offers = questions.join(menus, ["pulocationid", "borough_filter"])
+    answers = as_lookup(_shortlists(offers, QUESTION, fare_model, places))
+    return scenarios.join(answers, QUESTION, "left")
+
+
+def rank_for_requests(
+    scenarios: DataFrame,
+    candidates: DataFrame,
+    zones: DataFrame,
+    fare_model: Model,
+    places: int = PLACES,
+) -> DataFrame:
+    """One row per scenario, side and place. Fares are compared in cents; ties go to the lower id."""
+    ranked = _ranks(with_shortlists(scenarios, candidates, fare_model, places), ["request_id"])
+    return ranked.join(_as_destinations(zones), "dolocationid", "left").select(
+        "request_id",
+        "side",
+        "place",
+        "dolocationid",
+        "zone",
+        "borough",
+        "trip_distance",
+        round_mean(F.col("trip_distance"), 2).alias("dist_mi"),
+        "fare",
+    )
+
+
+def rank_for_origins(
+    candidates: DataFrame,
+    zones: DataFrame,
+    fare_model: Model,
+    when: dict[str, Column],
+    places: int = PLACES,
+) -> DataFrame:
+    """The ranking from every zone at one ``departure``, with what a bar chart of it needs."""
+    offers = _menus(candidates, F.lit(ALL_BOROUGHS)).withColumns(when)
+    ranked = _ranks(_shortlists(offers, ["pulocationid"], fare_model, places), ["pulocationid"])
+    return ranked.join(_as_destinations(zones), "dolocationid", "left").select(
+        "pulocationid",
+        "side",
+        "place",
+        "dolocationid",
+        zone_label("zone").alias("zone_label"),
+        "fare",
+        fare_label("fare").alias("fare_label"),
+        "max_fare",
+    )
+
+
+def rank_into_boroughs(
+    candidates: DataFrame, fare_model: Model, when: dict[str, Column], places: int = PLACES
+) -> DataFrame:
+    """The ranking from every zone into each borough at one ``departure``."""
+    keys = ["pulocationid", "borough_filter"]
+    offers = _menus(candidates.where(is_borough("borough")), F.col("borough")).withColumns(when)
+    return _ranks(_shortlists(offers, keys, fare_model, places), keys).selectExpr(
+        "pulocationid", "borough_filter AS borough", "side", "place", "dolocationid", "fare"
+    )
+
+
+def _as_destinations(zones: DataFrame) -> DataFrame:
+    return zones.selectExpr("locationid AS dolocationid", "zone", "borough")
+
+
+def _filters_that_admit(borough: str) -> Column:
+    everywhere = F.lit(ALL_BOROUGHS)
+    return F.when(F.col(borough) != everywhere, F.array(borough, everywhere)).otherwise(
+        F.array(everywhere)
+    )
+
+
+def _menus(candidates: DataFrame, borough_filter: Column) -> DataFrame:
+    return (
+        candidates.withColumn("borough_filter", borough_filter)
+        .groupBy("pulocationid", "borough_filter", "block")
+        .agg(F.collect_list(F.struct("dolocationid", "trip_distance")).alias("menu"))
+        .selectExpr(
+            "pulocationid",
+            "borough_filter",
+            "menu.dolocationid AS ids",
+            "menu.trip_distance AS miles",
+        )
+    )
+
+
+def _shortlists(offers: DataFrame, keys: Sequence[str], model: Model, places: int) -> DataFrame:
+    """Per key, both sides' best entries (key, id, miles): first of each menu, then of all of them.
+
+    An entry's key is its fare on the cheap side and minus its fare on the pricey side, so that one
+    ascending sort puts the best first and settles ties by the lower id.
+    """
+    predictions = model.predict_each(dolocationid=F.col("ids"), trip_distance=F.col("miles"))
+    priced = offers.withColumn("fares", F.transform(predictions, to_cents))
+    sort_keys = {"cheapest": F.col("fares"), "priciest": F.transform("fares", lambda fare: -fare)}
+
+    def best(entries: Column) -> Column:
+        return F.slice(F.sort_array(entries), 1, places)
+
+    per_menu = priced.select(
+        *keys,
+        *(
+            best(F.arrays_zip(key.alias("key"), F.col("ids").alias("id"), "miles")).alias(side)
+            for side, key in sort_keys.items()
+        ),
+    )
+    merged = (best(F.flatten(F.collect_list(side))).alias(side) for side in SIDES)
+    return per_menu.groupBy(*keys).agg(*merged)
+
+
+def _ranks(shortlists: DataFrame, keys: Sequence[str]) -> DataFrame:
+    sides = as_rows({"side": F.lit(side), "entries": F.col(side)} for side in SIDES)
+    return (
+        shortlists.select(*keys, sides)
+        .selectExpr(
+            *keys,
+            "side",
+            "greatest(array_max(entries.key), -array_min(entries.key)) AS max_fare",
+            "posexplode(entries) AS (position, entry)",
+        )
+        .selectExpr(
+            *keys,
+            "side",
+            "position + 1 AS place",
+            "entry.id AS dolocationid",
+            "entry.miles AS trip_distance",
+            "abs(entry.key) AS fare",
+            "max_fare",
+        )
+    )

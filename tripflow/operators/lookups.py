@@ -1,0 +1,44 @@
+"""Preparing a derived table to be joined to a much larger one."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StringType, StructType
+
+from tripflow.runtime import materialize
+
+BROADCAST_SETTING = "spark.tripflow.maxBroadcastBytes"
+MAX_BROADCAST_BYTES = 64 * 1024 * 1024
+
+# What Spark's binary rows spend on each value, besides any text or elements it holds.
+_SLOT_BYTES = 8
+
+
+def as_lookup(frame: DataFrame) -> DataFrame:
+    """Compute a table once, measure it, and mark it for broadcast only if it is small.
+
+    Spark knows the size of a stored table such as the zone list, but guesses that an aggregate of
+    all trips is about as large as the trips. It would shuffle the large side of the join before
+    finding out otherwise.
+
+    A table beyond ``spark.tripflow.maxBroadcastBytes`` is joined by shuffle instead. Being cut off
+    from the aggregate that made it, it gets an exchange of its own, which is what adaptive
+    execution needs to split the hot keys of the other side.
+    """
+    stored = materialize(frame)
+    row_bytes = " + ".join(_bytes_of(f"`{field.name}`", field.dataType) for field in stored.schema)
+    size = stored.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
+    limit = int(frame.sparkSession.conf.get(BROADCAST_SETTING, str(MAX_BROADCAST_BYTES)))
+    return F.broadcast(stored) if size <= limit else stored
+
+
+def _bytes_of(value: str, kind: DataType) -> str:
+    """SQL for the bytes that a value takes in memory."""
+    if isinstance(kind, StringType):
+        content = f"octet_length({value})"
+    elif isinstance(kind, StructType):
+        content = " + ".join(_bytes_of(f"{value}.`{part.name}`", part.dataType) for part in kind)
+    elif isinstance(kind, ArrayType):
+        content = f"aggregate({value}, 0L, (n, item) -> n + {_bytes_of('item', kind.elementType)})"
+    else:
+        return str(_SLOT_BYTES)
+    return f"{_SLOT_BYTES} + coalesce({content}, 0)"

@@ -1,0 +1,155 @@
+"""Quotes and what-if curves for scenarios.
+
+Everything here is computed within a scenario's own row. Nothing is shuffled, so the form's preset
+question costs the same as any other, however often it is asked.
+"""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tripflow.functions.labels import day_label, month_label
+from tripflow.functions.numeric import direction_against, ratio_or_zero, to_cents, verdict_on
+from tripflow.functions.trips import HOURS, MONDAY, WEEK_FROM_MONDAY, WEEKEND, kilometres
+from tripflow.models.serving import Model
+from tripflow.operators.reshape import as_rows
+from tripflow.schemas import PAIR, YELLOW, Fleet
+
+
+def departure(
+    hour: int = 8, day_of_week: int = MONDAY, month_num: int = 1, fleet: Fleet = YELLOW
+) -> dict[str, Column]:
+    """The five features that say when and with whom one travels; by default the form's presets."""
+    return {
+        "hour": F.lit(hour),
+        "day_of_week": F.lit(day_of_week),
+        "month_num": F.lit(month_num),
+        "is_weekend": F.lit(int(day_of_week in WEEKEND)),
+        "fleet_int": F.lit(fleet.code),
+    }
+
+
+def hourly_curve(model: Model) -> Column:
+    """A scenario's 24 predictions for each hour of its day, hour 0 first."""
+    return model.predict_each(hour=_integers(HOURS))
+
+
+def weekday_curve(model: Model) -> Column:
+    """A scenario's 7 predictions for its hour on each day of the week, Monday first."""
+    return model.predict_each(
+        day_of_week=_integers(WEEK_FROM_MONDAY),
+        is_weekend=_integers(day in WEEKEND for day in WEEK_FROM_MONDAY),
+    )
+
+
+def with_quote(scenarios: DataFrame, fare_model: Model, duration_model: Model) -> DataFrame:
+    """Add ``fare`` and ``duration_min``; null where a feature is missing. Works on streams too."""
+    return scenarios.withColumns(
+        {"fare": fare_model.predict(), "duration_min": duration_model.predict()}
+    )
+
+
+def quote_cards(scenarios: DataFrame, fare_model: Model, duration_model: Model) -> DataFrame:
+    """Each scenario's fare, duration, cost per kilometre and speed, with the route's labels."""
+    km = kilometres()
+    return with_quote(scenarios, fare_model, duration_model).select(
+        "request_id",
+        *PAIR,
+        "origin_borough",
+        "destination_borough",
+        month_label("month_num").alias("month_label"),
+        km.alias("dist_km"),
+        "dist_estimated",
+        "fare",
+        "duration_min",
+        ratio_or_zero(F.col("fare"), km).alias("usd_per_km"),
+        ratio_or_zero(km, F.col("duration_min") / 60).alias("speed_kmh"),
+    )
+
+
+def quotes_by_hour(scenarios: DataFrame, fare_model: Model, duration_model: Model) -> DataFrame:
+    """24 rows per scenario: its fare and duration at each hour of the same day."""
+    points = _points("hour", HOURS, hourly_curve(fare_model), hourly_curve(duration_model))
+    return scenarios.select("request_id", F.col("hour").alias("requested"), points).selectExpr(
+        "request_id", "hour", "fare", "duration_min", "hour = requested AS is_requested"
+    )
+
+
+def quotes_by_weekday(scenarios: DataFrame, fare_model: Model, duration_model: Model) -> DataFrame:
+    """7 rows per scenario: its fare and duration on each day of the week at the same hour."""
+    fares, durations = weekday_curve(fare_model), weekday_curve(duration_model)
+    points = _points("day_of_week", WEEK_FROM_MONDAY, fares, durations)
+    day = F.col("day_of_week")
+    return scenarios.select("request_id", day.alias("requested"), points).select(
+        "request_id",
+        day,
+        day_label("day_of_week").alias("day_label"),
+        day.isin(*WEEKEND).cast("int").alias("is_weekend"),
+        "fare",
+        "duration_min",
+        (day == F.col("requested")).alias("is_requested"),
+    )
+
+
+def against_daily_average(
+    scenarios: DataFrame, fare_model: Model, duration_model: Model
+) -> DataFrame:
+    """Whether the requested hour is cheaper, and whether it is faster, than the day's average.
+
+    A difference of under 1 % is 'neutral' and has no ``diff``, ``pct`` or ``verdict``.
+    """
+    models = {"fare": fare_model, "duration": duration_model}
+    curves = as_rows({"measure": F.lit(m), "curve": hourly_curve(models[m])} for m in models)
+    predicted, average = F.col("predicted"), F.col("daily_avg")
+    direction = direction_against(predicted, average)
+    diff = F.when(direction != "neutral", predicted - average)
+    return (
+        scenarios.select("request_id", "hour", curves)
+        .select(
+            "request_id",
+            "measure",
+            F.get("curve", "hour").alias("predicted"),
+            _mean_of("curve").alias("daily_avg"),
+        )
+        .withColumns(
+            {
+                "direction": direction,
+                "diff": diff,
+                "pct": F.try_divide(100 * diff, average),
+                "verdict": verdict_on(direction),
+            }
+        )
+    )
+
+
+def extreme_hours(means: DataFrame, fare_model: Model, when: dict[str, Column]) -> DataFrame:
+    """Each known pair's cheapest and priciest hour on the day of a ``departure``.
+
+    Fares are compared in cents, and the earliest of equal hours is named.
+    """
+    routes = means.selectExpr(*PAIR, "dist_media_miles AS trip_distance").withColumns(when)
+    curves = routes.select(*PAIR, hourly_curve(fare_model).alias("curve"))
+    shown = curves.select(
+        *PAIR, _mean_of("curve").alias("avg_fare"), F.transform("curve", to_cents).alias("fares")
+    )
+    return shown.selectExpr(
+        *PAIR,
+        "avg_fare",
+        "int(array_position(fares, array_min(fares)) - 1) AS cheapest_hour",
+        "array_min(fares) AS cheapest_fare",
+        "int(array_position(fares, array_max(fares)) - 1) AS priciest_hour",
+        "array_max(fares) AS priciest_fare",
+    )
+
+
+def _integers(values) -> Column:
+    return F.expr(f"array({', '.join(str(int(value)) for value in values)})")
+
+
+def _points(axis: str, values, fares: Column, durations: Column) -> Column:
+    """A generator with one row per point of a fare curve and a duration curve."""
+    named = (_integers(values).alias(axis), fares.alias("fare"), durations.alias("duration_min"))
+    return F.inline(F.arrays_zip(*named))
+
+
+def _mean_of(array: str) -> Column:
+    return F.expr(f"aggregate({array}, 0D, (total, value) -> total + value) / size({array})")

@@ -1,0 +1,71 @@
+"""General shapes that the reports share: columns to rows, and positions within groups."""
+
+from collections.abc import Iterable, Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from tripflow.runtime import materialize
+
+
+def as_rows(rows: Iterable[Mapping[str, Column]]) -> Column:
+    """A generator that turns one row into several, each given as a mapping of named columns.
+
+    It lets a report take all its figures in one aggregation and only then fan them out.
+    """
+    structs = [F.struct(*(value.alias(name) for name, value in row.items())) for row in rows]
+    return F.inline(F.array(*structs))
+
+
+def first_per_group(frame: DataFrame, group: Sequence[str], order: Sequence[Column]) -> DataFrame:
+    """The first row of each group.
+
+    Spark keeps only each task's first row of a group before the shuffle, so a hot group costs no
+    more than any other.
+    """
+    place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+    return frame.withColumn("_place", place).where("_place = 1").drop("_place")
+
+
+def number_rows(
+    frame: DataFrame,
+    group: Sequence[str],
+    order: Sequence[Column],
+    number: str,
+    previous: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Number the rows of each group from 1, without bringing a whole group into one task.
+
+    The result is that of ``row_number`` and, for each entry of ``previous`` (new name to existing
+    column), of ``lag``. The order must be unique within a group.
+
+    Rows are cut into ranges of even size and numbered within their range. A window over one summary
+    row per range and group then tells each range how many rows, and which last row, came before it.
+    """
+    previous = previous or {}
+    # Range bounds come from a sample, so the cut is stored before it is read twice.
+    ranged = materialize(
+        frame.repartitionByRange(*group, *order).withColumn(
+            "_piece", F.struct(*group, F.spark_partition_id().alias("_range"))
+        )
+    )
+    in_piece = Window.partitionBy("_piece").orderBy(*order)
+    local = ranged.withColumns(
+        {
+            number: F.row_number().over(in_piece).cast("bigint"),
+            "_is_last": F.lead(F.lit(False), 1, True).over(in_piece),
+            **{name: F.lag(source).over(in_piece) for name, source in previous.items()},
+        }
+    )
+    across_pieces = Window.partitionBy(*group).orderBy("_piece._range")
+    before = local.where("_is_last").select(
+        "_piece",
+        (F.sum(number).over(across_pieces) - F.col(number)).alias("_rows_before"),
+        *(F.lag(source).over(across_pieces).alias(f"_{name}") for name, source in previous.items()),
+    )
+    opens_piece = F.col(number) == 1
+    return local.join(before, "_piece").select(
+        *frame.columns,
+        (F.col("_rows_before") + F.col(number)).alias(number),
+        *(F.when(opens_piece, F.col(f"_{n}")).otherwise(F.col(n)).alias(n) for n in previous),
+    )

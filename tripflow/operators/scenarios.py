@@ -1,0 +1,63 @@
+"""From quote requests, which speak in names, to scenarios, which hold the eight model features."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tripflow.functions.labels import ALL_BOROUGHS, day_number, fleet_code
+from tripflow.functions.trips import WEEKEND
+from tripflow.operators.pairs import with_route_distance
+from tripflow.operators.zones import index_by_name
+from tripflow.schemas import PAIR
+
+# Each field of the form, and the feature that it becomes.
+FORM_FIELDS = {
+    "origin_zone": "pulocationid",
+    "destination_zone": "dolocationid",
+    "pickup_hour": "hour",
+    "day_name": "day_of_week",
+    "requested_month": "month_num",
+    "fleet_name": "fleet_int",
+}
+
+
+def resolve_requests(requests: DataFrame, zones: DataFrame) -> DataFrame:
+    """Every request with the features that its fields stand for. Works on streams too.
+
+    Text must match exactly. A field that is missing, unknown or out of range gives a null feature,
+    and the request is then not ``answerable``.
+    """
+    names = index_by_name(zones)
+    for end, location in zip(("origin", "destination"), PAIR):
+        known = names.selectExpr(
+            f"zone AS {end}_zone", f"locationid AS {location}", f"borough AS {end}_borough"
+        )
+        requests = requests.join(known, f"{end}_zone", "left")
+    resolved = requests.withColumnRenamed("month_num", "requested_month").withColumns(
+        {
+            "hour": F.expr("if(pickup_hour BETWEEN 0 AND 23, pickup_hour, NULL)"),
+            "day_of_week": day_number("day_name"),
+            "month_num": F.expr("if(requested_month BETWEEN 1 AND 12, requested_month, NULL)"),
+            "fleet_int": fleet_code("fleet_name"),
+            "borough_filter": F.coalesce("borough_filter", F.lit(ALL_BOROUGHS)),
+        }
+    )
+    complete = " AND ".join(f"{feature} IS NOT NULL" for feature in FORM_FIELDS.values())
+    is_weekend = F.col("day_of_week").isin(*WEEKEND).cast("int")
+    return resolved.withColumns({"is_weekend": is_weekend, "answerable": F.expr(complete)})
+
+
+def to_scenarios(requests: DataFrame, zones: DataFrame, distances: DataFrame) -> DataFrame:
+    """The answerable requests with all eight features; ``distances`` is from ``route_distances``."""
+    return with_route_distance(resolve_requests(requests, zones).where("answerable"), distances)
+
+
+def coverage_by_origin(scenarios: DataFrame) -> DataFrame:
+    """Per origin, how many quotes rest on the default distance and how many routes they concern."""
+    routes = scenarios.groupBy(*PAIR, "origin_zone", "dist_estimated").count()
+    n_requests, n_estimated = F.sum("count"), F.expr("sum(if(dist_estimated, count, 0))")
+    return routes.groupBy("pulocationid", F.col("origin_zone").alias("zone")).agg(
+        n_requests.alias("n_requests"),
+        n_estimated.alias("n_estimated"),
+        (n_estimated / n_requests).alias("estimated_share"),
+        F.count_if("dist_estimated").alias("n_missing_pairs"),
+    )
