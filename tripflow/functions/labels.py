@@ -49,5 +49,5 @@ def fare_label(fare: str) -> Column:
 
 
 def _translate(name: str, meanings: Mapping) -> Column:
-    entries = [F.lit(part) for entry in meanings.items() for part in entry]
-    return F.try_element_at(F.create_map(*entries), F.col(name))
+    cases = " ".join(f"WHEN {key!r} THEN {meaning!r}" for key, meaning in meanings.items())
+    return F.expr(f"CASE {name} {cases} END")

@@ -1,7 +1,5 @@
 """Arithmetic that stays well defined on dirty numbers, with or without ANSI mode."""
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,9 +9,9 @@ NEUTRAL_SHARE = 0.01
 SMALLEST_BENCHMARK = 0.01
 
 
-def is_finite(value: Column | str) -> Column:
+def is_finite(name: str) -> Column:
     """False for NaN, which Spark orders above infinity, and for both infinities; null for null."""
-    return F.abs(value) < math.inf
+    return F.expr(f"abs({name}) < double('inf')")
 
 
 def finite_or_null(name: str) -> Column:
@@ -21,11 +19,6 @@ def finite_or_null(name: str) -> Column:
     return F.when(is_finite(name), F.col(name))
 
 
-def whole_number(value: Column, integer_type: str) -> Column:
-    """The value as an integer, or null if it has a fraction or does not fit the type."""
-    return F.when(F.rint(value) == value, value.try_cast(integer_type))
-
-
 def ratio_or_zero(numerator: Column, divisor: Column) -> Column:
     """The quotient, or 0 where the divisor is 0."""
     return F.when(divisor == 0, 0.0).otherwise(numerator / divisor)

@@ -15,39 +15,38 @@ WEEKEND = (1, 7)
 WEEK_FROM_MONDAY = (2, 3, 4, 5, 6, 7, 1)
 
 
-def whole_seconds(time: str) -> Column:
-    """Seconds from 1970 to a time column, with any fraction cut down.
-
-    ``unix_timestamp`` cuts towards zero, which is upwards for a meter whose clock is before 1970.
-    """
-    cut_upwards = (
-        f"`{time}` < TIMESTAMP_NTZ '1970-01-01' "
-        f"AND extract(SECOND FROM `{time}`) > second(`{time}`)"
-    )
-    return F.expr(f"unix_timestamp(`{time}`) - if({cut_upwards}, 1, 0)")
-
-
 def duration_minutes(pickup: str, dropoff: str) -> Column:
-    """Minutes between two time columns, each cut to whole seconds first."""
-    return (whole_seconds(dropoff) - whole_seconds(pickup)) / 60.0
+    """Minutes between two time columns, each cut down to whole seconds first."""
+    return F.expr(f"({_whole_seconds(dropoff)} - {_whole_seconds(pickup)}) / 60D")
 
 
 def calendar_features(time: str) -> dict[str, Column]:
     """The four model features that come from a time column."""
-    day_of_week = F.dayofweek(time)
     return {
         "hour": F.hour(time),
-        "day_of_week": day_of_week,
+        "day_of_week": F.dayofweek(time),
         "month_num": F.month(time),
-        "is_weekend": day_of_week.isin(*WEEKEND).cast("int"),
+        "is_weekend": weekend_flag(f"dayofweek({time})"),
     }
 
 
+def weekend_flag(day_of_week: str) -> Column:
+    """1 for Saturday and Sunday, otherwise 0."""
+    return F.expr(f"int({day_of_week} IN {WEEKEND})")
+
+
 def kilometres(miles: str = "trip_distance") -> Column:
     """A column of miles in kilometres."""
-    return F.col(miles) * KM_PER_MILE
+    return F.expr(f"{miles} * {KM_PER_MILE}D")
 
 
 def per_km(amount: str, miles: str = "trip_distance") -> Column:
     """An amount per kilometre travelled; null for a distance of 0."""
     return F.try_divide(amount, kilometres(miles))
+
+
+def _whole_seconds(time: str) -> str:
+    # unix_timestamp cuts towards zero, which is upwards for a meter whose clock is before 1970.
+    has_fraction = f"extract(SECOND FROM {time}) > second({time})"
+    cut_upwards = f"{time} < TIMESTAMP_NTZ '1970-01-01' AND {has_fraction}"
+    return f"(unix_timestamp({time}) - if({cut_upwards}, 1, 0))"

@@ -37,7 +37,7 @@ DEPTHS = (3, 5, 7)
 TREES_PER_CHECK = 10
 CONVERGED_ABOVE = 0.995
 # Spark ML cannot resume a fit, so one that has not converged is repeated with the next budget.
-TREE_BUDGETS = (80, 160, 300)
+TREE_BUDGETS = (40, 120, 300)
 
 _TRAINING_RESULT = {
     "model_name": "string",
@@ -204,11 +204,11 @@ def _validate(
     pipeline: PipelineModel, training: TrainingSet, unseen: DataFrame, target: Target
 ) -> tuple[int, dict[str, float | None]]:
     """The number of unseen rows and the errors on them, beside that of the training mean."""
-    metrics = error_metrics(F.col("predicted"), target.label)
-    always_the_mean = F.lit(training.label_means[target.label])
-    metrics["baseline_mae"] = error_metrics(always_the_mean, target.label)["mae"]
-    scored = with_prediction(unseen, pipeline, "predicted")
-    n_rows, *values = scored.agg(F.count("*"), *metrics.values()).first()
+    metrics = error_metrics("predicted", target.label)
+    metrics["baseline_mae"] = error_metrics("mean", target.label)["mae"]
+    mean = F.lit(training.label_means[target.label])
+    scored = with_prediction(unseen, pipeline, "predicted").withColumn("mean", mean)
+    n_rows, *values = scored.selectExpr("count(*)", *metrics.values()).first()
     return n_rows, dict(zip(metrics, values))
 
 
@@ -239,10 +239,10 @@ def _promote_or_report(registry: ModelRegistry, names: Sequence[str], run: Run)
 
 
 def _rmse_at_each_check(rows: DataFrame, model: Model, mean: float) -> dict[int, float]:
-    rmse_of_mean = error_metrics(F.lit(mean), model.target.label)["rmse"]
+    rmse_of_mean = error_metrics(f"{mean!r}D", model.target.label)["rmse"]
     checks = list(range(TREES_PER_CHECK, model.trees.n_trees + 1, TREES_PER_CHECK))
     curve = error_after_each_tree(rows, [model]).where(F.col("n_trees").isin(checks))
-    points = rows.select(F.lit(0), rmse_of_mean).union(curve.select("n_trees", "rmse"))
+    points = rows.selectExpr("0", rmse_of_mean).union(curve.select("n_trees", "rmse"))
     return dict(sorted(points.collect()))
 
 

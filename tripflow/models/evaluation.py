@@ -6,7 +6,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripflow.functions.numeric import is_finite
@@ -16,7 +16,7 @@ from tripflow.models.serving import TARGETS, Model, Target
 from tripflow.operators.cleaning import DEFAULT_RULES, CleaningRules
 from tripflow.operators.features import with_features
 from tripflow.operators.pairs import with_route_distance
-from tripflow.operators.reshape import as_rows
+from tripflow.operators.reshape import as_rows, named
 from tripflow.operators.zones import with_zone_names
 from tripflow.runtime import materialize
 from tripflow.schemas import FEATURES, FLEET_MONTH, LABELS, PAIR
@@ -34,6 +34,13 @@ _SCORES = {
     "mae": "double",
     "r2": "double",
 }
+# A trip's errors, each under the name of its mean.
+_QUOTE_ERRORS = {
+    "fare_bias": "predicted_fare - fare_amount",
+    "fare_mae": "abs(predicted_fare - fare_amount)",
+    "duration_bias": "predicted_duration_min - duration_min",
+    "duration_mae": "abs(predicted_duration_min - duration_min)",
+}
 _ERROR_SUMS = {
     "model_name": "string",
     "n_trees": "int",
@@ -43,14 +50,15 @@ _ERROR_SUMS = {
 }
 
 
-def error_metrics(prediction: Column, label: str) -> dict[str, Column]:
-    """Aggregates for rmse, mae and r2. All are null without rows, and r2 for a constant label."""
-    error = prediction - F.col(label)
-    mean_square = F.avg(error * error)
+def error_metrics(prediction: str, label: str) -> dict[str, str]:
+    """SQL aggregates for rmse, mae and r2. All are null without rows, r2 for a constant label too."""
+    error = f"({prediction} - {label})"
+    mean_square = f"avg({error} * {error})"
+    unexplained = f"try_divide({mean_square}, var_pop({label}))"
     return {
-        "rmse": F.sqrt(mean_square),
-        "mae": F.avg(F.abs(error)),
-        "r2": F.when(F.min(label) < F.max(label), 1 - F.try_divide(mean_square, F.var_pop(label))),
+        "rmse": f"sqrt({mean_square})",
+        "mae": f"avg(abs({error}))",
+        "r2": f"if(min({label}) < max({label}), 1 - {unexplained}, NULL)",
     }
 
 
@@ -61,19 +69,16 @@ def rounded(scores: DataFrame, metrics: Sequence[str] = ("rmse", "mae", "r2")) -
 
 def score_models(rows: DataFrame, models: Sequence[Model]) -> DataFrame:
     """One row of error metrics per model, all from a single pass over the labelled rows."""
-    outputs = {f"output_{place}": model for place, model in enumerate(models)}
-    scored = rows.select(*LABELS, *(model.output().alias(name) for name, model in outputs.items()))
-    return scored.select(
-        as_rows(
-            {
-                "model_name": F.lit(model.target.model_name),
-                "model_version": F.lit(model.version).cast("bigint"),
-                "n_trips": F.count("*"),
-                **error_metrics(F.col(name), model.target.label),
-            }
-            for name, model in outputs.items()
-        )
+    outputs = {f"output_{place}": model.output() for place, model in enumerate(models)}
+    figures = as_rows(
+        {"place": str(place), "n_trips": "count(*)", **error_metrics(output, model.target.label)}
+        for place, (output, model) in enumerate(zip(outputs, models))
     )
+    identity = {
+        "model_name": F.get(F.lit([model.target.model_name for model in models]), "place"),
+        "model_version": F.get(F.lit([model.version for model in models]), "place").cast("bigint"),
+    }
+    return rows.withColumns(outputs).select(figures).withColumns(identity).select(*_SCORES)
 
 
 def compare_with_production(
@@ -156,10 +161,9 @@ def with_predictions(rows: DataFrame, fare_model: Model, duration_model: Model)
 def error_by_day(trips: DataFrame, fare_model: Model, duration_model: Model) -> DataFrame:
     """Bias and mean absolute error of both quotes per day of pickup. Works on streams too."""
     scored = with_predictions(with_features(trips), fare_model, duration_model)
-    return scored.groupBy(F.to_date("pickup_datetime").alias("pickup_date")).agg(
-        F.count("*").alias("n_trips"),
-        *(F.avg(error).alias(name) for name, error in _quote_errors().items()),
-    )
+    means = {name: f"avg({error})" for name, error in _QUOTE_ERRORS.items()}
+    by_day = scored.groupBy(*named(pickup_date="date(pickup_datetime)"))
+    return by_day.agg(*named(n_trips="count(*)", **means))
 
 
 def error_by_segment(
@@ -169,43 +173,33 @@ def error_by_segment(
 
     Errors are summed once per combination of the four, and only those sums are counted four times.
     """
-    errors = _quote_errors()
-    located = with_features(with_zone_names(trips, zones, ends=["pu"]))
-    combinations = (
-        with_predictions(located, fare_model, duration_model)
-        .groupBy(*FLEET_MONTH, "hour", "puborough")
-        .agg(F.count("*").alias("n"), *(F.sum(error).alias(name) for name, error in errors.items()))
-    )
     dimensions = {
-        "fleet": F.col("fleet"),
-        "month": F.col("month"),
-        "hour": F.format_string("%02d", "hour"),
-        "borough": F.col("puborough"),
+        "fleet": "fleet",
+        "month": "month",
+        "hour": "format_string('%02d', hour)",
+        "borough": "puborough",
     }
-    segments = as_rows({"dimension": F.lit(d), "segment": value} for d, value in dimensions.items())
-    means = ((F.sum(name) / F.sum("n")).alias(name) for name in errors)
+    segments = as_rows({"dimension": f"'{d}'", "segment": value} for d, value in dimensions.items())
+    sums = {name: f"sum({error})" for name, error in _QUOTE_ERRORS.items()}
+    means = {name: f"sum({name}) / sum(n)" for name in sums}
+    scored = with_predictions(with_features(trips), fare_model, duration_model)
     return (
-        combinations.select("n", *errors, segments)
+        with_zone_names(scored, zones, ends=["pu"])
+        .groupBy(*FLEET_MONTH, "hour", "puborough")
+        .agg(*named(n="count(*)", **sums))
+        .select("n", *sums, segments)
         .groupBy("dimension", "segment")
-        .agg(F.sum("n").alias("n_trips"), *means)
+        .agg(*named(n_trips="sum(n)", **means))
     )
 
 
 def error_from_route_distance(trips: DataFrame, distances: DataFrame, model: Model) -> DataFrame:
     """The fare model's error with the metered distance, and with the one a quote would have used."""
-    metered = with_features(trips).withColumnRenamed("trip_distance", "metered_miles")
-    fare = F.col("fare_amount")
-    scored = with_route_distance(metered, distances).select(
-        "fleet",
-        "dist_estimated",
-        F.abs(model.predict(trip_distance=F.col("metered_miles")) - fare).alias("metered"),
-        F.abs(model.predict() - fare).alias("quoted"),
-    )
-    return scored.groupBy("fleet", "dist_estimated").agg(
-        F.count("*").alias("n_trips"),
-        F.avg("metered").alias("metered_mae"),
-        F.avg("quoted").alias("quoted_mae"),
-    )
+    metered = with_features(trips).withColumnRenamed("trip_distance", "miles")
+    fares = {"metered": model.predict(trip_distance=F.col("miles")), "quoted": model.predict()}
+    errors = {f"{name}_mae": error_metrics(name, "fare_amount")["mae"] for name in fares}
+    scored = with_route_distance(metered, distances).withColumns(fares)
+    return scored.groupBy("fleet", "dist_estimated").agg(*named(n_trips="count(*)", **errors))
 
 
 def error_by_lifted_rule(
@@ -238,21 +232,5 @@ def error_by_lifted_rule(
     return (
         errors.unionByName(every_rule, allowMissingColumns=True)
         .groupBy("rule_name")
-        .agg(
-            F.count("error").alias("n_trips"),
-            F.avg("error").alias("fare_bias"),
-            F.avg(F.abs("error")).alias("fare_mae"),
-        )
+        .agg(*named(n_trips="count(error)", fare_bias="avg(error)", fare_mae="avg(abs(error))"))
     )
-
-
-def _quote_errors() -> dict[str, Column]:
-    """Per-trip errors, each under the name of its mean."""
-    fare = F.col("predicted_fare") - F.col("fare_amount")
-    duration = F.col("predicted_duration_min") - F.col("duration_min")
-    return {
-        "fare_bias": fare,
-        "fare_mae": F.abs(fare),
-        "duration_bias": duration,
-        "duration_mae": F.abs(duration),
-    }

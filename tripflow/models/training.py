@@ -22,8 +22,10 @@ MAX_BINS = 32
 FINE_FEATURES = ("pulocationid", "dolocationid", "trip_distance")
 # Below this size, a fit spends its time on scheduling passes rather than on reading rows.
 CONDENSE_ABOVE_ROWS = 1_000_000
-MIN_ROWS_PER_TASK = 40_000
+MIN_ROWS_PER_TASK = 15_000
 MAX_ROWS_PER_TASK = 1_000_000
+# Residuals are checkpointed this often. Each task carries the trees since then in its lineage.
+TREES_PER_CHECKPOINT = 5
 
 _WORK_COLUMNS = ("unscaled", "features", *(f"{name}_bin" for name in FINE_FEATURES))
 
@@ -91,7 +93,11 @@ class TrainingSet:
     def fit(self, label: str, boosting: Boosting = DEFAULT_BOOSTING) -> PipelineModel:
         """A pipeline that takes the eight plain features to a prediction of the label."""
         regressor = GBTRegressor(
-            labelCol=label, weightCol="weight", maxBins=MAX_BINS, **boosting.spark_params()
+            labelCol=label,
+            weightCol="weight",
+            maxBins=MAX_BINS,
+            checkpointInterval=TREES_PER_CHECKPOINT,
+            **boosting.spark_params(),
         )
         return PipelineModel([*self._preparation, regressor.fit(self._vectors)])
 

@@ -1,6 +1,5 @@
 """From each fleet's raw records to clean trips in one shape. Works on batches and on streams."""
 
-import operator
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import reduce
@@ -8,10 +7,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.functions.numeric import whole_number
 from tripflow.functions.trips import duration_minutes
 from tripflow.operators.zones import with_zone_names
 from tripflow.schemas import FLEETS, SILVER, Fleet
+from tripflow.sources.tables import conform
 
 
 @dataclass(frozen=True)
@@ -28,26 +27,25 @@ class CleaningRules:
     # Higher ids are placeholders for unknown places.
     max_location_id: int = 263
 
-    def checks(self) -> dict[str, Column]:
-        """Each rule by name. A trip meets a rule only where it is true: null and NaN fail."""
-        origin, destination = F.col("pulocationid"), F.col("dolocationid")
+    def conditions(self) -> dict[str, str]:
+        """Each rule as SQL, by name. A trip meets one only where it is true: null and NaN fail."""
         return {
-            "distance": F.col("trip_distance").between(*self.distance_miles),
-            "fare": F.col("fare_amount").between(*self.fare_usd),
-            "duration": F.col("duration_min").between(*self.duration_min),
-            "pickup_zone": origin <= self.max_location_id,
-            "dropoff_zone": destination <= self.max_location_id,
-            "different_zones": origin != destination,
-            "time_order": F.col("pickup_datetime") < F.col("dropoff_datetime"),
+            "distance": _within("trip_distance", *self.distance_miles),
+            "fare": _within("fare_amount", *self.fare_usd),
+            "duration": _within("duration_min", *self.duration_min),
+            "pickup_zone": f"pulocationid <= {self.max_location_id:d}",
+            "dropoff_zone": f"dolocationid <= {self.max_location_id:d}",
+            "different_zones": "pulocationid != dolocationid",
+            "time_order": "pickup_datetime < dropoff_datetime",
         }
 
     def failures(self) -> dict[str, Column]:
         """For each rule, whether a trip fails it; never null."""
-        return {name: ~check.eqNullSafe(True) for name, check in self.checks().items()}
+        return {name: F.expr(f"({rule}) IS NOT TRUE") for name, rule in self.conditions().items()}
 
     def is_clean(self) -> Column:
         """True for a trip that meets every rule, otherwise false or null."""
-        return reduce(operator.and_, self.checks().values())
+        return F.expr(" AND ".join(self.conditions().values()))
 
 
 DEFAULT_RULES = CleaningRules()
@@ -93,10 +91,10 @@ def keep_rejected(trips: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> Dat
 def to_silver(
     trips: DataFrame, zones: DataFrame | None = None, rules: CleaningRules = DEFAULT_RULES
 ) -> DataFrame:
-    """The clean trips with the silver table's columns; the zone names only if zones are given."""
+    """The clean trips in the silver table's layout. Without ``zones``, the zone names are null."""
     clean = keep_clean(trips, rules)
-    clean = clean.withColumn("payment_type", whole_number(F.col("payment_type"), "int"))
-    if zones is not None:
-        clean = with_zone_names(clean, zones)
-    present = set(clean.columns)
-    return clean.select(*(name for name in SILVER if name in present))
+    return conform(clean if zones is None else with_zone_names(clean, zones), SILVER)
+
+
+def _within(name: str, low: float, high: float) -> str:
+    return f"{name} BETWEEN double('{float(low)}') AND double('{float(high)}')"

@@ -16,7 +16,7 @@ from tripflow.functions.numeric import round_mean, to_cents
 from tripflow.models.serving import Model
 from tripflow.operators.lookups import as_lookup
 from tripflow.operators.pairs import with_route_distance
-from tripflow.operators.reshape import as_rows
+from tripflow.operators.reshape import as_rows, named
 from tripflow.operators.zones import is_borough
 
 PLACES = 5
@@ -34,6 +34,8 @@ QUESTION = [
     "fleet_int",
 ]
 
+_ENTRIES = "array<struct<key: double, id: bigint, miles: double>>"
+
 
 def candidate_routes(
     zones: DataFrame, distances: DataFrame, zones_per_block: int = ZONES_PER_BLOCK
@@ -157,24 +159,18 @@ def _shortlists(offers: DataFrame, keys: Sequence[str], model: Model, places: in
     """
     predictions = model.predict_each(dolocationid=F.col("ids"), trip_distance=F.col("miles"))
     priced = offers.withColumn("fares", F.transform(predictions, to_cents))
-    sort_keys = {"cheapest": F.col("fares"), "priciest": F.transform("fares", lambda fare: -fare)}
+    keyed = priced.selectExpr("*", "fares AS cheapest", "transform(fares, x -> -x) AS priciest")
 
-    def best(entries: Column) -> Column:
-        return F.slice(F.sort_array(entries), 1, places)
+    def best(entries: str) -> str:
+        return f"CAST(slice(sort_array({entries}), 1, {places:d}) AS {_ENTRIES})"
 
-    per_menu = priced.select(
-        *keys,
-        *(
-            best(F.arrays_zip(key.alias("key"), F.col("ids").alias("id"), "miles")).alias(side)
-            for side, key in sort_keys.items()
-        ),
-    )
-    merged = (best(F.flatten(F.collect_list(side))).alias(side) for side in SIDES)
-    return per_menu.groupBy(*keys).agg(*merged)
+    of_menu = {side: best(f"arrays_zip({side}, ids, miles)") for side in SIDES}
+    of_all_menus = {side: best(f"flatten(collect_list({side}))") for side in SIDES}
+    return keyed.select(*keys, *named(**of_menu)).groupBy(*keys).agg(*named(**of_all_menus))
 
 
 def _ranks(shortlists: DataFrame, keys: Sequence[str]) -> DataFrame:
-    sides = as_rows({"side": F.lit(side), "entries": F.col(side)} for side in SIDES)
+    sides = as_rows({"side": f"'{side}'", "entries": side} for side in SIDES)
     return (
         shortlists.select(*keys, sides)
         .selectExpr(

@@ -18,7 +18,7 @@ _HASH_STEPS = 1 << 32
 
 def with_features(trips: DataFrame) -> DataFrame:
     """Add the features that a trip does not carry already. The calendar is that of its pickup."""
-    fleet_int = (F.col("fleet") == YELLOW.name).cast("int")
+    fleet_int = F.expr(f"int(fleet = '{YELLOW.name}')")
     return trips.withColumns({**calendar_features("pickup_datetime"), "fleet_int": fleet_int})
 
 
@@ -31,7 +31,8 @@ def with_per_km_ratios(trips: DataFrame) -> DataFrame:
 
 def training_table(trips: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Eight features and two labels per trip, without rows in which one is null or NaN."""
-    return with_features(trips).select(*FEATURES, *LABELS, *keep).dropna(subset=FEATURES + LABELS)
+    rows = with_features(trips).selectExpr(*FEATURES, *LABELS, *keep)
+    return rows.dropna(subset=FEATURES + LABELS)
 
 
 def split_by_content(rows: DataFrame, share: float = TRAIN_SHARE, seed: int = SEED) -> DataFrame:
@@ -68,9 +69,9 @@ def fit_scale(rows: DataFrame, columns: Sequence[str] = tuple(FEATURES)) -> Data
     return rows.select(
         as_rows(
             {
-                "feature": F.lit(name),
-                "mean": F.avg(name),
-                "stddev": F.when(F.min(name) < F.max(name), F.stddev_samp(name)).otherwise(0.0),
+                "feature": f"'{name}'",
+                "mean": f"avg({name})",
+                "stddev": f"if(min({name}) < max({name}), stddev_samp({name}), 0)",
             }
             for name in columns
         )

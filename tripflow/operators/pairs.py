@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripflow.operators.lookups import as_lookup
+from tripflow.operators.reshape import named
 from tripflow.schemas import FLEET_MONTH, PAIR
 
 # A mean of fewer trips than this is not trusted.
@@ -20,35 +21,35 @@ DEFAULT_MILES = 5.0
 
 def pair_means(trips: DataFrame, min_trips: int = MIN_TRIPS) -> DataFrame:
     """Mean distance, fare and duration of each pair with enough trips. Works on streams too."""
-    means = trips.groupBy(*PAIR).agg(
-        F.avg("trip_distance").alias("dist_media_miles"),
-        F.avg("fare_amount").alias("fare_media"),
-        F.avg("duration_min").alias("duration_media_min"),
-        F.count("*").alias("n_trips"),
+    means = named(
+        dist_media_miles="avg(trip_distance)",
+        fare_media="avg(fare_amount)",
+        duration_media_min="avg(duration_min)",
+        n_trips="count(*)",
     )
-    return means.where(F.col("n_trips") >= min_trips)
+    return trips.groupBy(*PAIR).agg(*means).where(f"n_trips >= {min_trips:d}")
 
 
 def pair_totals(trips: DataFrame, by: Sequence[str] = tuple(FLEET_MONTH)) -> DataFrame:
     """Each delivery's share of the pair means, as sums that can be added up or swapped out."""
-    return trips.groupBy(*by, *PAIR).agg(
-        F.sum("trip_distance").alias("miles_total"),
-        F.sum("fare_amount").alias("fare_total"),
-        F.sum("duration_min").alias("minutes_total"),
-        F.count("*").alias("n_trips"),
+    totals = named(
+        miles_total="sum(trip_distance)",
+        fare_total="sum(fare_amount)",
+        minutes_total="sum(duration_min)",
+        n_trips="count(*)",
     )
+    return trips.groupBy(*by, *PAIR).agg(*totals)
 
 
 def means_from_totals(totals: DataFrame, min_trips: int = MIN_TRIPS) -> DataFrame:
     """The same table as ``pair_means``, from ``pair_totals`` instead of from the trips."""
-    n_trips = F.sum("n_trips")
-    means = totals.groupBy(*PAIR).agg(
-        (F.sum("miles_total") / n_trips).alias("dist_media_miles"),
-        (F.sum("fare_total") / n_trips).alias("fare_media"),
-        (F.sum("minutes_total") / n_trips).alias("duration_media_min"),
-        n_trips.alias("n_trips"),
+    means = named(
+        dist_media_miles="sum(miles_total) / sum(n_trips)",
+        fare_media="sum(fare_total) / sum(n_trips)",
+        duration_media_min="sum(minutes_total) / sum(n_trips)",
+        n_trips="sum(n_trips)",
     )
-    return means.where(F.col("n_trips") >= min_trips)
+    return totals.groupBy(*PAIR).agg(*means).where(f"n_trips >= {min_trips:d}")
 
 
 def busiest_pairs(means: DataFrame, n: int = 10) -> DataFrame:
@@ -67,10 +68,9 @@ def with_route_distance(
     routes: DataFrame, distances: DataFrame, default_miles: float = DEFAULT_MILES
 ) -> DataFrame:
     """Set ``trip_distance`` to the pair's mean, or to the default with ``dist_estimated`` true."""
-    known = F.col("dist_media_miles")
     chosen = {
-        "trip_distance": F.coalesce(known, F.lit(default_miles)),
-        "dist_estimated": known.isNull(),
+        "trip_distance": F.coalesce("dist_media_miles", F.lit(default_miles)),
+        "dist_estimated": F.isnull("dist_media_miles"),
     }
     return routes.join(distances, PAIR, "left").withColumns(chosen).drop("dist_media_miles")
 
@@ -82,22 +82,18 @@ def forecast_from_earlier_months(trips: DataFrame, min_trips: int = MIN_TRIPS) -
     the window holds one row per month of a pair, however many trips the pair has.
     """
     earlier = Window.partitionBy(*PAIR).orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
-    n_earlier = F.sum("n_trips").over(earlier)
-    forecasts = pair_totals(trips, by=["month"]).select(
+    running = {name: F.sum(name).over(earlier) for name in ("n_trips", "fare_total", "minutes_total")}
+    history = pair_totals(trips, by=["month"]).withColumns(running)
+    forecasts = history.where(f"n_trips >= {min_trips:d}").selectExpr(
         "month",
         *PAIR,
-        n_earlier.alias("n_earlier"),
-        (F.sum("fare_total").over(earlier) / n_earlier).alias("fare_forecast"),
-        (F.sum("minutes_total").over(earlier) / n_earlier).alias("duration_forecast"),
+        "fare_total / n_trips AS fare_forecast",
+        "minutes_total / n_trips AS duration_forecast",
     )
-    trusted = as_lookup(forecasts.where(F.col("n_earlier") >= min_trips).drop("n_earlier"))
-    return (
-        trips.join(trusted, ["month", *PAIR], "left")
-        .groupBy("month")
-        .agg(
-            F.count("*").alias("n_trips"),
-            F.count("fare_forecast").alias("n_covered"),
-            F.avg(F.abs(F.col("fare_forecast") - F.col("fare_amount"))).alias("fare_mae"),
-            F.avg(F.abs(F.col("duration_forecast") - F.col("duration_min"))).alias("duration_mae"),
-        )
+    errors = named(
+        n_trips="count(*)",
+        n_covered="count(fare_forecast)",
+        fare_mae="avg(abs(fare_forecast - fare_amount))",
+        duration_mae="avg(abs(duration_forecast - duration_min))",
     )
+    return trips.join(as_lookup(forecasts), ["month", *PAIR], "left").groupBy("month").agg(*errors)

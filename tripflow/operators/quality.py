@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tripflow.functions.numeric import percent_of
 from tripflow.operators.cleaning import DEFAULT_RULES, CleaningRules
-from tripflow.operators.reshape import as_rows
+from tripflow.operators.reshape import as_rows, named
 from tripflow.schemas import FLEET_MONTH, Fleet
 from tripflow.sources.tables import conform, require_columns
 
@@ -40,16 +40,13 @@ def failures_by_rule(trips: DataFrame, rules: CleaningRules = DEFAULT_RULES) ->
     bits = {name: 1 << place for place, name in enumerate(failures)}
     flags = (F.when(failed, bits[name]).otherwise(0) for name, failed in failures.items())
     combinations = trips.groupBy(*FLEET_MONTH, reduce(operator.add, flags).alias("failed")).count()
-    each_rule = as_rows({"rule_name": F.lit(name), "bit": F.lit(bit)} for name, bit in bits.items())
-    return (
-        combinations.select("*", each_rule)
-        .groupBy(*FLEET_MONTH, "rule_name")
-        .agg(
-            F.expr("sum(count) AS n_raw"),
-            F.expr("sum(if(failed & bit != 0, count, 0)) AS n_failed"),
-            F.expr("sum(if(failed = bit, count, 0)) AS n_only"),
-        )
+    each_rule = as_rows({"rule_name": f"'{name}'", "bit": str(bit)} for name, bit in bits.items())
+    tallies = named(
+        n_raw="sum(count)",
+        n_failed="sum(if(failed & bit != 0, count, 0))",
+        n_only="sum(if(failed = bit, count, 0))",
     )
+    return combinations.select("*", each_rule).groupBy(*FLEET_MONTH, "rule_name").agg(*tallies)
 
 
 def pickup_months_per_file(trips: DataFrame) -> DataFrame:
@@ -81,25 +78,23 @@ def profile_columns(raw: DataFrame, fleet: Fleet) -> DataFrame:
     """
     require_columns(raw, fleet.schema, fleet.table)
     declared = {name: kind for name, kind in fleet.schema.items() if name != "file_month"}
-    profiles = ", ".join(_column_profile(name, kind) for name, kind in declared.items())
     return (
         conform(raw, fleet.schema)
-        .groupBy(F.lit(fleet.name).alias("fleet"), F.col("file_month").alias("month"))
-        .agg(F.expr(f"inline(array({profiles}))"))
+        .groupBy(*named(fleet=f"'{fleet.name}'", month="file_month"))
+        .agg(as_rows(_column_profile(name, kind) for name, kind in declared.items()))
     )
 
 
-def _column_profile(name: str, kind: str) -> str:
+def _column_profile(name: str, kind: str) -> dict[str, str]:
     if kind == "double":
-        n_nan = f"count_if(isnan({name}))"
-        number = f"if(abs({name}) < double('inf'), {name}, NULL)"
+        n_nan, number = f"count_if(isnan({name}))", f"if(abs({name}) < double('inf'), {name}, NULL)"
     else:
-        n_nan = "0L"
-        number = name if kind in ("int", "bigint") else "double(NULL)"
-    return f"""struct(
-        '{name}' AS column_name,
-        count(*) AS n_rows,
-        count(*) - count({name}) AS n_null,
-        {n_nan} AS n_nan,
-        double(min({number})) AS min_value,
-        double(max({number})) AS max_value)"""
+        n_nan, number = "0L", name if kind in ("int", "bigint") else "double(NULL)"
+    return {
+        "column_name": f"'{name}'",
+        "n_rows": "count(*)",
+        "n_null": f"count(*) - count({name})",
+        "n_nan": n_nan,
+        "min_value": f"double(min({number}))",
+        "max_value": f"double(max({number}))",
+    }

@@ -9,7 +9,14 @@ from pyspark.sql import functions as F
 
 from tripflow.functions.labels import day_label, month_label
 from tripflow.functions.numeric import direction_against, ratio_or_zero, to_cents, verdict_on
-from tripflow.functions.trips import HOURS, MONDAY, WEEK_FROM_MONDAY, WEEKEND, kilometres
+from tripflow.functions.trips import (
+    HOURS,
+    MONDAY,
+    WEEK_FROM_MONDAY,
+    WEEKEND,
+    kilometres,
+    weekend_flag,
+)
 from tripflow.models.serving import Model
 from tripflow.operators.reshape import as_rows
 from tripflow.schemas import PAIR, YELLOW, Fleet
@@ -83,7 +90,7 @@ def quotes_by_weekday(scenarios: DataFrame, fare_model: Model, duration_model: M
         "request_id",
         day,
         day_label("day_of_week").alias("day_label"),
-        day.isin(*WEEKEND).cast("int").alias("is_weekend"),
+        weekend_flag("day_of_week").alias("is_weekend"),
         "fare",
         "duration_min",
         (day == F.col("requested")).alias("is_requested"),
@@ -97,13 +104,14 @@ def against_daily_average(
 
     A difference of under 1 % is 'neutral' and has no ``diff``, ``pct`` or ``verdict``.
     """
-    models = {"fare": fare_model, "duration": duration_model}
-    curves = as_rows({"measure": F.lit(m), "curve": hourly_curve(models[m])} for m in models)
+    curves = {"fare": hourly_curve(fare_model), "duration": hourly_curve(duration_model)}
+    each_measure = as_rows({"measure": f"'{name}'", "curve": name} for name in curves)
     predicted, average = F.col("predicted"), F.col("daily_avg")
     direction = direction_against(predicted, average)
     diff = F.when(direction != "neutral", predicted - average)
     return (
-        scenarios.select("request_id", "hour", curves)
+        scenarios.withColumns(curves)
+        .select("request_id", "hour", each_measure)
         .select(
             "request_id",
             "measure",

@@ -8,13 +8,19 @@ from pyspark.sql import functions as F
 from tripflow.runtime import materialize
 
 
-def as_rows(rows: Iterable[Mapping[str, Column]]) -> Column:
-    """A generator that turns one row into several, each given as a mapping of named columns.
+def as_rows(rows: Iterable[Mapping[str, str]]) -> Column:
+    """A generator that turns one row into several, each given as SQL expressions by column name.
 
     It lets a report take all its figures in one aggregation and only then fan them out.
     """
-    structs = [F.struct(*(value.alias(name) for name, value in row.items())) for row in rows]
-    return F.inline(F.array(*structs))
+    fields = (", ".join(f"{value} AS {name}" for name, value in row.items()) for row in rows)
+    structs = ", ".join(f"struct({row})" for row in fields)
+    return F.expr(f"inline(array({structs}))")
+
+
+def named(**expressions: str) -> list[Column]:
+    """SQL expressions as columns of the given names, for ``agg`` or ``select``."""
+    return [F.expr(f"{expression} AS {name}") for name, expression in expressions.items()]
 
 
 def first_per_group(frame: DataFrame, group: Sequence[str], order: Sequence[Column]) -> DataFrame:

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.functions.labels import ALL_BOROUGHS, day_number, fleet_code
-from tripflow.functions.trips import WEEKEND
+from tripflow.functions.trips import weekend_flag
 from tripflow.operators.pairs import with_route_distance
+from tripflow.operators.reshape import named
 from tripflow.operators.zones import index_by_name
 from tripflow.schemas import PAIR
 
@@ -42,8 +43,9 @@ def resolve_requests(requests: DataFrame, zones: DataFrame) -> DataFrame:
         }
     )
     complete = " AND ".join(f"{feature} IS NOT NULL" for feature in FORM_FIELDS.values())
-    is_weekend = F.col("day_of_week").isin(*WEEKEND).cast("int")
-    return resolved.withColumns({"is_weekend": is_weekend, "answerable": F.expr(complete)})
+    return resolved.withColumns(
+        {"is_weekend": weekend_flag("day_of_week"), "answerable": F.expr(complete)}
+    )
 
 
 def to_scenarios(requests: DataFrame, zones: DataFrame, distances: DataFrame) -> DataFrame:
@@ -54,10 +56,10 @@ def to_scenarios(requests: DataFrame, zones: DataFrame, distances: DataFrame) ->
 def coverage_by_origin(scenarios: DataFrame) -> DataFrame:
     """Per origin, how many quotes rest on the default distance and how many routes they concern."""
     routes = scenarios.groupBy(*PAIR, "origin_zone", "dist_estimated").count()
-    n_requests, n_estimated = F.sum("count"), F.expr("sum(if(dist_estimated, count, 0))")
-    return routes.groupBy("pulocationid", F.col("origin_zone").alias("zone")).agg(
-        n_requests.alias("n_requests"),
-        n_estimated.alias("n_estimated"),
-        (n_estimated / n_requests).alias("estimated_share"),
-        F.count_if("dist_estimated").alias("n_missing_pairs"),
+    coverage = named(
+        n_requests="sum(count)",
+        n_estimated="sum(if(dist_estimated, count, 0))",
+        estimated_share="sum(if(dist_estimated, count, 0)) / sum(count)",
+        n_missing_pairs="count_if(dist_estimated)",
     )
+    return routes.groupBy("pulocationid", *named(zone="origin_zone")).agg(*coverage)

@@ -28,20 +28,21 @@ def quantiles_per_file(
 
     A quantile is one of the values, and its rank is off by at most ``n_values / accuracy``.
     """
-    fractions = [percent / 100 for percent in percents]
-    sketched = trips.groupBy(*FLEET_MONTH).agg(
-        as_rows(
-            {
-                "measure": F.lit(name),
-                "n_values": F.count(finite_or_null(name)),
-                "quantile_value": F.percentile_approx(finite_or_null(name), fractions, accuracy),
-            }
-            for name in measures
-        )
+    fractions = ", ".join(f"{percent / 100}D" for percent in percents)
+    sketches = as_rows(
+        {
+            "measure": f"'{name}'",
+            "n_values": f"count({name})",
+            "quantile_value": f"percentile_approx({name}, array({fractions}), {accuracy:d})",
+        }
+        for name in measures
     )
     points = F.inline(F.arrays_zip(F.lit(list(percents)).alias("pct"), "quantile_value"))
     return (
-        sketched.where("n_values > 0")
+        trips.withColumns({name: finite_or_null(name) for name in measures})
+        .groupBy(*FLEET_MONTH)
+        .agg(sketches)
+        .where("n_values > 0")
         .select(*FLEET_MONTH, "measure", "n_values", points)
         .select(*FLEET_MONTH, "measure", "pct", "n_values", "quantile_value")
     )

@@ -40,12 +40,12 @@ def describe_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.select(
         as_rows(
             {
-                "column_name": F.lit(name),
-                "n_values": F.count(name),
-                "mean_value": F.avg(name),
-                "stddev_value": F.stddev_samp(name),
-                "min_value": F.min(name).cast("double"),
-                "max_value": F.max(name).cast("double"),
+                "column_name": f"'{name}'",
+                "n_values": f"count({name})",
+                "mean_value": f"avg({name})",
+                "stddev_value": f"stddev_samp({name})",
+                "min_value": f"double(min({name}))",
+                "max_value": f"double(max({name}))",
             }
             for name in columns
         )

@@ -26,14 +26,14 @@ def batch_predict_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """RMSE, MAE and R² of both Production models on all clean trips."""
-    models = production_models(spark, data_dir)
-    return rounded(score_models(inputs.features(spark, data_dir), models))
+    rows, models = inputs.gather(spark, data_dir, inputs.features, production_models)
+    return rounded(score_models(rows, models))
 
 
 def prediction_error_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the Production models err: by fleet, file month, hour and pickup borough."""
-    trips, zones = inputs.clean_trips(spark, data_dir), inputs.zones(spark, data_dir)
-    return error_by_segment(trips, zones, *production_models(spark, data_dir))
+    trips, models = inputs.gather(spark, data_dir, inputs.clean_trips, production_models)
+    return error_by_segment(trips, inputs.zones(spark, data_dir), *models)
 
 
 def candidate_vs_production(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,20 +43,20 @@ def candidate_vs_production(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def boosting_error_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each Production model's error after every added tree, to see how many are worth keeping."""
-    models = production_models(spark, data_dir)
-    return error_after_each_tree(inputs.features(spark, data_dir), models)
+    rows, models = inputs.gather(spark, data_dir, inputs.features, production_models)
+    return error_after_each_tree(rows, models)
 
 
 def quote_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much accuracy quotes lose by using a route's mean distance instead of the metered one."""
-    model, trips = inputs.fare_model(spark, data_dir), inputs.clean_trips(spark, data_dir)
-    return error_from_route_distance(trips, inputs.distances(spark, data_dir), model)
+    needed = inputs.clean_trips, inputs.distances, inputs.fare_model
+    return error_from_route_distance(*inputs.gather(spark, data_dir, *needed))
 
 
 def rule_change_revalidation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fare model's error on the trips that dropping each cleaning rule would let in."""
-    model = inputs.fare_model(spark, data_dir)
-    return error_by_lifted_rule(inputs.raw_trips(spark, data_dir), model)
+    trips, model = inputs.gather(spark, data_dir, inputs.raw_trips, inputs.fare_model)
+    return error_by_lifted_rule(trips, model)
 
 
 def pair_mean_baseline(spark: SparkSession, data_dir: str) -> DataFrame:

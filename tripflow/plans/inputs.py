@@ -1,5 +1,8 @@
 """The starting points that the queries share."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tripflow.models.registry import ModelRegistry
@@ -8,10 +11,16 @@ from tripflow.operators.cleaning import combine_fleets, keep_clean, normalize
 from tripflow.operators.features import training_table
 from tripflow.operators.pairs import pair_means, route_distances
 from tripflow.operators.scenarios import to_scenarios
+from tripflow.runtime import run_concurrently
 from tripflow.schemas import FLEETS, GREEN
 from tripflow.sources.tables import read_table
 
 
+def gather(spark: SparkSession, data_dir: str, *loaders: Callable) -> list:
+    """Several inputs, prepared side by side: models can load while route distances are computed."""
+    return run_concurrently(spark, [partial(load, spark, data_dir) for load in loaders])
+
+
 def raw_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of both fleets, in the common shape."""
     return combine_fleets({n: read_table(spark, data_dir, f.table) for n, f in FLEETS.items()})

@@ -53,54 +53,51 @@ def default_distance_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trip_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fare, duration, cost per kilometre and speed for every answerable request."""
-    models = production_models(spark, data_dir)
-    return quote_cards(inputs.scenarios(spark, data_dir), *models)
+    scenarios, models = inputs.gather(spark, data_dir, inputs.scenarios, production_models)
+    return quote_cards(scenarios, *models)
 
 
 def whatif_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every request's fare and duration at each hour of the same day."""
-    models = production_models(spark, data_dir)
-    return quotes_by_hour(inputs.scenarios(spark, data_dir), *models)
+    scenarios, models = inputs.gather(spark, data_dir, inputs.scenarios, production_models)
+    return quotes_by_hour(scenarios, *models)
 
 
 def whatif_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every request's fare and duration on each day of the week at the same hour."""
-    models = production_models(spark, data_dir)
-    return quotes_by_weekday(inputs.scenarios(spark, data_dir), *models)
+    scenarios, models = inputs.gather(spark, data_dir, inputs.scenarios, production_models)
+    return quotes_by_weekday(scenarios, *models)
 
 
 def quote_vs_daily_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether every request's hour is cheaper and faster than its route's daily average."""
-    models = production_models(spark, data_dir)
-    return against_daily_average(inputs.scenarios(spark, data_dir), *models)
+    scenarios, models = inputs.gather(spark, data_dir, inputs.scenarios, production_models)
+    return against_daily_average(scenarios, *models)
 
 
 def cheapest_hour_per_pair(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cheapest and priciest hour of every route with a history, on the form's preset day."""
-    model = inputs.fare_model(spark, data_dir)
-    return extreme_hours(inputs.means(spark, data_dir), model, departure())
+    means, model = inputs.gather(spark, data_dir, inputs.means, inputs.fare_model)
+    return extreme_hours(means, model, departure())
 
 
 def top_destinations_per_request(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five cheapest and five priciest destinations for every request, within its borough."""
-    model = inputs.fare_model(spark, data_dir)
-    zones, distances = inputs.zones(spark, data_dir), inputs.distances(spark, data_dir)
+    zones, distances, model = _ranking_inputs(spark, data_dir)
     scenarios = to_scenarios(inputs.requests(spark, data_dir), zones, distances)
     return rank_for_requests(scenarios, candidate_routes(zones, distances), zones, model)
 
 
 def top_destinations_all_origins(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five cheapest and five priciest destinations from every zone, at the form's presets."""
-    model, zones = inputs.fare_model(spark, data_dir), inputs.zones(spark, data_dir)
-    candidates = candidate_routes(zones, inputs.distances(spark, data_dir))
-    return rank_for_origins(candidates, zones, model, departure())
+    zones, distances, model = _ranking_inputs(spark, data_dir)
+    return rank_for_origins(candidate_routes(zones, distances), zones, model, departure())
 
 
 def top_destinations_by_borough(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same ranking from every zone into each borough."""
-    model, zones = inputs.fare_model(spark, data_dir), inputs.zones(spark, data_dir)
-    candidates = candidate_routes(zones, inputs.distances(spark, data_dir))
-    return rank_into_boroughs(candidates, model, departure())
+    zones, distances, model = _ranking_inputs(spark, data_dir)
+    return rank_into_boroughs(candidate_routes(zones, distances), model, departure())
 
 
 def quote_page_data(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,3 +106,7 @@ def quote_page_data(spark: SparkSession, data_dir: str) -> DataFrame:
     write_gold(inputs.clean_trips(spark, data_dir), gold_dir, "dist_media")
     requests, zones = inputs.requests(spark, data_dir), inputs.zones(spark, data_dir)
     return quote_pages(requests, zones, gold_dir, registry_dir=data_dir)
+
+
+def _ranking_inputs(spark: SparkSession, data_dir: str) -> list:
+    return inputs.gather(spark, data_dir, inputs.zones, inputs.distances, inputs.fare_model)

@@ -3,11 +3,9 @@
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from tripflow.errors import SchemaError
-from tripflow.functions.numeric import whole_number
 from tripflow.schemas import INPUT_TABLES, Schema, ddl
 from tripflow.sources.storage import child, exists
 
@@ -28,7 +26,8 @@ def read_parquet(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
     Declaring the schema saves a job to infer it, keeps partition values such as '2024-01' as text,
     and lets a table without rows be read.
     """
-    return spark.read.schema(ddl(schema)).parquet(path).selectExpr(*(f"`{c}`" for c in schema))
+    table = spark.read.schema(ddl(schema)).parquet(path)
+    return table if table.columns == list(schema) else table.selectExpr(*schema)
 
 
 def read_if_present(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
@@ -56,20 +55,21 @@ def conform(frame: DataFrame, schema: Schema) -> DataFrame:
     """Bring a frame to a declared schema, matching columns by name whatever their case.
 
     Absent columns become null and undeclared ones are left out. A value that the declared type
-    cannot hold becomes null. Columns that already have their type get no cast, so filters on them
-    still reach the scan.
+    cannot hold, such as 1.5 for an integer, becomes null. Columns that already have their type get
+    no cast, so filters on them still reach the scan.
     """
+    if frame.dtypes == list(schema.items()):
+        return frame
     found = {name.lower(): (name, kind) for name, kind in frame.dtypes}
 
-    def column(name: str, wanted: str) -> Column:
+    def converted(name: str, wanted: str) -> str:
         if name not in found:
-            return F.lit(None).cast(wanted)
-        spelling, kind = found[name]
-        value = F.col(f"`{spelling}`")
+            return f"CAST(NULL AS {wanted})"
+        value, kind = found[name]
         if kind == wanted:
             return value
         if kind in ("float", "double") and wanted in ("int", "bigint"):
-            return whole_number(value, wanted)
-        return value.try_cast(wanted)
+            value = f"if(rint({value}) = {value}, {value}, NULL)"
+        return f"try_cast({value} AS {wanted})"
 
-    return frame.select(*(column(name, kind) for name, kind in schema.items())).toDF(*schema)
+    return frame.selectExpr(*(f"{converted(*column)} AS {column[0]}" for column in schema.items()))

@@ -24,11 +24,8 @@ _MODEL_KEY = rf"(?s)\A(.*)_({'|'.join(MODEL_MEASURES)})\z"
 def yield_as_metrics(yields: DataFrame) -> DataFrame:
     """A table from ``cleaning_yield`` as the keys and values that ``load_history`` reads back."""
     per_file = as_rows(
-        {
-            "metric_key": F.concat_ws("_", *FLEET_MONTH, F.lit(measure)),
-            "metric_value": F.col(measure).cast("double"),
-        }
-        for measure in FILE_MEASURES
+        {"metric_key": f"concat_ws('_', fleet, month, '{name}')", "metric_value": f"double({name})"}
+        for name in FILE_MEASURES
     )
     total = yields.selectExpr(
         "'silver_total_rows' AS metric_key", "double(coalesce(sum(clean_count), 0)) AS metric_value"
