@@ -2,7 +2,6 @@
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +18,7 @@ from tripflow.models.training import DEFAULT_BOOSTING, Boosting
 from tripflow.operators.cleaning import combine_fleets
 from tripflow.operators.reshape import first_per_group
 from tripflow.sources.bronze import BronzeFolder, Dataset
+from tripflow.sources.lake import Lake
 from tripflow.sources.storage import child, is_complete
 from tripflow.tracking.run_log import GOLD_RUN, SILVER_RUN, TRAINING_RUN, RunLog
 
@@ -27,21 +27,6 @@ logger = logging.getLogger(__name__)
 STAGES = (SILVER_RUN, GOLD_RUN, TRAINING_RUN)
 
 
-@dataclass(frozen=True)
-class Lake:
-    """Where the jobs keep their tables."""
-
-    silver_dir: str
-    gold_dir: str
-    registry_dir: str
-    log_dir: str
-
-    @classmethod
-    def under(cls, root: str) -> "Lake":
-        """The usual layout below one folder."""
-        return cls(*(child(root, name) for name in ("silver", "gold", "registry", "run_log")))
-
-
 def run_lakehouse(
     spark: SparkSession,
     source_dir: str,

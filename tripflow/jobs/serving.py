@@ -16,9 +16,13 @@ from tripflow.operators.destinations import SIDES, candidate_routes, with_shortl
 from tripflow.operators.pairs import route_distances
 from tripflow.operators.quotes import hourly_curve, weekday_curve
 from tripflow.operators.scenarios import to_scenarios
-from tripflow.schemas import GOLD_FEATURES
+from tripflow.runtime import spread
+from tripflow.schemas import GOLD_FEATURES, PAIR_MEANS, ZONES
+from tripflow.sources.bronze import BronzeFolder
+from tripflow.sources.lake import Lake
 from tripflow.sources.sinks import overwrite_table
-from tripflow.sources.tables import literal_table, read_parquet
+from tripflow.sources.storage import child
+from tripflow.sources.tables import literal_table, read_if_present, read_parquet
 
 PREDICTIONS = {**GOLD_FEATURES, "predicted_fare": "double", "predicted_duration_min": "double"}
 
@@ -63,7 +67,7 @@ def quote_pages(
     spark = requests.sparkSession
     fare_model, duration_model = production_models(spark, registry_dir, model_names)
     distances = route_distances(read_gold(spark, gold_dir, "dist_media"))
-    scenarios = to_scenarios(requests, zones, distances)
+    scenarios = to_scenarios(spread(requests, "request_id"), zones, distances)
     pages = with_shortlists(scenarios, candidate_routes(zones, distances), fare_model)
     curves = {
         "hourly_fares": hourly_curve(fare_model),
@@ -79,6 +83,16 @@ def quote_pages(
     )
 
 
+def check_lake(
+    spark: SparkSession, bronze_dir: str, lake: Lake, model_names: Sequence[str] = MODEL_NAMES
+) -> DataFrame:
+    """The ``readiness`` of what is stored. A table that was never written counts as empty."""
+    bronze = BronzeFolder(spark, bronze_dir)
+    zones = bronze.zones() if bronze.zone_file else literal_table(spark, [], ZONES)
+    means = read_if_present(spark, child(lake.gold_dir, "dist_media"), PAIR_MEANS)
+    return readiness(means, zones, ModelRegistry(spark, lake.registry_dir).versions(), model_names)
+
+
 def readiness(
     pair_means: DataFrame,
     zones: DataFrame,

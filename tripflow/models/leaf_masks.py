@@ -38,11 +38,11 @@ class LeafMasks:
         above, up_to, values = map(np.array, zip(*leaves))
 
         self.n_trees = len(trees)
-        self._interval_ends, self._masks = [], []
+        self._thresholds, self._masks = [], []
         for low, high in zip(above.T, up_to.T):
             ends = np.unique(np.concatenate([low, high]))[1:]
             reachable = (low < ends[:, None]) & (ends[:, None] <= high)
-            self._interval_ends.append(ends)
+            self._thresholds.append(ends[:-1, None])
             self._masks.append(np.packbits(reachable, axis=1, bitorder="little").view("<u4"))
         # A tree of many leaves spans several words. Those without a bit select a trailing zero.
         self._values = np.pad(values.reshape(-1, LEAVES_PER_WORD), ((0, 0), (0, 1))).ravel()
@@ -51,10 +51,9 @@ class LeafMasks:
     def score(self, features: Sequence[pa.Array], floor: float) -> pa.Array:
         """Each row's output, raised to the floor; null where a feature is null or NaN."""
         values = dict(enumerate(map(_as_floats, features)))
-        intervals = self._intervals(values)
         outputs = np.empty(len(features[0]))
         for rows in _chunks(len(outputs)):
-            outputs[rows] = self._leaf_values(self._reachable(intervals, rows)).sum(axis=1)
+            outputs[rows] = self._leaf_values(self._reachable(values, rows)).sum(axis=1)
         missing = np.isnan(list(values.values())).any(axis=0)
         return pa.array(np.maximum(outputs, floor), mask=missing)
 
@@ -65,8 +64,8 @@ class LeafMasks:
         """
         lists = {no: array for no, array in enumerate(features) if pa.types.is_list(array.type)}
         fixed = {no: _as_floats(array) for no, array in enumerate(features) if no not in lists}
-        shared = self._reachable(self._intervals(fixed), slice(None))
-        varied = self._intervals({no: _as_floats(array.flatten()) for no, array in lists.items()})
+        shared = self._reachable(fixed, slice(None))
+        varied = {no: _as_floats(array.flatten()) for no, array in lists.items()}
         lengths = next(iter(lists.values())).value_lengths().to_numpy()
         owners = np.repeat(np.arange(len(lengths)), lengths)
         outputs = np.empty(len(owners))
@@ -78,20 +77,23 @@ class LeafMasks:
 
     def error_sums(self, features: Sequence[pa.Array], labels: pa.Array) -> np.ndarray:
         """The sums of squared and of absolute errors after each tree, shaped (2, n_trees)."""
-        intervals = self._intervals(dict(enumerate(map(_as_floats, features))))
+        values = dict(enumerate(map(_as_floats, features)))
         truth = _as_floats(labels)
         sums = np.zeros((2, len(self._word_starts)))
         for rows in _chunks(len(truth)):
-            errors = self._leaf_values(self._reachable(intervals, rows)).cumsum(axis=1)
+            errors = self._leaf_values(self._reachable(values, rows)).cumsum(axis=1)
             errors -= truth[rows, None]
             sums += [np.square(errors).sum(axis=0), np.abs(errors).sum(axis=0)]
         return sums[:, self._last_words]
 
-    def _intervals(self, values: Mapping[int, np.ndarray]) -> dict[int, np.ndarray]:
-        return {no: self._interval_ends[no][:-1].searchsorted(x) for no, x in values.items()}
+    def _masks_of(self, feature_no: int, values: np.ndarray) -> np.ndarray:
+        # A feature has a few dozen thresholds, and counting them is faster than a binary search.
+        passed = values > self._thresholds[feature_no]
+        intervals = passed.sum(axis=0, dtype=np.min_scalar_type(len(passed)))
+        return self._masks[feature_no].take(intervals, axis=0)
 
-    def _reachable(self, intervals: Mapping[int, np.ndarray], rows: slice) -> np.ndarray:
-        masks = (self._masks[no].take(places[rows], axis=0) for no, places in intervals.items())
+    def _reachable(self, values: Mapping[int, np.ndarray], rows: slice) -> np.ndarray:
+        masks = (self._masks_of(no, column[rows]) for no, column in values.items())
         reachable = next(masks)
         for mask in masks:
             reachable &= mask

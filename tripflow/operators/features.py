@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tripflow.functions.trips import calendar_features, per_km
 from tripflow.operators.reshape import as_rows
-from tripflow.schemas import FEATURES, LABELS, YELLOW
+from tripflow.schemas import FEATURES, LABELS, PAIR, YELLOW
 
 TRAIN_SHARE = 0.8
 SEED = 42
@@ -31,8 +31,9 @@ def with_per_km_ratios(trips: DataFrame) -> DataFrame:
 
 def training_table(trips: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Eight features and two labels per trip, without rows in which one is null or NaN."""
-    rows = with_features(trips).selectExpr(*FEATURES, *LABELS, *keep)
-    return rows.dropna(subset=FEATURES + LABELS)
+    # A filter on the derived features would make Spark compute each of them twice.
+    complete = trips.dropna(subset=["fleet", "pickup_datetime", *PAIR, "trip_distance", *LABELS])
+    return with_features(complete).selectExpr(*FEATURES, *LABELS, *keep)
 
 
 def split_by_content(rows: DataFrame, share: float = TRAIN_SHARE, seed: int = SEED) -> DataFrame:

@@ -24,10 +24,14 @@ def as_lookup(frame: DataFrame) -> DataFrame:
     from the aggregate that made it, it gets an exchange of its own, which is what adaptive
     execution needs to split the hot keys of the other side.
     """
-    stored = materialize(frame)
+    return broadcast_if_small(materialize(frame))
+
+
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """Measure a table that is cheap to read again, and mark it for broadcast if it is small."""
     row_bytes = " + ".join(_bytes_of(f"`{field.name}`", field.dataType) for field in stored.schema)
     size = stored.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
-    limit = int(frame.sparkSession.conf.get(BROADCAST_SETTING, str(MAX_BROADCAST_BYTES)))
+    limit = int(stored.sparkSession.conf.get(BROADCAST_SETTING, str(MAX_BROADCAST_BYTES)))
     return F.broadcast(stored) if size <= limit else stored
 
 

@@ -19,6 +19,7 @@ from tripflow.functions.trips import (
 )
 from tripflow.models.serving import Model
 from tripflow.operators.reshape import as_rows
+from tripflow.operators.scenarios import reversed_scenarios
 from tripflow.schemas import PAIR, YELLOW, Fleet
 
 
@@ -73,6 +74,18 @@ def quote_cards(scenarios: DataFrame, fare_model: Model, duration_model: Model)
     )
 
 
+def quotes_both_ways(
+    scenarios: DataFrame, distances: DataFrame, fare_model: Model, duration_model: Model
+) -> DataFrame:
+    """Each scenario's quote beside the quote for the way back at the same hour and day."""
+    figures = ["trip_distance", "dist_estimated", "fare", "duration_min"]
+    out = with_quote(scenarios, fare_model, duration_model)
+    turned = reversed_scenarios(out.withColumn("outward", F.struct(*PAIR, *figures)), distances)
+    return with_quote(turned, fare_model, duration_model).selectExpr(
+        "request_id", "outward.*", *(f"{name} AS return_{name}" for name in figures)
+    )
+
+
 def quotes_by_hour(scenarios: DataFrame, fare_model: Model, duration_model: Model) -> DataFrame:
     """24 rows per scenario: its fare and duration at each hour of the same day."""
     points = _points("hour", HOURS, hourly_curve(fare_model), hourly_curve(duration_model))

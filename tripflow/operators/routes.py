@@ -3,48 +3,89 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.operators.lookups import as_lookup
+from tripflow.operators.lookups import as_lookup, broadcast_if_small
+from tripflow.operators.pairs import DEFAULT_MILES
+from tripflow.operators.reshape import as_rows, named
 from tripflow.runtime import materialize
 from tripflow.schemas import PAIR
 
-LEGS_PER_CHECKPOINT = 4
+EXTENSIONS_PER_CHECKPOINT = 4
 
+# Adding up the same legs in another order must not pass for a shorter route.
+_NOTICEABLY_SHORTER = 1 - 1e-13
 
-def shortest_routes(means: DataFrame, legs_per_checkpoint: int = LEGS_PER_CHECKPOINT) -> DataFrame:
+
+def shortest_routes(means: DataFrame) -> DataFrame:
     """The shortest chain of known legs between any two ids that such a chain joins.
 
     This is Bellman-Ford from all origins at once, run until nothing improves. Only routes that have
-    just improved are extended. Routes are partitioned by origin, and extending one keeps its origin,
-    so while the legs fit a broadcast several extensions run in one stage without a shuffle.
+    just improved are extended, and they are extended by whole routes of the last checkpoint, so the
+    number of checkpoints grows with the logarithm of the longest chain.
+
+    Extending a route keeps its origin. Partitioned by origin, several extensions therefore run in
+    one stage without a shuffle, as long as the routes fit a broadcast.
     """
-    legs = materialize(means.select(*PAIR, F.col("dist_media_miles").alias("direct_miles")))
-    # A move of length 0 from each stop to itself carries the routes found so far through the join.
-    stays = legs.selectExpr("dolocationid AS stop", "dolocationid AS next_stop", "0D AS miles")
-    moves = as_lookup(legs.toDF("stop", "next_stop", "miles").unionByName(stays.distinct()))
+    lengths = named(route_miles="dist_media_miles", direct_miles="dist_media_miles")
+    routes = materialize(means.select(*PAIR, *lengths, F.lit(True).alias("improved")))
     n_tasks = means.sparkSession.sparkContext.defaultParallelism
-
-    routes = legs.selectExpr(*PAIR, "direct_miles AS route_miles", "true AS improved")
     while not routes.where("improved").isEmpty():
+        moves = _moves(routes)
         routes = routes.repartition(n_tasks, "pulocationid")
-        for _ in range(legs_per_checkpoint):
+        for _ in range(EXTENSIONS_PER_CHECKPOINT):
             routes = _extend(routes, moves)
         routes = materialize(routes)
-    return routes.drop("improved").join(legs, PAIR, "left")
+    return routes.drop("improved")
+
+
+def fallback_errors(trips: DataFrame, routes: DataFrame) -> DataFrame:
+    """How far three guesses at the distance are off, on the trips of pairs without a mean.
+
+    The guesses are the flat 'default', the mean of the 'way_back', and the 'chained' distance from
+    ``shortest_routes``. Each is judged on the trips it has an answer for, beside the default's
+    error on those same trips.
+    """
+    ways_back = routes.selectExpr(
+        "dolocationid AS pulocationid", "pulocationid AS dolocationid", "direct_miles AS back_miles"
+    )
+    known = as_lookup(routes.join(ways_back, PAIR, "full"))
+    default = f"{DEFAULT_MILES}D"
+    guesses = {"default": default, "way_back": "back_miles", "chained": "route_miles"}
+    errors = as_rows(
+        {
+            "method": f"'{method}'",
+            "n_trips": "count(*)",
+            "n_covered": f"count({guess})",
+            "mae_miles": f"avg(abs({guess} - trip_distance))",
+            "default_mae_miles": f"avg(nvl2({guess}, abs({default} - trip_distance), NULL))",
+        }
+        for method, guess in guesses.items()
+    )
+    return trips.join(known, PAIR, "left").where("direct_miles IS NULL").select(errors)
+
+
+def _moves(routes: DataFrame) -> DataFrame:
+    onward = routes.select(*PAIR, "route_miles").toDF("stop", "next_stop", "miles")
+    # A move of length 0 from each stop to itself carries the routes found so far through the join.
+    stays = onward.selectExpr("next_stop AS stop", "next_stop", "0D AS miles").distinct()
+    return broadcast_if_small(onward.unionByName(stays))
 
 
 def _extend(routes: DataFrame, moves: DataFrame) -> DataFrame:
     usable = "dolocationid = stop AND pulocationid != next_stop AND (improved OR stop = next_stop)"
+    best = named(
+        shortest="min(route_miles + miles)",
+        before="min(if(stop = next_stop, route_miles, NULL))",
+        direct_miles="min(if(stop = next_stop, direct_miles, NULL))",
+    )
     return (
         routes.join(moves, F.expr(usable))
         .groupBy("pulocationid", "next_stop")
-        .agg(
-            F.expr("min(route_miles + miles) AS shortest"),
-            F.expr("min(if(stop = next_stop, route_miles, NULL)) AS before"),
-        )
+        .agg(*best)
         .selectExpr(
             "pulocationid",
             "next_stop AS dolocationid",
             "shortest AS route_miles",
-            "before IS NULL OR shortest < before AS improved",
+            "direct_miles",
+            f"before IS NULL OR shortest < before * {_NOTICEABLY_SHORTER}D AS improved",
         )
     )

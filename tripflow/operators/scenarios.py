@@ -16,7 +16,7 @@ FORM_FIELDS = {
     "destination_zone": "dolocationid",
     "pickup_hour": "hour",
     "day_name": "day_of_week",
-    "requested_month": "month_num",
+    "month_num": "month_num",
     "fleet_name": "fleet_int",
 }
 
@@ -25,7 +25,7 @@ def resolve_requests(requests: DataFrame, zones: DataFrame) -> DataFrame:
     """Every request with the features that its fields stand for. Works on streams too.
 
     Text must match exactly. A field that is missing, unknown or out of range gives a null feature,
-    and the request is then not ``answerable``.
+    and the request is then not ``answerable``. ``form`` keeps the fields as they were entered.
     """
     names = index_by_name(zones)
     for end, location in zip(("origin", "destination"), PAIR):
@@ -33,11 +33,12 @@ def resolve_requests(requests: DataFrame, zones: DataFrame) -> DataFrame:
             f"zone AS {end}_zone", f"locationid AS {location}", f"borough AS {end}_borough"
         )
         requests = requests.join(known, f"{end}_zone", "left")
-    resolved = requests.withColumnRenamed("month_num", "requested_month").withColumns(
+    resolved = requests.withColumns(
         {
+            "form": F.struct(*FORM_FIELDS),
             "hour": F.expr("if(pickup_hour BETWEEN 0 AND 23, pickup_hour, NULL)"),
             "day_of_week": day_number("day_name"),
-            "month_num": F.expr("if(requested_month BETWEEN 1 AND 12, requested_month, NULL)"),
+            "month_num": F.expr("if(month_num BETWEEN 1 AND 12, month_num, NULL)"),
             "fleet_int": fleet_code("fleet_name"),
             "borough_filter": F.coalesce("borough_filter", F.lit(ALL_BOROUGHS)),
         }
@@ -63,3 +64,30 @@ def coverage_by_origin(scenarios: DataFrame) -> DataFrame:
         n_missing_pairs="count_if(dist_estimated)",
     )
     return routes.groupBy("pulocationid", *named(zone="origin_zone")).agg(*coverage)
+
+
+def reversed_scenarios(scenarios: DataFrame, distances: DataFrame) -> DataFrame:
+    """Each scenario with origin and destination swapped, and with that direction's own distance."""
+    origin, destination = PAIR
+    swapped = scenarios.withColumns({origin: F.col(destination), destination: F.col(origin)})
+    return with_route_distance(swapped, distances)
+
+
+def unusable_fields(resolved: DataFrame) -> DataFrame:
+    """Per field of the form, how many of the ``resolve_requests`` it leaves without an answer.
+
+    A field is missing if it is null, and unknown if it holds anything else that the form does not
+    offer. ``n_only`` counts the requests that mending this field alone would make answerable.
+    """
+    n_unusable = " + ".join(f"int({feature} IS NULL)" for feature in FORM_FIELDS.values())
+    counts = as_rows(
+        {
+            "field_name": f"'{field}'",
+            "n_requests": "count(*)",
+            "n_missing": f"count_if(form.{field} IS NULL)",
+            "n_unknown": f"count_if(form.{field} IS NOT NULL AND {feature} IS NULL)",
+            "n_only": f"count_if({feature} IS NULL AND n_unusable = 1)",
+        }
+        for field, feature in FORM_FIELDS.items()
+    )
+    return resolved.withColumn("n_unusable", F.expr(n_unusable)).select(counts)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripflow.functions.trips import kilometres
 from tripflow.operators.destinations import candidate_routes
-from tripflow.operators.routes import shortest_routes
+from tripflow.operators.routes import fallback_errors, shortest_routes
 from tripflow.operators.summaries import detours_by_hour, with_straight_miles
 from tripflow.operators.zones import index_by_name, list_boroughs
 from tripflow.plans import inputs
@@ -35,6 +35,12 @@ def shortest_route_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     return shortest_routes(inputs.means(spark, data_dir))
 
 
+def fallback_distance_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the way back or a chain of routes beats the default distance on rare routes."""
+    routes = shortest_routes(inputs.means(spark, data_dir))
+    return fallback_errors(inputs.clean_trips(spark, data_dir), routes)
+
+
 def haversine_miles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The great-circle distance of every trip that reports positions."""
     trips = read_table(spark, data_dir, "gps_trips")

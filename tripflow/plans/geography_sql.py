@@ -29,6 +29,38 @@ ZONE_NAME_INDEX = f"WITH {ZONE_NAMES} SELECT * FROM zone_names"
 
 DESTINATION_CANDIDATES = f"WITH {CANDIDATES} SELECT * FROM candidates"
 
+SHORTEST_ROUTE_DISTANCES = f"""
+WITH RECURSIVE {MEANS}, routes(pulocationid, dolocationid, route_miles)
+USING KEY (pulocationid, dolocationid) AS (
+    SELECT pulocationid, dolocationid, dist_media_miles FROM means
+    UNION ALL
+    SELECT r.pulocationid, leg.dolocationid, min(r.route_miles + leg.dist_media_miles)
+    FROM routes r
+    JOIN means leg ON leg.pulocationid = r.dolocationid AND leg.dolocationid <> r.pulocationid
+    LEFT JOIN recurring.routes known
+        ON known.pulocationid = r.pulocationid AND known.dolocationid = leg.dolocationid
+    WHERE known.route_miles IS NULL OR r.route_miles + leg.dist_media_miles < known.route_miles
+    GROUP BY r.pulocationid, leg.dolocationid)
+SELECT pulocationid, dolocationid, route_miles, dist_media_miles AS direct_miles
+FROM routes LEFT JOIN means USING (pulocationid, dolocationid)
+"""
+
+FALLBACK_DISTANCE_BACKTEST = f"""
+WITH {MEANS}, guesses AS (
+    SELECT trip_distance, unnest(['default', 'way_back', 'chained']) AS method,
+           unnest([5, back.dist_media_miles, route_miles]) AS guess
+    FROM clean ANTI JOIN means USING (pulocationid, dolocationid)
+    LEFT JOIN ({SHORTEST_ROUTE_DISTANCES}) USING (pulocationid, dolocationid)
+    LEFT JOIN means back
+        ON back.pulocationid = clean.dolocationid AND back.dolocationid = clean.pulocationid)
+SELECT method, count(trip_distance) AS n_trips, count(guess) AS n_covered,
+       avg(abs(guess - trip_distance)) AS mae_miles,
+       avg(abs(5 - trip_distance)) FILTER (guess IS NOT NULL) AS default_mae_miles
+FROM unnest(['default', 'way_back', 'chained']) AS methods(method)
+LEFT JOIN guesses USING (method)
+GROUP BY method
+"""
+
 HAVERSINE_MILES = f"WITH {_STRAIGHT} SELECT gps_trip_id, straight_miles FROM straight"
 
 DETOUR_RATIO_BY_HOUR = f"""

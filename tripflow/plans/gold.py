@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tripflow.jobs.gold import build_gold, build_pair_table, merge_delivery, write_gold
-from tripflow.jobs.lakehouse import Lake
 from tripflow.jobs.silver import write_silver
 from tripflow.operators.features import with_per_km_ratios
 from tripflow.operators.pairs import busiest_pairs
@@ -12,6 +11,7 @@ from tripflow.operators.summaries import describe_columns, pace_by_weekday_hour
 from tripflow.plans import inputs
 from tripflow.runtime import scratch_dir
 from tripflow.schemas import LABELS, PAIR
+from tripflow.sources.lake import Lake
 
 
 def silver_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,8 +11,9 @@ from tripflow.operators.cleaning import combine_fleets, keep_clean, normalize
 from tripflow.operators.features import training_table
 from tripflow.operators.pairs import pair_means, route_distances
 from tripflow.operators.scenarios import to_scenarios
-from tripflow.runtime import run_concurrently
+from tripflow.runtime import run_concurrently, spread
 from tripflow.schemas import FLEETS, GREEN
+from tripflow.sources.bronze import BronzeFolder
 from tripflow.sources.tables import read_table
 
 
@@ -22,7 +23,10 @@ def gather(spark: SparkSession, data_dir: str, *loaders: Callable) -> list:
 
 
 def raw_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every record of both fleets, in the common shape."""
+    """Every record of the fleets' monthly files or tables, in the common shape."""
+    bronze = BronzeFolder(spark, data_dir)
+    if bronze.monthly_files:
+        return combine_fleets(bronze.trips())
     return combine_fleets({n: read_table(spark, data_dir, f.table) for n, f in FLEETS.items()})
 
 
@@ -53,7 +57,7 @@ def distances(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """The zone list."""
-    return read_table(spark, data_dir, "zone_lookup")
+    return BronzeFolder(spark, data_dir).zones()
 
 
 def requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,6 +72,12 @@ def scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def spread_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scenarios on all cores, for queries that make dozens of predictions from each."""
+    asked = spread(requests(spark, data_dir), "request_id")
+    return to_scenarios(asked, zones(spark, data_dir), distances(spark, data_dir))
+
+
 def fare_model(spark: SparkSession, data_dir: str) -> Model:
     """The Production fare model. Fails if there is none."""
     return ModelRegistry(spark, data_dir).load(FARE)[0]

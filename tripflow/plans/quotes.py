@@ -16,10 +16,16 @@ from tripflow.operators.quotes import (
     departure,
     extreme_hours,
     quote_cards,
+    quotes_both_ways,
     quotes_by_hour,
     quotes_by_weekday,
 )
-from tripflow.operators.scenarios import coverage_by_origin, to_scenarios
+from tripflow.operators.scenarios import (
+    coverage_by_origin,
+    resolve_requests,
+    to_scenarios,
+    unusable_fields,
+)
 from tripflow.plans import inputs
 from tripflow.runtime import scratch_dir
 from tripflow.schemas import PAIR
@@ -46,6 +52,12 @@ def request_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def unanswerable_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which fields of the form leave how many requests without a quote."""
+    requests, zones = inputs.requests(spark, data_dir), inputs.zones(spark, data_dir)
+    return unusable_fields(resolve_requests(requests, zones))
+
+
 def default_distance_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per origin, how often quotes rest on the default distance instead of on history."""
     return coverage_by_origin(inputs.scenarios(spark, data_dir))
@@ -57,21 +69,28 @@ def trip_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     return quote_cards(scenarios, *models)
 
 
+def return_trip_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every request's quote beside that for the way back, which has a history of its own."""
+    distances, models = inputs.gather(spark, data_dir, inputs.distances, production_models)
+    requests, zones = inputs.requests(spark, data_dir), inputs.zones(spark, data_dir)
+    return quotes_both_ways(to_scenarios(requests, zones, distances), distances, *models)
+
+
 def whatif_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every request's fare and duration at each hour of the same day."""
-    scenarios, models = inputs.gather(spark, data_dir, inputs.scenarios, production_models)
+    scenarios, models = inputs.gather(spark, data_dir, inputs.spread_scenarios, production_models)
     return quotes_by_hour(scenarios, *models)
 
 
 def whatif_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every request's fare and duration on each day of the week at the same hour."""
-    scenarios, models = inputs.gather(spark, data_dir, inputs.scenarios, production_models)
+    scenarios, models = inputs.gather(spark, data_dir, inputs.spread_scenarios, production_models)
     return quotes_by_weekday(scenarios, *models)
 
 
 def quote_vs_daily_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether every request's hour is cheaper and faster than its route's daily average."""
-    scenarios, models = inputs.gather(spark, data_dir, inputs.scenarios, production_models)
+    scenarios, models = inputs.gather(spark, data_dir, inputs.spread_scenarios, production_models)
     return against_daily_average(scenarios, *models)
 
 

@@ -1,6 +1,6 @@
 """The results of ``tripflow.plans.quotes`` in SQL."""
 
-from tripflow.plans.common_sql import FARE_MODEL, MEANS, SCENARIOS, scored
+from tripflow.plans.common_sql import DAYS, FARE_MODEL, MEANS, SCENARIOS, scored
 from tripflow.plans.geography_sql import CANDIDATES
 
 _PRESET_DAY = "2 AS day_of_week, 1 AS month_num, 0 AS is_weekend, 1 AS fleet_int"
@@ -41,6 +41,28 @@ SELECT request_id, pulocationid, dolocationid, trip_distance, dist_estimated, ho
 FROM scenarios
 """
 
+UNANSWERABLE_REQUESTS = f"""
+WITH offered AS (SELECT list(zone) AS zones FROM zone_lookup), fields AS (
+    SELECT request_id,
+           unnest(['origin_zone', 'destination_zone', 'pickup_hour', 'day_name', 'month_num',
+                   'fleet_name']) AS field_name,
+           unnest([origin_zone, destination_zone, pickup_hour::VARCHAR, day_name,
+                   month_num::VARCHAR, fleet_name]) IS NULL AS missing,
+           unnest([list_contains(zones, origin_zone), list_contains(zones, destination_zone),
+                   pickup_hour BETWEEN 0 AND 23, list_contains({DAYS}, day_name),
+                   month_num BETWEEN 1 AND 12, fleet_name IN ('Yellow', 'Green')]) IS NOT TRUE
+               AS unusable
+    FROM quote_requests, offered
+), counted AS (SELECT *, count_if(unusable) OVER (PARTITION BY request_id) AS n FROM fields)
+SELECT field_name, count(request_id) AS n_requests, count(*) FILTER (missing) AS n_missing,
+       count(*) FILTER (unusable AND NOT missing) AS n_unknown,
+       count(*) FILTER (unusable AND n = 1) AS n_only
+FROM unnest(['origin_zone', 'destination_zone', 'pickup_hour', 'day_name', 'month_num',
+             'fleet_name']) AS form(field_name)
+LEFT JOIN counted USING (field_name)
+GROUP BY field_name
+"""
+
 DEFAULT_DISTANCE_COVERAGE = f"""
 WITH {SCENARIOS}
 SELECT pulocationid, origin_zone AS zone, count(*) AS n_requests,
@@ -61,6 +83,23 @@ SELECT request_id, pulocationid, dolocationid, origin_borough, destination_borou
 FROM scored
 """
 
+RETURN_TRIP_QUOTES = f"""
+WITH RECURSIVE {SCENARIOS}, both_ways AS (
+    SELECT *, false AS is_return FROM scenarios
+    UNION ALL
+    SELECT s.* REPLACE (s.dolocationid AS pulocationid, s.pulocationid AS dolocationid,
+                        coalesce(dist_media_miles, 5) AS trip_distance,
+                        dist_media_miles IS NULL AS dist_estimated), true
+    FROM scenarios s
+    LEFT JOIN means m ON m.pulocationid = s.dolocationid AND m.dolocationid = s.pulocationid
+), {scored("both_ways")}
+SELECT request_id, o.pulocationid, o.dolocationid, o.trip_distance, o.dist_estimated,
+       o.predicted_fare AS fare, o.predicted_duration_min AS duration_min,
+       r.trip_distance AS return_trip_distance, r.dist_estimated AS return_dist_estimated,
+       r.predicted_fare AS return_fare, r.predicted_duration_min AS return_duration_min
+FROM scored o JOIN scored r USING (request_id) WHERE r.is_return AND NOT o.is_return
+"""
+
 WHATIF_BY_HOUR = f"""
 WITH RECURSIVE {_BY_HOUR}
 SELECT request_id, hour, predicted_fare AS fare, predicted_duration_min AS duration_min,

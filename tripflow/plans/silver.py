@@ -5,7 +5,6 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripflow.jobs.lakehouse import Lake
 from tripflow.jobs.silver import load_silver, read_silver, reload_months, write_silver
 from tripflow.operators.cleaning import to_silver
 from tripflow.operators.quality import pickup_months_per_file
@@ -13,6 +12,7 @@ from tripflow.operators.summaries import count_by_fleet_month, flows_between_bor
 from tripflow.plans import inputs
 from tripflow.runtime import run_concurrently, scratch_dir
 from tripflow.schemas import FLEET_MONTH, LABELS, PAIR
+from tripflow.sources.lake import Lake
 from tripflow.sources.layout import describe_layout, write_balanced
 
 _TRIP_COLUMNS = [*FLEET_MONTH, "pickup_datetime", *PAIR, "trip_distance", *LABELS]

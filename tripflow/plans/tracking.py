@@ -6,7 +6,13 @@ from tripflow.models.promotion import highest_version, newest_unstaged
 from tripflow.models.registry import ModelRegistry, Policy
 from tripflow.runtime import scratch_dir
 from tripflow.sources.tables import read_table
-from tripflow.tracking.reports import latest_run_metrics, latest_training, leaderboard, load_history
+from tripflow.tracking.reports import (
+    latest_run_metrics,
+    latest_training,
+    leaderboard,
+    load_history,
+    scorecard,
+)
 
 
 def promote_newest_unstaged(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,6 +30,11 @@ def latest_training_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_training(*_tables(spark, data_dir, "tracking_runs", "run_metrics"))
 
 
+def training_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each model's test errors and the size of the training table, from the latest trainings."""
+    return scorecard(*_tables(spark, data_dir, "tracking_runs", "run_metrics"))
+
+
 def latest_run_per_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Status and final metrics of each experiment's most recent run."""
     return latest_run_metrics(*_tables(spark, data_dir, "tracking_runs", "run_metrics"))

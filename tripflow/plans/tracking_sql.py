@@ -41,6 +41,18 @@ FROM parents LEFT JOIN final ON run_id = parent_run_id AND metric_key = 'total_r
 WHERE experiment NOT IN (SELECT experiment FROM of_children WHERE metric_key = 'total_rows')
 """
 
+TRAINING_SCORECARD = f"""
+WITH merged AS ({LATEST_TRAINING_METRICS}), scores AS (
+    SELECT experiment, parent_run_id, left(metric_key, -length(ending)) AS model_name,
+           max(metric_value) FILTER (ending = '_rmse') AS rmse,
+           max(metric_value) FILTER (ending = '_mae') AS mae,
+           max(metric_value) FILTER (ending = '_r2') AS r2
+    FROM merged JOIN unnest(['_rmse', '_mae', '_r2']) AS e(ending) ON ends_with(metric_key, ending)
+    GROUP BY ALL)
+SELECT scores.*, metric_value AS total_rows
+FROM scores JOIN merged USING (experiment) WHERE metric_key = 'total_rows'
+"""
+
 LATEST_RUN_PER_EXPERIMENT = f"""
 WITH {_FINAL}, latest AS (SELECT * FROM tracking_runs QUALIFY {_IS_LATEST})
 SELECT experiment, run_id, run_name, status, start_time, metric_key, metric_value

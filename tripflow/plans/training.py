@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tripflow.functions.numeric import at_least
 from tripflow.jobs.gold import write_gold
-from tripflow.jobs.lakehouse import Lake, run_lakehouse
+from tripflow.jobs.lakehouse import run_lakehouse
 from tripflow.jobs.training import grow_until_converged, retrain, train_models, tune_depth
 from tripflow.models.registry import ModelRegistry
 from tripflow.models.serving import FARE
@@ -17,6 +17,7 @@ from tripflow.operators.scenarios import to_scenarios
 from tripflow.plans import inputs
 from tripflow.runtime import scratch_dir
 from tripflow.schemas import FEATURES, PAIR
+from tripflow.sources.lake import Lake
 from tripflow.sources.sinks import overwrite_table
 from tripflow.sources.tables import read_parquet
 

@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -51,6 +52,28 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def spread(source: DataFrame, key: str) -> DataFrame:
+    """Deal a source's rows to all cores by a unique key, unless its own splits already fill them.
+
+    Spark sizes the tasks of a scan by bytes, which starves work that costs much more than reading.
+    """
+    cores = source.sparkSession.sparkContext.defaultParallelism
+    return source.repartition(cores, key) if source.rdd.getNumPartitions() < cores else source
+
+
+@contextmanager
+def default_setting(spark: SparkSession, key: str, value: int) -> Iterator[None]:
+    """Give a session setting a value within a block, unless the user has chosen one."""
+    if spark.conf.get(key, None) is not None:
+        yield
+        return
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(key)
+
+
 def run_concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions at the same time, and return their results in order.
 

@@ -43,16 +43,20 @@ class BronzeFolder:
         self._names = list_names(spark, folder)
         matches = filter(None, map(_MONTHLY_FILE.fullmatch, self._names))
         self.monthly_files: list[Dataset] = [match.groups() for match in matches]
+        # Publishers put a prefix of their own before the zone list's name.
+        prefixed = [name for name in self._names if name.endswith(f"_{ZONE_CSV}")]
+        zone_files = (name for name in (ZONE_CSV, ZONE_TABLE, *prefixed) if name in self._names)
+        self.zone_file: str | None = next(zone_files, None)
 
     def require_ready(self) -> None:
         """Fail unless there are trips to load and zones to name them with."""
         if not self.monthly_files and not any(map(self._has_table, FLEETS.values())):
             raise MissingInputError(f"no trip files in {self.folder}")
-        self._zone_file()
+        self._zone_path()
 
     def zones(self) -> DataFrame:
         """The zone list, with its fixed schema."""
-        path = child(self.folder, self._zone_file())
+        path = self._zone_path()
         if path.endswith(".csv"):
             return read_zone_csv(self.spark, path)
         return read_parquet(self.spark, path, ZONES)
@@ -91,13 +95,10 @@ class BronzeFolder:
             (F.col("n_bytes") / BYTES_PER_MB).alias("size_mb"),
         )
 
-    def _zone_file(self) -> str:
-        # Publishers put a prefix of their own before the list's name.
-        prefixed = [name for name in self._names if name.endswith(f"_{ZONE_CSV}")]
-        for name in (ZONE_CSV, ZONE_TABLE, *prefixed):
-            if name in self._names:
-                return name
-        raise MissingInputError(f"no zone list ({ZONE_CSV} or {ZONE_TABLE}) in {self.folder}")
+    def _zone_path(self) -> str:
+        if self.zone_file is None:
+            raise MissingInputError(f"no zone list ({ZONE_CSV} or {ZONE_TABLE}) in {self.folder}")
+        return child(self.folder, self.zone_file)
 
     def _has_table(self, fleet: Fleet) -> bool:
         return f"{fleet.table}.parquet" in self._names

@@ -48,8 +48,10 @@ def write_balanced(
     total_files = shares.agg(F.max("end")).first()[0]
     ticket = F.xxhash64(F.monotonically_increasing_id()).alias("ticket")
     file_no = F.col("end") - 1 - F.pmod("ticket", F.col("n_files"))
+    # In a fixed order, a task that is rerun deals every row to the same file as before.
     dealt = (
-        frame.select("*", partition, ticket)
+        frame.sortWithinPartitions(F.xxhash64(*frame.columns), *frame.columns)
+        .select("*", partition, ticket)
         .join(shares, "partition")
         .select(*frame.columns, file_no.cast("int").alias("file_no"))
     )

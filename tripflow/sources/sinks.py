@@ -4,11 +4,16 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 
+from tripflow.runtime import default_setting
 from tripflow.sources.storage import child, exists
 
 # Trips take 20 to 30 bytes each in Parquet, so this keeps a file near 128 MB at most.
 MAX_ROWS_PER_FILE = 5_000_000
 
+# With a few files open at once, a task need not sort all its rows by partition before writing.
+OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+OPEN_FILES_PER_TASK = 8
+
 
 def overwrite_table(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Replace a whole table.
@@ -40,5 +45,6 @@ def replace_partitions(
 
 
 def _overwrite(frame: DataFrame, path: str, partition_by: Sequence[str], scope: str) -> None:
-    writer = frame.write.mode("overwrite").partitionBy(*partition_by)
-    writer.options(partitionOverwriteMode=scope, maxRecordsPerFile=MAX_ROWS_PER_FILE).parquet(path)
+    writer = frame.write.options(partitionOverwriteMode=scope, maxRecordsPerFile=MAX_ROWS_PER_FILE)
+    with default_setting(frame.sparkSession, OPEN_FILES_SETTING, OPEN_FILES_PER_TASK):
+        writer.mode("overwrite").partitionBy(*partition_by).parquet(path)

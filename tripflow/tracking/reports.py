@@ -76,6 +76,21 @@ def latest_training(runs: DataFrame, metrics: DataFrame) -> DataFrame:
     return winners.selectExpr(*family, "metric_key", "metric_value", "run_id AS source_run_id")
 
 
+def scorecard(runs: DataFrame, metrics: DataFrame) -> DataFrame:
+    """One row per experiment and model of its latest training: test errors and the rows it had."""
+    model_name = F.regexp_extract("metric_key", _MODEL_KEY, 1)
+    measure = F.regexp_extract("metric_key", _MODEL_KEY, 2)
+    merged = materialize(latest_training(runs, metrics))
+    scores = (
+        merged.where(F.col("metric_key").rlike(_MODEL_KEY))
+        .withColumns({"model_name": model_name, "measure": measure})
+        .groupBy("experiment", "parent_run_id", "model_name")
+        .agg(*(_pick("metric_value", "measure", name).alias(name) for name in MODEL_MEASURES))
+    )
+    sizes = merged.where("metric_key = 'total_rows'")
+    return scores.join(sizes.selectExpr("experiment", "metric_value AS total_rows"), "experiment")
+
+
 def load_history(runs: DataFrame, metrics: DataFrame) -> DataFrame:
     """How each monthly file fared in every load, beside the share removed in the load before."""
     files = _measures_by_subject(metrics, _FILE_KEY, FLEET_MONTH, FILE_MEASURES)
