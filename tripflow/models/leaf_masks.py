@@ -17,8 +17,9 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 LEAVES_PER_WORD = 32
-# Rows are worked off in chunks whose masks stay in the processor's cache.
-CHUNK_ROWS = 1024
+# Rows are worked off in chunks whose intermediate arrays stay in the processor's cache.
+ROWS_PER_MASKING = 512
+ROWS_PER_COMPARISON = 16_384
 
 
 class LeafMasks:
@@ -41,59 +42,66 @@ class LeafMasks:
         self._thresholds, self._masks = [], []
         for low, high in zip(above.T, up_to.T):
             ends = np.unique(np.concatenate([low, high]))[1:]
-            reachable = (low < ends[:, None]) & (ends[:, None] <= high)
+            masks = [np.packbits((low < end) & (end <= high), bitorder="little") for end in ends]
             self._thresholds.append(ends[:-1, None])
-            self._masks.append(np.packbits(reachable, axis=1, bitorder="little").view("<u4"))
+            self._masks.append(np.array(masks).view("<u4"))
         # A tree of many leaves spans several words. Those without a bit select a trailing zero.
         self._values = np.pad(values.reshape(-1, LEAVES_PER_WORD), ((0, 0), (0, 1))).ravel()
         self._word_starts = np.arange(0, len(self._values), LEAVES_PER_WORD + 1)
 
     def score(self, features: Sequence[pa.Array], floor: float) -> pa.Array:
         """Each row's output, raised to the floor; null where a feature is null or NaN."""
-        values = dict(enumerate(map(_as_floats, features)))
+        columns = dict(enumerate(map(_as_floats, features)))
+        intervals = self._intervals(columns)
         outputs = np.empty(len(features[0]))
-        for rows in _chunks(len(outputs)):
-            outputs[rows] = self._leaf_values(self._reachable(values, rows)).sum(axis=1)
-        missing = np.isnan(list(values.values())).any(axis=0)
+        for rows in _chunks(len(outputs), ROWS_PER_MASKING):
+            outputs[rows] = self._outputs(self._reachable(intervals, rows))
+        missing = np.any([np.isnan(column) for column in columns.values()], axis=0)
         return pa.array(np.maximum(outputs, floor), mask=missing)
 
     def score_variants(self, features: Sequence[pa.Array], floor: float) -> pa.Array:
-        """A list of outputs per row, where some features are lists of equal length and none is null.
+        """A list of outputs per row, where some features are equally long lists and none is null.
 
         The masks of the other features are intersected once per row, not once per variant.
         """
         lists = {no: array for no, array in enumerate(features) if pa.types.is_list(array.type)}
         fixed = {no: _as_floats(array) for no, array in enumerate(features) if no not in lists}
-        shared = self._reachable(fixed, slice(None))
-        varied = {no: _as_floats(array.flatten()) for no, array in lists.items()}
+        shared = self._reachable(self._intervals(fixed), slice(None))
+        varied = self._intervals({no: _as_floats(array.flatten()) for no, array in lists.items()})
         lengths = next(iter(lists.values())).value_lengths().to_numpy()
-        owners = np.repeat(np.arange(len(lengths)), lengths)
+        owners = np.repeat(np.arange(len(lengths), dtype=np.int32), lengths)
         outputs = np.empty(len(owners))
-        for rows in _chunks(len(outputs)):
-            reached = shared.take(owners[rows], axis=0) & self._reachable(varied, rows)
-            outputs[rows] = self._leaf_values(reached).sum(axis=1)
+        for rows in _chunks(len(outputs), ROWS_PER_MASKING):
+            reached = self._reachable(varied, rows)
+            reached &= shared.take(owners[rows], axis=0)
+            outputs[rows] = self._outputs(reached)
         offsets = np.concatenate([[0], lengths.cumsum()]).astype(np.int32)
-        return pa.ListArray.from_arrays(offsets, np.maximum(outputs, floor))
+        return pa.ListArray.from_arrays(offsets, np.maximum(outputs, floor, out=outputs))
 
     def error_sums(self, features: Sequence[pa.Array], labels: pa.Array) -> np.ndarray:
         """The sums of squared and of absolute errors after each tree, shaped (2, n_trees)."""
-        values = dict(enumerate(map(_as_floats, features)))
+        intervals = self._intervals(dict(enumerate(map(_as_floats, features))))
         truth = _as_floats(labels)
         sums = np.zeros((2, len(self._word_starts)))
-        for rows in _chunks(len(truth)):
-            errors = self._leaf_values(self._reachable(values, rows)).cumsum(axis=1)
-            errors -= truth[rows, None]
-            sums += [np.square(errors).sum(axis=0), np.abs(errors).sum(axis=0)]
+        for rows in _chunks(len(truth), ROWS_PER_MASKING):
+            errors = self._leaf_values(self._reachable(intervals, rows))
+            errors[:, 0] -= truth[rows]
+            np.abs(errors.cumsum(axis=1, out=errors), out=errors)
+            sums += [np.einsum("rt,rt->t", errors, errors), np.einsum("rt->t", errors)]
         return sums[:, self._last_words]
 
-    def _masks_of(self, feature_no: int, values: np.ndarray) -> np.ndarray:
+    def _intervals(self, columns: Mapping[int, np.ndarray]) -> dict[int, np.ndarray]:
         # A feature has a few dozen thresholds, and counting them is faster than a binary search.
-        passed = values > self._thresholds[feature_no]
-        intervals = passed.sum(axis=0, dtype=np.min_scalar_type(len(passed)))
-        return self._masks[feature_no].take(intervals, axis=0)
-
-    def _reachable(self, values: Mapping[int, np.ndarray], rows: slice) -> np.ndarray:
-        masks = (self._masks_of(no, column[rows]) for no, column in values.items())
+        intervals = {}
+        for no, column in columns.items():
+            counts = np.empty(len(column), np.min_scalar_type(len(self._thresholds[no])))
+            for rows in _chunks(len(column), ROWS_PER_COMPARISON):
+                counts[rows] = (column[rows] > self._thresholds[no]).sum(axis=0, dtype=counts.dtype)
+            intervals[no] = counts
+        return intervals
+
+    def _reachable(self, intervals: Mapping[int, np.ndarray], rows: slice) -> np.ndarray:
+        masks = (self._masks[no].take(column[rows], axis=0) for no, column in intervals.items())
         reachable = next(masks)
         for mask in masks:
             reachable &= mask
@@ -101,7 +109,12 @@ class LeafMasks:
 
     def _leaf_values(self, reached: np.ndarray) -> np.ndarray:
         # Subtracting 1 from a single bit sets as many bits as the number of its position.
-        return self._values.take(np.bitwise_count(reached - np.uint32(1)) + self._word_starts)
+        positions = np.bitwise_count(reached - np.uint32(1)) + self._word_starts
+        # Positions are always in range; this mode only spares the check.
+        return self._values.take(positions, mode="wrap")
+
+    def _outputs(self, reached: np.ndarray) -> np.ndarray:
+        return np.einsum("rt->r", self._leaf_values(reached))
 
 
 def _leaf_boxes(tree: Mapping[int, dict], n_features: int) -> Iterator[tuple[list, list, float]]:
@@ -124,5 +137,5 @@ def _as_floats(array: pa.Array) -> np.ndarray:
     return array.to_numpy(zero_copy_only=False).astype(np.float64, copy=False)
 
 
-def _chunks(n_rows: int) -> Iterator[slice]:
-    return (slice(start, start + CHUNK_ROWS) for start in range(0, n_rows, CHUNK_ROWS))
+def _chunks(n_rows: int, size: int) -> Iterator[slice]:
+    return (slice(start, start + size) for start in range(0, n_rows, size))

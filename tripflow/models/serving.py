@@ -51,7 +51,8 @@ class Model:
 
         A what-if curve is thus scored within its row, and never has to be gathered by a shuffle.
         """
-        return _call(self.trees.score_variants, self.target.floor, ArrayType(DoubleType()), varied)
+        curve = ArrayType(DoubleType(), containsNull=False)
+        return _call(self.trees.score_variants, self.target.floor, curve, varied)
 
 
 def _call(score, floor: float, result_type: DataType, replaced: dict[str, Column]) -> Column:
