@@ -8,12 +8,13 @@ from collections.abc import Callable, Mapping
 from tripflow.cli import commands
 from tripflow.functions.labels import ALL_BOROUGHS, DAY_NAMES
 from tripflow.jobs.serving import MODEL_NAMES
-from tripflow.jobs.training import DEPTHS
+from tripflow.jobs.tuning import DEPTHS
 from tripflow.models.serving import DURATION
 from tripflow.models.training import DEFAULT_BOOSTING
 from tripflow.plans.catalog import QUERIES
 from tripflow.schemas import FLEETS, YELLOW
 from tripflow.sources.lake import Lake
+from tripflow.sources.sinks import MAX_ROWS_PER_FILE
 from tripflow.streaming.sinks import TRIGGER_SECONDS
 from tripflow.streaming.sources import FILES_PER_BATCH
 
@@ -35,7 +36,8 @@ def build_parser() -> ArgumentParser:
     command(commands.run, _bronze, _lake, _datasets, _stages, _boosting, _result)
     command(commands.check_bronze, _bronze, _result)
     command(commands.silver, _bronze, _lake, _datasets, _reload, _result)
-    command(commands.rejects, _bronze, _datasets, _result)
+    command(commands.rejects, _bronze, _datasets, _target, _result)
+    command(commands.balance, _lake, _target, _file_size, _result)
     command(commands.gold, _lake, _result)
     command(commands.merge_pairs, _bronze, _lake, _datasets, _result)
     command(commands.train, _lake, _boosting, _result)
@@ -79,7 +81,7 @@ def _lake(parser: ArgumentParser) -> None:
 
 
 def _target(parser: ArgumentParser) -> None:
-    parser.add_argument("--target", required=True, help="folder of the table to write")
+    parser.add_argument("--target", required=True, help="folder to write to")
 
 
 def _requests(parser: ArgumentParser) -> None:
@@ -107,6 +109,11 @@ def _reload(parser: ArgumentParser) -> None:
     parser.add_argument("--keep-other-months", action="store_true", help=purpose)
 
 
+def _file_size(parser: ArgumentParser) -> None:
+    purpose = "the most rows in a file (%(default)s)"
+    parser.add_argument("--rows-per-file", type=int, default=MAX_ROWS_PER_FILE, help=purpose)
+
+
 def _stages(parser: ArgumentParser) -> None:
     parser.add_argument("--no-load", action="store_true", help="keep silver and gold as they are")
     parser.add_argument("--no-train", action="store_true", help="keep the models as they are")

@@ -10,18 +10,21 @@ from tripflow.jobs.gold import build_gold, build_pair_table, merge_delivery, rea
 from tripflow.jobs.lakehouse import run_lakehouse
 from tripflow.jobs.reports import LakeReports
 from tripflow.jobs.serving import check_lake, predict_trips, production_models, quote_pages
-from tripflow.jobs.silver import QUARANTINE, load_silver, read_silver
-from tripflow.jobs.training import grow_until_converged, train_models, tune_depth
+from tripflow.jobs.silver import load_silver, quarantine, read_silver
+from tripflow.jobs.training import train_models
+from tripflow.jobs.tuning import grow_until_converged, tune_depth
 from tripflow.models.promotion import highest_version, newest_unstaged
 from tripflow.models.registry import ModelRegistry
 from tripflow.models.serving import TARGETS
 from tripflow.models.training import DEFAULT_BOOSTING, Boosting
-from tripflow.operators.cleaning import combine_fleets, keep_rejected
+from tripflow.operators.cleaning import combine_fleets
 from tripflow.operators.features import training_table
 from tripflow.operators.scenarios import resolve_requests
 from tripflow.plans.catalog import QUERIES
-from tripflow.schemas import FLEETS, QUOTE_REQUESTS
+from tripflow.schemas import FLEET_MONTH, FLEETS, QUOTE_REQUESTS
 from tripflow.sources.bronze import BronzeFolder
+from tripflow.sources.layout import describe_layout, write_balanced
+from tripflow.sources.storage import child
 from tripflow.sources.tables import literal_table, read_parquet
 from tripflow.streaming import jobs as streams
 from tripflow.streaming.sinks import Sink, finish
@@ -74,8 +77,16 @@ def silver(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def rejects(spark: SparkSession, args: Namespace) -> DataFrame:
-    """List the trips that cleaning removes, with the rules they fail."""
-    return keep_rejected(_raw_trips(spark, args)).select(*QUARANTINE)
+    """Store the trips that cleaning removes, with the rules they fail, beside the clean ones."""
+    folders = child(args.target, "clean"), child(args.target, "quarantine")
+    return quarantine(_raw_trips(spark, args), *folders)
+
+
+def balance(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Copy silver into evenly sized files, for instance after a stream has left many small ones."""
+    trips = read_silver(spark, args.lake.silver_dir)
+    write_balanced(trips, args.target, FLEET_MONTH, args.rows_per_file)
+    return describe_layout(spark, args.target, FLEET_MONTH).orderBy("partition_name")
 
 
 def gold(spark: SparkSession, args: Namespace) -> DataFrame:

@@ -16,7 +16,7 @@ from tripflow.models.promotion import PRODUCTION
 from tripflow.models.registry import ModelRegistry
 from tripflow.models.training import DEFAULT_BOOSTING, Boosting
 from tripflow.operators.cleaning import combine_fleets
-from tripflow.operators.reshape import first_per_group
+from tripflow.operators.reshape import first_per_group, named
 from tripflow.sources.bronze import BronzeFolder, Dataset
 from tripflow.sources.lake import Lake
 from tripflow.sources.storage import child, is_complete
@@ -95,28 +95,40 @@ def inventory(spark: SparkSession, lake: Lake, raw_trips: DataFrame) -> DataFram
         "silver": read_silver(spark, lake.silver_dir),
         **{name: read_gold(spark, lake.gold_dir, name) for name in BUILDERS},
     }
-    counts = [t.selectExpr(f"'{n}' AS artefact", "count(*) AS n_rows") for n, t in tables.items()]
-
-    log = RunLog(spark, lake.log_dir)
-    params = log.params().selectExpr("run_id", "param_key", "try_cast(param_value AS double)")
-    figures = log.metrics().selectExpr("run_id", "metric_key AS key", "metric_value").union(params)
+    counts = (
+        table.selectExpr(f"'{name}' AS artefact", "count(*) AS n_rows")
+        for name, table in tables.items()
+    )
+    models = _served_model_figures(spark, lake)
+    return reduce(DataFrame.unionByName, counts).unionByName(models, allowMissingColumns=True)
 
-    def logged(key: str) -> str:
-        return f"max(if(key = {key}, metric_value, NULL))"
 
-    n_rows = " + ".join([logged("'train_rows'"), logged("'test_rows'")])
-    errors = ", ".join([logged("model_name || '_mae'"), logged("model_name || '_baseline_mae'")])
-    models = (
+def _served_model_figures(spark: SparkSession, lake: Lake) -> DataFrame:
+    """What the run log says about the training of each served model."""
+    log = RunLog(spark, lake.log_dir)
+    sizes = (
+        log.params()
+        .where("param_key IN ('train_rows', 'test_rows')")
+        .groupBy("run_id")
+        .agg(*named(n_rows="sum(try_cast(param_value AS bigint))"))
+    )
+    errors = named(
+        mae="max(if(metric_key = model_name || '_mae', metric_value, NULL))",
+        baseline_mae="max(if(metric_key = model_name || '_baseline_mae', metric_value, NULL))",
+    )
+    return (
         _served_versions(spark, lake)
-        .join(figures, "run_id", "left")
-        .groupBy(F.col("model_name").alias("artefact"))
-        .agg(
-            F.expr(f"bigint({n_rows}) AS n_rows"),
-            F.max("model_version").alias("production_version"),
-            F.expr(f"try_divide({errors}) AS mae_ratio"),
+        .join(sizes, "run_id", "left")
+        .join(log.metrics(), "run_id", "left")
+        .groupBy("model_name", "model_version", "n_rows")
+        .agg(*errors)
+        .selectExpr(
+            "model_name AS artefact",
+            "n_rows",
+            "model_version AS production_version",
+            "try_divide(mae, baseline_mae) AS mae_ratio",
         )
     )
-    return reduce(DataFrame.unionByName, counts).unionByName(models, allowMissingColumns=True)
 
 
 def _served_versions(spark: SparkSession, lake: Lake) -> DataFrame:

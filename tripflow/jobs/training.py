@@ -1,44 +1,27 @@
-"""Gold to models: train, tune and register."""
+"""Gold to served models: train, register and promote."""
 
 import logging
 from collections.abc import Sequence
-from dataclasses import replace
 from functools import partial
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tripflow.jobs.gold import read_gold
-from tripflow.models.evaluation import METRIC_DECIMALS, error_after_each_tree, error_metrics
-from tripflow.models.export import export_nodes, first_trees
+from tripflow.models.export import export_nodes
 from tripflow.models.promotion import PRODUCTION, UNSTAGED, newest_unstaged
 from tripflow.models.registry import ModelRegistry, NewVersion
-from tripflow.models.serving import DURATION, TARGETS, Model, Target
-from tripflow.models.training import (
-    DEFAULT_BOOSTING,
-    Boosting,
-    TrainingSet,
-    split_off_newest_month,
-    with_prediction,
-)
+from tripflow.models.serving import TARGETS, Target
+from tripflow.models.training import DEFAULT_BOOSTING, Boosting, TrainingSet
+from tripflow.models.trials import Trial, run_trial
 from tripflow.operators.features import is_training_row, split_for_training
 from tripflow.runtime import run_concurrently
-from tripflow.schemas import FEATURES
 from tripflow.sources.storage import child
-from tripflow.sources.tables import literal_table
+from tripflow.sources.tables import records_table
 from tripflow.tracking.run_log import MODEL_EXPERIMENT, TRAINING_RUN, Run, RunLog
 
 logger = logging.getLogger(__name__)
 
-DEPTHS = (3, 5, 7)
-
-# Boosting has converged once this many more trees leave over this share of the validation rmse.
-TREES_PER_CHECK = 10
-CONVERGED_ABOVE = 0.995
-# Spark ML cannot resume a fit, so one that has not converged is repeated with the next budget.
-TREE_BUDGETS = (40, 120, 300)
-
 _TRAINING_RESULT = {
     "model_name": "string",
     "label": "string",
@@ -52,21 +35,6 @@ _TRAINING_RESULT = {
     "r2": "double",
     "baseline_mae": "double",
 }
-_TUNING_RESULT = {
-    "max_depth": "int",
-    "train_rows": "bigint",
-    "validation_rows": "bigint",
-    "baseline_mae": "double",
-    "rmse": "double",
-    "mae": "double",
-    "is_best": "boolean",
-}
-_GROWTH_RESULT = {
-    "n_trees": "int",
-    "train_rmse": "double",
-    "validation_rmse": "double",
-    "is_best": "boolean",
-}
 
 
 def train_models(
@@ -86,27 +54,21 @@ def train_models(
     with RunLog(spark, log_dir).start_run(MODEL_EXPERIMENT, TRAINING_RUN) as run:
         run.log_params({"gold_path": child(gold_dir, "features")})
         split = split_for_training(read_gold(spark, gold_dir, "features"), seed=boosting.seed)
-        training, test = TrainingSet(split.where(is_training_row())), split.where(~is_training_row())
+        training = TrainingSet(split.where(is_training_row()))
+        test = split.where(~is_training_row())
 
-        def train(target: Target, part: Run) -> tuple[NewVersion, dict]:
-            pipeline = training.fit(target.label, boosting)
-            n_test, metrics = _validate(pipeline, training, test, target)
-            metrics = _log_fit(part, target, boosting, training.n_rows, n_test, metrics)
-            figures = {"train_rows": training.n_rows, "test_rows": n_test, **metrics}
-            figures.update(label=target.label, total_rows=training.n_rows + n_test)
-            nodes = export_nodes(spark, pipeline)
-            return NewVersion(target.model_name, part.run_id, nodes, pipeline), figures
+        def train(target: Target) -> tuple[Trial, NewVersion]:
+            part = run.start_child(f"train_{target.model_name}")
+            trial = run_trial(part, training, test, target, boosting)
+            return trial, trial.as_version(spark)
 
-        fits = [partial(train, t, run.start_child(f"train_{t.model_name}")) for t in targets]
-        models, results = zip(*run_concurrently(spark, fits))
-        run.log_metrics({"total_rows": results[0]["total_rows"]})
-        numbers = registry.register(models)
-        stage = _promote_or_report(registry, [model.model_name for model in models], run)
+        trials, versions = zip(*run_concurrently(spark, [partial(train, t) for t in targets]))
+        run.log_metrics({"total_rows": training.n_rows + trials[0].n_unseen})
+        numbers = registry.register(versions)
+        stage = _promote_or_report(registry, [target.model_name for target in targets], run)
 
-    for result, model, number in zip(results, models, numbers):
-        result.update(model_name=model.model_name, model_version=number, stage=stage)
-    rows = [[result[name] for name in _TRAINING_RESULT] for result in results]
-    return literal_table(spark, rows, _TRAINING_RESULT)
+    results = (_figures(trial, number, stage) for trial, number in zip(trials, numbers))
+    return records_table(spark, results, _TRAINING_RESULT)
 
 
 def retrain(
@@ -115,118 +77,13 @@ def retrain(
     """Fit a model with settled settings on all rows, and put it into production."""
     spark = rows.sparkSession
     pipeline = TrainingSet(rows).fit(target.label, boosting)
+    version = NewVersion(target.model_name, None, export_nodes(spark, pipeline), pipeline)
     registry = ModelRegistry(spark, registry_dir)
-    registry.register([NewVersion(target.model_name, None, export_nodes(spark, pipeline), pipeline)])
+    registry.register([version])
     registry.promote(newest_unstaged, [target.model_name])
     return pipeline
 
 
-def tune_depth(
-    rows: DataFrame,
-    registry_dir: str,
-    log_dir: str,
-    target: Target = DURATION,
-    depths: Sequence[int] = DEPTHS,
-    boosting: Boosting = DEFAULT_BOOSTING,
-) -> DataFrame:
-    """Try each tree depth against the newest file month, and register the best, without a stage.
-
-    ``rows`` is a training table with its ``month``. Each candidate is logged as a child run. The
-    lowest rmse wins, and on a tie the smaller depth.
-    """
-    spark = rows.sparkSession
-    run_name = f"tune_{target.model_name}"
-    with RunLog(spark, log_dir).start_run(MODEL_EXPERIMENT, run_name) as run:
-        earlier, newest = split_off_newest_month(rows)
-        training = TrainingSet(earlier)
-
-        def attempt(depth: int, part: Run) -> dict:
-            settings = replace(boosting, depth=depth)
-            pipeline = training.fit(target.label, settings)
-            n_rows, metrics = _validate(pipeline, training, newest, target)
-            _log_fit(part, target, settings, training.n_rows, n_rows, metrics)
-            sizes = {"train_rows": training.n_rows, "validation_rows": n_rows}
-            return {"max_depth": depth, **sizes, **metrics, "run": part, "pipeline": pipeline}
-
-        attempts = [partial(attempt, depth, run.start_child(f"depth_{depth}")) for depth in depths]
-        candidates = run_concurrently(spark, attempts)
-        best = min(candidates, key=lambda candidate: (candidate["rmse"], candidate["max_depth"]))
-        run.log_params({"best_depth": best["max_depth"]})
-        nodes = export_nodes(spark, best["pipeline"])
-        winner = NewVersion(target.model_name, best["run"].run_id, nodes, best["pipeline"])
-        ModelRegistry(spark, registry_dir).register([winner])
-
-    marked = [{**candidate, "is_best": candidate is best} for candidate in candidates]
-    return literal_table(spark, [[c[n] for n in _TUNING_RESULT] for c in marked], _TUNING_RESULT)
-
-
-def grow_until_converged(
-    rows: DataFrame,
-    registry_dir: str,
-    log_dir: str,
-    target: Target = DURATION,
-    budgets: Sequence[int] = TREE_BUDGETS,
-    boosting: Boosting = DEFAULT_BOOSTING,
-) -> DataFrame:
-    """Add trees until the error on the newest file month stops falling, and register the best size.
-
-    ``rows`` is a training table with its ``month``. Returns the errors at 0, 10, 20 ... trees, where
-    0 trees predict the training mean. The seed is fixed, so a longer fit starts like a shorter one.
-    """
-    spark = rows.sparkSession
-    run_name = f"grow_{target.model_name}"
-    with RunLog(spark, log_dir).start_run(MODEL_EXPERIMENT, run_name) as run:
-        earlier, newest = split_off_newest_month(rows)
-        training = TrainingSet(earlier)
-        mean = training.label_means[target.label]
-        for budget in budgets:
-            nodes = export_nodes(spark, training.fit(target.label, replace(boosting, trees=budget)))
-            model = Model(target, nodes)
-            validation = _rmse_at_each_check(newest, model, mean)
-            if (last := _converged_at(validation)) is not None:
-                validation = {n: rmse for n, rmse in validation.items() if n <= last}
-                break
-        fitted = _rmse_at_each_check(earlier, model, mean)
-
-        best = min(validation, key=lambda n: (validation[n], n))
-        for n, rmse in validation.items():
-            run.log_metrics({"train_rmse": fitted[n], "validation_rmse": rmse}, step=n)
-        run.log_metrics({f"{target.model_name}_rmse": validation[best]})
-        run.log_params(_fit_params(target, replace(boosting, trees=best), training.n_rows))
-        winner = NewVersion(target.model_name, run.run_id, first_trees(nodes, best, otherwise=mean))
-        ModelRegistry(spark, registry_dir).register([winner])
-
-    curve = [(n, fitted[n], rmse, n == best) for n, rmse in validation.items()]
-    return literal_table(spark, curve, _GROWTH_RESULT)
-
-
-def _validate(
-    pipeline: PipelineModel, training: TrainingSet, unseen: DataFrame, target: Target
-) -> tuple[int, dict[str, float | None]]:
-    """The number of unseen rows and the errors on them, beside that of the training mean."""
-    metrics = error_metrics("predicted", target.label)
-    metrics["baseline_mae"] = error_metrics("mean", target.label)["mae"]
-    mean = F.lit(training.label_means[target.label])
-    scored = with_prediction(unseen, pipeline, "predicted").withColumn("mean", mean)
-    n_rows, *values = scored.selectExpr("count(*)", *metrics.values()).first()
-    return n_rows, dict(zip(metrics, values))
-
-
-def _fit_params(target: Target, boosting: Boosting, n_train: int) -> dict[str, object]:
-    settings = {f"gbt_{name}": value for name, value in boosting.spark_params().items()}
-    return {"label": target.label, "features": FEATURES, "train_rows": n_train, **settings}
-
-
-def _log_fit(
-    run: Run, target: Target, boosting: Boosting, n_train: int, n_test: int, metrics: dict
-) -> dict[str, float | None]:
-    """Log a fit in the form that the leaderboard reads, and return the metrics as logged."""
-    logged = {name: value and round(value, METRIC_DECIMALS) for name, value in metrics.items()}
-    run.log_params({**_fit_params(target, boosting, n_train), "test_rows": n_test})
-    run.log_metrics({f"{target.model_name}_{name}": value for name, value in logged.items()})
-    return logged
-
-
 def _promote_or_report(registry: ModelRegistry, names: Sequence[str], run: Run) -> str:
     """Promote the new versions and return their stage. A failure must not cost the training."""
     try:
@@ -238,14 +95,14 @@ def _promote_or_report(registry: ModelRegistry, names: Sequence[str], run: Run)
     return PRODUCTION
 
 
-def _rmse_at_each_check(rows: DataFrame, model: Model, mean: float) -> dict[int, float]:
-    rmse_of_mean = error_metrics(f"{mean!r}D", model.target.label)["rmse"]
-    checks = list(range(TREES_PER_CHECK, model.trees.n_trees + 1, TREES_PER_CHECK))
-    curve = error_after_each_tree(rows, [model]).where(F.col("n_trees").isin(checks))
-    points = rows.selectExpr("0", rmse_of_mean).union(curve.select("n_trees", "rmse"))
-    return dict(sorted(points.collect()))
-
-
-def _converged_at(rmse: dict[int, float]) -> int | None:
-    stalled = (n for n in rmse if n > 0 and rmse[n] > CONVERGED_ABOVE * rmse[n - TREES_PER_CHECK])
-    return next(stalled, None)
+def _figures(trial: Trial, version: int, stage: str) -> dict[str, object]:
+    return {
+        "model_name": trial.target.model_name,
+        "label": trial.target.label,
+        "model_version": version,
+        "stage": stage,
+        "total_rows": trial.n_train + trial.n_unseen,
+        "train_rows": trial.n_train,
+        "test_rows": trial.n_unseen,
+        **trial.rounded_errors(),
+    }

@@ -3,7 +3,7 @@
 import operator
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tripflow.errors import ModelError
 from tripflow.models.promotion import PRODUCTION, UNSTAGED
 from tripflow.models.serving import Model, Target
+from tripflow.runtime import run_concurrently
 from tripflow.schemas import MODEL_NODES, MODEL_VERSIONS
 from tripflow.sources.sinks import replace_partitions
 from tripflow.sources.storage import child, exists, is_complete, list_names
@@ -64,7 +65,7 @@ class ModelRegistry:
         self.folder = folder
 
     def versions(self) -> DataFrame:
-        """All versions. ``old_stage`` is the stage before the latest promotion, if there was one."""
+        """All versions. ``old_stage`` is the stage before the latest promotion, if any."""
         snapshots = (self._snapshot_path(number) for number in reversed(self._snapshot_numbers()))
         current = next((path for path in snapshots if is_complete(self.spark, path)), None)
         path = current or table_path(self.folder, "model_versions")
@@ -116,15 +117,18 @@ class ModelRegistry:
         """
         versions = self.versions()
         highest = _highest(versions, [model.model_name for model in models])
-        rows = []
+        rows, saves, trees = [], [], []
         for model in models:
             name = model.model_name
             number = highest[name] = highest.get(name, 0) + 1
-            if model.pipeline is not None:
-                model.pipeline.write().overwrite().save(self._pipeline_path(name, number))
-            identity = {"model_name": F.lit(name), "model_version": F.lit(number)}
-            self._store_nodes(self.spark.createDataFrame(model.nodes).withColumns(identity))
             rows.append((name, number, UNSTAGED, model.run_id, utc_now()))
+            identity = {"model_name": F.lit(name), "model_version": F.lit(number)}
+            trees.append(self.spark.createDataFrame(model.nodes).withColumns(identity))
+            if model.pipeline is not None:
+                writer = model.pipeline.write().overwrite()
+                saves.append(partial(writer.save, self._pipeline_path(name, number)))
+        saves.append(partial(self._store_nodes, reduce(DataFrame.unionByName, trees)))
+        run_concurrently(self.spark, saves)
         added = literal_table(self.spark, rows, MODEL_VERSIONS)
         self.publish(versions.unionByName(added, allowMissingColumns=True))
         return [number for _, number, *_ in rows]

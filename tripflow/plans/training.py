@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from tripflow.functions.numeric import at_least
 from tripflow.jobs.gold import write_gold
 from tripflow.jobs.lakehouse import run_lakehouse
-from tripflow.jobs.training import grow_until_converged, retrain, train_models, tune_depth
+from tripflow.jobs.training import retrain, train_models
+from tripflow.jobs.tuning import grow_until_converged, tune_depth
 from tripflow.models.registry import ModelRegistry
 from tripflow.models.serving import FARE
 from tripflow.models.training import DEFAULT_BOOSTING, Boosting, with_prediction
@@ -28,7 +29,7 @@ def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The eight features beside their z-scores. The scale is stored, to be applied to later rows."""
+    """The eight features beside their z-scores. The scale is stored for later rows."""
     rows = inputs.features(spark, data_dir).select(*FEATURES)
     scale, scale_dir = fit_scale(rows), scratch_dir(spark, "feature-scale")
     overwrite_table(scale, scale_dir)

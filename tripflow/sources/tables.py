@@ -1,6 +1,6 @@
 """Reading Parquet tables with a declared schema, and bringing other layouts to one."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -43,6 +43,11 @@ def literal_table(spark: SparkSession, rows: Sequence[Sequence], schema: Schema)
     return spark.createDataFrame(pa.table(columns), ddl(schema))
 
 
+def records_table(spark: SparkSession, records: Iterable[Mapping], schema: Schema) -> DataFrame:
+    """A ``literal_table`` from rows that are given by column name."""
+    return literal_table(spark, [[record[name] for name in schema] for record in records], schema)
+
+
 def require_columns(frame: DataFrame, names: Iterable[str], source: str) -> None:
     """Fail unless the frame has all the columns, in any case and order."""
     present = {name.lower() for name in frame.columns}
