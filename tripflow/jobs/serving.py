@@ -12,7 +12,7 @@ from tripflow.models.evaluation import with_predictions
 from tripflow.models.promotion import PRODUCTION
 from tripflow.models.registry import ModelRegistry
 from tripflow.models.serving import DURATION, FARE, Model
-from tripflow.operators.destinations import SIDES, candidate_routes, with_shortlists
+from tripflow.operators.destinations import candidate_routes, with_shortlists
 from tripflow.operators.pairs import route_distances
 from tripflow.operators.quotes import hourly_curve, weekday_curve
 from tripflow.operators.scenarios import to_scenarios
@@ -45,7 +45,7 @@ def predict_trips(
     target_dir: str,
     model_names: Sequence[str] = MODEL_NAMES,
 ) -> DataFrame:
-    """Store a features table with both predictions, in one pass without a shuffle, and return it."""
+    """Store a features table with both predictions, in a single stage, and return it."""
     spark = features.sparkSession
     models = production_models(spark, registry_dir, model_names)
     overwrite_table(with_predictions(features, *models), target_dir)
@@ -79,7 +79,8 @@ def quote_pages(
         "hourly_fares[hour] AS fare",
         "hourly_durations[hour] AS duration_min",
         *curves,
-        *(f"coalesce({side}.id, array()) AS {side}_ids" for side in SIDES),
+        "cheapest_ids",
+        "priciest_ids",
     )
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripflow.functions.numeric import is_finite
+from tripflow.functions.trips import date_of
 from tripflow.models.promotion import PRODUCTION
 from tripflow.models.registry import ModelRegistry
 from tripflow.models.serving import TARGETS, Model, Target
@@ -51,7 +52,7 @@ _ERROR_SUMS = {
 
 
 def error_metrics(prediction: str, label: str) -> dict[str, str]:
-    """SQL aggregates for rmse, mae and r2. All are null without rows, r2 for a constant label too."""
+    """SQL aggregates for rmse, mae and r2. Null without rows, r2 for a constant label too."""
     error = f"({prediction} - {label})"
     mean_square = f"avg({error} * {error})"
     unexplained = f"try_divide({mean_square}, var_pop({label}))"
@@ -90,8 +91,8 @@ def compare_with_production(
     """Every saved version's error on the same rows, and whether it beats the Production version."""
     by_name = {target.model_name: target for target in targets}
     version = ["model_name", "model_version"]
-    named = registry.versions().where(F.col("model_name").isin(list(by_name)))
-    saved = named.join(registry.nodes().where("tree_no = 0 AND node_no = 0"), version, "left_semi")
+    listed = registry.versions().where(F.col("model_name").isin(list(by_name)))
+    saved = listed.join(registry.nodes().where("tree_no = 0 AND node_no = 0"), version, "left_semi")
 
     scores = literal_table(rows.sparkSession, [], _SCORES)
     while True:
@@ -106,7 +107,7 @@ def compare_with_production(
     served = F.when(F.col("stage") == PRODUCTION, F.col("model_version"))
     ratio = F.try_divide("rmse", F.max_by("rmse", served).over(Window.partitionBy("model_name")))
     return (
-        scores.join(named, version)
+        scores.join(listed, version)
         .select(*version, "stage", "rmse", "mae", ratio.alias("rmse_ratio"))
         .withColumn("beats_production", (F.col("rmse_ratio") < 1).eqNullSafe(True))
     )
@@ -115,7 +116,7 @@ def compare_with_production(
 def error_after_each_tree(rows: DataFrame, models: Sequence[Model]) -> DataFrame:
     """Each model's rmse and mae if it stopped after its first ``n_trees`` trees.
 
-    Each task adds up its own errors and hands on one row per tree, instead of one per trip and tree.
+    Each task adds up its own errors and hands on one row per tree, not one per trip and tree.
     """
     parts = [(model.target.model_name, model.target.label, model.trees) for model in models]
     feature_names = list(FEATURES)
@@ -162,7 +163,7 @@ def error_by_day(trips: DataFrame, fare_model: Model, duration_model: Model) ->
     """Bias and mean absolute error of both quotes per day of pickup. Works on streams too."""
     scored = with_predictions(with_features(trips), fare_model, duration_model)
     means = {name: f"avg({error})" for name, error in _QUOTE_ERRORS.items()}
-    by_day = scored.groupBy(*named(pickup_date="date(pickup_datetime)"))
+    by_day = scored.groupBy(date_of("pickup_datetime").alias("pickup_date"))
     return by_day.agg(*named(n_trips="count(*)", **means))
 
 
@@ -194,7 +195,7 @@ def error_by_segment(
 
 
 def error_from_route_distance(trips: DataFrame, distances: DataFrame, model: Model) -> DataFrame:
-    """The fare model's error with the metered distance, and with the one a quote would have used."""
+    """The fare model's error with the metered distance, and with the one that quotes use."""
     metered = with_features(trips).withColumnRenamed("trip_distance", "miles")
     fares = {"metered": model.predict(trip_distance=F.col("miles")), "quoted": model.predict()}
     errors = {f"{name}_mae": error_metrics(name, "fare_amount")["mae"] for name in fares}
@@ -207,8 +208,8 @@ def error_by_lifted_rule(
 ) -> DataFrame:
     """The fare model's error on the trips that lifting each cleaning rule would let in.
 
-    The row 'none' holds the trips that break no rule, for comparison. The two zone caps count as one
-    rule; the order of the times is left out, because the duration rule implies it.
+    The row 'none' holds the trips that break no rule, for comparison. The two zone caps count as
+    one rule; the order of the times is left out, because the duration rule implies it.
     """
     failed = rules.failures()
     liftable = {

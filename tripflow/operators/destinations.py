@@ -1,14 +1,14 @@
 """Where one can go from an origin, and which of those places are cheapest and priciest.
 
 The unit of work is a *menu*: one row that holds, as arrays, a block of the destinations which an
-origin and a borough filter admit. A menu is scored and cut down to its best few entries within its
-row, so the hundreds of candidates behind each question are never shuffled or sorted as rows.
+origin and a borough filter admit. A menu is scored within its row, and only the entries that can
+still win a place go on to be ranked. The hundreds of others are never shuffled or sorted as rows.
 """
 
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripflow.functions.labels import ALL_BOROUGHS, fare_label, zone_label
@@ -34,16 +34,15 @@ QUESTION = [
     "fleet_int",
 ]
 
-_ENTRIES = "array<struct<key: double, id: bigint, miles: double>>"
-
 
 def candidate_routes(
     zones: DataFrame, distances: DataFrame, zones_per_block: int = ZONES_PER_BLOCK
 ) -> DataFrame:
     """Every route between two different zones, with the distance that a quote would use.
 
-    The size of this table follows from the zone list alone, not from trips or requests. Destinations
-    are hashed into blocks, which keeps menus short however long the list is.
+    This pairs each zone with all others, so its size is the square of the zone list's, whatever the
+    number of trips or requests. Destinations are hashed into blocks, which keeps menus short
+    however long the list is.
     """
     n_blocks = max(1, math.ceil(zones.count() / zones_per_block))
     origins = zones.selectExpr(
@@ -54,23 +53,6 @@ def candidate_routes(
     return with_route_distance(routes, distances)
 
 
-def with_shortlists(
-    scenarios: DataFrame, candidates: DataFrame, fare_model: Model, places: int = PLACES
-) -> DataFrame:
-    """Add each scenario's ``cheapest`` and ``priciest`` destinations as arrays, best first.
-
-    Each different question is answered once. Their number is limited by the choices on the form, so
-    scoring stops growing with the requests. Both arrays are null if no destination qualifies.
-    """
-    menus = as_lookup(_menus(candidates, F.explode(_filters_that_admit("borough"))))
-    # A question is a few bytes but hundreds of predictions, so tasks are not sized by bytes here.
-    n_tasks = scenarios.sparkSession.sparkContext.defaultParallelism
-    questions = scenarios.select(*QUESTION).distinct().repartition(n_tasks, *QUESTION)
-    offers = questions.join(menus, ["pulocationid", "borough_filter"])
-    answers = as_lookup(_shortlists(offers, QUESTION, fare_model, places))
-    return scenarios.join(answers, QUESTION, "left")
-
-
 def rank_for_requests(
     scenarios: DataFrame,
     candidates: DataFrame,
@@ -78,21 +60,35 @@ def rank_for_requests(
     fare_model: Model,
     places: int = PLACES,
 ) -> DataFrame:
-    """One row per scenario, side and place. Fares are compared in cents; ties go to the lower id."""
-    ranked = _ranks(with_shortlists(scenarios, candidates, fare_model, places), ["request_id"])
-    return ranked.join(_as_destinations(zones), "dolocationid", "left").select(
-        "request_id",
-        "side",
-        "place",
-        "dolocationid",
-        "zone",
-        "borough",
-        "trip_distance",
-        round_mean(F.col("trip_distance"), 2).alias("dist_mi"),
-        "fare",
+    """One row per scenario, side and place. Fares are compared in cents; ties go to lower ids."""
+    ranked = _rank_for_questions(scenarios, candidates, fare_model, places)
+    answers = as_lookup(ranked.withColumn("dist_mi", round_mean(F.col("trip_distance"), 2)))
+    destination = ["dolocationid", "zone", "borough", "trip_distance", "dist_mi", "fare"]
+    return (
+        scenarios.select("request_id", *QUESTION)
+        .join(answers, QUESTION)
+        .join(_as_destinations(zones), "dolocationid", "left")
+        .select("request_id", "side", "place", *destination)
     )
 
 
+def with_shortlists(
+    scenarios: DataFrame, candidates: DataFrame, fare_model: Model, places: int = PLACES
+) -> DataFrame:
+    """Add ``cheapest_ids`` and ``priciest_ids``, best first; empty if no destination qualifies."""
+    ranked = _rank_for_questions(scenarios, candidates, fare_model, places)
+
+    def ids_of(side: str) -> str:
+        held = (f"side = '{side}' AND place = {place}" for place in range(1, places + 1))
+        holders = ", ".join(f"max(if({is_held}, dolocationid, NULL))" for is_held in held)
+        return f"array_compact(array({holders}))"
+
+    lists = {f"{side}_ids": ids_of(side) for side in SIDES}
+    answers = as_lookup(ranked.groupBy(*QUESTION).agg(*named(**lists)))
+    or_empty = {name: F.coalesce(name, F.array()) for name in lists}
+    return scenarios.join(answers, QUESTION, "left").withColumns(or_empty)
+
+
 def rank_for_origins(
     candidates: DataFrame,
     zones: DataFrame,
@@ -102,7 +98,8 @@ def rank_for_origins(
 ) -> DataFrame:
     """The ranking from every zone at one ``departure``, with what a bar chart of it needs."""
     offers = _menus(candidates, F.lit(ALL_BOROUGHS)).withColumns(when)
-    ranked = _ranks(_shortlists(offers, ["pulocationid"], fare_model, places), ["pulocationid"])
+    longest_bar = F.max("fare").over(Window.partitionBy("pulocationid", "side"))
+    ranked = _rank(offers, ["pulocationid"], fare_model, places).withColumn("max_fare", longest_bar)
     return ranked.join(_as_destinations(zones), "dolocationid", "left").select(
         "pulocationid",
         "side",
@@ -119,9 +116,8 @@ def rank_into_boroughs(
     candidates: DataFrame, fare_model: Model, when: dict[str, Column], places: int = PLACES
 ) -> DataFrame:
     """The ranking from every zone into each borough at one ``departure``."""
-    keys = ["pulocationid", "borough_filter"]
     offers = _menus(candidates.where(is_borough("borough")), F.col("borough")).withColumns(when)
-    return _ranks(_shortlists(offers, keys, fare_model, places), keys).selectExpr(
+    return _rank(offers, ["pulocationid", "borough_filter"], fare_model, places).selectExpr(
         "pulocationid", "borough_filter AS borough", "side", "place", "dolocationid", "fare"
     )
 
@@ -130,62 +126,66 @@ def _as_destinations(zones: DataFrame) -> DataFrame:
     return zones.selectExpr("locationid AS dolocationid", "zone", "borough")
 
 
-def _filters_that_admit(borough: str) -> Column:
-    everywhere = F.lit(ALL_BOROUGHS)
-    return F.when(F.col(borough) != everywhere, F.array(borough, everywhere)).otherwise(
-        F.array(everywhere)
-    )
-
-
 def _menus(candidates: DataFrame, borough_filter: Column) -> DataFrame:
+    keys = ["pulocationid", "borough_filter"]
     return (
         candidates.withColumn("borough_filter", borough_filter)
-        .groupBy("pulocationid", "borough_filter", "block")
+        .groupBy(*keys, "block")
         .agg(F.collect_list(F.struct("dolocationid", "trip_distance")).alias("menu"))
-        .selectExpr(
-            "pulocationid",
-            "borough_filter",
-            "menu.dolocationid AS ids",
-            "menu.trip_distance AS miles",
-        )
+        .selectExpr(*keys, "menu.dolocationid AS ids", "menu.trip_distance AS miles")
     )
 
 
-def _shortlists(offers: DataFrame, keys: Sequence[str], model: Model, places: int) -> DataFrame:
-    """Per key, both sides' best entries (key, id, miles): first of each menu, then of all of them.
+def _rank_for_questions(
+    scenarios: DataFrame, candidates: DataFrame, model: Model, places: int
+) -> DataFrame:
+    """Answer each different question once.
 
-    An entry's key is its fare on the cheap side and minus its fare on the pricey side, so that one
-    ascending sort puts the best first and settles ties by the lower id.
+    Their number is limited by the choices on the form, so scoring stops growing with the requests.
     """
-    predictions = model.predict_each(dolocationid=F.col("ids"), trip_distance=F.col("miles"))
-    priced = offers.withColumn("fares", F.transform(predictions, to_cents))
-    keyed = priced.selectExpr("*", "fares AS cheapest", "transform(fares, x -> -x) AS priciest")
+    admitting = F.array_distinct(F.array_compact(F.array("borough", F.lit(ALL_BOROUGHS))))
+    menus = as_lookup(_menus(candidates, F.explode(admitting)))
+    # A question is a few bytes but hundreds of predictions, so tasks are not sized by bytes here.
+    n_tasks = scenarios.sparkSession.sparkContext.defaultParallelism
+    questions = scenarios.select(*QUESTION).distinct().repartition(n_tasks, *QUESTION)
+    return _rank(questions.join(menus, ["pulocationid", "borough_filter"]), QUESTION, model, places)
 
-    def best(entries: str) -> str:
-        return f"CAST(slice(sort_array({entries}), 1, {places:d}) AS {_ENTRIES})"
 
-    of_menu = {side: best(f"arrays_zip({side}, ids, miles)") for side in SIDES}
-    of_all_menus = {side: best(f"flatten(collect_list({side}))") for side in SIDES}
-    return keyed.select(*keys, *named(**of_menu)).groupBy(*keys).agg(*named(**of_all_menus))
+def _rank(offers: DataFrame, keys: Sequence[str], model: Model, places: int) -> DataFrame:
+    """Per key, the first places of both sides among the entries of all its menus."""
+    best_first = Window.partitionBy(*keys, "side").orderBy("sort_key", "dolocationid")
+    return (
+        _contenders(offers, keys, model, places)
+        .withColumn("place", F.row_number().over(best_first))
+        .where(F.col("place") <= places)
+        .select(*keys, "side", "place", "dolocationid", "trip_distance", "fare")
+    )
 
 
-def _ranks(shortlists: DataFrame, keys: Sequence[str]) -> DataFrame:
-    sides = as_rows({"side": f"'{side}'", "entries": side} for side in SIDES)
+def _contenders(offers: DataFrame, keys: Sequence[str], model: Model, places: int) -> DataFrame:
+    """Each side's entries that are at least as good as their own menu's last place."""
+    fares = model.predict_each(dolocationid=F.col("ids"), trip_distance=F.col("miles"))
+    last_place = F.least(F.size("ids"), F.lit(places))
+    bars = {
+        "cheap_bar": to_cents(F.element_at("ascending", last_place)),
+        "pricey_bar": to_cents(F.element_at("ascending", -last_place)),
+    }
+    # With the inner variant, Spark would score every menu twice: once to see that it is not empty.
+    each_entry = F.posexplode_outer("fares").alias("position", "unrounded")
+    entry = named(dolocationid="ids[position]", trip_distance="miles[position]")
+    each_side = as_rows(
+        [
+            {"side": "'cheapest'", "sort_key": "fare", "bar": "cheap_bar"},
+            {"side": "'priciest'", "sort_key": "-fare", "bar": "-pricey_bar"},
+        ]
+    )
     return (
-        shortlists.select(*keys, sides)
-        .selectExpr(
-            *keys,
-            "side",
-            "greatest(array_max(entries.key), -array_min(entries.key)) AS max_fare",
-            "posexplode(entries) AS (position, entry)",
-        )
-        .selectExpr(
-            *keys,
-            "side",
-            "position + 1 AS place",
-            "entry.id AS dolocationid",
-            "entry.miles AS trip_distance",
-            "abs(entry.key) AS fare",
-            "max_fare",
-        )
+        offers.withColumn("fares", fares)
+        .withColumn("ascending", F.sort_array("fares"))
+        .withColumns(bars)
+        .select("*", each_entry)
+        .withColumn("fare", to_cents(F.col("unrounded")))
+        .where("fare <= cheap_bar OR fare >= pricey_bar")
+        .select(*keys, *entry, "fare", each_side)
+        .where("sort_key <= bar")
     )

@@ -65,7 +65,7 @@ def is_training_row() -> Column:
 
 
 def fit_scale(rows: DataFrame, columns: Sequence[str] = tuple(FEATURES)) -> DataFrame:
-    """One row per ``feature`` with its ``mean`` and sample ``stddev``, which is 0 for a constant."""
+    """One row per ``feature`` with its ``mean`` and sample ``stddev`` (0 for a constant)."""
     # Comparing the extremes is exact, whereas a constant's merged variance can keep float noise.
     return rows.select(
         as_rows(

@@ -42,7 +42,11 @@ def _bytes_of(value: str, kind: DataType) -> str:
     elif isinstance(kind, StructType):
         content = " + ".join(_bytes_of(f"{value}.`{part.name}`", part.dataType) for part in kind)
     elif isinstance(kind, ArrayType):
-        content = f"aggregate({value}, 0L, (n, item) -> n + {_bytes_of('item', kind.elementType)})"
+        item = _bytes_of("item", kind.elementType)
+        if item.isdecimal():
+            content = f"array_size({value}) * {item}L"
+        else:
+            content = f"aggregate({value}, 0L, (total, item) -> total + {item})"
     else:
         return str(_SLOT_BYTES)
     return f"{_SLOT_BYTES} + coalesce({content}, 0)"

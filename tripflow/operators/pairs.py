@@ -82,7 +82,8 @@ def forecast_from_earlier_months(trips: DataFrame, min_trips: int = MIN_TRIPS) -
     the window holds one row per month of a pair, however many trips the pair has.
     """
     earlier = Window.partitionBy(*PAIR).orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
-    running = {name: F.sum(name).over(earlier) for name in ("n_trips", "fare_total", "minutes_total")}
+    totals = "n_trips", "fare_total", "minutes_total"
+    running = {name: F.sum(name).over(earlier) for name in totals}
     history = pair_totals(trips, by=["month"]).withColumns(running)
     forecasts = history.where(f"n_trips >= {min_trips:d}").selectExpr(
         "month",

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripflow.functions.numeric import percent_of
+from tripflow.functions.trips import date_of
 from tripflow.operators.cleaning import DEFAULT_RULES, CleaningRules
 from tripflow.operators.reshape import as_rows, named
 from tripflow.schemas import FLEET_MONTH, Fleet
@@ -54,10 +55,9 @@ def pickup_months_per_file(trips: DataFrame) -> DataFrame:
 
     ``months_late`` is positive for trips reported late, and negative for clocks that run ahead.
     """
+    pickup = date_of("pickup_datetime")
     counts = trips.groupBy(
-        *FLEET_MONTH,
-        F.year("pickup_datetime").alias("pickup_year"),
-        F.month("pickup_datetime").alias("month_num"),
+        *FLEET_MONTH, F.year(pickup).alias("pickup_year"), F.month(pickup).alias("month_num")
     ).agg(F.count("*").alias("n_trips"))
     filed = F.substring("month", 1, 4).cast("int") * 12 + F.substring("month", 6, 2).cast("int")
     picked_up = F.col("pickup_year") * 12 + F.col("month_num")

@@ -103,7 +103,7 @@ def quotes_by_weekday(scenarios: DataFrame, fare_model: Model, duration_model: M
         "request_id",
         day,
         day_label("day_of_week").alias("day_label"),
-        weekend_flag("day_of_week").alias("is_weekend"),
+        weekend_flag(day).alias("is_weekend"),
         "fare",
         "duration_min",
         (day == F.col("requested")).alias("is_requested"),
@@ -168,8 +168,8 @@ def _integers(values) -> Column:
 
 def _points(axis: str, values, fares: Column, durations: Column) -> Column:
     """A generator with one row per point of a fare curve and a duration curve."""
-    named = (_integers(values).alias(axis), fares.alias("fare"), durations.alias("duration_min"))
-    return F.inline(F.arrays_zip(*named))
+    arrays = _integers(values).alias(axis), fares.alias("fare"), durations.alias("duration_min")
+    return F.inline(F.arrays_zip(*arrays))
 
 
 def _mean_of(array: str) -> Column:

@@ -45,12 +45,12 @@ def resolve_requests(requests: DataFrame, zones: DataFrame) -> DataFrame:
     )
     complete = " AND ".join(f"{feature} IS NOT NULL" for feature in FORM_FIELDS.values())
     return resolved.withColumns(
-        {"is_weekend": weekend_flag("day_of_week"), "answerable": F.expr(complete)}
+        {"is_weekend": weekend_flag(F.col("day_of_week")), "answerable": F.expr(complete)}
     )
 
 
 def to_scenarios(requests: DataFrame, zones: DataFrame, distances: DataFrame) -> DataFrame:
-    """The answerable requests with all eight features; ``distances`` is from ``route_distances``."""
+    """The answerable requests with all eight features, given the ``route_distances``."""
     return with_route_distance(resolve_requests(requests, zones).where("answerable"), distances)
 
 

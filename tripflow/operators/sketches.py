@@ -10,40 +10,50 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.functions.numeric import finite_or_null
+from tripflow.functions.trips import date_of
 from tripflow.operators.pairs import MIN_TRIPS
-from tripflow.operators.reshape import as_rows
+from tripflow.operators.reshape import as_rows, named
 from tripflow.schemas import FLEET_MONTH, PAIR
 
 MEASURES = ("trip_distance", "fare_amount", "duration_min")
 PERCENTS = (1, 25, 50, 75, 99)
+TASKS_PER_MERGE = 500
 
 
 def quantiles_per_file(
     trips: DataFrame,
     measures: Sequence[str] = MEASURES,
     percents: Sequence[int] = PERCENTS,
-    accuracy: int = 4000,
+    sketch_size: int = 8192,
+    tasks_per_merge: int = TASKS_PER_MERGE,
 ) -> DataFrame:
-    """Quantiles of each measure's finite values per fleet and month.
+    """Quantiles of each measure's finite values per fleet and month, from KLL sketches.
 
-    A quantile is one of the values, and its rank is off by at most ``n_values / accuracy``.
+    A quantile is one of the values. Its rank is exact up to ``sketch_size`` values, and beyond that
+    within about 0.04 % of their number at the default size.
+
+    One month may be read by 100,000 tasks, so their sketches are merged in two steps.
     """
-    fractions = ", ".join(f"{percent / 100}D" for percent in percents)
     sketches = as_rows(
         {
             "measure": f"'{name}'",
             "n_values": f"count({name})",
-            "quantile_value": f"percentile_approx({name}, array({fractions}), {accuracy:d})",
+            "sketch": f"kll_sketch_agg_double({name}, {sketch_size:d})",
         }
         for name in measures
     )
-    points = F.inline(F.arrays_zip(F.lit(list(percents)).alias("pct"), "quantile_value"))
+    merged = named(n_values="sum(n_values)", sketch=f"kll_merge_agg_double(sketch, {sketch_size})")
+    values = F.kll_sketch_get_quantile_double("sketch", F.lit([p / 100 for p in percents]))
+    points = F.arrays_zip(F.lit(list(percents)).alias("pct"), values.alias("quantile_value"))
     return (
-        trips.withColumns({name: finite_or_null(name) for name in measures})
-        .groupBy(*FLEET_MONTH)
+        trips.select(*FLEET_MONTH, *(finite_or_null(name).alias(name) for name in measures))
+        .withColumn("task_group", F.expr(f"spark_partition_id() div {tasks_per_merge:d}"))
+        .groupBy(*FLEET_MONTH, "task_group")
         .agg(sketches)
         .where("n_values > 0")
-        .select(*FLEET_MONTH, "measure", "n_values", points)
+        .groupBy(*FLEET_MONTH, "measure")
+        .agg(*merged)
+        .select(*FLEET_MONTH, "measure", "n_values", F.inline(points))
         .select(*FLEET_MONTH, "measure", "pct", "n_values", "quantile_value")
     )
 
@@ -67,7 +77,7 @@ def distinct_pairs_per_period(trips: DataFrame, precision: int = 14) -> DataFram
     Trips are sketched once, by day; months and the total are unions of the daily sketches. With
     2**14 HyperLogLog registers the standard error is 0.8 %.
     """
-    days = trips.groupBy("fleet", F.to_date("pickup_datetime").alias("day")).agg(
+    days = trips.groupBy("fleet", date_of("pickup_datetime").alias("day")).agg(
         F.count("*").alias("n_trips"),
         F.hll_sketch_agg(F.xxhash64(*PAIR), precision).alias("pairs"),
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tripflow.functions.geo import haversine_miles
 from tripflow.functions.numeric import direction_against
-from tripflow.functions.trips import per_km
+from tripflow.functions.trips import date_of, hour_of, per_km
 from tripflow.operators.cleaning import DEFAULT_RULES, CleaningRules
 from tripflow.operators.reshape import as_rows
 from tripflow.operators.zones import with_zone_names
@@ -66,8 +66,8 @@ def flows_between_boroughs(trips: DataFrame, zones: DataFrame) -> DataFrame:
 
 
 def pace_by_weekday_hour(trips: DataFrame) -> DataFrame:
-    """Cost and minutes per kilometre by weekday and hour, and whether an hour is slow for its day."""
-    day_of_week = F.dayofweek("pickup_datetime").alias("day_of_week")
+    """Cost and minutes per kilometre by weekday and hour, and whether the hour is a slow one."""
+    day_of_week = F.dayofweek(date_of("pickup_datetime")).alias("day_of_week")
     hours = trips.groupBy("fleet", day_of_week, _pickup_hour()).agg(
         _n_trips(),
         *_means(avg_usd_per_km=per_km("fare_amount"), avg_min_per_km=per_km("duration_min")),
@@ -117,7 +117,7 @@ def detours_by_hour(gps_trips: DataFrame, rules: CleaningRules = DEFAULT_RULES)
 
 
 def _pickup_hour() -> Column:
-    return F.hour("pickup_datetime").alias("hour")
+    return hour_of("pickup_datetime").alias("hour")
 
 
 def _n_trips() -> Column:

@@ -27,8 +27,8 @@ def index_by_name(zones: DataFrame) -> DataFrame:
     A shared name stands for the highest id that bears it and is shown with the borough of the
     lowest. ``n_zones`` tells which names are ambiguous.
     """
-    named = zones.where(F.col("zone").isNotNull())
-    return named.groupBy("zone").agg(
+    with_name = zones.where(F.col("zone").isNotNull())
+    return with_name.groupBy("zone").agg(
         F.max("locationid").alias("locationid"),
         F.min_by("borough", "locationid").alias("borough"),
         F.count("*").alias("n_zones"),

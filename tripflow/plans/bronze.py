@@ -28,7 +28,7 @@ def bronze_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_trip_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quantiles of raw distance, fare and duration per file, to hold against the cleaning bounds."""
+    """Quantiles of raw distance, fare and duration per file, for reviewing the cleaning bounds."""
     return quantiles_per_file(inputs.raw_trips(spark, data_dir))
 
 

@@ -107,7 +107,7 @@ def production(model_names: str) -> str:
 
 
 def leaves(source: str, versions: str) -> str:
-    """Defines ``points``, the different inputs in ``source``, and the ``leaves`` that they reach."""
+    """Defines ``points``, the different inputs in ``source``, and the ``leaves`` they reach."""
     return f"""points AS MATERIALIZED (
     SELECT row_number() OVER () AS point, * FROM (SELECT DISTINCT {FEATURES} FROM {source})
 ), nodes AS MATERIALIZED (
@@ -129,7 +129,7 @@ def leaves(source: str, versions: str) -> str:
 
 
 def scored(source: str, model_names: str = BOTH_MODELS) -> str:
-    """Defines ``scored``: the rows of ``source`` with the Production models' floored predictions."""
+    """Defines ``scored``: ``source`` with the Production models' floored predictions."""
     return f"""{leaves(source, production(model_names))}, scored AS (
     SELECT {source}.*, predicted_fare, predicted_duration_min
     FROM {source} JOIN points USING ({FEATURES}) JOIN (

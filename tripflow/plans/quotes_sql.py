@@ -16,7 +16,8 @@ def _ranked(keys: str) -> str:
     return f"""{scored("offers", FARE_MODEL)}, ranked AS (
     SELECT *, round(predicted_fare, 2) AS fare,
            row_number() OVER (PARTITION BY {keys}, side
-                              ORDER BY factor * round(predicted_fare, 2), dolocationid)::INT AS place
+                              ORDER BY factor * round(predicted_fare, 2), dolocationid)::INT
+               AS place
     FROM scored, (VALUES ('cheapest', 1), ('priciest', -1)) AS sides(side, factor)
     QUALIFY place <= 5)"""
 

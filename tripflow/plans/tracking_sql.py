@@ -76,7 +76,7 @@ FROM loads
 WINDOW same_file AS (PARTITION BY experiment, fleet, month ORDER BY start_time, run_id)
 """
 
-# NaN is told by its text, because DuckDB skips an isnan filter that Parquet statistics seem to settle.
+# NaN is told by its text: DuckDB skips an isnan filter that Parquet statistics seem to settle.
 _MEASURES = ", ".join(
     f"""(SELECT metric_value FROM final
          WHERE run_id = v.run_id AND metric_key = v.model_name || '_{measure}'

@@ -2,9 +2,8 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -15,13 +14,19 @@ from tripflow.errors import TripflowError
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_ACTIONS = 8
 
+COMMAND_LINE_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    # Spark then discards each checkpoint that it made once nothing refers to it.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+}
+
 T = TypeVar("T")
 
 
 def build_session(app_name: str = "tripflow") -> SparkSession:
-    """A session for the command line. Master, memory and folders come from Spark's own settings."""
-    builder = SparkSession.builder.appName(app_name)
-    return builder.config("spark.sql.session.timeZone", "UTC").getOrCreate()
+    """A session for the command line. Master, memory and folders come from Spark's settings."""
+    return SparkSession.builder.appName(app_name).config(map=COMMAND_LINE_SETTINGS).getOrCreate()
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -61,19 +66,6 @@ def spread(source: DataFrame, key: str) -> DataFrame:
     return source.repartition(cores, key) if source.rdd.getNumPartitions() < cores else source
 
 
-@contextmanager
-def default_setting(spark: SparkSession, key: str, value: int) -> Iterator[None]:
-    """Give a session setting a value within a block, unless the user has chosen one."""
-    if spark.conf.get(key, None) is not None:
-        yield
-        return
-    spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        spark.conf.unset(key)
-
-
 def run_concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions at the same time, and return their results in order.
 

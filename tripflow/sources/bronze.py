@@ -131,8 +131,8 @@ class BronzeFolder:
         """Read a dataset with its own schema, since types, order and spelling differ by vintage."""
         raw = self.spark.read.parquet(child(self.folder, name))
         # Without one of these, cleaning would quietly reject the whole file.
-        required = [fleet.pickup_column, fleet.dropoff_column, *PAIR, "trip_distance", "fare_amount"]
-        require_columns(raw, [*required, *also_required], name)
+        checked = [fleet.pickup_column, fleet.dropoff_column, *PAIR, "trip_distance", "fare_amount"]
+        require_columns(raw, [*checked, *also_required], name)
         return conform(raw, fleet.schema)
 
     def _records(self, name: str) -> DataFrame:

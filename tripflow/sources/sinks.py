@@ -1,16 +1,15 @@
 """Writing Parquet tables: whole, or a few partitions at a time."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from tripflow.runtime import default_setting
 from tripflow.sources.storage import child, exists
 
 # Trips take 20 to 30 bytes each in Parquet, so this keeps a file near 128 MB at most.
 MAX_ROWS_PER_FILE = 5_000_000
 
-# With a few files open at once, a task need not sort all its rows by partition before writing.
 OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
 OPEN_FILES_PER_TASK = 8
 
@@ -35,16 +34,39 @@ def replace_partitions(
     ``emptied`` lists the values of partitions whose new content is no rows at all, which the frame
     itself cannot tell.
     """
-    _overwrite(frame, path, partition_by, "dynamic")
-    for values in emptied:
-        folder = child(path, *(f"{name}={value}" for name, value in zip(partition_by, values)))
-        if not all(value.replace("-", "").isalnum() for value in values):
-            raise ValueError(f"not a partition of {path}: {folder}")
-        if exists(frame.sparkSession, folder):
+    spark = frame.sparkSession
+    folders = [_partition_folder(path, partition_by, values) for values in emptied]
+    # Only a whole write marks a new table as complete.
+    _overwrite(frame, path, partition_by, "dynamic" if exists(spark, path) else "static")
+    for folder in folders:
+        if exists(spark, folder):
             overwrite_table(frame.drop(*partition_by).limit(0), folder)
 
 
+def _partition_folder(path: str, names: Sequence[str], values: Sequence[str]) -> str:
+    if not all(value.replace("-", "").isalnum() for value in values):
+        raise ValueError(f"not a partition of {path}: {values}")
+    return child(path, *(f"{name}={value}" for name, value in zip(names, values, strict=True)))
+
+
+@contextmanager
+def _several_open_files(spark: SparkSession) -> Iterator[None]:
+    """Within the block, let tasks keep a few files open instead of sorting rows by partition first.
+
+    That saves about a third of a partitioned write. It changes no result, so it does no harm when
+    threads overlap here. A number that the user has set is left alone.
+    """
+    if spark.conf.get(OPEN_FILES_SETTING, None) is not None:
+        yield
+        return
+    spark.conf.set(OPEN_FILES_SETTING, OPEN_FILES_PER_TASK)
+    try:
+        yield
+    finally:
+        spark.conf.unset(OPEN_FILES_SETTING)
+
+
 def _overwrite(frame: DataFrame, path: str, partition_by: Sequence[str], scope: str) -> None:
     writer = frame.write.options(partitionOverwriteMode=scope, maxRecordsPerFile=MAX_ROWS_PER_FILE)
-    with default_setting(frame.sparkSession, OPEN_FILES_SETTING, OPEN_FILES_PER_TASK):
+    with _several_open_files(frame.sparkSession):
         writer.mode("overwrite").partitionBy(*partition_by).parquet(path)

@@ -28,6 +28,6 @@ def read_zone_csv(spark: SparkSession, path: str, missing: Sequence[str] = ()) -
     header that names other columns, or a malformed record, fails the read rather than leaving trips
     with wrong zones.
     """
-    reader = spark.read.schema(ddl(ZONES))
-    zones = reader.options(**_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST").csv(path)
+    reader = spark.read.schema(ddl(ZONES)).options(**_DIALECT)
+    zones = reader.csv(path, multiLine=True, enforceSchema=False, mode="FAILFAST")
     return zones.replace(["", *missing], None)

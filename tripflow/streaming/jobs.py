@@ -108,9 +108,13 @@ def catch_up_hot_folder(
 def start_features(
     trips: DataFrame, sink: Sink, rules: CleaningRules = DEFAULT_RULES
 ) -> StreamingQuery:
-    """Append clean trips with their features and their batch's time, partitioned by hour."""
+    """Append clean trips with their features and their batch's time, partitioned by hour.
+
+    Every input split holds all 24 hours. Rows are therefore regrouped by hour, with busy hours
+    split among tasks, or each task would leave 24 small files.
+    """
     rows = with_features(keep_clean(trips, rules)).withColumn("ingested_at", F.current_timestamp())
-    return sink.append(rows.select(*STREAMED_FEATURES), ["hour"])
+    return sink.append(rows.select(*STREAMED_FEATURES).hint("rebalance", "hour"), ["hour"])
 
 
 def start_silver(

@@ -34,7 +34,8 @@ class Sink:
     def append(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> StreamingQuery:
         """Add each batch's rows to the table."""
         writer = rows.writeStream.format("parquet").partitionBy(*partition_by)
-        return self._start(writer.options(path=self.target_dir, maxRecordsPerFile=MAX_ROWS_PER_FILE))
+        options = {"path": self.target_dir, "maxRecordsPerFile": MAX_ROWS_PER_FILE}
+        return self._start(writer.options(**options))
 
     def republish(self, figures: DataFrame) -> StreamingQuery:
         """Replace the table with a small aggregate's current state after every batch."""
@@ -86,8 +87,8 @@ def upsert_batch(
     """Put one batch's changed rows in place of the stored rows with the same keys.
 
     The rows carry totals, not increments, so applying them twice changes nothing. The new content
-    is stored in ``pending_dir`` before the table is touched: if the job dies while the table is half
-    replaced, the replayed batch finds that content and does not lose the rows it left unchanged.
+    is stored in ``pending_dir`` before the table is touched: if the job dies while the table is
+    half replaced, the replayed batch finds that content and loses none of the unchanged rows.
     """
     spark, schema = changed.sparkSession, dict(changed.dtypes)
     partition_by = [partition] if partition else []

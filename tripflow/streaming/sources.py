@@ -12,7 +12,7 @@ FILES_PER_BATCH = 1
 # A backlog is worked off in batches large enough to keep a cluster busy.
 BACKLOG_FILES_PER_BATCH = 10_000
 
-_MONTH_IN_PATH = r"_tripdata_([0-9]{4}-[0-9]{2})"
+_MONTH_IN_PATH = r"(?:_tripdata_|file_month=)([0-9]{4}-[0-9]{2})"
 
 
 def watch_trips(
@@ -20,7 +20,7 @@ def watch_trips(
 ) -> DataFrame:
     """The raw trips arriving in each fleet's folder, in the shape common to all fleets.
 
-    A file without a ``file_month`` column takes the month from its name, if that holds one.
+    A file without a ``file_month`` column takes the month from its path, if that holds one.
     """
     named_month = F.regexp_extract("_metadata.file_path", _MONTH_IN_PATH, 1)
     month = F.coalesce("file_month", F.when(named_month != "", named_month))

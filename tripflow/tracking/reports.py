@@ -111,7 +111,7 @@ def load_history(runs: DataFrame, metrics: DataFrame) -> DataFrame:
 def leaderboard(versions: DataFrame, metrics: DataFrame, params: DataFrame) -> DataFrame:
     """Each model's versions with their logged test error and settings, placed by rmse.
 
-    Ties go to the higher version. NaN counts as not logged, and a version without rmse has no place.
+    Ties go to the higher version. NaN counts as not logged; a version without rmse has no place.
     """
     scores = _measures_by_subject(metrics, _MODEL_KEY, ["model_name"], MODEL_MEASURES)
     wanted = {"max_iter": "gbt_maxIter", "max_depth": "gbt_maxDepth"}
