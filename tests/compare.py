@@ -5,19 +5,23 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from tripflow.schemas import INPUT_TABLES
 
 
 def run_sql(data_dir: str, sql: str) -> pa.Table:
-    """The result of DuckDB SQL over the tables of a data folder."""
+    """The result of DuckDB SQL over the tables of a data folder.
+
+    The tables are loaded first. Parquet statistics leave out NaN, so on the files themselves DuckDB
+    would skip a range filter that only a NaN fails.
+    """
     with duckdb.connect(config={"temp_directory": ""}) as database:
         for name in INPUT_TABLES:
-            path = Path(data_dir, f"{name}.parquet")
-            if path.exists():
+            if name in sql:
+                path = Path(data_dir, f"{name}.parquet")
                 files = path / "*.parquet" if path.is_dir() else path
-                database.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
+                database.execute(f"CREATE TABLE {name} AS SELECT * FROM read_parquet('{files}')")
         return database.sql(sql).to_arrow_table()
 
 
@@ -29,6 +33,11 @@ def rows_of(table: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     return sorted(zip(*(column.to_pylist() for column in table.columns)), key=_sort_key)
 
 
+def values_of(frame: DataFrame, column: Column | str) -> list:
+    """One column's values, in the order of the frame's rows."""
+    return frame.select(column).toArrow().column(0).to_pylist()
+
+
 def assert_rows(actual: DataFrame | pa.Table, expected: list[tuple], tolerance=1e-9) -> None:
     """The same rows, equally often, in any order."""
     found = rows_of(actual)

@@ -6,15 +6,20 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.builders import data_folder
+from tests.odd_tables import FIXED_TABLES, ODD_TABLES
+from tripflow.sources.lake import Lake
+
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "6g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         # A zone with daylight saving, since no result may depend on the session's zone.
         .config("spark.sql.session.timeZone", "Europe/Madrid")
         .getOrCreate()
@@ -34,6 +39,23 @@ def sample_dir(data_root) -> str:
     return str(data_root / "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory) -> str:
+    """A data folder full of nulls, NaN, copies, ties and values on the bounds."""
+    return data_folder(tmp_path_factory.mktemp("odd"), **ODD_TABLES)
+
+
+@pytest.fixture(scope="session")
+def idle_dir(tmp_path_factory) -> str:
+    """A data folder with zones and models, but without a single trip, request or run."""
+    return data_folder(tmp_path_factory.mktemp("idle"), **FIXED_TABLES)
+
+
+@pytest.fixture
+def lake(tmp_path) -> Lake:
+    return Lake.under(str(tmp_path / "lake"))
+
+
 @pytest.fixture
 def settings(spark):
     """A function that changes session settings until the end of the test."""

@@ -1,0 +1,67 @@
+import pytest
+
+from tests.builders import frame, known_routes, model, request, staircase, zone
+from tests.compare import assert_rows, rows_of
+from tripflow.operators import destinations
+from tripflow.operators.quotes import departure
+from tripflow.operators.scenarios import to_scenarios
+from tripflow.schemas import PAIR, QUOTE_REQUESTS, ZONES
+
+# By destination. Zones 2 and 3 fall under the floor, and 5 to 8 differ by less than a cent.
+OUTPUTS = {1: 50.0, 2: 2.0, 3: 1.0, 4: 4.0, 5: 7.004, 6: 7.002, 7: 6.998, 8: 6.996, 9: 30.0}
+FARES = model(staircase("dolocationid", OUTPUTS))
+
+
+@pytest.fixture(scope="module")
+def zones(spark):
+    boroughs = {1: "Island", 8: "South", 9: "South", 4: None}
+    return frame(spark, [zone(n, f"Zone {n}", boroughs.get(n, "North")) for n in OUTPUTS], ZONES)
+
+
+@pytest.fixture(scope="module")
+def distances(spark):
+    return known_routes(spark, {(1, 9): 12.345})
+
+
+@pytest.mark.parametrize("zones_per_block", [2, 300])
+def test_shortlists_compare_cents_and_settle_ties_by_id(spark, zones, distances, zones_per_block):
+    filters = [None, "All boroughs", "South", "Island", "Atlantis"]
+    forms = [request(n, "Zone 1", "Zone 2", borough_filter=f) for n, f in enumerate(filters)]
+    scenarios = to_scenarios(frame(spark, forms, QUOTE_REQUESTS), zones, distances)
+    candidates = destinations.candidate_routes(zones, distances, zones_per_block)
+    assert rows_of(candidates, *PAIR) == [(a, b) for a in OUTPUTS for b in OUTPUTS if a != b]
+
+    pages = destinations.with_shortlists(scenarios, candidates, FARES)
+    everywhere = [2, 3, 4, 5, 6], [9, 5, 6, 7, 8]
+    assert_rows(
+        pages.select("request_id", "cheapest_ids", "priciest_ids"),
+        [(0, *everywhere), (1, *everywhere), (2, [8, 9], [9, 8]), (3, [], []), (4, [], [])],
+    )
+
+
+def test_repeated_questions_each_get_their_ranking(spark, zones, distances):
+    forms = [request(1, "Zone 1", "Zone 2"), request(2, "Zone 1", "Zone 7")]
+    scenarios = to_scenarios(frame(spark, forms, QUOTE_REQUESTS), zones, distances)
+    candidates = destinations.candidate_routes(zones, distances)
+    winners = [
+        ("cheapest", 1, 2, "Zone 2", "North", 5.0, 5.0, 3.0),
+        ("priciest", 1, 9, "Zone 9", "South", 12.345, 12.35, 30.0),
+    ]
+    assert_rows(
+        destinations.rank_for_requests(scenarios, candidates, zones, FARES, places=1),
+        [(request_id, *winner) for request_id in (1, 2) for winner in winners],
+    )
+
+
+def test_a_chart_is_scaled_to_the_highest_fare_that_it_lists(zones, distances):
+    candidates = destinations.candidate_routes(zones, distances)
+    charts = destinations.rank_for_origins(candidates, zones, FARES, departure(), places=2)
+    assert_rows(
+        charts.where("pulocationid = 2").drop("pulocationid"),
+        [
+            ("cheapest", 1, 3, "Zone 3", 3.0, "$3.00", 4.0),
+            ("cheapest", 2, 4, "Zone 4", 4.0, "$4.00", 4.0),
+            ("priciest", 1, 1, "Zone 1", 50.0, "$50.00", 50.0),
+            ("priciest", 2, 9, "Zone 9", 30.0, "$30.00", 50.0),
+        ],
+    )

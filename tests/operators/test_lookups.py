@@ -1,0 +1,38 @@
+import pytest
+
+from tests.compare import plan_of
+from tripflow.operators.lookups import BROADCAST_SETTING, as_lookup
+
+
+@pytest.fixture(autouse=True)
+def no_broadcast_by_estimate(settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", BROADCAST_SETTING: "5000"})
+
+
+@pytest.mark.parametrize(
+    ("value", "is_broadcast"),
+    [
+        ("id", True),
+        ("array(struct('short', id))", True),
+        ("repeat('ü', 300)", False),
+        ("sequence(1, 100)", False),
+        ("array(struct(repeat('x', 600), id))", False),
+    ],
+)
+def test_ten_rows_are_broadcast_only_if_their_bytes_are_few(spark, value, is_broadcast):
+    lookup = as_lookup(spark.range(10).selectExpr("id", f"{value} AS value"))
+    assert ("BroadcastHashJoin" in plan_of(spark.range(20).join(lookup, "id"))) == is_broadcast
+
+
+def test_a_hot_key_is_split_when_the_lookup_is_too_large_to_broadcast(spark, settings):
+    settings(
+        {
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+            "spark.sql.shuffle.partitions": "40",
+        }
+    )
+    rows = spark.range(60_000, numPartitions=4).selectExpr("if(id % 3 = 0, 0, id) AS key", "id")
+    rows = rows.selectExpr("key", "sha(string(id)) AS payload")
+    joined = rows.join(as_lookup(rows.groupBy("key").count()), "key", "left")
+    assert "skew=true" in plan_of(joined)

@@ -1,0 +1,109 @@
+"""From requests to quotes, with models simple enough to work out by hand."""
+
+import pytest
+
+from tests.builders import frame, known_routes, model, request, zone
+from tests.compare import assert_rows
+from tripflow.models.serving import DURATION
+from tripflow.operators import quotes
+from tripflow.operators.scenarios import (
+    coverage_by_origin,
+    resolve_requests,
+    to_scenarios,
+    unusable_fields,
+)
+from tripflow.schemas import FEATURES, QUOTE_REQUESTS, ZONES
+
+# $10 until noon and $20 after, $5 more at weekends; 30 minutes, or less than none on short routes.
+FARES = model(("hour", 11, 10.0, 20.0), ("is_weekend", 0, 0.0, 5.0))
+MINUTES = model(("trip_distance", 1, -4.0, 30.0), target=DURATION)
+
+
+@pytest.fixture(scope="module")
+def zones(spark):
+    return frame(spark, [zone(1, "Harbour"), zone(2, "Market", "South"), zone(3, "Hill")], ZONES)
+
+
+@pytest.fixture(scope="module")
+def distances(spark):
+    return known_routes(spark, {(1, 2): 10.0, (1, 3): 0.0})
+
+
+@pytest.fixture(scope="module")
+def ask(spark, zones, distances):
+    return lambda *requests: to_scenarios(frame(spark, requests, QUOTE_REQUESTS), zones, distances)
+
+
+def test_a_request_becomes_the_eight_features(ask):
+    scenarios = ask(
+        request(1, pickup_hour=23, day_name="Domingo", month_num=12, fleet_name="Green"),
+        request(2, "Hill", "Hill"),
+        request(3, "harbour"),
+        request(4, pickup_hour=24),
+    )
+    assert_rows(
+        scenarios.select("request_id", *FEATURES),
+        [(1, 1, 2, 10.0, 23, 1, 12, 1, 0), (2, 3, 3, 5.0, 8, 2, 1, 0, 1)],
+    )
+
+
+def test_unusable_fields_are_counted_as_missing_or_unknown(spark, zones):
+    forms = [request(1), request(2, None), request(3, "Atlantis", month_num=0)]
+    report = unusable_fields(resolve_requests(frame(spark, forms, QUOTE_REQUESTS), zones))
+    assert_rows(
+        report.where("n_missing + n_unknown > 0"),
+        [("origin_zone", 3, 1, 1, 1), ("month_num", 3, 0, 1, 0)],
+    )
+
+
+def test_coverage_counts_every_request_but_each_missing_route_once(ask):
+    scenarios = ask(request(1), request(2, "Hill"), request(3, "Hill"), request(4, "Hill", "Hill"))
+    assert_rows(
+        coverage_by_origin(scenarios), [(1, "Harbour", 1, 0, 0.0, 0), (3, "Hill", 3, 3, 1.0, 2)]
+    )
+
+
+def test_a_card_uses_floored_predictions_and_survives_a_distance_of_zero(ask):
+    cards = quotes.quote_cards(ask(request(1), request(2, destination="Hill")), FARES, MINUTES)
+    assert_rows(
+        cards,
+        [
+            (1, 1, 2, "North", "South", "Ene", 16.0934, False, 10.0, 30.0, 10 / 16.0934, 32.1868),
+            (2, 1, 3, "North", "North", "Ene", 0.0, False, 10.0, 1.0, 0.0, 0.0),
+        ],
+    )
+
+
+def test_the_way_back_has_its_own_distance(ask, distances):
+    both = quotes.quotes_both_ways(ask(request(1, destination="Hill")), distances, FARES, MINUTES)
+    assert_rows(both, [(1, 1, 3, 0.0, False, 10.0, 1.0, 5.0, True, 10.0, 30.0)])
+
+
+def test_the_hourly_curve_marks_the_requested_hour(ask):
+    curve = quotes.quotes_by_hour(ask(request(1, pickup_hour=12)), FARES, MINUTES)
+    assert_rows(curve, [(1, h, 10.0 if h < 12 else 20.0, 30.0, h == 12) for h in range(24)])
+
+
+def test_the_weekday_curve_sets_the_weekend_anew_for_each_day(ask):
+    curve = quotes.quotes_by_weekday(ask(request(1, day_name="Sábado")), FARES, MINUTES)
+    weekdays = [(label, 10.0, False) for label in ("Lun", "Mar", "Mié", "Jue", "Vie")]
+    assert_rows(
+        curve.select("day_label", "fare", "is_requested"),
+        [*weekdays, ("Sáb", 15.0, True), ("Dom", 15.0, False)],
+    )
+
+
+def test_an_hour_is_compared_with_the_average_of_its_day(ask):
+    assert_rows(
+        quotes.against_daily_average(ask(request(1)), FARES, MINUTES),
+        [
+            (1, "fare", 10.0, 15.0, "down", -5.0, -100 / 3, "good"),
+            (1, "duration", 30.0, 30.0, "neutral", None, None, None),
+        ],
+    )
+
+
+def test_of_hours_that_cost_the_same_in_cents_the_earliest_is_named(spark):
+    fares = model(("hour", 5, 9.0, ("hour", 9, 7.004, ("hour", 20, 6.996, 9.004))))
+    extremes = quotes.extreme_hours(known_routes(spark, {(1, 2): 1.0}), fares, quotes.departure())
+    assert_rows(extremes.drop("avg_fare"), [(1, 2, 6, 7.0, 0, 9.0)])

@@ -1,0 +1,33 @@
+import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
+
+from tests.compare import assert_rows, assert_same
+from tripflow.operators.reshape import first_per_group, number_rows
+
+
+@pytest.fixture(scope="module")
+def rows(spark):
+    """One group with a third of the rows, one without a name, and many small ones."""
+    return spark.range(3000, numPartitions=4).selectExpr(
+        "CASE id % 3 WHEN 0 THEN 'hot' WHEN 1 THEN NULL ELSE string(id % 100) END AS name",
+        "id",
+        "if(id % 7 = 0, NULL, id * 1.5D) AS amount",
+    )
+
+
+def test_numbering_in_ranges_equals_a_plain_window(rows, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    numbered = number_rows(rows, ["name"], [F.desc("id")], "number", {"before": "amount"})
+    window = Window.partitionBy("name").orderBy(F.desc("id"))
+    plain = {
+        "number": F.row_number().over(window).cast("bigint"),
+        "before": F.lag("amount").over(window),
+    }
+    assert_same(numbered, rows.withColumns(plain))
+
+
+def test_the_first_row_of_a_group_keeps_its_nulls(rows):
+    firsts = first_per_group(rows, ["name"], [F.asc("id")])
+    assert firsts.count() == 102
+    assert_rows(firsts.where("id < 2"), [("hot", 0, None), (None, 1, 1.5)])
