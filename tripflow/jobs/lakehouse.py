@@ -15,6 +15,7 @@ from tripflow.jobs.training import train_models
 from tripflow.models.promotion import PRODUCTION
 from tripflow.models.registry import ModelRegistry
 from tripflow.models.training import DEFAULT_BOOSTING, Boosting
+from tripflow.models.trials import LOGGED_BASELINE
 from tripflow.operators.cleaning import combine_fleets
 from tripflow.operators.reshape import first_per_group, named
 from tripflow.sources.bronze import BronzeFolder, Dataset
@@ -114,7 +115,7 @@ def _served_model_figures(spark: SparkSession, lake: Lake) -> DataFrame:
     )
     errors = named(
         mae="max(if(metric_key = model_name || '_mae', metric_value, NULL))",
-        baseline_mae="max(if(metric_key = model_name || '_baseline_mae', metric_value, NULL))",
+        baseline=f"max(if(metric_key = model_name || '_{LOGGED_BASELINE}', metric_value, NULL))",
     )
     return (
         _served_versions(spark, lake)
@@ -126,7 +127,7 @@ def _served_model_figures(spark: SparkSession, lake: Lake) -> DataFrame:
             "model_name AS artefact",
             "n_rows",
             "model_version AS production_version",
-            "try_divide(mae, baseline_mae) AS mae_ratio",
+            "try_divide(mae, baseline) AS mae_ratio",
         )
     )
 

@@ -14,6 +14,9 @@ from tripflow.models.training import Boosting, TrainingSet, with_prediction
 from tripflow.schemas import FEATURES
 from tripflow.tracking.run_log import Run
 
+# The reports would take a key that ends in "_mae" for the error of yet another model.
+LOGGED_BASELINE = "mae_of_mean"
+
 
 @dataclass(frozen=True)
 class Trial:
@@ -57,8 +60,9 @@ def run_trial(
     errors = dict(zip(metrics, values))
     trial = Trial(target, boosting, run.run_id, pipeline, training.n_rows, n_unseen, errors)
     run.log_params({**fit_params(target, boosting, training.n_rows), "test_rows": n_unseen})
-    for name, error in trial.rounded_errors().items():
-        run.log_metrics({f"{target.model_name}_{name}": error})
+    logged = trial.rounded_errors()
+    logged[LOGGED_BASELINE] = logged.pop("baseline_mae")
+    run.log_metrics({f"{target.model_name}_{name}": error for name, error in logged.items()})
     return trial
 
 
