@@ -1,40 +1,43 @@
+"""Streams that die at the worst moment: while their table is being replaced."""
+
 import pytest
+from pyspark.errors import StreamingQueryException
 
-from tests.builders import columns
+from tests.builders import data_files, write_file
 from tests.compare import assert_rows
 from tripflow.sources.sinks import overwrite_table
 from tripflow.streaming import sinks
 
+WAYS_TO_WRITE = {
+    "upsert": lambda sink, counts: sink.upsert(counts, ["key"]),
+    "republish": lambda sink, counts: sink.republish(counts),
+}
 
-@pytest.fixture
-def upsert(spark, tmp_path):
-    """A function that upserts totals by key as a batch, and returns the table."""
-
-    def apply(batch_id: int, totals: dict[int, int]):
-        changed = columns(spark, key=list(totals), total=list(totals.values()))
-        folders = str(tmp_path / "table"), str(tmp_path / "pending")
-        sinks.upsert_batch(changed, batch_id, *folders, ["key"])
-        return spark.read.parquet(folders[0])
-
-    return apply
 
+@pytest.mark.parametrize("way", WAYS_TO_WRITE)
+def test_a_restart_after_a_crash_loses_and_doubles_nothing(spark, tmp_path, monkeypatch, way):
+    hot = tmp_path / "hot"
+    sink = sinks.Sink(str(tmp_path / "table"), str(tmp_path / "checkpoint"), until_caught_up=True)
 
-def test_a_replayed_batch_changes_nothing(upsert):
-    for _ in range(2):
-        assert_rows(upsert(0, {1: 10, 2: 20}), [(1, 10), (2, 20)])
-    for _ in range(2):
-        assert_rows(upsert(1, {2: 25, 3: 30}), [(1, 10), (2, 25), (3, 30)])
+    def count_keys(*new_keys: int) -> None:
+        if new_keys:
+            rows = [{"key": key} for key in new_keys]
+            write_file(hot / f"{len(data_files(hot))}.parquet", rows, {"key": "bigint"})
+        counts = spark.readStream.schema("key bigint").parquet(str(hot)).groupBy("key").count()
+        sinks.finish(WAYS_TO_WRITE[way](sink, counts))
 
-
-def test_a_crash_while_the_table_is_being_replaced_loses_no_row(upsert, monkeypatch):
     def crash_after_clearing_the_table(rows, path, *partition_by):
-        if not path.endswith("table"):
+        if path != sink.target_dir:
             return overwrite_table(rows, path, *partition_by)
         overwrite_table(rows.limit(0), path)
         raise OSError("power cut")
 
-    upsert(0, {1: 10, 2: 20})
-    with monkeypatch.context() as patch, pytest.raises(OSError, match="power cut"):
+    count_keys(1, 2)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
         patch.setattr(sinks, "overwrite_table", crash_after_clearing_the_table)
-        upsert(1, {2: 25})
-    assert_rows(upsert(1, {2: 25}), [(1, 10), (2, 25)])
+        count_keys(2, 3)
+
+    count_keys()
+    assert_rows(spark.read.parquet(sink.target_dir), [(1, 1), (2, 2), (3, 1)])
+    count_keys(3)
+    assert_rows(spark.read.parquet(sink.target_dir), [(1, 1), (2, 2), (3, 2)])

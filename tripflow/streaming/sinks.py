@@ -2,15 +2,19 @@
 
 With each of them, a stream that is stopped at any point and restarted from its checkpoint ends up
 with the table of an uninterrupted run.
+
+Spark clears a table before it computes what replaces it. New content is therefore staged beside the
+checkpoint first, and readers go without the table only for the short time of copying it over.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tripflow.schemas import Schema
 from tripflow.sources.sinks import MAX_ROWS_PER_FILE, overwrite_table, replace_partitions
 from tripflow.sources.storage import child, exists, is_complete
 from tripflow.sources.tables import read_parquet
@@ -41,7 +45,8 @@ class Sink:
         """Replace the table with a small aggregate's current state after every batch."""
 
         def publish(current: DataFrame, batch_id: int) -> None:
-            overwrite_table(current.hint("rebalance"), self.target_dir)
+            self._stage(current, batch_id)
+            self._publish_staged(figures.sparkSession, dict(current.dtypes))
 
         return self._start(figures.writeStream.outputMode("complete").foreachBatch(publish))
 
@@ -50,13 +55,23 @@ class Sink:
     ) -> StreamingQuery:
         """Insert or update the rows of an aggregate that each batch changed.
 
-        With a ``partition`` column, which must follow from the keys, only the partitions that hold
-        a changed row are rewritten.
+        The rows carry totals, not increments, so applying them twice changes nothing. With a
+        ``partition`` column, which must follow from the keys, only the partitions that hold a
+        changed row are rewritten.
         """
 
         def merge(changed: DataFrame, batch_id: int) -> None:
-            pending_dir = child(self.checkpoint_dir, "pending_upsert")
-            upsert_batch(changed, batch_id, self.target_dir, pending_dir, keys, partition)
+            changed.persist()
+            try:
+                if self._is_staged(changed.sparkSession, batch_id):
+                    # This is a replay, and the table may be half replaced: only the staged rows are
+                    # whole. The batch must run all the same, for Spark to store its state.
+                    changed.count()
+                else:
+                    self._stage(self._merged(changed, keys, partition), batch_id)
+            finally:
+                changed.unpersist()
+            self._publish_staged(figures.sparkSession, dict(changed.dtypes), partition)
 
         return self._start(figures.writeStream.outputMode("update").foreachBatch(merge))
 
@@ -67,6 +82,37 @@ class Sink:
             writer = writer.trigger(processingTime=f"{self.trigger_seconds} seconds")
         return writer.option("checkpointLocation", self.checkpoint_dir).start()
 
+    def _merged(self, changed: DataFrame, keys: Sequence[str], partition: str | None) -> DataFrame:
+        """The changed rows, and the stored rows that have to be rewritten along with them."""
+        if not exists(changed.sparkSession, self.target_dir):
+            return changed
+        stored = read_parquet(changed.sparkSession, self.target_dir, dict(changed.dtypes))
+        if partition:
+            touched = [row[0] for row in changed.select(partition).distinct().collect()]
+            stored = stored.where(F.col(partition).isin(touched))
+        return changed.unionByName(stored.join(changed, list(keys), "left_anti"))
+
+    @property
+    def _staging_dir(self) -> str:
+        return child(self.checkpoint_dir, "staged_rows")
+
+    def _stage(self, rows: DataFrame, batch_id: int) -> None:
+        overwrite_table(rows.withColumn("batch", F.lit(batch_id)), self._staging_dir, ["batch"])
+
+    def _is_staged(self, spark: SparkSession, batch_id: int) -> bool:
+        is_this_batch = exists(spark, child(self._staging_dir, f"batch={batch_id}"))
+        return is_this_batch and is_complete(spark, self._staging_dir)
+
+    def _publish_staged(
+        self, spark: SparkSession, schema: Schema, partition: str | None = None
+    ) -> None:
+        # This takes the caller's session, since an aggregating stream's own cannot rebalance.
+        staged = read_parquet(spark, self._staging_dir, schema)
+        if partition:
+            replace_partitions(staged.hint("rebalance", partition), self.target_dir, [partition])
+        else:
+            overwrite_table(staged.hint("rebalance"), self.target_dir)
+
 
 def finish(stream: StreamingQuery) -> None:
     """Wait for a stream to end and raise its error, if any. An interrupted wait stops it."""
@@ -74,41 +120,3 @@ def finish(stream: StreamingQuery) -> None:
         stream.awaitTermination()
     finally:
         stream.stop()
-
-
-def upsert_batch(
-    changed: DataFrame,
-    batch_id: int,
-    target_dir: str,
-    pending_dir: str,
-    keys: Sequence[str],
-    partition: str | None = None,
-) -> None:
-    """Put one batch's changed rows in place of the stored rows with the same keys.
-
-    The rows carry totals, not increments, so applying them twice changes nothing. The new content
-    is stored in ``pending_dir`` before the table is touched: if the job dies while the table is
-    half replaced, the replayed batch finds that content and loses none of the unchanged rows.
-    """
-    spark, schema = changed.sparkSession, dict(changed.dtypes)
-    partition_by = [partition] if partition else []
-    if not exists(spark, target_dir):
-        overwrite_table(changed.hint("rebalance", *partition_by), target_dir, partition_by)
-        return
-
-    staged_before = exists(spark, child(pending_dir, f"batch={batch_id}"))
-    if not (staged_before and is_complete(spark, pending_dir)):
-        changed.persist()
-        try:
-            stored = read_parquet(spark, target_dir, schema)
-            if partition:
-                touched = [row[0] for row in changed.select(partition).distinct().collect()]
-                stored = stored.where(F.col(partition).isin(touched))
-            merged = changed.unionByName(stored.join(changed, list(keys), "left_anti"))
-            overwrite_table(merged.withColumn("batch", F.lit(batch_id)), pending_dir, ["batch"])
-        finally:
-            changed.unpersist()
-
-    content = read_parquet(spark, pending_dir, schema).hint("rebalance", *partition_by)
-    store = replace_partitions if partition else overwrite_table
-    store(content, target_dir, partition_by)

@@ -39,6 +39,11 @@ def watch_requests(
 
 
 def _watch(spark: SparkSession, folder: str, schema: Schema, files_per_batch: int) -> DataFrame:
-    # A delivery that Spark wrote is itself a folder of files.
-    options = {"maxFilesPerTrigger": files_per_batch, "recursiveFileLookup": True}
+    options = {
+        "maxFilesPerTrigger": files_per_batch,
+        # A delivery that Spark wrote is itself a folder of files.
+        "recursiveFileLookup": True,
+        # By default, a file is silently skipped if it is a week older than the newest one seen.
+        "maxFileAge": "36500d",
+    }
     return spark.readStream.schema(ddl(schema)).options(**options).parquet(folder)
