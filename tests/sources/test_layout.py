@@ -19,12 +19,13 @@ def uneven(spark):
 
 @pytest.mark.parametrize("partition_by", [["part"], []])
 def test_files_are_even_despite_uneven_partitions_and_copies(spark, tmp_path, uneven, partition_by):
-    write_balanced(uneven, str(tmp_path), partition_by, max_rows_per_file=2000)
+    table = str(tmp_path / "table")
+    write_balanced(uneven, table, partition_by, max_rows_per_file=2000)
     sizes = [pq.read_metadata(path).num_rows for path in data_files(tmp_path)]
     assert sizes == pytest.approx([2000] * 10, rel=0.1)
-    assert_same(read_parquet(spark, str(tmp_path), dict(uneven.dtypes)), uneven)
+    assert_same(read_parquet(spark, table, dict(uneven.dtypes)), uneven)
 
-    layout = describe_layout(spark, str(tmp_path), partition_by)
+    layout = describe_layout(spark, table, partition_by)
     by_part = [("part=large", 9, 18_000), ("part=small", 1, 2000)]
     expected = by_part if partition_by else [("", 10, 20_000)]
     assert_rows(layout.select("partition_name", "n_files", "n_rows"), expected)

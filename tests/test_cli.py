@@ -5,11 +5,11 @@ import shlex
 import pyarrow.parquet as pq
 import pytest
 
-from tests.builders import request, trip, write_file, zone
+from tests.builders import data_files, request, trip, write_file, zone
 from tests.compare import rows_of
 from tests.odd_tables import ordinary_trips
 from tripflow.cli import main
-from tripflow.cli.commands import REPORTS
+from tripflow.cli.commands import REPORTS, VIEWS
 from tripflow.plans.catalog import QUERIES
 from tripflow.schemas import FLEETS, QUOTE_REQUESTS, ZONES
 from tripflow.sources.bronze import monthly_file_name
@@ -76,7 +76,6 @@ def test_a_rerun_skips_the_stages_that_are_finished(result_of, home):
         ("balance LAKE TARGET", 6),
         ("check-serving BRONZE LAKE", 4),
         ("predict LAKE TARGET", N_TRIPS),
-        ("quote BRONZE LAKE REQUESTS", 1),
     ],
 )
 def test_a_command_returns_its_table(result_of, line, n_rows):
@@ -88,6 +87,19 @@ def test_every_report_has_something_to_show(result_of, name):
     assert result_of(f"report {name} LAKE").num_rows > 0
 
 
+@pytest.mark.parametrize("view", VIEWS)
+def test_every_view_answers_the_requests_that_can_be_understood(result_of, view):
+    answers = result_of(f"quote BRONZE LAKE REQUESTS --view {view}")
+    assert set(answers["request_id"].to_pylist()) == {1}
+
+
+@pytest.mark.parametrize("command", ["balance", "predict"])
+def test_a_target_that_exists_is_left_alone(status_of, home, capsys, command):
+    files = data_files(home / "lake")
+    assert status_of(f"{command} LAKE --target {home}/lake/silver") == 1
+    assert "already exists" in capsys.readouterr().err and data_files(home / "lake") == files
+
+
 def test_a_lake_can_be_built_step_by_step(result_of, tmp_path):
     lake = f"--lake={tmp_path}/lake"
     assert rows_of(result_of(f"check-serving BRONZE {lake}"), "is_ready").count((False,)) == 3

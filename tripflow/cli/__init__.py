@@ -4,6 +4,7 @@ import logging
 import sys
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from tripflow.cli.arguments import build_parser
@@ -18,11 +19,12 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.getLogger("tripflow").setLevel(logging.INFO)
     try:
         result = args.action(spark or build_session(f"tripflow {args.command}"), args)
-    except TripflowError as error:
+        if result is not None and args.output:
+            result.write.parquet(args.output)
+        elif result is not None:
+            result.show(args.rows, truncate=False, vertical=args.vertical)
+    # Spark reports a table that is missing, or in the way, as an AnalysisException.
+    except (TripflowError, AnalysisException) as error:
         print(f"tripflow: {error}", file=sys.stderr)
         return 1
-    if result is not None and args.output:
-        result.write.parquet(args.output)
-    elif result is not None:
-        result.show(args.rows, truncate=False, vertical=args.vertical)
     return 0

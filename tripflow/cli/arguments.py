@@ -46,8 +46,8 @@ def build_parser() -> ArgumentParser:
     command(commands.promote, _lake, _policy, _result)
     command(commands.check_serving, _bronze, _lake, _served_models, _result)
     command(commands.predict, _lake, _served_models, _target, _result)
-    command(commands.quote, _bronze, _lake, _served_models, _requests, _result)
-    command(commands.ask, _bronze, _lake, _served_models, _result, _form)
+    command(commands.quote, _bronze, _lake, _served_models, _requests, _view, _result)
+    command(commands.ask, _bronze, _lake, _served_models, _form, _view, _result)
     command(commands.stream_trips, _trip_stream, _target, _stream)
     command(commands.stream_quotes, _bronze, _lake, _served_models, _requests, _target, _stream)
     command(commands.report, _choice_of(commands.REPORTS), _lake, _result)
@@ -59,14 +59,24 @@ def _summary(function: Callable) -> str:
     return inspect.getdoc(function).splitlines()[0]
 
 
+def _listing(functions: Mapping[str, Callable]) -> str:
+    return "\n".join(f"{name}\n    {_summary(function)}" for name, function in functions.items())
+
+
 def _choice_of(functions: Mapping[str, Callable]) -> Callable[[ArgumentParser], None]:
     def add_options(parser: ArgumentParser) -> None:
         parser.add_argument("name", choices=functions, metavar="NAME", help="one of those below")
-        parser.epilog = "\n".join(f"{name}\n    {_summary(f)}" for name, f in functions.items())
+        parser.epilog = _listing(functions)
 
     return add_options
 
 
+def _view(parser: ArgumentParser) -> None:
+    purpose = "one of those below (%(default)s)"
+    parser.add_argument("--view", choices=commands.VIEWS, default="page", help=purpose)
+    parser.epilog = _listing(commands.VIEWS)
+
+
 def _bronze(parser: ArgumentParser) -> None:
     parser.add_argument("--bronze", required=True, help="folder of raw trips and the zone list")
 
@@ -152,7 +162,6 @@ def _form(parser: ArgumentParser) -> None:
     parser.add_argument("--month", type=int, choices=range(1, 13), default=1, metavar="1..12")
     parser.add_argument("--fleet", choices=fleets, default=YELLOW.display_name)
     parser.add_argument("--borough", default=ALL_BOROUGHS, help="rank destinations only in here")
-    parser.set_defaults(vertical=True)
 
 
 def _trip_stream(parser: ArgumentParser) -> None:

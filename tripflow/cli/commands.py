@@ -1,15 +1,15 @@
 """One function per command. Each returns the table to show, or None if it has none."""
 
-import inspect
 from argparse import Namespace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tripflow.errors import MissingInputError
+from tripflow.jobs.estimator import Estimator
 from tripflow.jobs.gold import build_gold, build_pair_table, merge_delivery, read_gold
 from tripflow.jobs.lakehouse import run_lakehouse
 from tripflow.jobs.reports import LakeReports
-from tripflow.jobs.serving import check_lake, predict_trips, production_models, quote_pages
+from tripflow.jobs.serving import check_lake, predict_trips, production_models
 from tripflow.jobs.silver import load_silver, quarantine, read_silver
 from tripflow.jobs.training import train_models
 from tripflow.jobs.tuning import grow_until_converged, tune_depth
@@ -41,11 +41,8 @@ TRIP_STREAMS = {
     "zone_demand": streams.start_zone_demand,
     "error_monitor": streams.start_error_monitor,
 }
-REPORTS = {
-    name: method
-    for name, method in inspect.getmembers(LakeReports, inspect.isfunction)
-    if not name.startswith("_")
-}
+REPORTS = {name: method for name, method in vars(LakeReports).items() if not name.startswith("_")}
+VIEWS = {name: method for name, method in vars(Estimator).items() if not name.startswith("_")}
 
 _TARGETS = {target.model_name: target for target in TARGETS}
 
@@ -139,8 +136,7 @@ def predict(spark: SparkSession, args: Namespace) -> DataFrame:
 def quote(spark: SparkSession, args: Namespace) -> DataFrame:
     """Answer a table of requests with quotes, curves and ranked destinations."""
     requests = read_parquet(spark, args.requests, QUOTE_REQUESTS)
-    zones = BronzeFolder(spark, args.bronze).zones()
-    return quote_pages(requests, zones, args.lake.gold_dir, args.lake.registry_dir, args.models)
+    return _answer(requests, BronzeFolder(spark, args.bronze).zones(), args)
 
 
 def ask(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -150,7 +146,7 @@ def ask(spark: SparkSession, args: Namespace) -> DataFrame:
     zones = BronzeFolder(spark, args.bronze).zones()
     if resolve_requests(request, zones).where("answerable").isEmpty():
         raise MissingInputError(f"{args.origin!r} or {args.destination!r} is not in the zone list")
-    return quote_pages(request, zones, args.lake.gold_dir, args.lake.registry_dir, args.models)
+    return _answer(request, zones, args)
 
 
 def stream_trips(spark: SparkSession, args: Namespace) -> None:
@@ -187,6 +183,11 @@ def query(spark: SparkSession, args: Namespace) -> DataFrame:
     return QUERIES[args.name](spark, args.data)
 
 
+def _answer(requests: DataFrame, zones: DataFrame, args: Namespace) -> DataFrame:
+    estimator = Estimator(zones, args.lake.gold_dir, args.lake.registry_dir, args.models)
+    return VIEWS[args.view](estimator, requests)
+
+
 def _raw_trips(spark: SparkSession, args: Namespace) -> DataFrame:
     return combine_fleets(BronzeFolder(spark, args.bronze).trips(args.datasets))
 

@@ -1,4 +1,4 @@
-"""Putting the Production models to work: batch predictions, quote pages and the check before."""
+"""Putting the Production models to work: loading them, batch predictions and the check before."""
 
 from collections.abc import Sequence
 from dataclasses import replace
@@ -7,20 +7,14 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripflow.jobs.gold import read_gold
 from tripflow.models.evaluation import with_predictions
 from tripflow.models.promotion import PRODUCTION
 from tripflow.models.registry import ModelRegistry
 from tripflow.models.serving import DURATION, FARE, Model
-from tripflow.operators.destinations import candidate_routes, with_shortlists
-from tripflow.operators.pairs import route_distances
-from tripflow.operators.quotes import hourly_curve, weekday_curve
-from tripflow.operators.scenarios import to_scenarios
-from tripflow.runtime import spread
 from tripflow.schemas import GOLD_FEATURES, PAIR_MEANS, ZONES
 from tripflow.sources.bronze import BronzeFolder
 from tripflow.sources.lake import Lake
-from tripflow.sources.sinks import overwrite_table
+from tripflow.sources.sinks import create_table
 from tripflow.sources.storage import child
 from tripflow.sources.tables import literal_table, read_if_present, read_parquet
 
@@ -45,45 +39,13 @@ def predict_trips(
     target_dir: str,
     model_names: Sequence[str] = MODEL_NAMES,
 ) -> DataFrame:
-    """Store a features table with both predictions, in a single stage, and return it."""
+    """Store a features table with both predictions in a new folder, and return it."""
     spark = features.sparkSession
     models = production_models(spark, registry_dir, model_names)
-    overwrite_table(with_predictions(features, *models), target_dir)
+    create_table(with_predictions(features, *models), target_dir)
     return read_parquet(spark, target_dir, PREDICTIONS)
 
 
-def quote_pages(
-    requests: DataFrame,
-    zones: DataFrame,
-    gold_dir: str,
-    registry_dir: str,
-    model_names: Sequence[str] = MODEL_NAMES,
-) -> DataFrame:
-    """Everything the estimator's page shows, in one row per answerable request.
-
-    That is the quote, its curves by hour (0 first) and weekday (Monday first), and the ids of the
-    cheapest and priciest destinations, which are empty lists if none qualifies.
-    """
-    spark = requests.sparkSession
-    fare_model, duration_model = production_models(spark, registry_dir, model_names)
-    distances = route_distances(read_gold(spark, gold_dir, "dist_media"))
-    scenarios = to_scenarios(spread(requests, "request_id"), zones, distances)
-    pages = with_shortlists(scenarios, candidate_routes(zones, distances), fare_model)
-    curves = {
-        "hourly_fares": hourly_curve(fare_model),
-        "hourly_durations": hourly_curve(duration_model),
-        "weekday_fares": weekday_curve(fare_model),
-    }
-    return pages.withColumns(curves).selectExpr(
-        "request_id",
-        "hourly_fares[hour] AS fare",
-        "hourly_durations[hour] AS duration_min",
-        *curves,
-        "cheapest_ids",
-        "priciest_ids",
-    )
-
-
 def check_lake(
     spark: SparkSession, bronze_dir: str, lake: Lake, model_names: Sequence[str] = MODEL_NAMES
 ) -> DataFrame:

@@ -18,7 +18,7 @@ from tripflow.operators.quality import cleaning_yield, with_removed_pct
 from tripflow.runtime import materialize, run_concurrently
 from tripflow.schemas import FLEET_MONTH, SILVER
 from tripflow.sources.bronze import BronzeFolder, Dataset
-from tripflow.sources.sinks import overwrite_table, replace_partitions
+from tripflow.sources.sinks import create_table, overwrite_table, replace_partitions
 from tripflow.sources.tables import literal_table, read_parquet
 from tripflow.tracking.reports import yield_as_metrics
 from tripflow.tracking.run_log import ETL_EXPERIMENT, SILVER_RUN, Run, RunLog
@@ -113,15 +113,15 @@ def record_yield(trips: DataFrame, log_dir: str, rules: CleaningRules = DEFAULT_
 def quarantine(
     trips: DataFrame, clean_dir: str, quarantine_dir: str, rules: CleaningRules = DEFAULT_RULES
 ) -> DataFrame:
-    """Store the clean trips and, apart from them, the rejected ones with their reasons.
+    """Store the clean trips in one new folder, and the rejected ones with reasons in another.
 
     Fails unless the two stored tables add up to the input. Returns the stored rejects.
     """
     spark = trips.sparkSession
     rejected = keep_rejected(trips, rules).select(*QUARANTINE)
     writes = [
-        partial(write_silver, trips, clean_dir, rules=rules),
-        partial(overwrite_table, rejected, quarantine_dir, FLEET_MONTH),
+        partial(create_table, to_silver(trips, rules=rules), clean_dir, FLEET_MONTH),
+        partial(create_table, rejected, quarantine_dir, FLEET_MONTH),
     ]
     run_concurrently(spark, writes)
     stored = read_parquet(spark, quarantine_dir, QUARANTINE)

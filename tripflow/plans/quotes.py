@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tripflow.jobs.estimator import Estimator
 from tripflow.jobs.gold import write_gold
-from tripflow.jobs.serving import production_models, quote_pages, readiness
+from tripflow.jobs.serving import production_models, readiness
 from tripflow.models.registry import ModelRegistry
 from tripflow.operators.destinations import (
     candidate_routes,
@@ -123,8 +124,8 @@ def quote_page_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimator's whole page for every request: quote, both curves and both rankings."""
     gold_dir = scratch_dir(spark, "gold")
     write_gold(inputs.clean_trips(spark, data_dir), gold_dir, "dist_media")
-    requests, zones = inputs.requests(spark, data_dir), inputs.zones(spark, data_dir)
-    return quote_pages(requests, zones, gold_dir, registry_dir=data_dir)
+    estimator = Estimator(inputs.zones(spark, data_dir), gold_dir, registry_dir=data_dir)
+    return estimator.page(inputs.requests(spark, data_dir))
 
 
 def _ranking_inputs(spark: SparkSession, data_dir: str) -> list:

@@ -19,7 +19,7 @@ from tripflow.plans import inputs
 from tripflow.runtime import scratch_dir
 from tripflow.schemas import FEATURES, PAIR
 from tripflow.sources.lake import Lake
-from tripflow.sources.sinks import overwrite_table
+from tripflow.sources.sinks import create_table
 from tripflow.sources.tables import read_parquet
 
 
@@ -32,7 +32,7 @@ def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eight features beside their z-scores. The scale is stored for later rows."""
     rows = inputs.features(spark, data_dir).select(*FEATURES)
     scale, scale_dir = fit_scale(rows), scratch_dir(spark, "feature-scale")
-    overwrite_table(scale, scale_dir)
+    create_table(scale, scale_dir)
     return apply_scale(rows, read_parquet(spark, scale_dir, dict(scale.dtypes)))
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tripflow.operators.lookups import as_lookup
 from tripflow.runtime import materialize
-from tripflow.sources.sinks import MAX_ROWS_PER_FILE, overwrite_table
+from tripflow.sources.sinks import MAX_ROWS_PER_FILE, create_table
 from tripflow.sources.storage import BYTES_PER_MB
 from tripflow.sources.tables import read_parquet
 
@@ -23,7 +23,7 @@ def write_balanced(
     partition_by: Sequence[str] = (),
     max_rows_per_file: int = MAX_ROWS_PER_FILE,
 ) -> None:
-    """Replace a table with files of nearly equal size, however uneven its partitions are.
+    """Write a new table in files of nearly equal size, however uneven its partitions are.
 
     Every partition gets as many files as its rows call for, and every file its own task. Rows are
     dealt to a partition's files by position rather than by content, so a hot key or a mass of
@@ -33,11 +33,11 @@ def write_balanced(
     sizes = materialize(frame.groupBy(*keys).count())
     mean_rows = sizes.agg(F.avg("count")).first()[0]
     if not mean_rows:
-        overwrite_table(frame, path, keys)
+        create_table(frame, path, keys)
         return
     rows_per_file = min(max_rows_per_file, math.ceil(mean_rows / FILES_PER_AVERAGE_PARTITION))
     if not keys:
-        overwrite_table(frame.repartition(math.ceil(mean_rows / rows_per_file)), path)
+        create_table(frame.repartition(math.ceil(mean_rows / rows_per_file)), path)
         return
 
     n_files = F.ceil(F.col("count") / rows_per_file)
@@ -55,7 +55,7 @@ def write_balanced(
         .join(shares, "partition")
         .select(*frame.columns, file_no.cast("int").alias("file_no"))
     )
-    overwrite_table(dealt.repartitionById(total_files, "file_no").drop("file_no"), path, keys)
+    create_table(dealt.repartitionById(total_files, "file_no").drop("file_no"), path, keys)
 
 
 def describe_layout(spark: SparkSession, path: str, partition_by: Sequence[str] = ()) -> DataFrame:

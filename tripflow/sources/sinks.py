@@ -1,4 +1,8 @@
-"""Writing Parquet tables: whole, or a few partitions at a time."""
+"""Writing Parquet tables: new, in place of an old one, or a few partitions at a time.
+
+Rows are written by the tasks that hold them, with no shuffle. Trips arrive in monthly files, so a
+task writes to one or two partitions and a large month is shared among many tasks.
+"""
 
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
@@ -14,13 +18,14 @@ OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
 OPEN_FILES_PER_TASK = 8
 
 
-def overwrite_table(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Replace a whole table.
+def create_table(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Write a table to a folder that does not exist yet, so a mistyped path destroys nothing."""
+    _write(frame, path, partition_by, "errorifexists")
 
-    Rows are written by the tasks that hold them, with no shuffle. Trips arrive in monthly files, so
-    a task writes to one or two partitions and a large month is shared among many tasks.
-    """
-    _overwrite(frame, path, partition_by, "static")
+
+def overwrite_table(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Replace a whole table."""
+    _write(frame, path, partition_by, "overwrite", partitionOverwriteMode="static")
 
 
 def replace_partitions(
@@ -36,8 +41,11 @@ def replace_partitions(
     """
     spark = frame.sparkSession
     folders = [_partition_folder(path, partition_by, values) for values in emptied]
-    # Only a whole write marks a new table as complete.
-    _overwrite(frame, path, partition_by, "dynamic" if exists(spark, path) else "static")
+    if not exists(spark, path):
+        # Only a whole write marks a new table as complete.
+        create_table(frame, path, partition_by)
+        return
+    _write(frame, path, partition_by, "overwrite", partitionOverwriteMode="dynamic")
     for folder in folders:
         if exists(spark, folder):
             overwrite_table(frame.drop(*partition_by).limit(0), folder)
@@ -49,6 +57,12 @@ def _partition_folder(path: str, names: Sequence[str], values: Sequence[str]) ->
     return child(path, *(f"{name}={value}" for name, value in zip(names, values, strict=True)))
 
 
+def _write(frame: DataFrame, path: str, partition_by: Sequence[str], mode: str, **options) -> None:
+    writer = frame.write.mode(mode).options(maxRecordsPerFile=MAX_ROWS_PER_FILE, **options)
+    with _several_open_files(frame.sparkSession):
+        writer.partitionBy(*partition_by).parquet(path)
+
+
 @contextmanager
 def _several_open_files(spark: SparkSession) -> Iterator[None]:
     """Within the block, let tasks keep a few files open instead of sorting rows by partition first.
@@ -64,9 +78,3 @@ def _several_open_files(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         spark.conf.unset(OPEN_FILES_SETTING)
-
-
-def _overwrite(frame: DataFrame, path: str, partition_by: Sequence[str], scope: str) -> None:
-    writer = frame.write.options(partitionOverwriteMode=scope, maxRecordsPerFile=MAX_ROWS_PER_FILE)
-    with _several_open_files(frame.sparkSession):
-        writer.mode("overwrite").partitionBy(*partition_by).parquet(path)

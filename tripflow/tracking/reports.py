@@ -18,6 +18,9 @@ FILE_MEASURES = ("raw_count", "clean_count", "removed_pct")
 # What a training logs about each model, under keys of the form MODEL_MEASURE.
 MODEL_MEASURES = ("rmse", "mae", "r2")
 
+# Of the values that a run logged for one key, the final one is the greatest in this order.
+_PRECEDENCE = ("step", "logged_at", "metric_value")
+
 _FILE_KEY = rf"\A({'|'.join(FLEETS)})_([0-9]{{4}}-[0-9]{{2}})_({'|'.join(FILE_MEASURES)})\z"
 _MODEL_KEY = rf"(?s)\A(.*)_({'|'.join(MODEL_MEASURES)})\z"
 
@@ -137,22 +140,24 @@ def leaderboard(versions: DataFrame, metrics: DataFrame, params: DataFrame) -> D
 
 
 def _final_first() -> list[Column]:
-    return [F.desc("step"), F.desc("logged_at"), F.desc("metric_value")]
+    return [F.desc(name) for name in _PRECEDENCE]
 
 
 def _measures_by_subject(
     metrics: DataFrame, pattern: str, subject: Sequence[str], measures: Sequence[str]
 ) -> DataFrame:
     """Final values with one column per measure, for keys whose groups are subject, then measure."""
-    values = final_values(metrics.where(F.col("metric_key").rlike(pattern)))
     parts = {
         name: F.regexp_extract("metric_key", pattern, group)
         for group, name in enumerate([*subject, "measure"], start=1)
     }
-    columns = (_pick("metric_value", "measure", measure).alias(measure) for measure in measures)
-    return values.withColumns(parts).groupBy("run_id", *subject).agg(*columns)
+    entries = metrics.where(F.col("metric_key").rlike(pattern)).withColumns(
+        {**parts, "entry": F.struct(*_PRECEDENCE)}
+    )
+    finals = (_pick("entry", "measure", name)["metric_value"].alias(name) for name in measures)
+    return entries.groupBy("run_id", *subject).agg(*finals)
 
 
 def _pick(value: str, key: str, wanted: str) -> Column:
-    """An aggregate for the value of the one row of a group that has the wanted key."""
+    """An aggregate for the greatest value among the rows of a group that have the wanted key."""
     return F.max(F.when(F.col(key) == wanted, F.col(value)))

@@ -65,8 +65,9 @@ class Run:
 
     def start_child(self, name: str) -> "Run":
         """A run for a part of this one's work. It ends together with its parent."""
-        self.children.append(Run(self.experiment, name, self.run_id))
-        return self.children[-1]
+        part = Run(self.experiment, name, self.run_id)
+        self.children.append(part)
+        return part
 
     def family(self) -> list["Run"]:
         """This run and all runs below it."""
