@@ -100,6 +100,11 @@ def test_distance_explains_the_fare_and_a_constant_explains_nothing(rows):
     assert {row.feature: row.importance for row in ranking}["fleet_int"] == 0
 
 
+def test_a_constant_fare_leaves_nothing_to_explain(rows):
+    ranking = rank_features(rows.withColumn(FARE.label, F.lit(8.0)), FARE.label, QUICK)
+    assert_rows(ranking.select("importance").distinct(), [(0.0,)])
+
+
 def test_trial_fits_without_trips_have_nothing_to_show(spark, idle_dir):
     assert training.holdout_predictions(spark, idle_dir).isEmpty()
     assert training.forward_month_validation(spark, idle_dir).isEmpty()

@@ -3,16 +3,38 @@
 import numpy as np
 import pyarrow as pa
 from pyspark.ml import PipelineModel
-from pyspark.sql import SparkSession
+from pyspark.ml.regression import GBTRegressionModel
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripflow.operators.reshape import named
 from tripflow.runtime import scratch_dir
-from tripflow.schemas import FEATURES
+from tripflow.schemas import FEATURES, TREE_NODES
 from tripflow.sources.storage import child
 
 _BISECTIONS = 200
 
 
+def saved_nodes(spark: SparkSession, regressor: GBTRegressionModel) -> DataFrame:
+    """The regressor's nodes as it sees them, each with the squared error that its split removed."""
+    # Spark ML shows its trees to Python only in the Parquet table of a saved model.
+    saved = scratch_dir(spark, "trees")
+    regressor.save(saved)
+    stored = spark.read.parquet(child(saved, "data")).select("treeID", "nodeData.*")
+    renamed = named(
+        tree_no="treeID",
+        node_no="id",
+        feature_no="split.featureIndex",
+        threshold="coalesce(get(split.leftCategoriesOrThreshold, 0), 0)",
+        left_node="leftChild",
+        right_node="rightChild",
+        node_value="prediction",
+        error_removed="if(leftChild < 0, 0, gain * impurityStats[0])",
+    )
+    weight = F.get(F.lit(regressor.treeWeights), "treeID")
+    return stored.select(*renamed, weight.alias("tree_weight"))
+
+
 def export_nodes(spark: SparkSession, pipeline: PipelineModel) -> pa.Table:
     """The pipeline's trees as ``schemas.TREE_NODES``, with thresholds on the plain features.
 
@@ -20,21 +42,7 @@ def export_nodes(spark: SparkSession, pipeline: PipelineModel) -> pa.Table:
     and depth of the trees, not from the data.
     """
     *binning, _, scaler, regressor = pipeline.stages
-    # Spark ML shows its trees to Python only in the Parquet table of a saved model.
-    saved = scratch_dir(spark, "trees")
-    regressor.save(saved)
-    stored = spark.read.parquet(child(saved, "data")).select("treeID", "nodeData.*")
-    nodes = stored.select(
-        F.col("treeID").alias("tree_no"),
-        F.col("id").alias("node_no"),
-        F.col("split.featureIndex").alias("feature_no"),
-        F.coalesce(F.get("split.leftCategoriesOrThreshold", 0), F.lit(0.0)).alias("threshold"),
-        F.col("leftChild").alias("left_node"),
-        F.col("rightChild").alias("right_node"),
-        F.col("prediction").alias("node_value"),
-        F.get(F.lit(regressor.treeWeights), "treeID").alias("tree_weight"),
-    ).toArrow()
-
+    nodes = saved_nodes(spark, regressor).select(*TREE_NODES).toArrow()
     feature_no, thresholds = nodes["feature_no"].to_numpy(), nodes["threshold"].to_numpy().copy()
     bin_edges = {
         name: np.array(edges)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.functions.numeric import at_least
+from tripflow.models.export import saved_nodes
 from tripflow.models.serving import DURATION, FARE
 from tripflow.models.training import (
     DEFAULT_BOOSTING,
@@ -50,13 +51,19 @@ def predict_newest_month(rows: DataFrame, boosting: Boosting = DEFAULT_BOOSTING)
 def rank_features(rows: DataFrame, label: str, boosting: Boosting = DEFAULT_BOOSTING) -> DataFrame:
     """Each feature's share of the error reduction from all splits of a model fitted on the rows.
 
-    Every share is 0 if there is nothing to split. Equal shares are placed by name.
+    A split counts as much as its tree does in a prediction. Spark ML's own importances count all
+    trees alike, which overrates the features that late trees use to chase noise. Every share is 0
+    if there is nothing to split. Equal shares are placed by name.
     """
-    n_rows, shares = 0, [0.0] * len(FEATURES)
+    spark = rows.sparkSession
+    n_rows, removed = 0, {}
     if not rows.isEmpty():
         training = TrainingSet(rows)
-        regressor = training.fit(label, boosting).stages[-1]
-        n_rows, shares = training.n_rows, regressor.featureImportances.toArray().tolist()
-    ranking = sorted(zip(FEATURES, shares), key=lambda entry: (-entry[1], entry[0]))
-    placed = [(name, n_rows, share, place) for place, (name, share) in enumerate(ranking, start=1)]
-    return literal_table(rows.sparkSession, placed, _IMPORTANCE)
+        nodes = saved_nodes(spark, training.fit(label, boosting).stages[-1])
+        by_feature = nodes.groupBy("feature_no").agg(F.expr("sum(error_removed * tree_weight)"))
+        n_rows, removed = training.n_rows, dict(by_feature.collect())
+    total = sum(removed.values()) or 1.0
+    shares = {name: removed.get(no, 0.0) / total for no, name in enumerate(FEATURES)}
+    ranking = sorted(shares, key=lambda name: (-shares[name], name))
+    placed = [(name, n_rows, shares[name], place) for place, name in enumerate(ranking, start=1)]
+    return literal_table(spark, placed, _IMPORTANCE)
