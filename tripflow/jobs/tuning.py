@@ -27,7 +27,7 @@ DEPTHS = (3, 5, 7)
 TREES_PER_CHECK = 10
 CONVERGED_ABOVE = 0.995
 # Spark ML cannot resume a fit, so one that has not converged is repeated with the next budget.
-TREE_BUDGETS = (40, 120, 300)
+TREE_BUDGETS = (40, 80, 160, 300)
 
 _TUNING_RESULT = {
     "max_depth": "int",

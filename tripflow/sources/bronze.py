@@ -136,10 +136,9 @@ class BronzeFolder:
         return conform(raw, fleet.schema)
 
     def _records(self, name: str) -> DataFrame:
-        reader = self.spark.read.schema(StructType())
         path = child(self.folder, name)
         if name.endswith(".csv"):
-            records = reader.csv(path, header=True, multiLine=True, escape='"')
+            records = self.spark.read.csv(path, header=True, multiLine=True, escape='"')
         else:
-            records = reader.parquet(path)
+            records = self.spark.read.schema(StructType()).parquet(path)
         return records.select(F.lit(name).alias("file_name"))

@@ -31,31 +31,13 @@ def write_balanced(
     """
     keys = list(partition_by)
     sizes = materialize(frame.groupBy(*keys).count())
-    mean_rows = sizes.agg(F.avg("count")).first()[0]
-    if not mean_rows:
-        create_table(frame, path, keys)
-        return
-    rows_per_file = min(max_rows_per_file, math.ceil(mean_rows / FILES_PER_AVERAGE_PARTITION))
-    if not keys:
-        create_table(frame.repartition(math.ceil(mean_rows / rows_per_file)), path)
-        return
-
-    n_files = F.ceil(F.col("count") / rows_per_file)
-    # This window sees one row per partition of the table.
-    files_so_far = F.sum(n_files).over(Window.orderBy(*keys))
-    partition = F.struct(*keys).alias("partition")
-    shares = as_lookup(sizes.select(partition, n_files.alias("n_files"), files_so_far.alias("end")))
-    total_files = shares.agg(F.max("end")).first()[0]
-    ticket = F.xxhash64(F.monotonically_increasing_id()).alias("ticket")
-    file_no = F.col("end") - 1 - F.pmod("ticket", F.col("n_files"))
-    # In a fixed order, a task that is rerun deals every row to the same file as before.
-    dealt = (
-        frame.sortWithinPartitions(F.xxhash64(*frame.columns), *frame.columns)
-        .select("*", partition, ticket)
-        .join(shares, "partition")
-        .select(*frame.columns, file_no.cast("int").alias("file_no"))
-    )
-    create_table(dealt.repartitionById(total_files, "file_no").drop("file_no"), path, keys)
+    if mean_rows := sizes.agg(F.avg("count")).first()[0]:
+        rows_per_file = min(max_rows_per_file, math.ceil(mean_rows / FILES_PER_AVERAGE_PARTITION))
+        if keys:
+            frame = _one_task_per_file(frame, keys, sizes, rows_per_file)
+        else:
+            frame = frame.repartition(math.ceil(mean_rows / rows_per_file))
+    create_table(frame, path, keys)
 
 
 def describe_layout(spark: SparkSession, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -79,3 +61,25 @@ def describe_layout(spark: SparkSession, path: str, partition_by: Sequence[str]
         F.max("n_rows").alias("max_file_rows"),
         (F.sum("file_size") / BYTES_PER_MB).alias("size_mb"),
     )
+
+
+def _one_task_per_file(
+    frame: DataFrame, keys: list[str], sizes: DataFrame, rows_per_file: int
+) -> DataFrame:
+    """Number all files of all partitions, and send each row to one of its partition's numbers."""
+    partition = F.struct(*keys).alias("partition")
+    n_files = F.ceil(F.col("count") / rows_per_file)
+    # This window sees one row per partition of the table.
+    files_so_far = F.sum(n_files).over(Window.orderBy(*keys))
+    shares = sizes.select(partition, n_files.alias("n_files"), files_so_far.alias("end"))
+    ticket = F.xxhash64(F.monotonically_increasing_id()).alias("ticket")
+    file_no = F.col("end") - 1 - F.pmod("ticket", F.col("n_files"))
+    # In a fixed order, a task that is rerun deals every row to the same file as before.
+    return (
+        frame.sortWithinPartitions(F.xxhash64(*frame.columns), *frame.columns)
+        .select("*", partition, ticket)
+        .join(as_lookup(shares), "partition")
+        .select(*frame.columns, file_no.cast("int").alias("file_no"))
+        .repartitionById(sizes.agg(F.sum(n_files)).first()[0], "file_no")
+        .drop("file_no")
+    )

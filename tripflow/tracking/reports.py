@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.operators.lookups import as_lookup
+from tripflow.operators.lookups import as_lookup, broadcast_if_small
 from tripflow.operators.reshape import as_rows, first_per_group, number_rows
 from tripflow.runtime import materialize
 from tripflow.schemas import FLEET_MONTH, FLEETS
@@ -50,9 +50,12 @@ def latest_runs(runs: DataFrame) -> DataFrame:
 def latest_run_metrics(runs: DataFrame, metrics: DataFrame) -> DataFrame:
     """Each experiment's latest run with its final metrics; one row of nulls if it logged none."""
     described = ["experiment", "run_id", "run_name", "status", "start_time"]
-    latest = latest_runs(runs).select(*described)
-    values = final_values(metrics.join(as_lookup(latest.select("run_id")), "run_id"))
-    return latest.join(values, "run_id", "left").select(*described, "metric_key", "metric_value")
+    latest = materialize(latest_runs(runs).select(*described))
+    # A left join would say this more briefly, but Spark cannot split a hot run on its right side.
+    logged = metrics.join(broadcast_if_small(latest), "run_id")
+    silent = latest.join(logged.select("run_id").distinct(), "run_id", "left_anti")
+    rows = final_values(logged).unionByName(silent, allowMissingColumns=True)
+    return rows.select(*described, "metric_key", "metric_value")
 
 
 def latest_training(runs: DataFrame, metrics: DataFrame) -> DataFrame:
@@ -63,8 +66,10 @@ def latest_training(runs: DataFrame, metrics: DataFrame) -> DataFrame:
     """
     trainings = latest_runs(runs.where(F.col("run_name") == TRAINING_RUN))
     family = ["experiment", "parent_run_id"]
-    parents = as_lookup(trainings.selectExpr("experiment", "run_id AS parent_run_id"))
-    children = runs.join(parents, family).selectExpr(*family, "run_id", "start_time", "1 AS rank")
+    parents = materialize(trainings.selectExpr("experiment", "run_id AS parent_run_id"))
+    children = runs.join(broadcast_if_small(parents), family).selectExpr(
+        *family, "run_id", "start_time", "1 AS rank"
+    )
     own = parents.selectExpr(*family, "parent_run_id AS run_id", "2 AS rank")
     members = as_lookup(children.unionByName(own, allowMissingColumns=True))
 
