@@ -72,6 +72,7 @@ def test_a_rerun_skips_the_stages_that_are_finished(result_of, home):
     ("line", "n_rows"),
     [
         ("check-bronze BRONZE", 7),
+        ("changes BRONZE LAKE --datasets green:2024-01 yellow:2024-03", 2),
         ("rejects BRONZE TARGET --datasets green:2024-01", 1),
         ("balance LAKE TARGET", 6),
         ("check-serving BRONZE LAKE", 4),

@@ -36,6 +36,7 @@ def build_parser() -> ArgumentParser:
     command(commands.run, _bronze, _lake, _datasets, _stages, _boosting, _result)
     command(commands.check_bronze, _bronze, _result)
     command(commands.silver, _bronze, _lake, _datasets, _reload, _result)
+    command(commands.changes, _bronze, _lake, _datasets, _result)
     command(commands.rejects, _bronze, _datasets, _target, _result)
     command(commands.balance, _lake, _target, _file_size, _result)
     command(commands.gold, _lake, _result)

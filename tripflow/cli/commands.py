@@ -19,6 +19,7 @@ from tripflow.models.serving import TARGETS
 from tripflow.models.training import DEFAULT_BOOSTING, Boosting
 from tripflow.operators.cleaning import combine_fleets
 from tripflow.operators.features import training_table
+from tripflow.operators.reconciliation import delivery_changes
 from tripflow.operators.scenarios import resolve_requests
 from tripflow.plans.catalog import QUERIES
 from tripflow.schemas import FLEET_MONTH, FLEETS, QUOTE_REQUESTS
@@ -73,6 +74,12 @@ def silver(spark: SparkSession, args: Namespace) -> DataFrame:
     return LakeReports(spark, args.lake).silver_counts()
 
 
+def changes(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Count the trips that loading the raw files would correct, withdraw and add in silver."""
+    stored = read_silver(spark, args.lake.silver_dir)
+    return delivery_changes(stored, _raw_trips(spark, args)).orderBy(*FLEET_MONTH)
+
+
 def rejects(spark: SparkSession, args: Namespace) -> DataFrame:
     """Store the trips that cleaning removes, with the rules they fail, beside the clean ones."""
     folders = child(args.target, "clean"), child(args.target, "quarantine")

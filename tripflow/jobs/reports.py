@@ -6,6 +6,8 @@ from tripflow.jobs.gold import control_totals, read_gold
 from tripflow.jobs.silver import read_silver
 from tripflow.models.evaluation import compare_with_production
 from tripflow.models.registry import ModelRegistry
+from tripflow.operators.drift import drift_by_month
+from tripflow.operators.features import training_table
 from tripflow.operators.pairs import busiest_pairs
 from tripflow.operators.quality import pickup_months_per_file
 from tripflow.operators.summaries import count_by_fleet_month, describe_columns
@@ -50,6 +52,11 @@ class LakeReports:
         """Count, mean, spread and range of fare, duration and distance."""
         return describe_columns(self.features(), [*LABELS, "trip_distance"])
 
+    def drift(self) -> DataFrame:
+        """How far each month's features and labels have moved from those of earlier months."""
+        shifts = drift_by_month(training_table(self.silver(), keep=["month"]))
+        return shifts.orderBy("column_name", "month")
+
     def top_pairs(self) -> DataFrame:
         """The ten busiest routes."""
         return busiest_pairs(self._gold("dist_media"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripflow.jobs.silver import quarantine, record_yield
 from tripflow.operators.quality import failures_by_rule, profile_columns
+from tripflow.operators.reconciliation import overcounted_trips
 from tripflow.operators.sketches import quantiles_per_file
 from tripflow.plans import inputs
 from tripflow.runtime import scratch_dir
@@ -46,3 +47,8 @@ def quarantine_rejected_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored quarantine table: every rejected record with the rules it failed."""
     clean_dir, quarantine_dir = scratch_dir(spark, "clean"), scratch_dir(spark, "quarantine")
     return quarantine(inputs.raw_trips(spark, data_dir), clean_dir, quarantine_dir)
+
+
+def resent_and_reversed_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many clean trips of each file were sent twice or taken back, and what they overstate."""
+    return overcounted_trips(inputs.raw_trips(spark, data_dir))

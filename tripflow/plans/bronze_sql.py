@@ -50,3 +50,17 @@ SELECT fleet, month, pickup_datetime, dropoff_datetime, pulocationid, dolocation
        fare_amount, array_to_string(failed, ',') AS failed_rules
 FROM checked WHERE len(failed) > 0
 """
+
+_RECORD = """fleet, month, vendorid, pickup_datetime, dropoff_datetime, pulocationid, dolocationid,
+    trip_distance, abs(fare_amount)"""
+
+RESENT_AND_REVERSED_TRIPS = f"""
+WITH {RAW}, marked AS (
+    SELECT *, min(fare_amount) OVER (PARTITION BY {_RECORD}) < 0 AS reversed,
+           row_number() OVER (PARTITION BY {_RECORD}, fare_amount) > 1 AS resent
+    FROM raw)
+SELECT fleet, month, count(*) AS n_clean, count(*) FILTER (resent) AS n_resent,
+       count(*) FILTER (reversed AND NOT resent) AS n_reversed, sum(fare_amount) AS fare_total,
+       sum(if(resent OR reversed, fare_amount, 0)) AS overstated_fare
+FROM marked WHERE {IS_CLEAN} GROUP BY fleet, month
+"""

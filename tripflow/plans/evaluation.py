@@ -13,6 +13,7 @@ from tripflow.models.evaluation import (
     score_models,
 )
 from tripflow.models.registry import ModelRegistry
+from tripflow.operators.drift import drift_by_month
 from tripflow.operators.pairs import forecast_from_earlier_months
 from tripflow.plans import inputs
 from tripflow.runtime import scratch_dir
@@ -62,3 +63,8 @@ def rule_change_revalidation(spark: SparkSession, data_dir: str) -> DataFrame:
 def pair_mean_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well earlier months' pair means forecast each month: the bar that a model must beat."""
     return forecast_from_earlier_months(inputs.clean_trips(spark, data_dir))
+
+
+def feature_drift_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each month's features and labels have moved from earlier ones: a cue to retrain."""
+    return drift_by_month(inputs.features(spark, data_dir, "month"))

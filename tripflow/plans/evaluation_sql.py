@@ -124,3 +124,25 @@ SELECT month, count(*) AS n_trips, count(fare_forecast) AS n_covered,
 FROM clean LEFT JOIN forecasts USING (month, pulocationid, dolocationid)
 GROUP BY month
 """
+
+FEATURE_DRIFT_BY_MONTH = f"""
+WITH {CLEAN}, binned AS (
+    SELECT month,
+           unnest(['pulocationid', 'dolocationid', 'hour', 'day_of_week', 'fleet_int',
+                   'trip_distance', 'fare_amount', 'duration_min']) AS column_name,
+           unnest([pulocationid, dolocationid, hour, day_of_week, fleet_int,
+                   floor(2 * sqrt(trip_distance))::BIGINT, floor(2 * sqrt(fare_amount))::BIGINT,
+                   floor(2 * sqrt(duration_min))::BIGINT]) AS bin
+    FROM clean
+), counts AS (
+    SELECT months.month, column_name, count(*) FILTER (binned.month = months.month) AS own,
+           count(*) FILTER (binned.month < months.month) AS earlier
+    FROM (SELECT DISTINCT month FROM clean) months JOIN binned ON binned.month <= months.month
+    GROUP BY months.month, column_name, bin
+), totals AS (
+    SELECT *, sum(own) OVER whole AS n_trips, sum(earlier) OVER whole AS n_earlier
+    FROM counts WINDOW whole AS (PARTITION BY month, column_name))
+SELECT month, column_name, n_trips::BIGINT AS n_trips, n_earlier::BIGINT AS n_earlier,
+       sum(abs(own / n_trips - earlier / nullif(n_earlier, 0))) / 2 AS shifted_share
+FROM totals GROUP BY ALL
+"""

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from tripflow.jobs.silver import load_silver, read_silver, reload_months, write_silver
 from tripflow.operators.cleaning import to_silver
 from tripflow.operators.quality import pickup_months_per_file
+from tripflow.operators.reconciliation import delivery_changes
 from tripflow.operators.summaries import count_by_fleet_month, flows_between_boroughs
 from tripflow.plans import inputs
 from tripflow.runtime import run_concurrently, scratch_dir
-from tripflow.schemas import FLEET_MONTH, LABELS, PAIR
+from tripflow.schemas import FLEET_MONTH, GREEN, LABELS, PAIR
 from tripflow.sources.lake import Lake
 from tripflow.sources.layout import describe_layout, write_balanced
 
@@ -41,6 +42,12 @@ def silver_month_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_silver(spark, silver_dir).select(*_TRIP_COLUMNS)
 
 
+def redelivery_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many clean trips the green fleet's later delivery keeps, corrects, withdraws and adds."""
+    green = inputs.clean_trips(spark, data_dir).where(F.col("fleet") == GREEN.name)
+    return delivery_changes(green, inputs.redelivered_trips(spark, data_dir))
+
+
 def balance_table_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store silver and the gold features in evenly sized files, and describe each partition."""
 

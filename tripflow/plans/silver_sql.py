@@ -1,6 +1,6 @@
 """The results of ``tripflow.plans.silver`` in SQL."""
 
-from tripflow.plans.common_sql import AFTER_REDELIVERY, CLEAN, NAMED
+from tripflow.plans.common_sql import AFTER_REDELIVERY, CLEAN, IS_CLEAN, NAMED, REDELIVERED
 
 _TRIP_COLUMNS = (
     "fleet, month, pickup_datetime, pulocationid, dolocationid, trip_distance, fare_amount, "
@@ -44,3 +44,28 @@ SELECT fleet, month, puborough, doborough, count(*) AS n_trips, sum(fare_amount)
        avg(trip_distance) AS avg_distance_miles, avg(duration_min) AS avg_duration_min
 FROM named GROUP BY ALL
 """
+
+_RIDE = "fleet, month, vendorid, pickup_datetime, dropoff_datetime"
+_RECORD = f"{_RIDE}, pulocationid, dolocationid, trip_distance, fare_amount"
+_CHANGES = {
+    "n_before": "FROM earlier",
+    "n_after": "FROM later",
+    "n_unchanged": "FROM earlier INTERSECT ALL FROM later",
+    "n_corrected": "FROM gone INTERSECT ALL FROM come",
+    "n_withdrawn": "FROM gone EXCEPT ALL FROM come",
+    "n_added": "FROM come EXCEPT ALL FROM gone",
+}
+_KINDS = " UNION ALL ".join(
+    f"SELECT fleet, month, '{name}' AS kind FROM ({rows})" for name, rows in _CHANGES.items()
+)
+_COUNTS = ", ".join(f"count(*) FILTER (kind = '{name}') AS {name}" for name in _CHANGES)
+
+REDELIVERY_CHANGES = f"""
+WITH {CLEAN}, earlier AS (
+    SELECT {_RECORD} FROM clean
+    WHERE fleet = 'green' AND month IN (SELECT file_month FROM green_redelivery)
+), later AS (SELECT {_RECORD} FROM ({REDELIVERED}) WHERE {IS_CLEAN}),
+gone AS (SELECT {_RIDE} FROM (FROM earlier EXCEPT ALL FROM later)),
+come AS (SELECT {_RIDE} FROM (FROM later EXCEPT ALL FROM earlier))
+SELECT fleet, month, {_COUNTS} FROM ({_KINDS}) GROUP BY fleet, month
+"""
