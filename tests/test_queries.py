@@ -1,7 +1,9 @@
 """Every ready-made query that SQL can state, against DuckDB on sample, odd and empty tables."""
 
+import re
 from functools import partial
 from importlib import import_module
+from pathlib import Path
 
 import pytest
 
@@ -53,3 +55,8 @@ def test_result_is_the_same_when_nothing_is_small_enough_to_broadcast(
 def test_result_is_the_same_without_ansi_mode(spark, settings, name, odd_dir):
     settings({"spark.sql.ansi.enabled": "false"})
     check(spark, name, odd_dir)
+
+
+def test_the_documentation_lists_every_query():
+    text = Path(__file__).parents[1].joinpath("docs", "queries.md").read_text(encoding="utf-8")
+    assert set(re.findall(r"^\| `(\w+)` \|", text, re.MULTILINE)) >= set(QUERIES)

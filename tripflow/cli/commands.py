@@ -153,7 +153,9 @@ def ask(spark: SparkSession, args: Namespace) -> DataFrame:
     zones = BronzeFolder(spark, args.bronze).zones()
     if resolve_requests(request, zones).where("answerable").isEmpty():
         raise MissingInputError(f"{args.origin!r} or {args.destination!r} is not in the zone list")
-    return _answer(request, zones, args)
+    answer = _answer(request, zones, args)
+    # Every view starts with the columns that tell its rows apart.
+    return answer.orderBy(*answer.columns[:3])
 
 
 def stream_trips(spark: SparkSession, args: Namespace) -> None:
