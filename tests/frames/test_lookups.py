@@ -1,7 +1,7 @@
 import pytest
 
 from tests.compare import plan_of
-from tripflow.operators.lookups import BROADCAST_SETTING, as_lookup
+from tripflow.frames.lookups import BROADCAST_SETTING, as_lookup
 
 
 @pytest.fixture(autouse=True)

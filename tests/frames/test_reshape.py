@@ -3,7 +3,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.compare import assert_rows, assert_same
-from tripflow.operators.reshape import first_per_group, number_rows
+from tripflow.frames.reshape import first_per_group, number_rows
 
 
 @pytest.fixture(scope="module")

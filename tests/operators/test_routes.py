@@ -28,7 +28,7 @@ def test_a_chain_of_many_legs_beats_a_long_direct_one(spark):
     assert_rows(shortest_routes(known_routes(spark, legs)), routes)
 
 
-def test_each_guess_is_judged_on_the_rare_trips_that_it_covers(spark):
+def test_each_guess_is_scored_on_the_rare_trips_that_it_covers(spark):
     routes = shortest_routes(known_routes(spark, {(1, 2): 2.0, (2, 3): 7.0}))
     rows = trips(spark, [trip(1, 2), trip(2, 1, 2.5), trip(1, 3, 8.0), trip(8, 9, 3.0)])
     assert_rows(

@@ -2,9 +2,9 @@ import pytest
 
 from tests.builders import frame, known_routes, model, request, staircase, zone
 from tests.compare import assert_rows, rows_of
-from tripflow.operators import destinations
-from tripflow.operators.quotes import departure
-from tripflow.operators.scenarios import to_scenarios
+from tripflow.quoting import destinations
+from tripflow.quoting.quotes import departure
+from tripflow.quoting.scenarios import to_scenarios
 from tripflow.schemas import PAIR, QUOTE_REQUESTS, ZONES
 
 # By destination. Zones 2 and 3 fall under the floor, and 5 to 8 differ by less than a cent.

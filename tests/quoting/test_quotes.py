@@ -5,8 +5,8 @@ import pytest
 from tests.builders import frame, known_routes, model, request, zone
 from tests.compare import assert_rows
 from tripflow.models.serving import DURATION
-from tripflow.operators import quotes
-from tripflow.operators.scenarios import (
+from tripflow.quoting import quotes
+from tripflow.quoting.scenarios import (
     coverage_by_origin,
     resolve_requests,
     to_scenarios,

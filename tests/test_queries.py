@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 
 from tests.compare import assert_same, run_sql
-from tripflow.operators.lookups import BROADCAST_SETTING
+from tripflow.frames.lookups import BROADCAST_SETTING
 from tripflow.plans.catalog import QUERIES
 from tripflow.runtime import run_concurrently
 

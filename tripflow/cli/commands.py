@@ -5,6 +5,7 @@ from argparse import Namespace
 from pyspark.sql import DataFrame, SparkSession
 
 from tripflow.errors import MissingInputError
+from tripflow.frames.typed import literal_table
 from tripflow.jobs.estimator import Estimator
 from tripflow.jobs.gold import build_gold, build_pair_table, merge_delivery, read_gold
 from tripflow.jobs.lakehouse import run_lakehouse
@@ -20,13 +21,13 @@ from tripflow.models.training import DEFAULT_BOOSTING, Boosting
 from tripflow.operators.cleaning import combine_fleets
 from tripflow.operators.features import training_table
 from tripflow.operators.reconciliation import delivery_changes
-from tripflow.operators.scenarios import resolve_requests
 from tripflow.plans.catalog import QUERIES
+from tripflow.quoting.scenarios import resolve_requests
 from tripflow.schemas import FLEET_MONTH, FLEETS, QUOTE_REQUESTS
 from tripflow.sources.bronze import BronzeFolder
 from tripflow.sources.layout import describe_layout, write_balanced
 from tripflow.sources.storage import child
-from tripflow.sources.tables import literal_table, read_parquet
+from tripflow.sources.tables import read_parquet
 from tripflow.streaming import jobs as streams
 from tripflow.streaming.sinks import Sink, finish
 from tripflow.streaming.sources import watch_requests, watch_trips

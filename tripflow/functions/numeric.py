@@ -49,10 +49,12 @@ def percent_of(part: Column, whole: Column) -> Column:
     return F.coalesce(F.round(exact, 2).cast("double"), F.lit(0.0))
 
 
-def direction_against(value: Column, benchmark: Column) -> Column:
+def direction_against(
+    value: Column, benchmark: Column, smallest_benchmark: float = SMALLEST_BENCHMARK
+) -> Column:
     """'neutral' if the value is within 1 % of the benchmark, otherwise 'up' or 'down'."""
     gap = value - benchmark
-    band = NEUTRAL_SHARE * F.greatest(F.abs(benchmark), F.lit(SMALLEST_BENCHMARK))
+    band = NEUTRAL_SHARE * F.greatest(F.abs(benchmark), F.lit(smallest_benchmark))
     return F.when(F.abs(gap) < band, "neutral").when(gap > 0, "up").when(gap < 0, "down")
 
 

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 
 from tripflow.jobs.gold import read_gold
 from tripflow.jobs.serving import MODEL_NAMES, production_models
-from tripflow.operators import quotes
-from tripflow.operators.destinations import candidate_routes, rank_for_requests, with_shortlists
 from tripflow.operators.pairs import route_distances
-from tripflow.operators.scenarios import to_scenarios
+from tripflow.quoting import quotes
+from tripflow.quoting.destinations import candidate_routes, rank_for_requests, with_shortlists
+from tripflow.quoting.scenarios import to_scenarios
 from tripflow.runtime import run_concurrently, spread
 
 

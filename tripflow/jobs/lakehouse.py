@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.errors import CheckFailedError
+from tripflow.frames.reshape import first_per_group, named
 from tripflow.jobs.gold import BUILDERS, build_gold, read_gold
 from tripflow.jobs.serving import MODEL_NAMES, production_models, readiness
 from tripflow.jobs.silver import load_silver, read_silver
@@ -17,7 +18,6 @@ from tripflow.models.registry import ModelRegistry
 from tripflow.models.training import DEFAULT_BOOSTING, Boosting
 from tripflow.models.trials import LOGGED_BASELINE
 from tripflow.operators.cleaning import combine_fleets
-from tripflow.operators.reshape import first_per_group, named
 from tripflow.sources.bronze import BronzeFolder, Dataset
 from tripflow.sources.lake import Lake
 from tripflow.sources.storage import child, is_complete

@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripflow.frames.typed import literal_table
 from tripflow.models.evaluation import with_predictions
 from tripflow.models.promotion import PRODUCTION
 from tripflow.models.registry import ModelRegistry
@@ -16,7 +17,7 @@ from tripflow.sources.bronze import BronzeFolder
 from tripflow.sources.lake import Lake
 from tripflow.sources.sinks import create_table
 from tripflow.sources.storage import child
-from tripflow.sources.tables import literal_table, read_if_present, read_parquet
+from tripflow.sources.tables import read_if_present, read_parquet
 
 PREDICTIONS = {**GOLD_FEATURES, "predicted_fare": "double", "predicted_duration_min": "double"}
 

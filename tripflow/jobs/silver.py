@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.errors import CheckFailedError
+from tripflow.frames.typed import literal_table
 from tripflow.operators.cleaning import (
     DEFAULT_RULES,
     CleaningRules,
@@ -19,7 +20,7 @@ from tripflow.runtime import materialize, run_concurrently
 from tripflow.schemas import FLEET_MONTH, SILVER
 from tripflow.sources.bronze import BronzeFolder, Dataset
 from tripflow.sources.sinks import create_table, overwrite_table, replace_partitions
-from tripflow.sources.tables import literal_table, read_parquet
+from tripflow.sources.tables import read_parquet
 from tripflow.tracking.reports import yield_as_metrics
 from tripflow.tracking.run_log import ETL_EXPERIMENT, SILVER_RUN, Run, RunLog
 

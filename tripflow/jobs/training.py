@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
+from tripflow.frames.typed import records_table
 from tripflow.jobs.gold import read_gold
 from tripflow.models.export import export_nodes
 from tripflow.models.promotion import PRODUCTION, UNSTAGED, newest_unstaged
@@ -17,7 +18,6 @@ from tripflow.models.trials import Trial, run_trial
 from tripflow.operators.features import is_training_row, split_for_training
 from tripflow.runtime import run_concurrently
 from tripflow.sources.storage import child
-from tripflow.sources.tables import records_table
 from tripflow.tracking.run_log import MODEL_EXPERIMENT, TRAINING_RUN, Run, RunLog
 
 logger = logging.getLogger(__name__)

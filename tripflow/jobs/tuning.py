@@ -11,6 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripflow.frames.typed import literal_table, records_table
 from tripflow.models.evaluation import error_after_each_tree, error_metrics
 from tripflow.models.export import export_nodes, first_trees
 from tripflow.models.registry import ModelRegistry, NewVersion
@@ -18,7 +19,6 @@ from tripflow.models.serving import DURATION, Model, Target
 from tripflow.models.training import DEFAULT_BOOSTING, Boosting, TrainingSet, split_off_newest_month
 from tripflow.models.trials import Trial, fit_params, run_trial
 from tripflow.runtime import run_concurrently
-from tripflow.sources.tables import literal_table, records_table
 from tripflow.tracking.run_log import MODEL_EXPERIMENT, RunLog
 
 DEPTHS = (3, 5, 7)

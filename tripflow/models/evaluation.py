@@ -9,6 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripflow.frames.reshape import as_rows, named
+from tripflow.frames.typed import literal_table
 from tripflow.functions.numeric import is_finite
 from tripflow.functions.trips import date_of
 from tripflow.models.promotion import PRODUCTION
@@ -17,11 +19,9 @@ from tripflow.models.serving import TARGETS, Model, Target
 from tripflow.operators.cleaning import DEFAULT_RULES, CleaningRules
 from tripflow.operators.features import with_features
 from tripflow.operators.pairs import with_route_distance
-from tripflow.operators.reshape import as_rows, named
 from tripflow.operators.zones import with_zone_names
 from tripflow.runtime import materialize
 from tripflow.schemas import FEATURES, FLEET_MONTH, LABELS, PAIR
-from tripflow.sources.tables import literal_table
 
 METRIC_DECIMALS = 4
 # Limits how many models are in memory, and in one task, at a time.

@@ -7,7 +7,7 @@ from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripflow.operators.reshape import named
+from tripflow.frames.reshape import named
 from tripflow.runtime import scratch_dir
 from tripflow.schemas import FEATURES, TREE_NODES
 from tripflow.sources.storage import child

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.operators.lookups import as_lookup
+from tripflow.frames.lookups import as_lookup
 
 # The stages of a version.
 UNSTAGED = "None"

@@ -12,13 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.errors import ModelError
+from tripflow.frames.typed import literal_table
 from tripflow.models.promotion import PRODUCTION, UNSTAGED
 from tripflow.models.serving import Model, Target
 from tripflow.runtime import run_concurrently
 from tripflow.schemas import MODEL_NODES, MODEL_VERSIONS
 from tripflow.sources.sinks import replace_partitions
 from tripflow.sources.storage import child, exists, is_complete, list_names
-from tripflow.sources.tables import literal_table, read_if_present, table_path
+from tripflow.sources.tables import read_if_present, table_path
 from tripflow.tracking.run_log import utc_now
 
 # A model is shipped whole with every task. This admits 500 full trees of depth 7.

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripflow.frames.typed import literal_table
 from tripflow.functions.numeric import at_least
 from tripflow.models.export import saved_nodes
 from tripflow.models.serving import DURATION, FARE
@@ -15,7 +16,6 @@ from tripflow.models.training import (
 )
 from tripflow.operators.features import is_training_row, split_for_training
 from tripflow.schemas import FEATURES
-from tripflow.sources.tables import literal_table
 
 _IMPORTANCE = {"feature": "string", "train_rows": "bigint", "importance": "double", "place": "int"}
 

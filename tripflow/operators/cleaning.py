@@ -7,10 +7,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripflow.frames.typed import conform
 from tripflow.functions.trips import duration_minutes
 from tripflow.operators.zones import with_zone_names
 from tripflow.schemas import FLEETS, SILVER, Fleet
-from tripflow.sources.tables import conform
 
 
 @dataclass(frozen=True)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripflow.operators.reshape import named
+from tripflow.frames.reshape import named
 from tripflow.schemas import LABELS, PAIR
 
 # Each value of these is a bin of its own. The month is left out, as it differs by design.

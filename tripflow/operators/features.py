@@ -6,8 +6,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripflow.frames.reshape import as_rows
 from tripflow.functions.trips import calendar_features, per_km
-from tripflow.operators.reshape import as_rows
 from tripflow.schemas import FEATURES, LABELS, PAIR, YELLOW
 
 TRAIN_SHARE = 0.8

@@ -9,8 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripflow.operators.lookups import as_lookup
-from tripflow.operators.reshape import named
+from tripflow.frames.lookups import as_lookup
+from tripflow.frames.reshape import named
 from tripflow.schemas import FLEET_MONTH, PAIR
 
 # A mean of fewer trips than this is not trusted.

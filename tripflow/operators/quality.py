@@ -7,12 +7,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripflow.frames.reshape import as_rows, named
+from tripflow.frames.typed import conform, require_columns
 from tripflow.functions.numeric import percent_of
 from tripflow.functions.trips import date_of
 from tripflow.operators.cleaning import DEFAULT_RULES, CleaningRules
-from tripflow.operators.reshape import as_rows, named
 from tripflow.schemas import FLEET_MONTH, Fleet
-from tripflow.sources.tables import conform, require_columns
 
 
 def cleaning_yield(

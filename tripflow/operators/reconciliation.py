@@ -7,9 +7,9 @@ makes one row per task, where a join would pair each copy with every other.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripflow.frames.lookups import as_lookup
+from tripflow.frames.reshape import named
 from tripflow.operators.cleaning import DEFAULT_RULES, CleaningRules, keep_clean
-from tripflow.operators.lookups import as_lookup
-from tripflow.operators.reshape import named
 from tripflow.schemas import FLEET_MONTH, PAIR
 
 # What stays the same when a ride's record is corrected, and what may change.

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.operators.lookups import as_lookup, broadcast_if_small
+from tripflow.frames.lookups import as_lookup, broadcast_if_small
+from tripflow.frames.reshape import as_rows, named
 from tripflow.operators.pairs import DEFAULT_MILES
-from tripflow.operators.reshape import as_rows, named
 from tripflow.runtime import materialize
 from tripflow.schemas import PAIR
 
@@ -41,7 +41,7 @@ def fallback_errors(trips: DataFrame, routes: DataFrame) -> DataFrame:
     """How far three guesses at the distance are off, on the trips of pairs without a mean.
 
     The guesses are the flat 'default', the mean of the 'way_back', and the 'chained' distance from
-    ``shortest_routes``. Each is judged on the trips it has an answer for, beside the default's
+    ``shortest_routes``. Each is scored on the trips it has an answer for, beside the default's
     error on those same trips.
     """
     ways_back = routes.selectExpr(

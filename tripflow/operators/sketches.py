@@ -9,10 +9,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripflow.frames.reshape import as_rows, named
 from tripflow.functions.numeric import finite_or_null
 from tripflow.functions.trips import date_of
 from tripflow.operators.pairs import MIN_TRIPS
-from tripflow.operators.reshape import as_rows, named
 from tripflow.schemas import FLEET_MONTH, PAIR
 
 MEASURES = ("trip_distance", "fare_amount", "duration_min")

@@ -5,11 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripflow.frames.reshape import as_rows
 from tripflow.functions.geo import haversine_miles
 from tripflow.functions.numeric import direction_against
 from tripflow.functions.trips import date_of, hour_of, per_km
 from tripflow.operators.cleaning import DEFAULT_RULES, CleaningRules
-from tripflow.operators.reshape import as_rows
 from tripflow.operators.zones import with_zone_names
 from tripflow.schemas import FLEET_MONTH
 
@@ -73,9 +73,10 @@ def pace_by_weekday_hour(trips: DataFrame) -> DataFrame:
         *_means(avg_usd_per_km=per_km("fare_amount"), avg_min_per_km=per_km("duration_min")),
     )
     day_pace = F.avg("avg_min_per_km").over(Window.partitionBy("fleet", "day_of_week"))
-    return hours.withColumn("day_min_per_km", day_pace).withColumn(
-        "direction", direction_against(F.col("avg_min_per_km"), F.col("day_min_per_km"))
+    direction = direction_against(
+        F.col("avg_min_per_km"), F.col("day_min_per_km"), smallest_benchmark=0
     )
+    return hours.withColumn("day_min_per_km", day_pace).withColumn("direction", direction)
 
 
 def demand_by_zone_hour(trips: DataFrame) -> DataFrame:

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tripflow.functions.trips import kilometres
-from tripflow.operators.destinations import candidate_routes
 from tripflow.operators.routes import fallback_errors, shortest_routes
 from tripflow.operators.summaries import detours_by_hour, with_straight_miles
 from tripflow.operators.zones import index_by_name, list_boroughs
 from tripflow.plans import inputs
+from tripflow.quoting.destinations import candidate_routes
 from tripflow.schemas import PAIR
 from tripflow.sources.tables import read_table
 

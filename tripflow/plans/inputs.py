@@ -10,7 +10,7 @@ from tripflow.models.serving import FARE, Model
 from tripflow.operators.cleaning import combine_fleets, keep_clean, normalize
 from tripflow.operators.features import training_table
 from tripflow.operators.pairs import pair_means, route_distances
-from tripflow.operators.scenarios import to_scenarios
+from tripflow.quoting.scenarios import to_scenarios
 from tripflow.runtime import run_concurrently, spread
 from tripflow.schemas import FLEETS, GREEN
 from tripflow.sources.bronze import BronzeFolder

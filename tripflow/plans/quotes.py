@@ -6,13 +6,14 @@ from tripflow.jobs.estimator import Estimator
 from tripflow.jobs.gold import write_gold
 from tripflow.jobs.serving import production_models, readiness
 from tripflow.models.registry import ModelRegistry
-from tripflow.operators.destinations import (
+from tripflow.plans import inputs
+from tripflow.quoting.destinations import (
     candidate_routes,
     rank_for_origins,
     rank_for_requests,
     rank_into_boroughs,
 )
-from tripflow.operators.quotes import (
+from tripflow.quoting.quotes import (
     against_daily_average,
     departure,
     extreme_hours,
@@ -21,13 +22,12 @@ from tripflow.operators.quotes import (
     quotes_by_hour,
     quotes_by_weekday,
 )
-from tripflow.operators.scenarios import (
+from tripflow.quoting.scenarios import (
     coverage_by_origin,
     resolve_requests,
     to_scenarios,
     unusable_fields,
 )
-from tripflow.plans import inputs
 from tripflow.runtime import scratch_dir
 from tripflow.schemas import PAIR
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripflow.frames.lookups import as_lookup
 from tripflow.functions.numeric import at_least
 from tripflow.jobs.gold import write_gold
 from tripflow.jobs.lakehouse import run_lakehouse
@@ -13,9 +14,8 @@ from tripflow.models.serving import FARE
 from tripflow.models.training import DEFAULT_BOOSTING, Boosting, with_prediction
 from tripflow.models.validation import predict_newest_month, predict_with_holdout, rank_features
 from tripflow.operators.features import apply_scale, fit_scale, split_by_content
-from tripflow.operators.lookups import as_lookup
-from tripflow.operators.scenarios import to_scenarios
 from tripflow.plans import inputs
+from tripflow.quoting.scenarios import to_scenarios
 from tripflow.runtime import scratch_dir
 from tripflow.schemas import FEATURES, PAIR
 from tripflow.sources.lake import Lake

@@ -11,12 +11,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripflow.frames.lookups import as_lookup
+from tripflow.frames.reshape import as_rows, named
 from tripflow.functions.labels import ALL_BOROUGHS, fare_label, zone_label
 from tripflow.functions.numeric import round_mean, to_cents
 from tripflow.models.serving import Model
-from tripflow.operators.lookups import as_lookup
 from tripflow.operators.pairs import with_route_distance
-from tripflow.operators.reshape import as_rows, named
 from tripflow.operators.zones import is_borough
 
 PLACES = 5

@@ -7,6 +7,7 @@ question costs the same as any other, however often it is asked.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripflow.frames.reshape import as_rows
 from tripflow.functions.labels import day_label, month_label
 from tripflow.functions.numeric import direction_against, ratio_or_zero, to_cents, verdict_on
 from tripflow.functions.trips import (
@@ -18,8 +19,7 @@ from tripflow.functions.trips import (
     weekend_flag,
 )
 from tripflow.models.serving import Model
-from tripflow.operators.reshape import as_rows
-from tripflow.operators.scenarios import reversed_scenarios
+from tripflow.quoting.scenarios import reversed_scenarios
 from tripflow.schemas import PAIR, YELLOW, Fleet
 
 

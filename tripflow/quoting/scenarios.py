@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripflow.frames.reshape import as_rows, named
 from tripflow.functions.labels import ALL_BOROUGHS, day_number, fleet_code
 from tripflow.functions.trips import weekend_flag
 from tripflow.operators.pairs import with_route_distance
-from tripflow.operators.reshape import as_rows, named
 from tripflow.operators.zones import index_by_name
 from tripflow.schemas import PAIR
 

@@ -14,9 +14,12 @@ from tripflow.errors import TripflowError
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_ACTIONS = 8
 
+# The library never changes the settings of a session that it is given.
 COMMAND_LINE_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # With a few files open at once, a task need not sort its rows by partition before writing.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
     # Spark then discards each checkpoint that it made once nothing refers to it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }

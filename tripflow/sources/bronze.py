@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tripflow.errors import MissingInputError
+from tripflow.frames.typed import conform, literal_table, require_columns
 from tripflow.runtime import run_concurrently
 from tripflow.schemas import FLEETS, PAIR, ZONES, Fleet
 from tripflow.sources.storage import BYTES_PER_MB, child, list_names, size_in_bytes
-from tripflow.sources.tables import conform, literal_table, read_parquet, require_columns
+from tripflow.sources.tables import read_parquet
 from tripflow.sources.zone_csv import read_zone_csv
 
 ZONE_CSV = "zone_lookup.csv"

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tripflow.operators.lookups import as_lookup
+from tripflow.frames.lookups import as_lookup
 from tripflow.runtime import materialize
 from tripflow.sources.sinks import MAX_ROWS_PER_FILE, create_table
 from tripflow.sources.storage import BYTES_PER_MB

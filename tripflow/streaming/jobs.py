@@ -15,9 +15,9 @@ from tripflow.operators.cleaning import DEFAULT_RULES, CleaningRules, keep_clean
 from tripflow.operators.features import with_features
 from tripflow.operators.pairs import pair_means, route_distances, with_route_distance
 from tripflow.operators.quality import cleaning_yield
-from tripflow.operators.quotes import with_quote
-from tripflow.operators.scenarios import resolve_requests
 from tripflow.operators.summaries import demand_by_zone_hour, hourly_kpis
+from tripflow.quoting.quotes import with_quote
+from tripflow.quoting.scenarios import resolve_requests
 from tripflow.schemas import FLEET_MONTH, PAIR, YELLOW
 from tripflow.sources.tables import read_if_present
 from tripflow.streaming.sinks import TRIGGER_SECONDS, Sink, finish

@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.operators.lookups import as_lookup, broadcast_if_small
-from tripflow.operators.reshape import as_rows, first_per_group, number_rows
+from tripflow.frames.lookups import as_lookup, broadcast_if_small
+from tripflow.frames.reshape import as_rows, first_per_group, number_rows
 from tripflow.runtime import materialize
 from tripflow.schemas import FLEET_MONTH, FLEETS
 from tripflow.tracking.run_log import SILVER_RUN, TRAINING_RUN

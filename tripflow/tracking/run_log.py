@@ -9,10 +9,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripflow.frames.typed import literal_table
 from tripflow.runtime import run_concurrently
 from tripflow.schemas import INPUT_TABLES, RUN_METRICS, RUN_PARAMS, TRACKING_RUNS
 from tripflow.sources.storage import child
-from tripflow.sources.tables import literal_table, read_if_present, table_path
+from tripflow.sources.tables import read_if_present, table_path
 
 # Names of experiments and runs, by which reports find them in the log.
 ETL_EXPERIMENT = "trip_etl"
