@@ -31,12 +31,22 @@ def rows(spark):
     return training_table(trips(spark, ordinary_trips(1500, seed=8) + copies), keep=["month"])
 
 
-@pytest.fixture(scope="module", params=["plain", "condensed"])
-def fitted(request, rows):
-    training_set = TrainingSet(rows, condense_above=0 if request.param == "condensed" else 10**6)
-    assert training_set.n_rows == 2000
-    assert (training_set.n_weighted_rows <= 1501) == (request.param == "condensed")
-    return training_set.fit(FARE.label, QUICK)
+@pytest.fixture(scope="module")
+def fitted(rows):
+    return TrainingSet(rows).fit(FARE.label, QUICK)
+
+
+def test_merged_rows_still_weigh_as_much_as_all_trips(rows):
+    training_set = TrainingSet(rows)
+    n_merged, weight = training_set.merged.selectExpr("count(*)", "sum(weight)").first()
+    assert n_merged <= 1501 and weight == training_set.n_rows == 2000
+    mean_fare = rows.agg(F.avg(FARE.label)).first()[0]
+    assert training_set.label_means[FARE.label] == pytest.approx(mean_fare)
+
+
+def test_a_fit_does_not_depend_on_the_layout_of_its_rows(rows, fitted):
+    again = TrainingSet(rows.repartition(3)).fit(FARE.label, QUICK)
+    assert_same(with_prediction(rows, again, "fare"), with_prediction(rows, fitted, "fare"))
 
 
 def test_a_fit_predicts_unseen_trips_far_better_than_the_mean(spark, fitted):
@@ -46,6 +56,14 @@ def test_a_fit_predicts_unseen_trips_far_better_than_the_mean(spark, fitted):
     assert mean_error(scored, "predicted", FARE.label) < 0.1 * mean_error(scored, "15", FARE.label)
 
 
+def test_a_mass_of_short_trips_does_not_blind_the_trees_to_long_ones(spark, rows):
+    varied = rows.limit(1).select("*", F.explode(F.sequence(F.lit(1), F.lit(20_000))).alias("n"))
+    miles = F.expr("if(n < 8000, 0.2D, (n - 7000) / 1000)")
+    skewed = varied.withColumns({"trip_distance": miles, "fare_amount": 3 * miles})
+    pipeline = TrainingSet(skewed).fit(FARE.label, Boosting(trees=1, subsample=1.0))
+    assert mean_error(with_prediction(skewed, pipeline, "fare"), "fare", FARE.label) < 0.5
+
+
 def test_exported_trees_predict_like_their_pipeline_also_right_at_each_split(spark, rows, fitted):
     nodes = export_nodes(spark, fitted)
     on_distance = nodes.filter(nodes["feature_no"].to_numpy() == FEATURES.index("trip_distance"))

@@ -41,14 +41,10 @@ def export_nodes(spark: SparkSession, pipeline: PipelineModel) -> pa.Table:
     Every row reaches the same leaves as in the pipeline. The table's size follows from the number
     and depth of the trees, not from the data.
     """
-    *binning, _, scaler, regressor = pipeline.stages
+    binning, _, scaler, regressor = pipeline.stages
     nodes = saved_nodes(spark, regressor).select(*TREE_NODES).toArrow()
     feature_no, thresholds = nodes["feature_no"].to_numpy(), nodes["threshold"].to_numpy().copy()
-    bin_edges = {
-        name: np.array(edges)
-        for stage in binning
-        for name, edges in zip(stage.getInputCols(), stage.getSplitsArray())
-    }
+    bin_edges = dict(zip(binning.getInputCols(), map(np.array, binning.getSplitsArray())))
     for no, (name, mean, stddev) in enumerate(zip(FEATURES, scaler.mean, scaler.std)):
         splits = feature_no == no
         if not splits.any():

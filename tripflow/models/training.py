@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import QuantileDiscretizer, StandardScaler, VectorAssembler
+from pyspark.ml.feature import Bucketizer, StandardScaler, VectorAssembler
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,16 +18,17 @@ from tripflow.schemas import FEATURES, LABELS
 
 # The trees tell at most this many ranges of a feature apart.
 MAX_BINS = 32
-# The features that take more values than that.
-FINE_FEATURES = ("pulocationid", "dolocationid", "trip_distance")
-# Below this size, a fit spends its time on scheduling passes rather than on reading rows.
-CONDENSE_ABOVE_ROWS = 1_000_000
+# The features that take more values than that, and the columns for their bins.
+BIN_COLUMNS = {name: f"{name}_bin" for name in ("pulocationid", "dolocationid", "trip_distance")}
+# Each of a fit's passes shuffles from every task to every other, so more tasks soon stop paying.
 MIN_ROWS_PER_TASK = 15_000
-MAX_ROWS_PER_TASK = 1_000_000
+MAX_ROWS_PER_TASK = 5_000_000
+MAX_TASKS = 256
 # Residuals are checkpointed this often. Each task carries the trees since then in its lineage.
 TREES_PER_CHECKPOINT = 5
 
-_WORK_COLUMNS = ("unscaled", "features", *(f"{name}_bin" for name in FINE_FEATURES))
+_INPUTS = [BIN_COLUMNS.get(name, name) for name in FEATURES]
+_WORK_COLUMNS = ("unscaled", "features", *BIN_COLUMNS.values())
 
 
 @dataclass(frozen=True)
@@ -58,44 +59,36 @@ class TrainingSet:
     """Training rows, standardised and stored once for any number of fits.
 
     A fit passes over its rows once per level of every tree, 250 times by default, which no cluster
-    can afford on all trips. But the trees only see which bin each feature falls in, and for the
+    can afford on all trips. But trees only ever see which bin each feature falls in, and for the
     squared error, the rows of one combination of bins act like a single row that has their mean
-    label and their count as its weight. A large table is therefore condensed to such rows in one
-    aggregation. Every trip still counts, and the cost of a fit stops growing with the table.
-    Subsampling then draws combinations instead of single trips.
+    label and their count as its weight. The rows are therefore binned here and merged. Every trip
+    still counts, and the cost of a fit stops growing with the table. Subsampling draws merged rows
+    instead of single trips.
     """
 
-    def __init__(self, rows: DataFrame, condense_above: int = CONDENSE_ABOVE_ROWS):
+    def __init__(self, rows: DataFrame):
         self._spark = rows.sparkSession
-        rows = rows.select(*FEATURES, *LABELS)
-        self.n_rows, *means = rows.agg(F.count("*"), *map(F.avg, LABELS)).first()
-        if self.n_rows == 0:
-            raise MissingInputError("there are no rows to train on")
-        self.label_means = dict(zip(LABELS, means))
-
-        if self.n_rows > condense_above:
-            binning, inputs, weighted = _condense(rows)
-            self.n_weighted_rows = weighted.count()
-        else:
-            binning, inputs, weighted = [], FEATURES, rows.withColumn("weight", F.lit(1))
-            self.n_weighted_rows = self.n_rows
-        # Spark ML lines rows up with their residuals by position. Stored in a fixed order, a
-        # partition that is lost with its executor comes back exactly as it was.
-        spread = weighted.repartition(self._task_count())
-        stored = materialize(spread.sortWithinPartitions(*weighted.columns))
-
-        assembler = VectorAssembler(inputCols=inputs, outputCol="unscaled")
+        self.n_rows, binning = _count_and_find_bins(rows)
+        # Spark ML subsamples rows, and lines them up with their residuals, by position. Placed by
+        # content and stored, they keep it whatever the file layout, and when an executor is lost.
+        placed = _merge_equal(binning.transform(rows)).repartition(self._task_count(), *_INPUTS)
+        self.merged = materialize(placed.sortWithinPartitions(*_INPUTS))
+        means = (f"sum({label} * weight) / sum(weight) AS {label}" for label in LABELS)
+        self.label_means = self.merged.selectExpr(*means).first().asDict()
+
+        assembler = VectorAssembler(inputCols=_INPUTS, outputCol="unscaled")
         scaler = StandardScaler(inputCol="unscaled", outputCol="features", withMean=True)
-        scaling = Pipeline(stages=[assembler, scaler]).fit(stored)
-        self._preparation = [*binning, *scaling.stages]
-        self._vectors = scaling.transform(stored)
+        scaling = Pipeline(stages=[assembler, scaler]).fit(self.merged)
+        self._preparation = [binning, *scaling.stages]
+        self._vectors = scaling.transform(self.merged)
 
     def fit(self, label: str, boosting: Boosting = DEFAULT_BOOSTING) -> PipelineModel:
         """A pipeline that takes the eight plain features to a prediction of the label."""
         regressor = GBTRegressor(
             labelCol=label,
             weightCol="weight",
-            maxBins=MAX_BINS,
+            # Spark ML may add a bin for zero, and would then merge others to make room for it.
+            maxBins=MAX_BINS + 1,
             checkpointInterval=TREES_PER_CHECKPOINT,
             **boosting.spark_params(),
         )
@@ -107,8 +100,8 @@ class TrainingSet:
 
     def _task_count(self) -> int:
         cores = self._spark.sparkContext.defaultParallelism
-        worthwhile = min(cores, math.ceil(self.n_weighted_rows / MIN_ROWS_PER_TASK))
-        return max(worthwhile, math.ceil(self.n_weighted_rows / MAX_ROWS_PER_TASK))
+        worthwhile = min(cores, math.ceil(self.n_rows / MIN_ROWS_PER_TASK))
+        return min(max(worthwhile, math.ceil(self.n_rows / MAX_ROWS_PER_TASK)), MAX_TASKS)
 
 
 def with_prediction(rows: DataFrame, pipeline: PipelineModel, name: str) -> DataFrame:
@@ -122,15 +115,32 @@ def split_off_newest_month(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     return rows.where(F.col("month") < newest), rows.where(F.col("month") == newest)
 
 
-def _condense(rows: DataFrame) -> tuple[list, list[str], DataFrame]:
-    """The binning stage, the names of the eight inputs after it, and the weighted rows."""
-    bins = {name: f"{name}_bin" for name in FINE_FEATURES}
-    binning = QuantileDiscretizer(
-        inputCols=list(bins), outputCols=list(bins.values()), numBuckets=MAX_BINS
-    ).fit(rows)
-    inputs = [bins.get(name, name) for name in FEATURES]
+def _count_and_find_bins(rows: DataFrame) -> tuple[int, Bucketizer]:
+    """The number of rows, and a stage that cuts the many-valued features into bins.
+
+    Both come from one pass that counts the rows per zone id and per hundredth of a mile, so the
+    quantiles are taken over some ten thousand counts however many rows there are. A value weighs
+    the square root of its count, so that a hot one does not use up the bins.
+    """
+    values = ", ".join(f"rint(100D * {name}) / 100" for name in BIN_COLUMNS)
+    each_value = rows.selectExpr(f"posexplode(array({values})) AS (feature, value)")
+    counts = each_value.groupBy("feature", "value").count()
+    shares = [step / MAX_BINS for step in range(1, MAX_BINS)]
+    quantiles = F.percentile("value", shares, frequency=F.ceil(F.sqrt("count")))
+    per_feature = sorted(counts.groupBy("feature").agg(F.sum("count"), quantiles).collect())
+    if not per_feature:
+        raise MissingInputError("there are no rows to train on")
+    _, n_rows, edges = zip(*per_feature)
+    binning = Bucketizer(
+        splitsArray=[[-math.inf, *sorted(set(inner)), math.inf] for inner in edges],
+        inputCols=list(BIN_COLUMNS),
+        outputCols=list(BIN_COLUMNS.values()),
+    )
+    return n_rows[0], binning
+
+
+def _merge_equal(binned: DataFrame) -> DataFrame:
     labels = (F.avg(label).alias(label) for label in LABELS)
-    weighted = binning.transform(rows).groupBy(*inputs).agg(*labels, F.count("*").alias("weight"))
+    merged = binned.groupBy(*_INPUTS).agg(*labels, F.count("*").alias("weight"))
     # Binning marks its output as categorical; without that mark, the trees split bins by order.
-    ordered = weighted.select(*(F.col(name).alias(name, metadata={}) for name in weighted.columns))
-    return [binning], inputs, materialize(ordered)
+    return merged.select(*(F.col(name).alias(name, metadata={}) for name in merged.columns))
