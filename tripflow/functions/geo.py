@@ -8,14 +8,14 @@ EARTH_RADIUS_MILES = 3958.8
 
 def haversine_miles(from_lat: str, from_lon: str, to_lat: str, to_lon: str) -> Column:
     """Great-circle miles between two positions in degrees; null unless all four are finite."""
-    start, end = F.radians(from_lat), F.radians(to_lat)
-    eastward = F.radians(to_lon) - F.radians(from_lon)
-    spread = _haversine(end - start) + F.cos(start) * F.cos(end) * _haversine(eastward)
+    northward, eastward = F.col(to_lat) - F.col(from_lat), F.col(to_lon) - F.col(from_lon)
+    narrowing = F.cos(F.radians(from_lat)) * F.cos(F.radians(to_lat))
+    spread = _haversine(northward) + narrowing * _haversine(eastward)
     # Float error can push the term just outside 0..1, for instance between opposite points.
     half_angle = F.asin(F.sqrt(F.least(F.greatest(spread, F.lit(0.0)), F.lit(1.0))))
     # The sine of an infinite angle is NaN, and neither NaN nor null passes this comparison.
     return F.when(spread < float("inf"), 2 * EARTH_RADIUS_MILES * half_angle)
 
 
-def _haversine(angle: Column) -> Column:
-    return F.pow(F.sin(angle / 2), 2)
+def _haversine(degrees: Column) -> Column:
+    return F.pow(F.sin(F.radians(degrees) / 2), 2)
