@@ -23,8 +23,14 @@ def test_replacing_partitions_can_start_a_table(spark, tmp_path):
     assert is_complete(spark, path)
 
 
-def test_a_partition_value_cannot_point_outside_its_table(spark, tmp_path):
-    rows, path = columns(spark, value=[1], month=["2024-01"]), tmp_path / "table"
-    with pytest.raises(ValueError, match="not a partition"):
-        replace_partitions(rows, str(path), ["month"], emptied=[["x/../../other"]])
-    assert not path.exists()
+@pytest.mark.parametrize("mode", ["static", "dynamic"])
+def test_only_the_named_partition_is_emptied_whatever_its_value(spark, tmp_path, settings, mode):
+    settings({"spark.sql.sources.partitionOverwriteMode": mode})
+    # Made up for the test: values that would do harm as part of a path or of a statement.
+    hostile = ["x/../..", "*", "2024-01') --"]
+    path, months = str(tmp_path / "table"), ["2024-01", "2024-02", *hostile]
+    rows = columns(spark, value=list(range(len(months))), month=months)
+    overwrite_table(rows, path, ["month"])
+    emptied = [[month] for month in ("2024-02", "1999-01", *hostile)]
+    replace_partitions(rows.limit(0), path, ["month"], emptied)
+    assert_rows(read_if_present(spark, path, LAYOUT), [(0, "2024-01")])

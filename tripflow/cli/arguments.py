@@ -14,7 +14,7 @@ from tripflow.models.training import DEFAULT_BOOSTING
 from tripflow.plans.catalog import QUERIES
 from tripflow.schemas import FLEETS, YELLOW
 from tripflow.sources.lake import Lake
-from tripflow.sources.sinks import MAX_ROWS_PER_FILE
+from tripflow.sources.layout import ROWS_PER_FULL_FILE
 from tripflow.streaming.sinks import TRIGGER_SECONDS
 from tripflow.streaming.sources import FILES_PER_BATCH
 
@@ -121,8 +121,8 @@ def _reload(parser: ArgumentParser) -> None:
 
 
 def _file_size(parser: ArgumentParser) -> None:
-    purpose = "the most rows in a file (%(default)s)"
-    parser.add_argument("--rows-per-file", type=int, default=MAX_ROWS_PER_FILE, help=purpose)
+    purpose = "about the most rows in a file (%(default)s)"
+    parser.add_argument("--rows-per-file", type=int, default=ROWS_PER_FULL_FILE, help=purpose)
 
 
 def _stages(parser: ArgumentParser) -> None:

@@ -17,8 +17,8 @@ from tripflow.models.promotion import PRODUCTION, UNSTAGED
 from tripflow.models.serving import Model, Target
 from tripflow.runtime import run_concurrently
 from tripflow.schemas import MODEL_NODES, MODEL_VERSIONS
-from tripflow.sources.sinks import replace_partitions
-from tripflow.sources.storage import child, exists, is_complete, list_names
+from tripflow.sources.sinks import create_table, replace_partitions
+from tripflow.sources.storage import child, is_complete, list_names
 from tripflow.sources.tables import read_if_present, table_path
 from tripflow.tracking.run_log import utc_now
 
@@ -56,7 +56,8 @@ class ModelRegistry:
     - ``snapshots/N``: all versions after the N-th change. The highest complete one is current, so a
       change takes effect whole or not at all, and earlier states stay for audit;
     - ``model_nodes.parquet``: the trees, which is what predictions are made from;
-    - ``pipelines/NAME/VERSION``: the Spark ML pipelines of the versions that were trained here.
+    - ``pipelines/NAME/VERSION/N``: the Spark ML pipeline of a version that was trained here, from
+      the N-th attempt to register it.
 
     Any number of jobs may read a registry while one job changes it.
     """
@@ -67,7 +68,7 @@ class ModelRegistry:
 
     def versions(self) -> DataFrame:
         """All versions. ``old_stage`` is the stage before the latest promotion, if any."""
-        snapshots = (self._snapshot_path(number) for number in reversed(self._snapshot_numbers()))
+        snapshots = reversed(self._numbered("snapshots"))
         current = next((path for path in snapshots if is_complete(self.spark, path)), None)
         path = current or table_path(self.folder, "model_versions")
         return read_if_present(self.spark, path, SNAPSHOT)
@@ -105,16 +106,16 @@ class ModelRegistry:
     def load_pipeline(self, model_name: str, stage: str = PRODUCTION) -> PipelineModel:
         """The Spark ML pipeline, scaling included, of a model's highest version in the stage."""
         version = self._versions_in(stage, [model_name])[model_name]
-        path = self._pipeline_path(model_name, version)
-        if not exists(self.spark, path):
+        attempts = self._numbered("pipelines", model_name, str(version))
+        if not attempts:
             raise ModelError(f"version {version} of {model_name} has no pipeline in {self.folder}")
-        return PipelineModel.load(path)
+        return PipelineModel.load(attempts[-1])
 
     def register(self, models: Sequence[NewVersion]) -> list[int]:
         """Save each model as the next version of its name, without a stage; returns the numbers.
 
         The versions are listed only once their files are complete. After a failure, the next
-        attempt takes the same numbers and writes over what was left.
+        attempt takes the same numbers, and its files take the place of what was left.
         """
         versions = self.versions()
         highest = _highest(versions, [model.model_name for model in models])
@@ -126,8 +127,8 @@ class ModelRegistry:
             identity = {"model_name": F.lit(name), "model_version": F.lit(number)}
             trees.append(self.spark.createDataFrame(model.nodes).withColumns(identity))
             if model.pipeline is not None:
-                writer = model.pipeline.write().overwrite()
-                saves.append(partial(writer.save, self._pipeline_path(name, number)))
+                path = self._next_numbered("pipelines", name, str(number))
+                saves.append(partial(model.pipeline.save, path))
         saves.append(partial(self._store_nodes, reduce(DataFrame.unionByName, trees)))
         run_concurrently(self.spark, saves)
         added = literal_table(self.spark, rows, MODEL_VERSIONS)
@@ -140,8 +141,7 @@ class ModelRegistry:
 
     def publish(self, versions: DataFrame) -> None:
         """Make the given table the current list of versions."""
-        number = max(self._snapshot_numbers(), default=0) + 1
-        versions.write.mode("errorifexists").parquet(self._snapshot_path(number))
+        create_table(versions, self._next_numbered("snapshots"))
 
     def copy_to(self, folder: str) -> "ModelRegistry":
         """Start a registry in another folder with this one's versions and trees."""
@@ -160,15 +160,14 @@ class ModelRegistry:
         path = table_path(self.folder, "model_nodes")
         replace_partitions(nodes.hint("rebalance", *_VERSION), path, _VERSION)
 
-    def _snapshot_numbers(self) -> list[int]:
-        names = list_names(self.spark, child(self.folder, "snapshots"))
-        return sorted(int(name) for name in names if name.isdecimal())
+    def _numbered(self, *names: str) -> list[str]:
+        """The paths of the numbered entries of a subfolder, oldest first."""
+        folder = child(self.folder, *names)
+        return [child(folder, name) for name in list_names(self.spark, folder) if name.isdecimal()]
 
-    def _snapshot_path(self, number: int) -> str:
-        return child(self.folder, "snapshots", f"{number:08d}")
-
-    def _pipeline_path(self, model_name: str, version: int) -> str:
-        return child(self.folder, "pipelines", model_name, str(version))
+    def _next_numbered(self, *names: str) -> str:
+        taken = (int(path.rpartition("/")[2]) for path in self._numbered(*names))
+        return child(self.folder, *names, f"{max(taken, default=0) + 1:08d}")
 
 
 def _highest(versions: DataFrame, names: Sequence[str]) -> dict[str, int]:

@@ -12,6 +12,8 @@ from tripflow.sources.sinks import MAX_ROWS_PER_FILE, create_table
 from tripflow.sources.storage import BYTES_PER_MB
 from tripflow.sources.tables import read_parquet
 
+# Well under the writers' limit, so that a file which comes out larger leaves no tiny remainder.
+ROWS_PER_FULL_FILE = MAX_ROWS_PER_FILE * 4 // 5
 # A table too small for full-sized files is cut this finely, so that its large partitions still get
 # files about the size of its small ones.
 FILES_PER_AVERAGE_PARTITION = 4
@@ -21,7 +23,7 @@ def write_balanced(
     frame: DataFrame,
     path: str,
     partition_by: Sequence[str] = (),
-    max_rows_per_file: int = MAX_ROWS_PER_FILE,
+    max_rows_per_file: int = ROWS_PER_FULL_FILE,
 ) -> None:
     """Write a new table in files of nearly equal size, however uneven its partitions are.
 

@@ -4,11 +4,13 @@ Rows are written by the tasks that hold them, with no shuffle. Trips arrive in m
 task writes to one or two partitions and a large month is shared among many tasks.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tripflow.sources.storage import child, exists
+from tripflow.frames.typed import literal_table
+from tripflow.sources.storage import exists
 
 # Trips take 20 to 30 bytes each in Parquet, so this keeps a file near 128 MB at most.
 MAX_ROWS_PER_FILE = 5_000_000
@@ -35,22 +37,26 @@ def replace_partitions(
     ``emptied`` lists the values of partitions whose new content is no rows at all, which the frame
     itself cannot tell.
     """
-    spark = frame.sparkSession
-    folders = [_partition_folder(path, partition_by, values) for values in emptied]
-    if not exists(spark, path):
+    if not exists(frame.sparkSession, path):
         # Only a whole write marks a new table as complete.
         create_table(frame, path, partition_by)
         return
     _write(frame, path, partition_by, "overwrite", partitionOverwriteMode="dynamic")
-    for folder in folders:
-        if exists(spark, folder):
-            overwrite_table(frame.drop(*partition_by).limit(0), folder)
-
-
-def _partition_folder(path: str, names: Sequence[str], values: Sequence[str]) -> str:
-    if not all(value.replace("-", "").isalnum() for value in values):
-        raise ValueError(f"not a partition of {path}: {values}")
-    return child(path, *(f"{name}={value}" for name, value in zip(names, values, strict=True)))
+    for values in emptied:
+        table = frame.sparkSession.read.schema(frame.schema).parquet(path)
+        _empty_partition(table, dict(zip(partition_by, values, strict=True)))
+
+
+def _empty_partition(table: DataFrame, partition: Mapping[str, str]) -> None:
+    """Insert no rows in place of a partition's. Spark finds its folder, whatever the values are."""
+    rows = table
+    for name, value in partition.items():
+        rows = rows.where(F.col(name) == value)
+    if not rows.isEmpty():
+        spec = ", ".join(f"{name} = {{{name}}}" for name in partition)
+        statement = f"INSERT OVERWRITE {{table}} PARTITION ({spec}) SELECT * FROM {{nothing}}"
+        nothing = literal_table(table.sparkSession, [], dict(table.drop(*partition).dtypes))
+        table.sparkSession.sql(statement, table=table, nothing=nothing, **partition)
 
 
 def _write(frame: DataFrame, path: str, partition_by: Sequence[str], mode: str, **options) -> None:
