@@ -111,8 +111,11 @@ def test_a_lake_can_be_built_step_by_step(result_of, tmp_path):
     n_pairs = result_of(f"merge-pairs BRONZE {lake}").num_rows
     assert result_of(f"merge-pairs BRONZE {lake} --datasets green:2024-02").num_rows == n_pairs
     assert result_of(f"tune {lake} --depths 1 2 --trees 1").num_rows == 2
+    assert result_of(f"grow {lake} --depth 1 --step 0.00001").num_rows == 3
     promoted = result_of(f"promote newest_unstaged {lake}")
-    assert rows_of(promoted, "model_name", "stage") == [("xgb_duration", "Production")]
+    assert rows_of(promoted, "model_version", "stage") == [(2, "Production")]
+    trained = result_of(f"train {lake} --trees 1 --depth 1")
+    assert rows_of(trained, "model_name", "model_version") == [("xgb_duration", 3), ("xgb_fare", 1)]
 
 
 def test_one_question_is_answered_on_the_screen(status_of, capsys):

@@ -6,7 +6,7 @@ from pyspark import TaskContext
 from tests.builders import trips
 from tests.compare import assert_same
 from tests.odd_tables import ODD_TABLES
-from tripflow.jobs.silver import read_silver, record_yield, write_silver
+from tripflow.jobs.silver import read_silver, record_yield, reload_months, write_silver
 from tripflow.operators.cleaning import to_silver
 from tripflow.operators.quality import cleaning_yield
 from tripflow.schemas import FLEET_MONTH
@@ -35,6 +35,12 @@ def test_silver_holds_no_rows_of_failed_attempts(spark, lake, steady, flaky):
     assert_same(read_silver(spark, lake.silver_dir), to_silver(steady))
 
 
+def test_a_reload_holds_no_rows_of_failed_attempts(spark, lake, steady, flaky):
+    write_silver(steady, lake.silver_dir)
+    reload_months(flaky, lake.silver_dir)
+    assert_same(read_silver(spark, lake.silver_dir), to_silver(steady))
+
+
 def test_dealing_rows_to_files_neither_loses_nor_doubles_any(spark, lake, steady, flaky):
     write_balanced(to_silver(flaky), lake.silver_dir, FLEET_MONTH)
     assert_same(read_silver(spark, lake.silver_dir), to_silver(steady))

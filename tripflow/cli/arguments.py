@@ -33,7 +33,7 @@ def build_parser() -> ArgumentParser:
         for add_options in option_groups:
             add_options(subparser)
 
-    command(commands.run, _bronze, _lake, _datasets, _stages, _boosting, _result)
+    command(commands.run, _bronze, _lake, _datasets, _stages, _boosting(), _result)
     command(commands.check_bronze, _bronze, _result)
     command(commands.silver, _bronze, _lake, _datasets, _reload, _result)
     command(commands.changes, _bronze, _lake, _datasets, _result)
@@ -41,9 +41,9 @@ def build_parser() -> ArgumentParser:
     command(commands.balance, _lake, _target, _file_size, _result)
     command(commands.gold, _lake, _result)
     command(commands.merge_pairs, _bronze, _lake, _datasets, _result)
-    command(commands.train, _lake, _boosting, _result)
-    command(commands.tune, _lake, _model, _depths, _boosting, _result)
-    command(commands.grow, _lake, _model, _result)
+    command(commands.train, _lake, _boosting(), _result)
+    command(commands.tune, _lake, _model, _depths, _boosting(searched="depth"), _result)
+    command(commands.grow, _lake, _model, _boosting(searched="trees"), _result)
     command(commands.promote, _lake, _policy, _result)
     command(commands.check_serving, _bronze, _lake, _served_models, _result)
     command(commands.predict, _lake, _served_models, _target, _result)
@@ -131,9 +131,17 @@ def _stages(parser: ArgumentParser) -> None:
     parser.add_argument("--skip-existing", action="store_true", help="resume an earlier run")
 
 
-def _boosting(parser: ArgumentParser) -> None:
-    for name, default in vars(DEFAULT_BOOSTING).items():
-        parser.add_argument(f"--{name}", type=type(default), default=default, help=f"({default})")
+def _boosting(searched: str | None = None) -> Callable[[ArgumentParser], None]:
+    """The settings of a fit, without the one that the command searches for."""
+
+    def add_options(parser: ArgumentParser) -> None:
+        for name, value in vars(DEFAULT_BOOSTING).items():
+            if name == searched:
+                parser.set_defaults(**{name: value})
+            else:
+                parser.add_argument(f"--{name}", type=type(value), default=value, help=f"({value})")
+
+    return add_options
 
 
 def _model(parser: ArgumentParser) -> None:
