@@ -7,7 +7,10 @@ from pathlib import Path
 
 import pytest
 
+from tests.builders import data_folder
 from tests.compare import assert_same, run_sql
+from tests.odd_tables import ODD_TABLES
+from tripflow.errors import ModelError
 from tripflow.frames.lookups import BROADCAST_SETTING
 from tripflow.plans.catalog import QUERIES
 from tripflow.runtime import run_concurrently
@@ -57,6 +60,29 @@ def test_result_is_the_same_without_ansi_mode(spark, settings, name, odd_dir):
     check(spark, name, odd_dir)
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "trip_quotes",
+        "quote_page_data",
+        "top_destinations_all_origins",
+        "batch_predict_trips",
+        "boosting_error_curve",
+        "stream_trip_quotes",
+        "stream_prediction_error_monitor",
+    ],
+)
+def test_a_query_fails_without_its_production_model(spark, tmp_path, name):
+    with pytest.raises(ModelError, match="no Production version of xgb_fare"):
+        QUERIES[name](spark, data_folder(tmp_path))
+    assert not spark.streams.active
+
+
+@pytest.mark.parametrize("name", ["raw_to_silver", "quote_page_data", "destination_candidates"])
+def test_an_empty_zone_list_is_no_error(spark, tmp_path, name):
+    check(spark, name, data_folder(tmp_path, **{**ODD_TABLES, "zone_lookup": []}))
+
+
 def test_the_documentation_lists_every_query():
     text = Path(__file__).parents[1].joinpath("docs", "queries.md").read_text(encoding="utf-8")
     assert set(re.findall(r"^\| `(\w+)` \|", text, re.MULTILINE)) >= set(QUERIES)
