@@ -1,0 +1,78 @@
+"""Cutting documents into the paragraphs that are compared with each other.
+
+A line is a paragraph. But a pasted passage often has no line breaks around it, and the line that it
+lands in then resembles no other. So a passage that also occurs elsewhere becomes one more paragraph,
+both where it was pasted and where it came from.
+
+Such passages are outlined by *marks*: runs of words whose smallest word triple is their first or their
+last (closed syncmers; Edgar, 2021). Whether a run is a mark depends on nothing around it, so all copies
+of a passage carry the same marks, and these cover it except for less than a run at either end.
+"""
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tripflow.llm.arrays import Ragged, bounds_of, changes
+from tripflow.llm.spans import merge_spans, or_none
+from tripflow.llm.tables import Scratch, repeated_rows, with_totals
+from tripflow.llm.text import Words, chunks, gram_hashes, split_words, whole_grams
+from tripflow.llm.winnowing import window_minima
+
+
+def with_shared_passages(texts: DataFrame, mark_words: int, scratch: Scratch) -> DataFrame:
+    """Add ``passages`` to binary texts: the ranges of word numbers that occur elsewhere too."""
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks(batches):
+            yield _marks(chunk["doc_id"], split_words(chunk["text"]).hashes, mark_words)
+
+    with Scratch(texts.sparkSession, "marks") as briefly:
+        marks = briefly.store(texts.mapInArrow(mark, "mark long, doc_id long, start int"))
+        repeated = scratch.store(repeated_rows(marks, "mark"))
+    place = F.struct("doc_id", "start")
+    later = with_totals(repeated, "mark", origin=F.min(place)).where(place > F.col("origin"))
+    aligned = later.selectExpr(
+        "doc_id",
+        "origin.doc_id AS source",
+        "origin.start - start AS shift",
+        "start",
+        f"start + {mark_words} AS end",
+    )
+    both_places = merge_spans(aligned, "doc_id", "source", "shift").selectExpr(
+        "stack(2, doc_id, start, end, source, start + shift, end + shift) AS (doc_id, start, end)"
+    )
+    listed = F.collect_set(F.struct("start", "end")).alias("passages")
+    passages = scratch.store(both_places.groupBy("doc_id").agg(listed))
+    return texts.join(passages, "doc_id", "left").withColumn("passages", or_none(F.col("passages")))
+
+
+def paragraph_ranges(chunk: pa.RecordBatch, words: Words, min_words: int):
+    """Each paragraph of texts with ``passages``: its row, its first word in ``words``, its size."""
+    hashes, texts = words.hashes, chunk["text"].to_pylist()
+    breaks = np.flatnonzero(np.frombuffer(b"\n".join(texts), np.uint8) == ord("\n"))
+    offsets = bounds_of([len(text) + 1 for text in texts])[hashes.owners] + words.starts
+    lines = np.concatenate([[0], np.searchsorted(offsets, breaks), [len(offsets)]])
+
+    before = np.repeat(hashes.bounds[:-1], chunk["passages"].value_lengths())
+    starts, ends = (before + part.to_numpy() for part in chunk["passages"].flatten().flatten())
+    starts, ends = np.concatenate([lines[:-1], starts]), np.concatenate([lines[1:], ends])
+    firsts, ends = np.unique(np.column_stack([starts, ends])[ends - starts >= min_words], axis=0).T
+    return np.searchsorted(hashes.bounds, firsts, side="right") - 1, firsts, ends - firsts
+
+
+def _marks(ids: pa.Array, words: Ragged, width: int) -> pa.RecordBatch:
+    part = min(3, width)
+    starts = whole_grams(words, width)
+    smallest = window_minima(gram_hashes(words.values, part), width - part + 1)[starts] - starts
+    starts = starts[(smallest == 0) | (smallest == width - part)]
+    marks = gram_hashes(words.values, width)[starts]
+    rows = np.searchsorted(words.bounds, starts, side="right") - 1
+    # A word that is said over and over would otherwise give the same mark at every step.
+    fresh = changes(marks, rows)
+    marks, rows, starts = marks[fresh], rows[fresh], starts[fresh]
+    offsets = (starts - words.bounds[rows]).astype(np.int32)
+    return pa.record_batch({"mark": marks.view(np.int64), "doc_id": ids.take(rows), "start": offsets})
