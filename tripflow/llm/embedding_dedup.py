@@ -52,7 +52,7 @@ def group_similar_embeddings(
     with Scratch(vectors.sparkSession, "embedding-dedup") as scratch:
         merged = F.count("*").alias("copies"), F.first("vector").alias("vector")
         points = scratch.store(usable.groupBy("point", "root").agg(*merged))
-        leaves = find_leaves(points, forest, sqrt(2 - 2 * min_cosine), scratch)
+        leaves = find_leaves(points, forest, min_cosine, scratch)
         cliques = scratch.store(_cliques(points, leaves, forest.leaf_points, min_cosine, scratch))
         tiles = _in_tiles(points, leaves, cliques, forest.leaf_points, scratch)
         layout = "point long, n_links long, partner long"

@@ -1,15 +1,20 @@
 """A forest of random-projection trees with spill (Liu et al., 2004; Dasgupta and Freund, 2008).
 
-A node is split along a random direction, and the points within a margin of the cut go to both sides.
-Its directions and its children's numbers derive from its own number, so any task can continue a tree.
-
-A node that fits a task is split there down to its leaves. For a larger one, a few levels are laid out
-on a sample, all its points are routed through them in blocks, and the nodes that they reach are
-handled in the next pass.
+A node is split along a random direction, and the points within a margin of the cut go to both
+sides. A dense cluster lies within the margin in every direction, so it is parted from the rest by
+the angle to its centre instead, with an overlap so wide that no wanted pair is lost.
+
+A node that fits a task is split there down to its leaves. For a larger one, a few levels are laid
+out on a sample, all its points are routed through them in blocks, and the nodes that they reach are
+handled in the next pass. What is random about a node derives from its number, so that any task can
+continue a tree.
 """
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import reduce
+from math import acos, sqrt
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,14 +24,18 @@ from pyspark.sql import functions as F
 from tripflow.llm.arrays import Ragged
 from tripflow.llm.tables import Scratch
 
-# A split is the best of so many directions, each cut at these quantiles.
+# A split is the cheapest of so many directions, each cut at these quantiles.
 DIRECTIONS = 4
-CUT_QUANTILES = (0.005, 0.02, 0.1, 0.3, 0.5, 0.7, 0.9, 0.98, 0.995)
-# A node stays a leaf, however large, if no split brings its comparisons below this share.
-WORTHWHILE_SHARE = 0.99
+CUT_QUANTILES = (0.3, 0.5, 0.7)
+# The share of a node's comparisons that a split may leave: one that can lose pairs, one that can't.
+WORTH_A_RISK, WORTH_THE_WORK = 0.8, 0.99
+# A sample lays out its node until the branches hold less than one in so many of its points.
+BRANCHES_PER_PASS = 32
 
-_PLAN = "node long, direction long, cut double"
-_STAYS_LEAF = -1
+_STEP = "struct<node: long, axis: array<double>, low: double, high: double>"
+_ARROW_STEP = pa.struct(
+    {"node": pa.int64(), "axis": pa.list_(pa.float64()), "low": pa.float64(), "high": pa.float64()}
+)
 
 
 @dataclass(frozen=True)
@@ -34,7 +43,7 @@ class Forest:
     """The shape of a forest. No task holds many more than ``task_points`` vectors.
 
     ``spill`` is the margin, as a multiple of the distance by which a projection typically parts two
-    points that are just close enough to be wanted. At 0.4, a split separates under 4 % of such pairs.
+    points that are just close enough. At 0.4, a split separates about 4 % of such pairs.
     """
 
     trees: int = 8
@@ -44,54 +53,58 @@ class Forest:
     seed: int = 0
 
     def __post_init__(self):
-        if min(self.trees, self.leaf_points) < 1 or self.spill < 0 or self.task_points < 64:
-            raise ValueError("a forest needs trees, leaves, no negative spill and 64 points a task")
+        if min(self.trees, self.leaf_points) < 1 or self.spill < 0 or self.task_points < 128:
+            raise ValueError("a forest needs trees, leaves, 128 points a task and a spill from 0")
+
+
+class Split(NamedTuple):
+    """Points go left up to ``high`` along the axis, and right above ``low``. A leaf has no axis."""
+
+    axis: list[float] | None = None
+    low: float = 0.0
+    high: float = 0.0
 
 
 def unit_vectors(vectors: pa.ChunkedArray) -> np.ndarray:
-    """Vectors of one length, finite and not zero, as the rows of a matrix, scaled to a length of 1."""
+    """Vectors of one size, finite and not zero, as the rows of a matrix, each of length 1."""
     matrix = Ragged.from_arrow(vectors).values.astype(float).reshape(len(vectors), -1)
     matrix /= np.abs(matrix).max(axis=1, keepdims=True)
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
-def find_leaves(points: DataFrame, forest: Forest, distance: float, scratch: Scratch) -> DataFrame:
-    """``point`` and ``leaf`` for every leaf that a row of ``point``, ``root`` and ``vector`` reaches.
+def find_leaves(points: DataFrame, forest: Forest, cosine: float, scratch: Scratch) -> DataFrame:
+    """``point`` and ``leaf`` for each leaf that a row of ``point``, ``root``, ``vector`` reaches.
 
-    Each root has its own trees. Points are wanted together if their unit vectors are within
-    ``distance`` of each other.
+    Each root has its own trees, which try to keep the pairs with at least the given cosine together.
     """
-    margin, leaf_points = forest.spill * distance, forest.leaf_points
 
-    def grow(rows: pa.Table) -> pa.Table:
-        vectors = unit_vectors(rows["vector"])
+    def split(node: int, vectors: np.ndarray) -> Split:
+        candidates = _candidate_splits(node, vectors, forest.spill, cosine)
+        return min(candidates, key=lambda candidate: candidate[0], default=(1, Split()))[1]
 
-        def split_of(node: int, members: np.ndarray) -> tuple[int, float]:
-            is_leaf = len(members) <= leaf_points
-            return (_STAYS_LEAF, 0.0) if is_leaf else _best_split(node, vectors[members], margin)
+    def grow(rows: pa.Table) -> pa.Table:
+        def split_of(node: int, vectors: np.ndarray) -> Split:
+            return split(node, vectors) if len(vectors) > forest.leaf_points else Split()
 
-        reached = _descend(rows, vectors, split_of, margin)
+        reached = _descend(rows, split_of)
         return pa.table({"point": reached["point"], "leaf": reached["node"]})
 
     def lay_out(sample: pa.Table) -> pa.Table:
-        vectors, plan = unit_vectors(sample["vector"]), []
+        steps = []
 
-        def split_of(node: int, members: np.ndarray) -> tuple[int, float] | None:
-            if 32 * len(members) < len(sample) or (plan and len(members) < 32):
+        def split_of(node: int, vectors: np.ndarray) -> Split | None:
+            if steps and len(vectors) < max(len(sample) / BRANCHES_PER_PASS, BRANCHES_PER_PASS):
                 return None
-            split = _best_split(node, vectors[members], margin)
-            plan.append(dict(zip(("node", "direction", "cut"), (node, *split))))
-            return split
+            steps.append((node, *(chosen := split(node, vectors))))
+            return chosen
 
-        _descend(sample, vectors, split_of, margin)
-        return pa.table({"node": sample["node"][:1], "parts": sample["parts"][:1], "plan": [plan]})
+        _descend(sample, split_of)
+        plan = pa.array([steps], pa.list_(_ARROW_STEP))
+        return sample.select(["node", "parts"])[:1].append_column("plan", plan)
 
     def route(rows: pa.Table, plans: pa.Table) -> pa.Table:
-        rows = rows.select(["point", "vector", "node"])
-        if not len(rows):
-            return rows.append_column("is_leaf", pa.array([], pa.bool_()))
-        plan = {step["node"]: (step["direction"], step["cut"]) for step in plans["plan"][0].as_py()}
-        return _descend(rows, unit_vectors(rows["vector"]), lambda node, _: plan.get(node), margin)
+        plan = {step.pop("node"): Split(**step) for step in plans["plan"][0].as_py()}
+        return _descend(rows, lambda node, _: plan.get(node))
 
     roots = [F.xxhash64("root", F.lit(forest.seed), F.lit(tree)) for tree in range(forest.trees)]
     pending = points.select("point", "vector", F.explode(F.array(*roots)).alias("node"))
@@ -104,11 +117,11 @@ def find_leaves(points: DataFrame, forest: Forest, distance: float, scratch: Scr
         if large.isEmpty():
             return scratch.store(reduce(DataFrame.union, leaves))
 
-        blocks = pending.join(large, "node")
-        blocks = blocks.withColumn("part", F.pmod(F.xxhash64("point", "node"), "parts"))
+        part = F.pmod(F.xxhash64("point", "node"), "parts")
+        blocks = pending.join(large, "node").withColumn("part", part)
         samples = blocks.where("part = 0").groupBy("node")
-        plans = samples.applyInArrow(lay_out, f"node long, parts long, plan array<struct<{_PLAN}>>")
-        plans = scratch.store(plans).selectExpr("node", "explode(sequence(0, parts - 1)) AS part", "plan")
+        plans = samples.applyInArrow(lay_out, f"node long, parts long, plan array<{_STEP}>")
+        plans = scratch.store(plans).withColumn("part", F.expr("explode(sequence(0, parts - 1))"))
         together = blocks.groupBy("node", "part").cogroup(plans.groupBy("node", "part"))
         layout = f"point long, vector {dict(points.dtypes)['vector']}, node long, is_leaf boolean"
         routed = scratch.store(together.applyInArrow(route, layout))
@@ -116,21 +129,22 @@ def find_leaves(points: DataFrame, forest: Forest, distance: float, scratch: Scr
         pending = routed.where("NOT is_leaf").drop("is_leaf")
 
 
-def _descend(rows: pa.Table, vectors: np.ndarray, split_of, margin: float) -> pa.Table:
+def _descend(rows: pa.Table, split_of: Callable[[int, np.ndarray], Split | None]) -> pa.Table:
     """The rows of one node, once for each node in which they come to rest, with ``is_leaf``.
 
-    ``split_of`` gives a node's direction and cut, or nothing to leave it for a later pass.
+    ``split_of`` gives the split of a node with these vectors, or None to leave it for a later pass.
     """
+    vectors = unit_vectors(rows["vector"])
     reached, waiting = [], [(rows["node"][0].as_py(), np.arange(len(rows)))]
     while waiting:
         node, members = waiting.pop()
-        split = split_of(node, members)
-        if split is None or split[0] == _STAYS_LEAF:
+        split = split_of(node, vectors[members])
+        if split is None or split.axis is None:
             reached.append((members, node, split is not None))
             continue
-        directions, children = _chances(node, vectors.shape[1])
-        beyond = vectors[members] @ directions[split[0]] - split[1]
-        waiting += zip(children, (members[beyond <= margin], members[beyond > -margin]))
+        heights = vectors[members] @ split.axis
+        children = _generator(node).integers(-(2**63), 2**63, size=2).tolist()
+        waiting += zip(children, (members[heights <= split.high], members[heights > split.low]))
     members, nodes, is_leaf = zip(*reached)
     sizes = [len(each) for each in members]
     placed = rows.select(["point", "vector"]).take(np.concatenate(members))
@@ -138,22 +152,32 @@ def _descend(rows: pa.Table, vectors: np.ndarray, split_of, margin: float) -> pa
     return placed.append_column("is_leaf", pa.array(np.repeat(is_leaf, sizes)))
 
 
-def _best_split(node: int, vectors: np.ndarray, margin: float) -> tuple[int, float]:
-    """The direction and cut that leave the fewest pairs to compare, and so avoid dense clusters."""
-    best, least = (_STAYS_LEAF, 0.0), WORTHWHILE_SHARE * len(vectors) ** 2
-    for number, heights in enumerate(np.sort(_chances(node, vectors.shape[1])[0] @ vectors.T)):
-        below = (np.array(CUT_QUANTILES) * (len(heights) - 1)).astype(int)
-        cuts = (heights[below] + heights.take(below + 1, mode="clip")) / 2
-        left = np.searchsorted(heights, cuts + margin, side="right")
-        right = len(heights) - np.searchsorted(heights, cuts - margin, side="right")
-        pairs = left**2 + right**2
-        if pairs.min() < least:
-            best, least = (number, float(cuts[pairs.argmin()])), pairs.min()
-    return best
-
-
-def _chances(node: int, dimensions: int) -> tuple[np.ndarray, list[int]]:
-    """A node's directions, which keep distances on average, and the numbers of its children."""
-    random = np.random.default_rng(node % 2**64)
-    children = random.integers(-(2**63), 2**63, size=2).tolist()
-    return random.standard_normal((DIRECTIONS, dimensions)), children
+def _candidate_splits(
+    node: int, vectors: np.ndarray, spill: float, cosine: float
+) -> Iterator[tuple[float, Split]]:
+    """The worthwhile splits of a node, each with the share of its comparisons that it leaves."""
+    margin = spill * sqrt(2 - 2 * cosine)
+    for axis in _generator(node).standard_normal((DIRECTIONS, vectors.shape[1])):
+        heights = np.sort(vectors @ axis)
+        cuts = np.quantile(heights, CUT_QUANTILES)
+        yield from _cheapest(axis, heights, cuts - margin, cuts + margin, WORTH_A_RISK)
+
+    centre = vectors.sum(axis=0)
+    if (length := np.linalg.norm(centre)) > 0:
+        heights = np.sort(vectors @ centre / length)
+        rims = heights[:: len(heights) // 200 + 1] - 1e-9
+        reaches = np.cos(np.minimum(np.arccos(rims.clip(-1, 1)) + acos(cosine), np.pi)) - 1e-9
+        yield from _cheapest(centre / length, heights, reaches, rims, WORTH_THE_WORK)
+
+
+def _cheapest(axis: np.ndarray, heights: np.ndarray, lows, highs, limit: float):
+    """The best of several splits of ascending heights, if the share that it leaves is in a limit."""
+    left = np.searchsorted(heights, highs, side="right")
+    right = len(heights) - np.searchsorted(heights, lows, side="right")
+    shares = (left**2 + right**2) / len(heights) ** 2
+    if shares[best := shares.argmin()] < limit:
+        yield shares[best], Split(axis.tolist(), float(lows[best]), float(highs[best]))
+
+
+def _generator(node: int) -> np.random.Generator:
+    return np.random.default_rng(node % 2**64)
