@@ -7,7 +7,7 @@ import numpy as np
 from tripflow.llm.arrays import bounds_of, ranges
 
 BATCH_ROWS = 32
-LEARNING_RATE = 0.1
+LEARNING_RATE = 0.2
 WEIGHT_DECAY = 0.01
 FACTOR_DECAY = 0.1
 

@@ -204,9 +204,13 @@ def _statistic_cells(rows: SparseRows) -> np.ndarray:
 
 
 def _standardize(rows: SparseRows, means: np.ndarray, deviations: np.ndarray) -> None:
+    """Scale the statistics in place to two deviations a unit, on a par with the other features.
+
+    Any larger, and their products would outweigh all else for a text unlike those seen in training.
+    """
     cells = _statistic_cells(rows)
     scaled = (rows.values[cells] - means) / deviations
-    rows.values[cells] = np.clip(scaled, -MAX_DEVIATIONS, MAX_DEVIATIONS)
+    rows.values[cells] = np.clip(scaled, -MAX_DEVIATIONS, MAX_DEVIATIONS) / 2
 
 
 def _first_cells(batches: Iterator[pa.RecordBatch], room: int) -> list[pa.RecordBatch]:
