@@ -1,11 +1,13 @@
 """Comparing results as bags of rows, with a tolerance for floats."""
 
 import math
+import uuid
+from collections.abc import Callable
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from tripflow.schemas import INPUT_TABLES
 
@@ -60,6 +62,18 @@ def plan_of(frame: DataFrame) -> str:
     return plan.partition("== Initial Plan ==")[0]
 
 
+def count_jobs(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many Spark jobs an action runs."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    return len(context.statusTracker().getJobIdsForGroup(group))
+
+
 def _as_arrow(table: DataFrame | pa.Table) -> pa.Table:
     return table if isinstance(table, pa.Table) else table.toArrow()
 

@@ -1,6 +1,6 @@
 import pytest
 
-from tests.compare import plan_of
+from tests.compare import count_jobs, plan_of
 from tripflow.frames.lookups import BROADCAST_SETTING, as_lookup
 
 
@@ -24,6 +24,10 @@ def test_ten_rows_are_broadcast_only_if_their_bytes_are_few(spark, value, is_bro
     assert ("BroadcastHashJoin" in plan_of(spark.range(20).join(lookup, "id"))) == is_broadcast
 
 
+def test_a_lookup_is_measured_by_the_job_that_stores_it(spark):
+    assert count_jobs(spark, lambda: as_lookup(spark.range(10))) == 1
+
+
 def test_a_hot_key_is_split_when_the_lookup_is_too_large_to_broadcast(spark, settings):
     settings(
         {

@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import plan_of
 from tripflow.models.serving import TARGETS
@@ -37,6 +38,11 @@ def test_each_task_keeps_only_its_own_latest_runs_before_the_shuffle(spark, samp
     assert re.search(r"Exchange .*\n.*WindowGroupLimit .*Partial", plan)
 
 
+def test_the_pairs_of_zones_are_made_by_many_tasks(spark, sample_dir):
+    tasks = QUERIES["destination_candidates"](spark, sample_dir).select(F.spark_partition_id())
+    assert tasks.distinct().count() > min(spark.sparkContext.defaultParallelism, 100) / 2
+
+
 @pytest.mark.parametrize(
     ("name", "n_scored_tables"),
     [

@@ -1,6 +1,6 @@
 """Preparing a derived table to be joined to a much larger one."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
@@ -14,7 +14,7 @@ _SLOT_BYTES = 8
 
 
 def as_lookup(frame: DataFrame) -> DataFrame:
-    """Compute a table once, measure it, and mark it for broadcast only if it is small.
+    """Store and measure a table in one pass, and mark it for broadcast only if it is small.
 
     Spark knows the size of a stored table such as the zone list, but guesses that an aggregate of
     all trips is about as large as the trips. It would shuffle the large side of the join before
@@ -24,15 +24,26 @@ def as_lookup(frame: DataFrame) -> DataFrame:
     from the aggregate that made it, it gets an exchange of its own, which is what adaptive
     execution needs to split the hot keys of the other side.
     """
-    return broadcast_if_small(materialize(frame))
+    measured = Observation()
+    stored = materialize(frame.observe(measured, total_bytes(frame).alias("size")))
+    return hinted_by_size(stored, measured.get["size"])
 
 
 def broadcast_if_small(stored: DataFrame) -> DataFrame:
     """Measure a table that is cheap to read again, and mark it for broadcast if it is small."""
-    row_bytes = " + ".join(_bytes_of(f"`{field.name}`", field.dataType) for field in stored.schema)
-    size = stored.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
-    limit = int(stored.sparkSession.conf.get(BROADCAST_SETTING, str(MAX_BROADCAST_BYTES)))
-    return F.broadcast(stored) if size <= limit else stored
+    return hinted_by_size(stored, stored.select(total_bytes(stored)).first()[0])
+
+
+def hinted_by_size(frame: DataFrame, size: int) -> DataFrame:
+    """A frame whose ``total_bytes`` are known, marked for broadcast if they are few enough."""
+    limit = int(frame.sparkSession.conf.get(BROADCAST_SETTING, str(MAX_BROADCAST_BYTES)))
+    return F.broadcast(frame) if size <= limit else frame
+
+
+def total_bytes(frame: DataFrame) -> Column:
+    """An aggregate for the memory that a frame's rows take."""
+    row_bytes = " + ".join(_bytes_of(f"`{field.name}`", field.dataType) for field in frame.schema)
+    return F.expr(f"coalesce(sum({row_bytes}), 0)")
 
 
 def _bytes_of(value: str, kind: DataType) -> str:

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripflow.frames.lookups import as_lookup
+from tripflow.frames.lookups import as_lookup, hinted_by_size, total_bytes
 from tripflow.frames.reshape import as_rows, named
 from tripflow.functions.labels import ALL_BOROUGHS, fare_label, zone_label
 from tripflow.functions.numeric import round_mean, to_cents
@@ -42,15 +42,19 @@ def candidate_routes(
 
     This pairs each zone with all others, so its size is the square of the zone list's, whatever the
     number of trips or requests. Destinations are hashed into blocks, which keeps menus short
-    however long the list is.
+    however long the list is. Origins are dealt to all cores first, and each task makes their
+    routes.
     """
-    n_blocks = max(1, math.ceil(zones.count() / zones_per_block))
-    origins = zones.selectExpr(
-        "locationid AS pulocationid", f"explode(sequence(0, {n_blocks - 1})) AS block"
+    n_zones, size = zones.select(F.count("*"), total_bytes(zones)).first()
+    n_blocks = max(1, math.ceil(n_zones / zones_per_block))
+    origins = (
+        zones.selectExpr("locationid AS pulocationid")
+        .repartition(zones.sparkSession.sparkContext.defaultParallelism, "pulocationid")
+        .selectExpr("pulocationid", f"explode(sequence(0, {n_blocks - 1})) AS block")
     )
     blocked = _as_destinations(zones).withColumn("block", F.pmod(F.hash("dolocationid"), n_blocks))
-    routes = origins.join(blocked, "block").where("pulocationid != dolocationid")
-    return with_route_distance(routes, distances)
+    routes = origins.join(hinted_by_size(blocked, size), "block")
+    return with_route_distance(routes.where("pulocationid != dolocationid"), distances)
 
 
 def rank_for_requests(
