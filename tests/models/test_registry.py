@@ -3,9 +3,8 @@ import pytest
 from tests.builders import arrow_table, data_files, data_folder, frame, tree_nodes, version
 from tests.compare import assert_rows, assert_same, rows_of
 from tripflow.errors import ModelError
-from tripflow.models import registry as registry_module
 from tripflow.models.promotion import highest_version, newest_unstaged
-from tripflow.models.registry import ModelRegistry, NewVersion
+from tripflow.models.registry import NODES_SETTING, ModelRegistry, NewVersion
 from tripflow.models.serving import DURATION, FARE
 from tripflow.schemas import MODEL_VERSIONS, TREE_NODES
 
@@ -86,7 +85,16 @@ def test_a_model_that_cannot_be_served_is_an_error(spark, tmp_path):
         registry.load_pipeline(FARE.model_name)
 
 
-def test_a_model_too_large_to_ship_is_refused_rather_than_cut(spark, odd_dir, monkeypatch):
-    monkeypatch.setattr(registry_module, "MAX_NODES_PER_MODEL", 10)
-    with pytest.raises(ModelError, match="too large"):
-        ModelRegistry(spark, odd_dir).load(FARE)
+def test_the_node_limit_holds_for_each_model_when_it_is_registered_or_loaded(
+    spark, tmp_path, settings
+):
+    registry = ModelRegistry(spark, str(tmp_path))
+    registry.register([new_version(FARE.model_name, 11), new_version(DURATION.model_name, 1)])
+    settings({NODES_SETTING: "10"})
+    for targets in ([FARE], [DURATION, FARE]):
+        with pytest.raises(ModelError, match="xgb_fare is too large"):
+            registry.load(*targets, stage="None")
+    assert registry.load(DURATION, stage="None")[0].version == 1
+    with pytest.raises(ModelError, match="xgb_duration is too large"):
+        registry.register([new_version(DURATION.model_name, 11)])
+    assert registry.register([new_version(DURATION.model_name, 10)]) == [2]

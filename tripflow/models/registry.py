@@ -22,7 +22,8 @@ from tripflow.sources.storage import child, is_complete, list_names
 from tripflow.sources.tables import read_if_present, table_path
 from tripflow.tracking.run_log import utc_now
 
-# A model is shipped whole with every task. This admits 500 full trees of depth 7.
+# A model is shipped whole with every task. The default admits 500 full trees of depth 7.
+NODES_SETTING = "spark.tripflow.maxModelNodes"
 MAX_NODES_PER_MODEL = 130_000
 
 SNAPSHOT = {
@@ -84,24 +85,24 @@ class ModelRegistry:
 
     def load_versions(self, wanted: Sequence[tuple[Target, int]]) -> list[Model]:
         """The given versions, read in one job."""
-        is_wanted = [
-            (F.col("model_name") == target.model_name) & (F.col("model_version") == version)
-            for target, version in wanted
-        ]
-        allowed = MAX_NODES_PER_MODEL * len(wanted)
-        found = self.nodes().where(reduce(operator.or_, is_wanted)).limit(allowed + 1).toArrow()
-        if found.num_rows > allowed:
-            raise ModelError(f"models of over {MAX_NODES_PER_MODEL} nodes are too large to serve")
-        models = []
-        for target, version in wanted:
-            name = target.model_name
-            nodes = found.filter(
-                (pc.field("model_name") == name) & (pc.field("model_version") == version)
-            )
+        keys = [(target.model_name, version) for target, version in wanted]
+        is_wanted = ((F.col("model_name") == n) & (F.col("model_version") == v) for n, v in keys)
+        # If this many rows are reached, one of the models is too large, and is refused below.
+        most = self._max_nodes() * len(wanted) + 1
+        found = self.nodes().where(reduce(operator.or_, is_wanted)).limit(most).toArrow()
+        trees = {
+            (n, v): found.filter((pc.field("model_name") == n) & (pc.field("model_version") == v))
+            for n, v in keys
+        }
+        for (name, _), nodes in trees.items():
+            self._require_servable_size(name, nodes)
+        for (name, version), nodes in trees.items():
             if nodes.num_rows == 0:
                 raise ModelError(f"version {version} of {name} has no trees in {self.folder}")
-            models.append(Model(target, nodes.drop_columns(_VERSION), version))
-        return models
+        return [
+            Model(target, trees[key].drop_columns(_VERSION), version)
+            for (target, version), key in zip(wanted, keys)
+        ]
 
     def load_pipeline(self, model_name: str, stage: str = PRODUCTION) -> PipelineModel:
         """The Spark ML pipeline, scaling included, of a model's highest version in the stage."""
@@ -115,8 +116,11 @@ class ModelRegistry:
         """Save each model as the next version of its name, without a stage; returns the numbers.
 
         The versions are listed only once their files are complete. After a failure, the next
-        attempt takes the same numbers, and its files take the place of what was left.
+        attempt takes the same numbers, and its files take the place of what was left. A model that
+        is too large to be served is refused.
         """
+        for model in models:
+            self._require_servable_size(model.model_name, model.nodes)
         versions = self.versions()
         highest = _highest(versions, [model.model_name for model in models])
         rows, saves, trees = [], [], []
@@ -150,6 +154,13 @@ class ModelRegistry:
         copy.publish(self.versions())
         return copy
 
+    def _max_nodes(self) -> int:
+        return int(self.spark.conf.get(NODES_SETTING, str(MAX_NODES_PER_MODEL)))
+
+    def _require_servable_size(self, name: str, nodes: pa.Table) -> None:
+        if nodes.num_rows > (most := self._max_nodes()):
+            raise ModelError(f"{name} is too large to serve: {NODES_SETTING} allows {most} nodes")
+
     def _versions_in(self, stage: str, names: Sequence[str]) -> dict[str, int]:
         numbers = _highest(self.versions().where(F.col("stage") == stage), names)
         if missing := [name for name in names if name not in numbers]:
