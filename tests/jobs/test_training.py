@@ -3,12 +3,17 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from tests.builders import trips
 from tests.compare import assert_same, rows_of, run_sql
+from tests.odd_tables import ordinary_trips
+from tripflow.errors import MissingInputError, TrainingError
+from tripflow.jobs import training as training_job
 from tripflow.jobs.gold import write_gold
 from tripflow.jobs.training import train_models
 from tripflow.models.registry import ModelRegistry
-from tripflow.models.serving import TARGETS
+from tripflow.models.serving import DURATION, FARE, TARGETS
 from tripflow.models.training import Boosting, with_prediction
+from tripflow.operators.features import split_for_training, training_table
 from tripflow.plans import inputs, training
 from tripflow.plans.training_sql import REQUEST_FARE_HISTORY
 from tripflow.sources.lake import Lake
@@ -72,6 +77,49 @@ def test_a_failed_promotion_is_reported_and_keeps_the_new_versions(
     assert "could not be promoted" in caplog.text
 
 
+@pytest.mark.parametrize(("failing", "side_by_side"), [(DURATION, False), (FARE, True)])
+def test_one_model_reaches_production_although_the_other_fails(spark, lake, failing, side_by_side):
+    rows = training_table(trips(spark, ordinary_trips(200, seed=1)))
+    blanked = rows.withColumn(failing.label, F.expr("double(NULL)"))
+    blanked.write.parquet(f"{lake.gold_dir}/features")
+    folders = lake.gold_dir, lake.registry_dir, lake.log_dir
+    with pytest.raises(TrainingError) as raised:
+        train_models(spark, *folders, boosting=Boosting(trees=1), side_by_side=side_by_side)
+    assert isinstance(raised.value.causes.pop(failing.model_name), MissingInputError)
+    assert not raised.value.causes
+
+    (sound,) = (target.model_name for target in TARGETS if target is not failing)
+    versions, log = ModelRegistry(spark, lake.registry_dir).versions(), RunLog(spark, lake.log_dir)
+    assert rows_of(versions, "model_name", "stage") == [(sound, "Production")]
+    assert dict(rows_of(log.runs(), "run_name", "status")) == {
+        "taxi_model_training": "FAILED",
+        f"train_{failing.model_name}": "FAILED",
+        f"train_{sound}": "FINISHED",
+    }
+    failed = log.runs().where(F.col("run_name") == f"train_{failing.model_name}")
+    params = dict(rows_of(log.params().join(failed, "run_id"), "param_key", "param_value"))
+    assert (params["label"], params["gbt_partitions"]) == (failing.label, "8")
+    assert log.metrics().join(failed, "run_id").isEmpty()
+
+
+def test_the_features_are_read_three_times(spark, lake, monkeypatch):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    def counted_split(stored, seed):
+        split = split_for_training(stored, seed=seed)
+        return split.mapInArrow(counting, split.schema)
+
+    monkeypatch.setattr(training_job, "split_for_training", counted_split)
+    write_gold(trips(spark, ordinary_trips(200, seed=1)), lake.gold_dir, "features")
+    train_models(spark, lake.gold_dir, lake.registry_dir, lake.log_dir, boosting=Boosting(trees=1))
+    assert rows_read.value == 3 * 200
+
+
 def test_a_retrained_model_quotes_the_same_after_saving_and_loading(spark, odd_dir):
     quotes = training.retrain_and_quote(spark, odd_dir, Boosting(trees=2)).toArrow()
     assert quotes["fare"] == quotes["fare_before_save"] and min(quotes["fare"].to_pylist()) >= 3

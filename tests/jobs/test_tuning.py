@@ -1,6 +1,7 @@
 from itertools import pairwise
 
 import pytest
+from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
 from tests.builders import trips
@@ -17,7 +18,7 @@ from tripflow.operators.features import training_table
 from tripflow.plans.training import boost_until_converged, tune_duration_model
 from tripflow.tracking.run_log import RunLog
 
-STUMPS = Boosting(depth=1, step=0.5)
+STUMPS = Boosting(depth=1, step=0.5, partitions=1)
 
 
 @pytest.fixture(scope="module")
@@ -43,12 +44,15 @@ def test_the_depth_with_the_lowest_error_is_marked_and_saved(spark, rows, lake):
     assert rows_of(depths, "param_value") == [("1",), ("4",)]
 
 
-def test_growth_goes_past_a_budget_and_ends_at_the_first_stall(rows, lake):
+def test_growth_ends_at_the_first_stall_and_fits_no_tree_twice(rows, lake, monkeypatch):
+    fit, fitted = GBTRegressor.fit, []
+    monkeypatch.setattr(GBTRegressor, "fit", lambda *args: fitted.append(args[0]) or fit(*args))
     noise = F.pmod(F.xxhash64("trip_distance", "hour"), F.lit(800)) / 100
     noisy = rows.withColumn("duration_min", F.col("duration_min") + noise)
     folders = lake.registry_dir, lake.log_dir
-    curve = grow_until_converged(noisy, *folders, budgets=(10, 60), boosting=STUMPS).collect()
+    curve = grow_until_converged(noisy, *folders, boosting=STUMPS).collect()
 
+    assert sum(regressor.getMaxIter() for regressor in fitted) == curve[-1].n_trees
     assert [row.n_trees for row in curve] == list(range(0, 10 * len(curve), 10))
     stalled = [b.validation_rmse > 0.995 * a.validation_rmse for a, b in pairwise(curve)]
     assert len(stalled) > 1 and stalled[-1] and not any(stalled[:-1])
@@ -61,7 +65,7 @@ def test_growth_goes_past_a_budget_and_ends_at_the_first_stall(rows, lake):
 def test_the_mean_is_saved_when_trees_only_do_harm(rows, lake):
     turned = F.expr("if(month = '2024-03', 33 - duration_min, duration_min)")
     shifted, folders = rows.withColumn("duration_min", turned), (lake.registry_dir, lake.log_dir)
-    curve = grow_until_converged(shifted, *folders, budgets=(10,), boosting=STUMPS).collect()
+    curve = grow_until_converged(shifted, *folders, max_trees=10, boosting=STUMPS).collect()
     assert [(row.n_trees, row.is_best) for row in curve] == [(0, True), (10, False)]
     assert saved_model_and_its_rmse(lake, shifted)[1] == pytest.approx(curve[0].validation_rmse)
 

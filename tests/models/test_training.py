@@ -1,24 +1,44 @@
 """Fitting, exporting and trial fits. These use few trees, since they test mechanics."""
 
+import json
 import math
+import subprocess
+import sys
+from pathlib import Path
 
+import pyarrow as pa
 import pytest
+from pyspark.ml import Pipeline
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
 from tests.builders import trip, trips
-from tests.compare import assert_rows, assert_same
+from tests.compare import assert_rows, assert_same, values_of
 from tests.odd_tables import ordinary_trips
 from tripflow.errors import MissingInputError
-from tripflow.models.export import export_nodes, first_trees
+from tripflow.models.export import as_tree, export_nodes, first_trees
 from tripflow.models.serving import FARE, Model
 from tripflow.models.training import Boosting, TrainingSet, with_prediction
 from tripflow.models.validation import predict_newest_month, rank_features
-from tripflow.operators.features import training_table
+from tripflow.operators.features import fit_scale, training_table
 from tripflow.plans import inputs, training
 from tripflow.schemas import FEATURES, GOLD_FEATURES
 
 QUICK = Boosting(trees=3)
 
+FIT_ON_ONE_CORE = """
+import sys
+from pyspark.sql import SparkSession
+from tripflow.models.training import Boosting, TrainingSet, with_prediction
+
+settings = {"spark.ui.enabled": False, "spark.sql.shuffle.partitions": 3}
+spark = SparkSession.builder.master("local[1]").config(map=settings).getOrCreate()
+rows = spark.read.parquet(sys.argv[1])
+scored = with_prediction(rows, TrainingSet(rows).fit("fare_amount", Boosting(trees=3)), "fare")
+print(sorted(row.fare for row in scored.collect()))
+"""
+
 
 def mean_error(rows, prediction: str, label: str) -> float:
     return rows.agg(F.avg(F.abs(F.expr(prediction) - F.col(label)))).first()[0]
@@ -38,7 +58,7 @@ def fitted(rows):
 
 def test_merged_rows_still_weigh_as_much_as_all_trips(rows):
     training_set = TrainingSet(rows)
-    n_merged, weight = training_set.merged.selectExpr("count(*)", "sum(weight)").first()
+    n_merged, weight = training_set.merged.selectExpr("count(*)", "sum(fare_amount_weight)").first()
     assert n_merged <= 1501 and weight == training_set.n_rows == 2000
     mean_fare = rows.agg(F.avg(FARE.label)).first()[0]
     assert training_set.label_means[FARE.label] == pytest.approx(mean_fare)
@@ -49,6 +69,55 @@ def test_a_fit_does_not_depend_on_the_layout_of_its_rows(rows, fitted):
     assert_same(with_prediction(rows, again, "fare"), with_prediction(rows, fitted, "fare"))
 
 
+def test_a_fit_does_not_depend_on_the_number_of_cores(rows, fitted, tmp_path):
+    rows.write.parquet(path := str(tmp_path / "rows"))
+    command, root = [sys.executable, "-c", FIT_ON_ONE_CORE, path], Path(__file__).parents[2]
+    printed = subprocess.run(command, cwd=root, capture_output=True, check=True, timeout=300).stdout
+    here = sorted(values_of(with_prediction(rows, fitted, "fare"), "fare"))
+    assert json.loads(printed.splitlines()[-1]) == pytest.approx(here, abs=1e-9)
+
+
+def test_the_saved_scale_is_that_of_the_plain_training_rows(rows, fitted):
+    scaler = fitted.stages[1]
+    assert_rows(fit_scale(rows), list(zip(FEATURES, scaler.mean.tolist(), scaler.std.tolist())))
+
+
+def test_with_a_hot_route_merged_rows_fit_as_well_as_single_trips(spark):
+    def noisy_trips(seed: int):
+        draws = spark.range(30_000, numPartitions=2).selectExpr(
+            *(f"int(rand({seed + n}) * 7) AS {name}" for n, name in enumerate(FEATURES)),
+            f"rand({seed + 8}) * 15 AS miles",
+            f"randn({seed + 9}) * 2 AS noise",
+            "id % 3 = 0 AS is_hot",
+        )
+        usual = {name: F.expr(f"if(is_hot, 1, {name})") for name in FEATURES}
+        placed = draws.withColumns({**usual, "trip_distance": F.expr("if(is_hot, 12.5, miles)")})
+        fare = F.expr("if(is_hot, 70, 3 + 2.5 * trip_distance + hour) + noise")
+        return placed.select(*FEATURES, fare.alias(FARE.label), fare.alias("duration_min"))
+
+    seen, unseen, boosting = noisy_trips(0), noisy_trips(100), Boosting(trees=10)
+    training_set = TrainingSet(seen)
+    assert training_set.merged.agg(F.max("fare_amount_weight")).first()[0] < 10_000 / 12
+    assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
+    plain = Pipeline(
+        stages=[assembler, GBTRegressor(labelCol=FARE.label, **boosting.spark_params())]
+    )
+    merged_error, plain_error = (
+        mean_error(with_prediction(unseen, pipeline, "fare"), "fare", FARE.label)
+        for pipeline in (training_set.fit(FARE.label, boosting), plain.fit(seen))
+    )
+    assert merged_error < 1.05 * plain_error
+
+
+def test_trees_grown_one_at_a_time_add_up_to_a_single_fit(spark, rows):
+    training_set, boosting = TrainingSet(rows), Boosting(trees=7, depth=2, subsample=1.0)
+    grown = enumerate(training_set.grow(FARE.label, boosting))
+    trees = [as_tree(export_nodes(spark, tree), number, weight) for number, (tree, weight) in grown]
+    whole = with_prediction(rows, training_set.fit(FARE.label, boosting), "whole")
+    both = whole.withColumn("grown", Model(FARE, pa.concat_tables(trees)).output())
+    assert mean_error(both, "whole", "grown") < 1e-9
+
+
 def test_a_fit_predicts_unseen_trips_far_better_than_the_mean(spark, fitted):
     unseen = training_table(trips(spark, ordinary_trips(300, seed=9)))
     scored = with_prediction(unseen, fitted, "predicted")

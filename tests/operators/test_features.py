@@ -1,6 +1,7 @@
 import math
 from datetime import datetime
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -50,11 +51,20 @@ def test_the_split_ignores_layout_and_keeps_copies_together(rows_with_many_copie
     assert split.distinct().count() == rows.distinct().count()
 
 
-def test_a_mass_of_copies_cannot_upset_the_share_of_training_rows(rows_with_many_copies):
-    split = features.split_for_training(rows_with_many_copies)
+def test_a_mass_of_copies_is_split_at_the_share_and_alike_in_every_scan(
+    spark, rows_with_many_copies, tmp_path, settings
+):
+    path = str(tmp_path / "features.parquet")
+    pq.write_table(rows_with_many_copies.toArrow(), path, row_group_size=500)
+    split = features.split_for_training(spark.read.parquet(path))
     assert is_near_the_training_share(split.toArrow().to_pandas().split_name == "train")
-    sides = split.where(features.is_training_row()), split.where(~features.is_training_row())
-    assert_same(sides[0].union(sides[1]).drop("split_name"), rows_with_many_copies)
+    train = split.where(features.is_training_row()).toArrow()
+
+    settings({"spark.sql.files.maxPartitionBytes": "10k"})
+    in_many_tasks = features.split_for_training(spark.read.parquet(path))
+    assert in_many_tasks.select(F.spark_partition_id()).distinct().count() > 3
+    assert_same(in_many_tasks.where(features.is_training_row()), train)
+    assert_same(in_many_tasks.drop("split_name"), rows_with_many_copies)
 
 
 def test_a_scale_applies_to_later_rows_and_leaves_a_constant_at_zero(spark):

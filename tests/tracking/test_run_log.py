@@ -5,24 +5,39 @@ from tests.compare import assert_rows, rows_of
 from tripflow.tracking.run_log import RunLog
 
 
-def test_a_run_is_stored_with_its_children_when_it_ends(spark, tmp_path):
-    log = RunLog(spark, str(tmp_path))
-    with log.start_run("site", "whole") as run:
-        part = run.start_child("part")
+def test_a_run_is_there_while_it_runs_and_once_after_it_ends(spark, tmp_path):
+    seen = []
+    log = RunLog(spark, str(tmp_path), on_start=lambda run: seen.append(log.status_of(run.run_id)))
+    with log.start_run("site", "whole", {"months": "all", "target": "silver"}) as run:
+        assert_rows(log.runs().select("status", "end_time"), [("RUNNING", None)])
+        assert rows_of(log.params(), "param_value") == [("all",), ("silver",)]
         run.log_params({"months": ["2024-01"]})
         run.log_metric_table(columns(spark, metric_key=["rows"], metric_value=[7]))
-        part.log_metrics({"rmse": 1.5, "r2": None}, step=3)
-        assert log.runs().isEmpty()
-
-    assert_rows(
-        log.runs().selectExpr("run_id", "parent_run_id", "status", "start_time <= end_time"),
-        [(run.run_id, None, "FINISHED", True), (part.run_id, run.run_id, "FINISHED", True)],
-    )
-    assert_rows(log.params(), [(run.run_id, "months", "['2024-01']")])
-    metrics = [(run.run_id, "rows", 7.0, 0), (part.run_id, "rmse", 1.5, 3)]
+        run.log_metrics({"rmse": 1.5, "r2": None}, step=3)
+
+    assert seen == ["RUNNING"]
+    assert_rows(log.runs().selectExpr("status", "start_time <= end_time"), [("FINISHED", True)])
+    assert_rows(log.params().drop("run_id"), [("months", "['2024-01']"), ("target", "silver")])
+    metrics = [(run.run_id, "rows", 7.0, 0), (run.run_id, "rmse", 1.5, 3)]
     assert_rows(log.metrics().drop("logged_at"), metrics)
 
 
+def test_children_have_their_own_outcome_and_end(spark, tmp_path):
+    log = RunLog(spark, str(tmp_path))
+    with pytest.raises(OSError), log.start_run("site", "whole") as run:
+        with run.start_child("first"):
+            pass
+        with run.start_child("second"):
+            raise OSError
+    runs = log.runs().orderBy("end_time").collect()
+    assert [(row.run_name, row.status, row.parent_run_id) for row in runs] == [
+        ("first", "FINISHED", run.run_id),
+        ("second", "FAILED", run.run_id),
+        ("whole", "FAILED", None),
+    ]
+    assert len({row.end_time for row in runs}) == 3
+
+
 @pytest.mark.parametrize(("error", "status"), [(OSError, "FAILED"), (KeyboardInterrupt, "KILLED")])
 def test_a_run_that_breaks_off_is_stored_and_its_error_passed_on(spark, tmp_path, error, status):
     log = RunLog(spark, str(tmp_path))

@@ -17,5 +17,17 @@ class ModelError(TripflowError):
     """A model is not registered, or what is stored for it cannot be served."""
 
 
+class TrainingError(TripflowError):
+    """Some models of a training failed. ``causes`` has their errors by name; the others stand."""
+
+    def __init__(self, causes: dict[str, Exception]):
+        super().__init__("; ".join(f"{name} failed: {cause}" for name, cause in causes.items()))
+        self.causes = causes
+
+
+class TableInUseError(TripflowError):
+    """A table is kept by another stream or job, whose rows a write would lose or hide."""
+
+
 class CheckFailedError(TripflowError):
     """What a job stored does not pass its own check."""

@@ -2,11 +2,14 @@
 
 import logging
 from collections.abc import Sequence
+from contextlib import ExitStack
 from functools import partial
+from threading import Lock
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
+from tripflow.errors import TrainingError
 from tripflow.frames.typed import records_table
 from tripflow.jobs.gold import read_gold
 from tripflow.models.export import export_nodes
@@ -14,11 +17,11 @@ from tripflow.models.promotion import PRODUCTION, UNSTAGED, newest_unstaged
 from tripflow.models.registry import ModelRegistry, NewVersion
 from tripflow.models.serving import TARGETS, Target
 from tripflow.models.training import DEFAULT_BOOSTING, Boosting, TrainingSet
-from tripflow.models.trials import Trial, run_trial
+from tripflow.models.trials import Trial, fit_params, run_trial
 from tripflow.operators.features import is_training_row, split_for_training
 from tripflow.runtime import run_concurrently
 from tripflow.sources.storage import child
-from tripflow.tracking.run_log import MODEL_EXPERIMENT, TRAINING_RUN, Run, RunLog
+from tripflow.tracking.run_log import MODEL_EXPERIMENT, TRAINING_RUN, Run, RunLog, StartListener
 
 logger = logging.getLogger(__name__)
 
@@ -44,31 +47,48 @@ def train_models(
     log_dir: str,
     targets: Sequence[Target] = TARGETS,
     boosting: Boosting = DEFAULT_BOOSTING,
+    side_by_side: bool = False,
+    on_start: StartListener | None = None,
 ) -> DataFrame:
     """Train on 80 % of the gold features, test on the rest, and put the models into production.
 
-    The run log gets a parent run and a child per model. If promotion fails, that is logged and the
-    new versions stay registered without a stage. Returns one row of figures per model.
+    The run log gets a parent run and a child per model. Each model has its own outcome: it is
+    registered and promoted as soon as it is tested, and stays so if another one fails, which is
+    then raised as a ``TrainingError``. A failed promotion is only logged, and leaves the new
+    version without a stage. Models are trained in turn, or ``side_by_side`` if the cluster can hold
+    the rows of all their fits at once. Returns one row of figures per model.
+
+    The features are read three times: for their scales and bins, to merge them, and for the test.
     """
-    registry = ModelRegistry(spark, registry_dir)
-    with RunLog(spark, log_dir).start_run(MODEL_EXPERIMENT, TRAINING_RUN) as run:
-        run.log_params({"gold_path": child(gold_dir, "features")})
+    registry, one_writer = ModelRegistry(spark, registry_dir), Lock()
+    log, source = RunLog(spark, log_dir, on_start), {"gold_path": child(gold_dir, "features")}
+    with log.start_run(MODEL_EXPERIMENT, TRAINING_RUN, source) as run, ExitStack() as cleanup:
         split = split_for_training(read_gold(spark, gold_dir, "features"), seed=boosting.seed)
-        training = TrainingSet(split.where(is_training_row()))
-        test = split.where(~is_training_row())
-
-        def train(target: Target) -> tuple[Trial, NewVersion]:
-            part = run.start_child(f"train_{target.model_name}")
-            trial = run_trial(part, training, test, target, boosting)
-            return trial, trial.as_version(spark)
-
-        trials, versions = zip(*run_concurrently(spark, [partial(train, t) for t in targets]))
-        run.log_metrics({"total_rows": training.n_rows + trials[0].n_unseen})
-        numbers = registry.register(versions)
-        stage = _promote_or_report(registry, [target.model_name for target in targets], run)
-
-    results = (_figures(trial, number, stage) for trial, number in zip(trials, numbers))
-    return records_table(spark, results, _TRAINING_RESULT)
+        test = split.where(~is_training_row()).persist()
+        cleanup.callback(test.unpersist)
+        prepare = partial(TrainingSet, split.where(is_training_row()), boosting.partitions)
+        training, n_test = run_concurrently(spark, [prepare, test.count])
+        run.log_metrics({"total_rows": training.n_rows + n_test})
+        results, causes = {}, {}
+
+        def train(target: Target) -> None:
+            name, params = target.model_name, fit_params(target, boosting, training.n_rows)
+            try:
+                with run.start_child(f"train_{name}", params) as part:
+                    trial = run_trial(part, training, test, target, boosting)
+                    version = trial.as_version(spark)
+                    with one_writer:
+                        (number,) = registry.register([version])
+                        stage = _promote_or_report(registry, name, part)
+                results[name] = _figures(trial, number, stage)
+            except Exception as error:
+                causes[name] = error
+
+        at_once = len(targets) if side_by_side else 1
+        run_concurrently(spark, [partial(train, target) for target in targets], at_once)
+        if causes:
+            raise TrainingError(causes) from next(iter(causes.values()))
+    return records_table(spark, (results[t.model_name] for t in targets), _TRAINING_RESULT)
 
 
 def retrain(
@@ -76,7 +96,7 @@ def retrain(
 ) -> PipelineModel:
     """Fit a model with settled settings on all rows, and put it into production."""
     spark = rows.sparkSession
-    pipeline = TrainingSet(rows).fit(target.label, boosting)
+    pipeline = TrainingSet(rows, boosting.partitions).fit(target.label, boosting)
     version = NewVersion(target.model_name, None, export_nodes(spark, pipeline), pipeline)
     registry = ModelRegistry(spark, registry_dir)
     registry.register([version])
@@ -84,12 +104,12 @@ def retrain(
     return pipeline
 
 
-def _promote_or_report(registry: ModelRegistry, names: Sequence[str], run: Run) -> str:
-    """Promote the new versions and return their stage. A failure must not cost the training."""
+def _promote_or_report(registry: ModelRegistry, name: str, run: Run) -> str:
+    """Promote the new version and return its stage. A failure must not cost the training."""
     try:
-        registry.promote(newest_unstaged, names)
+        registry.promote(newest_unstaged, [name])
     except Exception as error:
-        logger.exception("%s stay registered but could not be promoted", " and ".join(names))
+        logger.exception("%s stays registered but could not be promoted", name)
         run.log_params({"promotion_error": repr(error)})
         return UNSTAGED
     return PRODUCTION

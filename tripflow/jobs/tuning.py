@@ -7,13 +7,16 @@ that it can be compared with the Production version before anyone promotes it.
 from collections.abc import Sequence
 from dataclasses import replace
 from functools import partial
+from itertools import islice
 
+import pyarrow as pa
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.frames.typed import literal_table, records_table
 from tripflow.models.evaluation import error_after_each_tree, error_metrics
-from tripflow.models.export import export_nodes, first_trees
+from tripflow.models.export import as_tree, export_nodes, first_trees
 from tripflow.models.registry import ModelRegistry, NewVersion
 from tripflow.models.serving import DURATION, Model, Target
 from tripflow.models.training import DEFAULT_BOOSTING, Boosting, TrainingSet, split_off_newest_month
@@ -26,8 +29,7 @@ DEPTHS = (3, 5, 7)
 # Boosting has converged once this many more trees leave over this share of the validation rmse.
 TREES_PER_CHECK = 10
 CONVERGED_ABOVE = 0.995
-# Spark ML cannot resume a fit, so one that has not converged is repeated with the next budget.
-TREE_BUDGETS = (40, 80, 160, 300)
+MAX_TREES = 300
 
 _TUNING_RESULT = {
     "max_depth": "int",
@@ -61,11 +63,13 @@ def tune_depth(
     spark = rows.sparkSession
     with RunLog(spark, log_dir).start_run(MODEL_EXPERIMENT, f"tune_{target.model_name}") as run:
         earlier, newest = split_off_newest_month(rows)
-        training = TrainingSet(earlier)
+        training = TrainingSet(earlier, boosting.partitions)
 
         def attempt(depth: int) -> Trial:
-            part = run.start_child(f"depth_{depth}")
-            return run_trial(part, training, newest, target, replace(boosting, depth=depth))
+            candidate = replace(boosting, depth=depth)
+            params = fit_params(target, candidate, training.n_rows)
+            with run.start_child(f"depth_{depth}", params) as part:
+                return run_trial(part, training, newest, target, candidate)
 
         trials = run_concurrently(spark, [partial(attempt, depth) for depth in depths])
         best = min(trials, key=lambda trial: (trial.errors["rmse"], trial.boosting.depth))
@@ -90,26 +94,35 @@ def grow_until_converged(
     registry_dir: str,
     log_dir: str,
     target: Target = DURATION,
-    budgets: Sequence[int] = TREE_BUDGETS,
+    max_trees: int = MAX_TREES,
     boosting: Boosting = DEFAULT_BOOSTING,
 ) -> DataFrame:
     """Add trees until the error stops falling, and return the errors at 0, 10, 20 ... trees.
 
-    0 trees predict the training mean. The seed is fixed, so a longer fit starts like a shorter one.
+    0 trees predict the training mean. No tree is fitted twice, and none beyond the last check.
     """
+    if max_trees < TREES_PER_CHECK:
+        raise ValueError(f"the error is first checked after {TREES_PER_CHECK} trees")
     spark = rows.sparkSession
     with RunLog(spark, log_dir).start_run(MODEL_EXPERIMENT, f"grow_{target.model_name}") as run:
         earlier, newest = split_off_newest_month(rows)
-        training = TrainingSet(earlier)
+        training = TrainingSet(earlier, boosting.partitions)
         mean = training.label_means[target.label]
-        for budget in budgets:
-            nodes = export_nodes(spark, training.fit(target.label, replace(boosting, trees=budget)))
-            model = Model(target, nodes)
-            validation = _rmse_at_each_check(newest, model, mean)
-            if (last := _converged_at(validation)) is not None:
-                validation = {n: rmse for n, rmse in validation.items() if n <= last}
+        growth = enumerate(training.grow(target.label, replace(boosting, trees=max_trees)))
+
+        def export(number: int, tree: tuple[PipelineModel, float]) -> pa.Table:
+            return as_tree(export_nodes(spark, tree[0]), number, weight=tree[1])
+
+        trees = []
+        for _ in range(max_trees // TREES_PER_CHECK):
+            # Each tree is exported while the next one is being fitted.
+            exports = (partial(export, *tree) for tree in islice(growth, TREES_PER_CHECK))
+            trees += run_concurrently(spark, exports)
+            nodes = pa.concat_tables(trees)
+            validation = _rmse_at_each_check(newest, Model(target, nodes), mean)
+            if validation[len(trees)] > CONVERGED_ABOVE * validation[len(trees) - TREES_PER_CHECK]:
                 break
-        fitted = _rmse_at_each_check(earlier, model, mean)
+        fitted = _rmse_at_each_check(earlier, Model(target, nodes), mean)
 
         best = min(validation, key=lambda n: (validation[n], n))
         for n, rmse in validation.items():
@@ -129,8 +142,3 @@ def _rmse_at_each_check(rows: DataFrame, model: Model, mean: float) -> dict[int,
     curve = error_after_each_tree(rows, [model]).where(F.col("n_trees").isin(checks))
     points = rows.selectExpr("0", rmse_of_mean).union(curve.select("n_trees", "rmse"))
     return dict(sorted(points.collect()))
-
-
-def _converged_at(rmse: dict[int, float]) -> int | None:
-    stalled = (n for n in rmse if n > 0 and rmse[n] > CONVERGED_ABOVE * rmse[n - TREES_PER_CHECK])
-    return next(stalled, None)

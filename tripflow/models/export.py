@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tripflow.frames.reshape import named
 from tripflow.runtime import scratch_dir
-from tripflow.schemas import FEATURES, TREE_NODES
+from tripflow.schemas import TREE_NODES
 from tripflow.sources.storage import child
 
 _BISECTIONS = 200
@@ -41,20 +41,19 @@ def export_nodes(spark: SparkSession, pipeline: PipelineModel) -> pa.Table:
     Every row reaches the same leaves as in the pipeline. The table's size follows from the number
     and depth of the trees, not from the data.
     """
-    binning, _, scaler, regressor = pipeline.stages
+    _, scaler, regressor = pipeline.stages
     nodes = saved_nodes(spark, regressor).select(*TREE_NODES).toArrow()
     feature_no, thresholds = nodes["feature_no"].to_numpy(), nodes["threshold"].to_numpy().copy()
-    bin_edges = dict(zip(binning.getInputCols(), map(np.array, binning.getSplitsArray())))
-    for no, (name, mean, stddev) in enumerate(zip(FEATURES, scaler.mean, scaler.std)):
-        splits = feature_no == no
-        if not splits.any():
-            continue
-        cuts = _unscale(thresholds[splits], mean, stddev)
-        if name in bin_edges:
-            # A bin ends just below the edge at which the next one starts.
-            cuts = np.nextafter(bin_edges[name][cuts.astype(int) + 1], -np.inf)
-        thresholds[splits] = cuts
-    return nodes.set_column(nodes.column_names.index("threshold"), "threshold", [thresholds])
+    splits = feature_no >= 0
+    means, stddevs = (each.toArray()[feature_no[splits]] for each in (scaler.mean, scaler.std))
+    thresholds[splits] = _unscale(thresholds[splits], means, stddevs)
+    return _with_column(nodes, "threshold", thresholds)
+
+
+def as_tree(nodes: pa.Table, tree_no: int, weight: float) -> pa.Table:
+    """The nodes of a model of one tree, as a numbered and weighted tree of a larger model."""
+    numbered = _with_column(nodes, "tree_no", np.full(len(nodes), tree_no, np.int32))
+    return _with_column(numbered, "tree_weight", np.full(len(nodes), weight))
 
 
 def first_trees(nodes: pa.Table, n_trees: int, otherwise: float) -> pa.Table:
@@ -65,7 +64,11 @@ def first_trees(nodes: pa.Table, n_trees: int, otherwise: float) -> pa.Table:
     return pa.Table.from_pylist([dict(leaf, node_value=otherwise, tree_weight=1.0)], nodes.schema)
 
 
-def _unscale(thresholds: np.ndarray, mean: float, stddev: float) -> np.ndarray:
+def _with_column(nodes: pa.Table, name: str, values: np.ndarray) -> pa.Table:
+    return nodes.set_column(nodes.column_names.index(name), name, [values])
+
+
+def _unscale(thresholds: np.ndarray, mean: np.ndarray, stddev: np.ndarray) -> np.ndarray:
     """For each threshold, the greatest number whose scaled value does not exceed it.
 
     Inverting the formula is not enough: a split between ids 3 and 5 lies on id 4, and float error

@@ -1,48 +1,55 @@
 """Fitting gradient-boosted trees with Spark ML."""
 
 import math
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import Bucketizer, StandardScaler, VectorAssembler
-from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import StandardScaler, VectorAssembler
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.errors import MissingInputError
+from tripflow.frames.reshape import named
+from tripflow.frames.typed import literal_table
 from tripflow.operators.features import SEED
 from tripflow.runtime import materialize, run_concurrently
 from tripflow.schemas import FEATURES, LABELS
 
 # The trees tell at most this many ranges of a feature apart.
 MAX_BINS = 32
-# The features that take more values than that, and the columns for their bins.
-BIN_COLUMNS = {name: f"{name}_bin" for name in ("pulocationid", "dolocationid", "trip_distance")}
-# Each of a fit's passes shuffles from every task to every other, so more tasks soon stop paying.
-MIN_ROWS_PER_TASK = 15_000
-MAX_ROWS_PER_TASK = 5_000_000
-MAX_TASKS = 256
+# The features that take more values than that.
+BINNED_FEATURES = ("pulocationid", "dolocationid", "trip_distance")
+# Trips that the trees cannot tell apart are merged into at most this many rows.
+LOTS_PER_CELL = 16
 # Residuals are checkpointed this often. Each task carries the trees since then in its lineage.
 TREES_PER_CHECKPOINT = 5
 
-_INPUTS = [BIN_COLUMNS.get(name, name) for name in FEATURES]
-_WORK_COLUMNS = ("unscaled", "features", *BIN_COLUMNS.values())
+# Labels are added up in whole steps of this size, so that the order of adding plays no part.
+_LABEL_STEP = 2.0**-24
+_WORK_COLUMNS = ("unscaled", "features")
 
 
 @dataclass(frozen=True)
 class Boosting:
-    """Settings of a fit. The loss is always the squared error."""
+    """Settings of a fit. The loss is always the squared error.
+
+    Spark ML subsamples rows by their place in a partition, so the number of ``partitions`` is as
+    much part of a fit as its seed: with the same settings, any cluster gives the same model. It is
+    also the number of tasks in each pass; allow one for every few million trips.
+    """
 
     trees: int = 50
     depth: int = 5
     step: float = 0.1
     subsample: float = 0.8
     seed: int = SEED
+    partitions: int = 8
 
     def spark_params(self) -> dict[str, float]:
-        """The settings under Spark ML's names."""
+        """The settings that Spark ML knows, under its names."""
         return {
             "maxIter": self.trees,
             "maxDepth": self.depth,
@@ -56,52 +63,68 @@ DEFAULT_BOOSTING = Boosting()
 
 
 class TrainingSet:
-    """Training rows, standardised and stored once for any number of fits.
+    """Training rows, read twice and then stored for any number of fits with these ``partitions``.
 
     A fit passes over its rows once per level of every tree, 250 times by default, which no cluster
     can afford on all trips. But trees only ever see which bin each feature falls in, and for the
-    squared error, the rows of one combination of bins act like a single row that has their mean
-    label and their count as its weight. The rows are therefore binned here and merged. Every trip
-    still counts, and the cost of a fit stops growing with the table. Subsampling draws merged rows
-    instead of single trips.
+    squared error, rows in one *cell* of bins act like a single row that has their mean label and
+    their count as its weight. So features are moved to the centres of their bins, and each cell's
+    trips are dealt by hash into a few lots that are merged. Every trip still counts, subsampling
+    still draws a part of a busy cell, and the cost of a fit stops growing with the table.
+
+    Trees split halfway between centres, which is where the bins end. A fitted pipeline therefore
+    needs no binning: it standardises the plain features, by their scale in the plain rows.
     """
 
-    def __init__(self, rows: DataFrame):
-        self._spark = rows.sparkSession
-        self.n_rows, binning = _count_and_find_bins(rows)
-        # Spark ML subsamples rows, and lines them up with their residuals, by position. Placed by
-        # content and stored, they keep it whatever the file layout, and when an executor is lost.
-        placed = _merge_equal(binning.transform(rows)).repartition(self._task_count(), *_INPUTS)
-        self.merged = materialize(placed.sortWithinPartitions(*_INPUTS))
-        means = (f"sum({label} * weight) / sum(weight) AS {label}" for label in LABELS)
+    def __init__(self, rows: DataFrame, partitions: int = DEFAULT_BOOSTING.partitions):
+        self._spark, self._partitions = rows.sparkSession, partitions
+        profiles = _profile_features(rows)
+        self.n_rows = profiles[0].n_rows
+        # Placed by content and stored, rows keep their positions whatever the file layout, and when
+        # an executor is lost.
+        placed = _merge_alike(rows, profiles).repartition(partitions, *FEATURES, "lot")
+        self.merged = materialize(placed.sortWithinPartitions(*FEATURES, "lot"))
+        means = (f"try_divide(sum({y} * {y}_weight), sum({y}_weight)) AS {y}" for y in LABELS)
         self.label_means = self.merged.selectExpr(*means).first().asDict()
-
-        assembler = VectorAssembler(inputCols=_INPUTS, outputCol="unscaled")
-        scaler = StandardScaler(inputCol="unscaled", outputCol="features", withMean=True)
-        scaling = Pipeline(stages=[assembler, scaler]).fit(self.merged)
-        self._preparation = [binning, *scaling.stages]
-        self._vectors = scaling.transform(self.merged)
+        self._scaling = _scaling(self._spark, profiles)
 
     def fit(self, label: str, boosting: Boosting = DEFAULT_BOOSTING) -> PipelineModel:
-        """A pipeline that takes the eight plain features to a prediction of the label."""
-        regressor = GBTRegressor(
-            labelCol=label,
-            weightCol="weight",
-            # Spark ML may add a bin for zero, and would then merge others to make room for it.
-            maxBins=MAX_BINS + 1,
-            checkpointInterval=TREES_PER_CHECKPOINT,
-            **boosting.spark_params(),
-        )
-        return PipelineModel([*self._preparation, regressor.fit(self._vectors)])
+        """A pipeline that takes the eight plain features to a prediction of the label.
+
+        Trips without the label are left out. Fails if that leaves none.
+        """
+        return self._pipeline(_fit_trees(self._examples(label, boosting), boosting))
 
     def fit_all(self, fits: Sequence[tuple[str, Boosting]]) -> list[PipelineModel]:
         """Several fits side by side, since each leaves the cluster idle between its passes."""
         return run_concurrently(self._spark, [partial(self.fit, *fit) for fit in fits])
 
-    def _task_count(self) -> int:
-        cores = self._spark.sparkContext.defaultParallelism
-        worthwhile = min(cores, math.ceil(self.n_rows / MIN_ROWS_PER_TASK))
-        return min(max(worthwhile, math.ceil(self.n_rows / MAX_ROWS_PER_TASK)), MAX_TASKS)
+    def grow(self, label: str, boosting: Boosting) -> Iterator[tuple[PipelineModel, float]]:
+        """The trees of ``fit`` one at a time, with their weights, so that one can stop early.
+
+        Spark ML cannot resume a fit, so every tree is a fit of its own on the stored residuals.
+        """
+        examples = self._examples(label, boosting)
+        for number in range(boosting.trees):
+            tree = _fit_trees(examples, replace(boosting, trees=1, seed=boosting.seed + number))
+            # After the first, trees follow the gradient of the squared error: twice the residual.
+            weight = 2 * boosting.step if number else 1.0
+            yield self._pipeline(tree), weight
+            residual = F.col("label") - weight * F.col("prediction")
+            examples = tree.transform(examples).withColumn("label", residual).drop("prediction")
+            if (number + 1) % TREES_PER_CHECKPOINT == 0:
+                examples = materialize(examples)
+
+    def _examples(self, label: str, boosting: Boosting) -> DataFrame:
+        if boosting.partitions != self._partitions:
+            raise ValueError(f"these rows are laid out for fits in {self._partitions} partitions")
+        if self.label_means[label] is None:
+            raise MissingInputError(f"there are no values of {label} to train on")
+        labelled = self._scaling.transform(self.merged).where(f"{label}_weight > 0")
+        return labelled.selectExpr("features", f"{label} AS label", f"{label}_weight AS weight")
+
+    def _pipeline(self, trees: GBTRegressionModel) -> PipelineModel:
+        return PipelineModel([*self._scaling.stages, trees])
 
 
 def with_prediction(rows: DataFrame, pipeline: PipelineModel, name: str) -> DataFrame:
@@ -115,32 +138,73 @@ def split_off_newest_month(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     return rows.where(F.col("month") < newest), rows.where(F.col("month") == newest)
 
 
-def _count_and_find_bins(rows: DataFrame) -> tuple[int, Bucketizer]:
-    """The number of rows, and a stage that cuts the many-valued features into bins.
-
-    Both come from one pass that counts the rows per zone id and per hundredth of a mile, so the
-    quantiles are taken over some ten thousand counts however many rows there are. A value weighs
-    the square root of its count, so that a hot one does not use up the bins.
-    """
-    values = ", ".join(f"rint(100D * {name}) / 100" for name in BIN_COLUMNS)
-    each_value = rows.selectExpr(f"posexplode(array({values})) AS (feature, value)")
-    counts = each_value.groupBy("feature", "value").count()
-    shares = [step / MAX_BINS for step in range(1, MAX_BINS)]
-    quantiles = F.percentile("value", shares, frequency=F.ceil(F.sqrt("count")))
-    per_feature = sorted(counts.groupBy("feature").agg(F.sum("count"), quantiles).collect())
-    if not per_feature:
-        raise MissingInputError("there are no rows to train on")
-    _, n_rows, edges = zip(*per_feature)
-    binning = Bucketizer(
-        splitsArray=[[-math.inf, *sorted(set(inner)), math.inf] for inner in edges],
-        inputCols=list(BIN_COLUMNS),
-        outputCols=list(BIN_COLUMNS.values()),
+def _fit_trees(examples: DataFrame, boosting: Boosting) -> GBTRegressionModel:
+    regressor = GBTRegressor(
+        weightCol="weight",
+        # Spark ML may add a bin for zero, and would then merge others to make room for it.
+        maxBins=MAX_BINS + 1,
+        checkpointInterval=TREES_PER_CHECKPOINT,
+        **boosting.spark_params(),
     )
-    return n_rows[0], binning
+    return regressor.fit(examples)
+
 
+def _profile_features(rows: DataFrame) -> list[Row]:
+    """For each feature in turn: ``n_rows``, ``mean``, ``stddev`` and the ``centres`` of its bins.
 
-def _merge_equal(binned: DataFrame) -> DataFrame:
-    labels = (F.avg(label).alias(label) for label in LABELS)
-    merged = binned.groupBy(*_INPUTS).agg(*labels, F.count("*").alias("weight"))
-    # Binning marks its output as categorical; without that mark, the trees split bins by order.
-    return merged.select(*(F.col(name).alias(name, metadata={}) for name in merged.columns))
+    All come from one pass that counts the rows per hundredth of each feature, so the quantiles are
+    taken over some ten thousand counts however many rows there are. A value weighs the square root
+    of its count, so that a hot one does not use up the bins.
+    """
+    each_value = rows.selectExpr(f"posexplode(array({', '.join(FEATURES)})) AS (feature, value)")
+    steps = each_value.groupBy("feature", F.expr("rint(100 * value) / 100 AS step")).agg(
+        *named(n="count(*)", middle="avg(value)", spread="var_pop(value)")
+    )
+    squares = "sum(n * (spread + middle * middle)) - pow(sum(n * middle), 2) / sum(n)"
+    deviation = f"sqrt(greatest({squares}, 0) / (sum(n) - 1))"
+    shares = ", ".join(str((number + 0.5) / MAX_BINS) for number in range(MAX_BINS))
+    figures = named(
+        n_rows="sum(n)",
+        mean="sum(n * middle) / sum(n)",
+        stddev=f"if(count(*) > 1 OR max(spread) > 0, {deviation}, 0)",
+        centres=f"percentile(step, array({shares}), ceil(sqrt(n)))",
+    )
+    if profiles := sorted(steps.groupBy("feature").agg(*figures).collect()):
+        return profiles
+    raise MissingInputError("there are no rows to train on")
+
+
+def _merge_alike(rows: DataFrame, profiles: Sequence[Row]) -> DataFrame:
+    cell = dict(zip(FEATURES, FEATURES))
+    for name in BINNED_FEATURES:
+        # A quarter step off the hundredths, no border between two centres falls on a real value.
+        centres = {round(centre, 2) + 0.0025 for centre in profiles[FEATURES.index(name)].centres}
+        cell[name] = _nearest(name, sorted(centres))
+    lot = f"pmod(xxhash64({', '.join([*FEATURES, *LABELS])}), {LOTS_PER_CELL})"
+    totals = {label: f"avg(rint({label} / {_LABEL_STEP}D)) * {_LABEL_STEP}D" for label in LABELS}
+    weights = {f"{label}_weight": f"count({label})" for label in LABELS}
+    lots = rows.select(*named(**cell, lot=lot), *LABELS).groupBy(*FEATURES, "lot")
+    return lots.agg(*named(**totals, **weights))
+
+
+def _nearest(value: str, centres: Sequence[float]) -> str:
+    """SQL for a binary search among ascending centres."""
+    if len(centres) == 1:
+        return f"{centres[0]}D"
+    lower, upper = centres[: len(centres) // 2], centres[len(centres) // 2 :]
+    border = (lower[-1] + upper[0]) / 2
+    return f"if({value} <= {border}D, {_nearest(value, lower)}, {_nearest(value, upper)})"
+
+
+def _scaling(spark: SparkSession, profiles: Sequence[Row]) -> PipelineModel:
+    """The stages that standardise the features.
+
+    A scaler can only be had by fitting. Two rows with the means and deviations of all rows give the
+    same one as another pass would.
+    """
+    sides = -math.sqrt(0.5), math.sqrt(0.5)
+    stand_ins = [[each.mean + side * each.stddev for each in profiles] for side in sides]
+    assembler = VectorAssembler(inputCols=FEATURES, outputCol="unscaled")
+    scaler = StandardScaler(inputCol="unscaled", outputCol="features", withMean=True)
+    rows = literal_table(spark, stand_ins, dict.fromkeys(FEATURES, "double"))
+    return Pipeline(stages=[assembler, scaler]).fit(rows)

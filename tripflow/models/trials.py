@@ -49,7 +49,7 @@ class Trial:
 def run_trial(
     run: Run, training: TrainingSet, unseen: DataFrame, target: Target, boosting: Boosting
 ) -> Trial:
-    """Fit a model, test it in one pass, and log it in the form that the leaderboard reads."""
+    """Fit a model, test it in one pass, and log it to a run that was opened with ``fit_params``."""
     pipeline = training.fit(target.label, boosting)
     metrics = error_metrics("predicted", target.label)
     metrics["baseline_mae"] = error_metrics("mean", target.label)["mae"]
@@ -59,7 +59,7 @@ def run_trial(
 
     errors = dict(zip(metrics, values))
     trial = Trial(target, boosting, run.run_id, pipeline, training.n_rows, n_unseen, errors)
-    run.log_params({**fit_params(target, boosting, training.n_rows), "test_rows": n_unseen})
+    run.log_params({"test_rows": n_unseen})
     logged = trial.rounded_errors()
     logged[LOGGED_BASELINE] = logged.pop("baseline_mae")
     run.log_metrics({f"{target.model_name}_{name}": error for name, error in logged.items()})
@@ -68,5 +68,6 @@ def run_trial(
 
 def fit_params(target: Target, boosting: Boosting, n_train: int) -> dict[str, object]:
     """The parameters that a run logs about a fit."""
-    settings = {f"gbt_{name}": value for name, value in boosting.spark_params().items()}
+    chosen = {**boosting.spark_params(), "partitions": boosting.partitions}
+    settings = {f"gbt_{name}": value for name, value in chosen.items()}
     return {"label": target.label, "features": FEATURES, "train_rows": n_train, **settings}

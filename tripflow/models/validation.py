@@ -21,12 +21,12 @@ _IMPORTANCE = {"feature": "string", "train_rows": "bigint", "importance": "doubl
 
 
 def predict_with_holdout(rows: DataFrame, boosting: Boosting = DEFAULT_BOOSTING) -> DataFrame:
-    """Split the rows, fit both models on the training side, and predict both sides, unfloored."""
+    """Split a stored table, fit both models on one side, and predict both sides, unfloored."""
     labels = {"predicted_fare": FARE.label, "predicted_duration_min": DURATION.label}
     split = split_for_training(rows, seed=boosting.seed)
     if rows.isEmpty():
         return split.withColumns({name: F.lit(None).cast("double") for name in labels})
-    training = TrainingSet(split.where(is_training_row()))
+    training = TrainingSet(split.where(is_training_row()), boosting.partitions)
     pipelines = training.fit_all([(label, boosting) for label in labels.values()])
     for name, pipeline in zip(labels, pipelines):
         split = with_prediction(split, pipeline, name)
@@ -43,7 +43,7 @@ def predict_newest_month(rows: DataFrame, boosting: Boosting = DEFAULT_BOOSTING)
     newest = newest.select(*FEATURES, FARE.label)
     if earlier.isEmpty():
         return newest.limit(0).withColumn("predicted_fare", F.lit(None).cast("double"))
-    pipeline = TrainingSet(earlier).fit(FARE.label, boosting)
+    pipeline = TrainingSet(earlier, boosting.partitions).fit(FARE.label, boosting)
     scored = with_prediction(newest, pipeline, "predicted_fare")
     return scored.withColumn("predicted_fare", at_least(F.col("predicted_fare"), FARE.floor))
 
@@ -58,7 +58,7 @@ def rank_features(rows: DataFrame, label: str, boosting: Boosting = DEFAULT_BOOS
     spark = rows.sparkSession
     n_rows, removed = 0, {}
     if not rows.isEmpty():
-        training = TrainingSet(rows)
+        training = TrainingSet(rows, boosting.partitions)
         nodes = saved_nodes(spark, training.fit(label, boosting).stages[-1])
         by_feature = nodes.groupBy("feature_no").agg(F.expr("sum(error_removed * tree_weight)"))
         n_rows, removed = training.n_rows, dict(by_feature.collect())

@@ -1,6 +1,5 @@
 """Model features of clean trips: deriving, splitting and scaling them."""
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -42,21 +41,19 @@ def split_by_content(rows: DataFrame, share: float = TRAIN_SHARE, seed: int = SE
     The split does not depend on row order or file layout, and copies of a row stay together, so a
     trip that was sent twice cannot leak from the training rows into the test rows.
     """
-    digest = F.xxhash64(F.lit(seed), *sorted(rows.columns))
-    return _with_split(rows, F.pmod(digest, F.lit(_HASH_STEPS)) / _HASH_STEPS, share)
+    return _with_split(rows, F.xxhash64(F.lit(seed), *sorted(rows.columns)), share)
 
 
-def split_for_training(rows: DataFrame, share: float = TRAIN_SHARE, seed: int = SEED) -> DataFrame:
-    """Like ``split_by_content``, but the training rows are sure to be near their share of all rows.
+def split_for_training(
+    stored: DataFrame, share: float = TRAIN_SHARE, seed: int = SEED
+) -> DataFrame:
+    """Add ``split_name`` to the rows of a Parquet table, each of which is drawn on its own.
 
-    A mass of identical rows falls on one side as a whole. If that upsets the share by more than
-    chance would, every row is drawn on its own instead, which repeats for the same files.
+    The draw is a hash of the row and of its place in its file. So even a mass of copies is split at
+    the share, and every scan of the table draws alike, however it is cut into tasks.
     """
-    split = split_by_content(rows, share, seed)
-    n_rows, n_train = split.agg(F.count("*"), F.count_if(is_training_row())).first()
-    if n_rows == 0 or abs(n_train / n_rows - share) <= 0.005 + 1.5 / math.sqrt(n_rows):
-        return split
-    return _with_split(rows, F.rand(seed), share)
+    digest = F.xxhash64(F.lit(seed), *sorted(stored.columns), F.col("_metadata.row_index"))
+    return _with_split(stored, digest, share)
 
 
 def is_training_row() -> Column:
@@ -89,5 +86,6 @@ def apply_scale(rows: DataFrame, scale: DataFrame) -> DataFrame:
     )
 
 
-def _with_split(rows: DataFrame, draw: Column, share: float) -> DataFrame:
+def _with_split(rows: DataFrame, digest: Column, share: float) -> DataFrame:
+    draw = F.pmod(digest, F.lit(_HASH_STEPS)) / _HASH_STEPS
     return rows.withColumn("split_name", F.when(draw < share, "train").otherwise("test"))

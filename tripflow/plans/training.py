@@ -42,7 +42,8 @@ def train_and_register_models(
     """Train, test, register and promote both models, in a copy of the data folder's registry."""
     lake = _lake_with_registry(spark, data_dir)
     write_gold(inputs.clean_trips(spark, data_dir), lake.gold_dir, "features")
-    return train_models(spark, lake.gold_dir, lake.registry_dir, lake.log_dir, boosting=boosting)
+    folders = lake.gold_dir, lake.registry_dir, lake.log_dir
+    return train_models(spark, *folders, boosting=boosting, side_by_side=True)
 
 
 def lakehouse_end_to_end(
@@ -78,7 +79,8 @@ def holdout_predictions(
     spark: SparkSession, data_dir: str, boosting: Boosting = DEFAULT_BOOSTING
 ) -> DataFrame:
     """Every trip's predictions from models fitted on a random 80 %, for inspecting test errors."""
-    return predict_with_holdout(inputs.features(spark, data_dir), boosting)
+    stored = write_gold(inputs.clean_trips(spark, data_dir), scratch_dir(spark, "gold"), "features")
+    return predict_with_holdout(stored, boosting)
 
 
 def forward_month_validation(

@@ -80,12 +80,14 @@ def spread(source: DataFrame, key: str) -> DataFrame:
     return source.repartition(cores, key) if source.rdd.getNumPartitions() < cores else source
 
 
-def run_concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
+def run_concurrently(
+    spark: SparkSession, actions: Iterable[Callable[[], T]], at_once: int = MAX_CONCURRENT_ACTIONS
+) -> list[T]:
     """Run independent Spark actions at the same time, and return their results in order.
 
     One action's tasks fill the cores that another leaves idle between its stages. Job groups and
     scheduler pools are inherited from the calling thread.
     """
-    with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]

@@ -1,14 +1,15 @@
 """Recording what each job run did, in Parquet tables that ``tripflow.tracking.reports`` reads."""
 
 import uuid
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import AbstractContextManager, contextmanager
 from datetime import UTC, datetime
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripflow.frames.reshape import first_per_group
 from tripflow.frames.typed import literal_table
 from tripflow.runtime import run_concurrently
 from tripflow.schemas import INPUT_TABLES, RUN_METRICS, RUN_PARAMS, TRACKING_RUNS
@@ -22,6 +23,8 @@ SILVER_RUN = "raw_to_silver_batch"
 GOLD_RUN = "silver_to_gold"
 TRAINING_RUN = "taxi_model_training"
 
+RUNNING = "RUNNING"
+
 
 def utc_now() -> datetime:
     """The current time in UTC, without a zone, as the log and the registry store it."""
@@ -31,7 +34,8 @@ def utc_now() -> datetime:
 class Run:
     """The parameters and metrics of a run in progress."""
 
-    def __init__(self, experiment: str, name: str, parent_run_id: str | None = None):
+    def __init__(self, log: "RunLog", experiment: str, name: str, parent_run_id: str | None):
+        self.log = log
         self.run_id = uuid.uuid4().hex
         self.experiment = experiment
         self.name = name
@@ -40,7 +44,6 @@ class Run:
         self.params: dict[str, str] = {}
         self.metrics: list[tuple] = []
         self.metric_tables: list[DataFrame] = []
-        self.children: list[Run] = []
 
     def log_params(self, params: Mapping[str, object]) -> None:
         """Record settings, as text."""
@@ -64,33 +67,48 @@ class Run:
             )
         )
 
-    def start_child(self, name: str) -> "Run":
-        """A run for a part of this one's work. It ends together with its parent."""
-        part = Run(self.experiment, name, self.run_id)
-        self.children.append(part)
-        return part
+    def start_child(
+        self, name: str, params: Mapping[str, object] | None = None
+    ) -> AbstractContextManager["Run"]:
+        """Open a run for a part of this one's work, which has an outcome and an end of its own."""
+        return self.log.start_run(self.experiment, name, params, self.run_id)
+
 
-    def family(self) -> list["Run"]:
-        """This run and all runs below it."""
-        return [self, *(run for part in self.children for run in part.family())]
+# Is told of each run as soon as the log shows it; a scheduler can thus note its id.
+StartListener = Callable[[Run], None]
 
 
 class RunLog:
     """An append-only log in a folder: ``tracking_runs``, ``run_metrics`` and ``run_params``.
 
-    Every run writes to subfolders of its own, so jobs may log at the same time. A run appears in
+    A run adds one entry when it opens and one when it closes, and readers see the later of the two.
+    Every entry has subfolders of its own, so jobs may log at the same time. It appears in
     ``tracking_runs`` last, when its metrics and parameters are there.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, on_start: StartListener | None = None):
         self.spark = spark
         self.folder = folder
+        self._on_start = on_start
 
     @contextmanager
-    def start_run(self, experiment: str, name: str) -> Iterator[Run]:
-        """Open a run, and store it at the end of the block as FINISHED, FAILED or KILLED."""
-        run, status = Run(experiment, name), "KILLED"
+    def start_run(
+        self,
+        experiment: str,
+        name: str,
+        params: Mapping[str, object] | None = None,
+        parent_run_id: str | None = None,
+    ) -> Iterator[Run]:
+        """Store a run as RUNNING, and at the end of the block as FINISHED, FAILED or KILLED.
+
+        If the process dies in between, the run stays RUNNING, with the parameters given here.
+        """
+        run, status = Run(self, experiment, name, parent_run_id), "KILLED"
+        run.log_params(params or {})
+        self._store(run, RUNNING)
         try:
+            if self._on_start is not None:
+                self._on_start(run)
             yield run
             status = "FINISHED"
         except Exception:
@@ -101,37 +119,41 @@ class RunLog:
 
     def runs(self) -> DataFrame:
         """One row per run."""
-        return self._read("tracking_runs")
+        return self._latest("tracking_runs", "run_id")
 
     def metrics(self) -> DataFrame:
         """One row per logged value."""
-        return self._read("run_metrics")
+        return read_if_present(self.spark, table_path(self.folder, "run_metrics"), RUN_METRICS)
 
     def params(self) -> DataFrame:
         """One row per run and parameter."""
-        return self._read("run_params")
-
-    def _read(self, table: str) -> DataFrame:
-        return read_if_present(self.spark, table_path(self.folder, table), INPUT_TABLES[table])
-
-    def _store(self, root: Run, status: str) -> None:
-        family, end = root.family(), utc_now()
-        runs = [
-            (run.run_id, run.experiment, run.name, run.parent_run_id, status, run.start_time, end)
-            for run in family
-        ]
-        params = [(run.run_id, *param) for run in family for param in run.params.items()]
-        metrics = literal_table(self.spark, [m for run in family for m in run.metrics], RUN_METRICS)
-        for table in (table for run in family for table in run.metric_tables):
-            metrics = metrics.unionByName(table)
+        return self._latest("run_params", "run_id", "param_key")
+
+    def status_of(self, run_id: str) -> str:
+        """The stored status of a run."""
+        return self.runs().where(F.col("run_id") == run_id).first().status
+
+    def _latest(self, table: str, *key: str) -> DataFrame:
+        schema = {**INPUT_TABLES[table], "entry": "string"}
+        entries = read_if_present(self.spark, table_path(self.folder, table), schema)
+        return first_per_group(entries, key, [F.col("entry").endswith("-opened")]).drop("entry")
+
+    def _store(self, run: Run, status: str) -> None:
+        is_open = status == RUNNING
+        entry, end = (f"{run.run_id}-opened", None) if is_open else (run.run_id, utc_now())
 
         def append(table: str, rows: DataFrame) -> None:
-            entry = child(table_path(self.folder, table), f"entry={root.run_id}")
-            rows.hint("rebalance").write.parquet(entry)
-
-        details = {
-            "run_metrics": metrics,
-            "run_params": literal_table(self.spark, params, RUN_PARAMS),
-        }
-        run_concurrently(self.spark, [partial(append, *detail) for detail in details.items()])
-        append("tracking_runs", literal_table(self.spark, runs, TRACKING_RUNS))
+            rows.coalesce(1).write.parquet(child(table_path(self.folder, table), f"entry={entry}"))
+
+        details = []
+        if run.params:
+            params = [(run.run_id, *param) for param in run.params.items()]
+            details.append(("run_params", literal_table(self.spark, params, RUN_PARAMS)))
+        if run.metrics or run.metric_tables:
+            single = literal_table(self.spark, run.metrics, RUN_METRICS)
+            details.append(
+                ("run_metrics", reduce(DataFrame.unionByName, run.metric_tables, single))
+            )
+        run_concurrently(self.spark, [partial(append, *detail) for detail in details])
+        row = run.run_id, run.experiment, run.name, run.parent_run_id, status, run.start_time, end
+        append("tracking_runs", literal_table(self.spark, [row], TRACKING_RUNS))
