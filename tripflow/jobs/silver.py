@@ -22,7 +22,7 @@ from tripflow.sources.bronze import BronzeFolder, Dataset
 from tripflow.sources.sinks import create_table, overwrite_table, replace_partitions
 from tripflow.sources.tables import read_parquet
 from tripflow.tracking.reports import yield_as_metrics
-from tripflow.tracking.run_log import ETL_EXPERIMENT, SILVER_RUN, Run, RunLog
+from tripflow.tracking.run_log import ETL_EXPERIMENT, SILVER_RUN, Run, RunLog, StartListener
 
 QUARANTINE = {
     "fleet": "string",
@@ -45,19 +45,22 @@ def load_silver(
     datasets: Sequence[Dataset] | None = None,
     keep_other_months: bool = False,
     rules: CleaningRules = DEFAULT_RULES,
+    on_start: StartListener | None = None,
 ) -> DataFrame:
     """Clean a bronze folder's trips, name their zones, and store them by fleet and month.
 
-    ``datasets`` lists the fleets and months to load; by default, all that were delivered. The whole
-    table is replaced unless ``keep_other_months`` is set. The run and each file's yield go to the
-    run log. Returns the stored table.
+    ``datasets`` lists the fleets and months to load; by default, all that were delivered. A list
+    that is empty, or names one that was not, fails before anything is written. The whole table is
+    replaced unless ``keep_other_months`` is set. The run and each file's yield go to the run log.
+    Returns the stored table.
 
     Trips are read in full once and not shuffled. The logged counts come from the raw files' month
     column and from the footers of what was stored, so retried tasks cannot distort them.
     """
     bronze = BronzeFolder(spark, source_dir)
-    with RunLog(spark, log_dir).start_run(ETL_EXPERIMENT, SILVER_RUN) as run:
-        run.log_params({"silver_path": silver_dir})
+    listed = "all" if datasets is None else sorted(datasets)
+    params = {"datasets": listed, "silver_path": silver_dir}
+    with RunLog(spark, log_dir, on_start).start_run(ETL_EXPERIMENT, SILVER_RUN, params) as run:
         bronze.require_ready()
         trips = combine_fleets(bronze.trips(datasets))
         store = reload_months if keep_other_months else write_silver
@@ -82,10 +85,14 @@ def reload_months(
     silver_dir: str,
     zones: DataFrame | None = None,
     rules: CleaningRules = DEFAULT_RULES,
-) -> None:
-    """Replace or add each fleet and month that these trips were delivered for, and no other."""
+) -> list[Dataset]:
+    """Replace or add each fleet and month that these trips were delivered for, and no other.
+
+    Returns those of them that are now empty.
+    """
     emptied = months_without_clean_trips(trips, rules)
     replace_partitions(to_silver(trips, zones, rules), silver_dir, FLEET_MONTH, emptied)
+    return emptied
 
 
 def months_without_clean_trips(trips: DataFrame, rules: CleaningRules) -> list[Dataset]:

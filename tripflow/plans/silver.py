@@ -1,10 +1,13 @@
 """Queries that build, maintain and check the table of clean trips."""
 
+from contextlib import suppress
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripflow.errors import MissingInputError
+from tripflow.frames.typed import literal_table
 from tripflow.jobs.silver import load_silver, read_silver, reload_months, write_silver
 from tripflow.operators.cleaning import to_silver
 from tripflow.operators.quality import pickup_months_per_file
@@ -12,11 +15,24 @@ from tripflow.operators.reconciliation import delivery_changes
 from tripflow.operators.summaries import count_by_fleet_month, flows_between_boroughs
 from tripflow.plans import inputs
 from tripflow.runtime import run_concurrently, scratch_dir
-from tripflow.schemas import FLEET_MONTH, GREEN, LABELS, PAIR
+from tripflow.schemas import FLEET_MONTH, GREEN, LABELS, PAIR, SILVER, YELLOW
+from tripflow.sources.bronze import BronzeFolder
 from tripflow.sources.lake import Lake
 from tripflow.sources.layout import describe_layout, write_balanced
+from tripflow.sources.tables import read_if_present
+from tripflow.tracking.run_log import Run, RunLog
 
 _TRIP_COLUMNS = [*FLEET_MONTH, "pickup_datetime", *PAIR, "trip_distance", *LABELS]
+_LOAD_OUTCOME = {
+    "load_no": "int",
+    "n_listed": "bigint",
+    "n_missing": "bigint",
+    "status_midway": "string",
+    "status": "string",
+    "n_runs": "bigint",
+    "silver_rows": "bigint",
+    "fare_total": "double",
+}
 
 
 def raw_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,6 +41,33 @@ def raw_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_silver(spark, data_dir, lake.silver_dir, lake.log_dir)
 
 
+def load_with_undelivered_month(
+    spark: SparkSession, data_dir: str, month: str = "2024-01", mistyped: str = "2042-01"
+) -> DataFrame:
+    """Load everything, then one month with a typing error, then that month, into the same table.
+
+    Each load's row tells what the run log showed while it ran, and what was stored after it.
+    """
+    lake = Lake.under(scratch_dir(spark, "lake"))
+    log, delivered = RunLog(spark, lake.log_dir), BronzeFolder(spark, data_dir).datasets()
+    lists = delivered, *([(YELLOW.name, month), (GREEN.name, m)] for m in (mistyped, month))
+    opened, outcomes = [], []
+
+    def note(run: Run) -> None:
+        opened.append((run.run_id, log.status_of(run.run_id)))
+
+    for number, datasets in enumerate(lists, start=1):
+        with suppress(MissingInputError):
+            load_silver(spark, data_dir, lake.silver_dir, lake.log_dir, datasets, on_start=note)
+        run_id, midway = opened[-1]
+        listed = len(datasets), len(set(datasets) - set(delivered))
+        logged = midway, log.status_of(run_id), log.runs().count()
+        silver = read_if_present(spark, lake.silver_dir, SILVER)
+        stored = silver.selectExpr("count(*)", "coalesce(sum(fare_amount), 0)").first()
+        outcomes.append((number, *listed, *logged, *stored))
+    return literal_table(spark, outcomes, _LOAD_OUTCOME)
+
+
 def silver_partition_scan(
     spark: SparkSession, data_dir: str, fleet: str = "yellow", month: str = "2024-01"
 ) -> DataFrame:

@@ -17,6 +17,32 @@ SELECT fleet, vendorid, pickup_datetime, dropoff_datetime, pulocationid, dolocat
 FROM named
 """
 
+LOAD_WITH_UNDELIVERED_MONTH = f"""
+WITH {CLEAN}, delivered AS (
+    SELECT DISTINCT fleet, month, true AS is_there FROM raw
+), listed(load_no, fleet, month) AS (
+    SELECT 1, fleet, month FROM delivered
+    UNION ALL
+    VALUES (2, 'yellow', '2024-01'), (2, 'green', '2042-01'),
+           (3, 'yellow', '2024-01'), (3, 'green', '2024-01')
+), loads AS (
+    SELECT load_no, count(month) AS n_listed, count(month) - count(is_there) AS n_missing,
+           n_listed > 0 AND n_missing = 0 AS succeeds
+    FROM (VALUES (1), (2), (3)) AS turns(load_no)
+    LEFT JOIN listed USING (load_no) LEFT JOIN delivered USING (fleet, month)
+    GROUP BY load_no
+), in_force AS (
+    SELECT *, max(if(succeeds, load_no, NULL)) OVER (ORDER BY load_no) AS stored_by FROM loads
+), contents AS (
+    SELECT load_no AS stored_by, count(*) AS n_trips, sum(fare_amount) AS fares
+    FROM listed JOIN clean USING (fleet, month) GROUP BY load_no
+)
+SELECT load_no, n_listed, n_missing, 'RUNNING' AS status_midway,
+       if(succeeds, 'FINISHED', 'FAILED') AS status, load_no::BIGINT AS n_runs,
+       coalesce(n_trips, 0) AS silver_rows, coalesce(fares, 0) AS fare_total
+FROM in_force LEFT JOIN contents USING (stored_by)
+"""
+
 SILVER_PARTITION_SCAN = f"""
 WITH {CLEAN} SELECT {_TRIP_COLUMNS} FROM clean WHERE fleet = 'yellow' AND month = '2024-01'
 """

@@ -63,7 +63,10 @@ class BronzeFolder:
         return read_parquet(self.spark, path, ZONES)
 
     def trips(self, datasets: Sequence[Dataset] | None = None) -> dict[str, DataFrame]:
-        """The raw trips by fleet, in the fleet's declared schema: all, or the listed datasets."""
+        """The raw trips by fleet, in the fleet's declared schema: all, or the listed datasets.
+
+        Fails if a listed dataset has not been delivered.
+        """
         if datasets is None:
             delivered = {fleet for fleet, _ in self.monthly_files}
             months = {n: None for n, f in FLEETS.items() if n in delivered or self._has_table(f)}
@@ -75,6 +78,11 @@ class BronzeFolder:
             raise MissingInputError(f"unknown fleets: {', '.join(unknown)}")
         return {name: self._fleet_trips(FLEETS[name], wanted) for name, wanted in months.items()}
 
+    def datasets(self) -> list[Dataset]:
+        """Every fleet and month that was delivered, as a file or as rows of a fleet's table."""
+        in_tables = ((f.name, month) for f in FLEETS.values() for month in self._months_in_table(f))
+        return sorted({*self.monthly_files, *in_tables})
+
     def report(self) -> DataFrame:
         """Name, format, records and size of every dataset, after checking that a load can start.
 
@@ -104,6 +112,13 @@ class BronzeFolder:
     def _has_table(self, fleet: Fleet) -> bool:
         return f"{fleet.table}.parquet" in self._names
 
+    def _months_in_table(self, fleet: Fleet, among: list[str] | None = None) -> set[str]:
+        if not self._has_table(fleet):
+            return set()
+        month = F.col("file_month")
+        rows = self._table(fleet).where(month.isNotNull() if among is None else month.isin(among))
+        return {row.file_month for row in rows.select(month).distinct().collect()}
+
     def _fleet_trips(self, fleet: Fleet, months: set[str] | None) -> DataFrame:
         delivered = {month for name, month in self.monthly_files if name == fleet.name}
         from_files = sorted(delivered if months is None else months & delivered)
@@ -115,9 +130,9 @@ class BronzeFolder:
             if self._has_table(fleet):
                 parts.append(self._table(fleet).where(~F.col("file_month").isin(from_files)))
         elif others := sorted(months - delivered):
-            if not self._has_table(fleet):
-                absent = ", ".join(monthly_file_name(fleet.name, month) for month in others)
-                raise MissingInputError(f"not in {self.folder}: {absent}")
+            if absent := sorted(set(others) - self._months_in_table(fleet, others)):
+                names = ", ".join(monthly_file_name(fleet.name, month) for month in absent)
+                raise MissingInputError(f"not in {self.folder}: {names}")
             parts.append(self._table(fleet).where(F.col("file_month").isin(others)))
         return reduce(DataFrame.unionByName, parts)
 

@@ -6,16 +6,22 @@ task writes to one or two partitions and a large month is shared among many task
 
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripflow.errors import TableInUseError
 from tripflow.frames.typed import literal_table
-from tripflow.sources.storage import exists
+from tripflow.sources.storage import child, exists
 
 # Trips take 20 to 30 bytes each in Parquet, so this keeps a file near 128 MB at most.
 MAX_ROWS_PER_FILE = 5_000_000
 
 
+def is_fed_by_stream(spark: SparkSession, path: str) -> bool:
+    """Whether a stream appends to the table. Readers then see just the files that its log lists."""
+    return exists(spark, child(path, "_spark_metadata"))
+
+
 def create_table(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Write a table to a folder that does not exist yet, so a mistyped path destroys nothing."""
     _write(frame, path, partition_by, "errorifexists")
@@ -60,5 +66,7 @@ def _empty_partition(table: DataFrame, partition: Mapping[str, str]) -> None:
 
 
 def _write(frame: DataFrame, path: str, partition_by: Sequence[str], mode: str, **options) -> None:
+    if is_fed_by_stream(frame.sparkSession, path):
+        raise TableInUseError(f"a stream keeps {path}; batch jobs can change only a copy of it")
     writer = frame.write.mode(mode).options(maxRecordsPerFile=MAX_ROWS_PER_FILE, **options)
     writer.partitionBy(*partition_by).parquet(path)
