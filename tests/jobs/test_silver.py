@@ -2,11 +2,15 @@ from pathlib import Path
 
 import pytest
 
-from tests.builders import data_files, data_folder, trip, trips, zone
+from tests.builders import data_files, data_folder, trip, trips, write_file, zone
 from tests.compare import assert_rows, assert_same, rows_of
-from tripflow.errors import CheckFailedError, MissingInputError
+from tripflow.errors import CheckFailedError, MissingInputError, TableInUseError
 from tripflow.jobs import silver
-from tripflow.schemas import FLEET_MONTH
+from tripflow.schemas import FLEET_MONTH, GREEN_TRIPS
+from tripflow.sources.bronze import BronzeFolder, monthly_file_name
+from tripflow.streaming.jobs import start_silver
+from tripflow.streaming.sinks import Sink, finish
+from tripflow.streaming.sources import watch_trips
 from tripflow.tracking.reports import load_history
 from tripflow.tracking.run_log import RunLog
 
@@ -23,6 +27,7 @@ def bronze_dir(tmp_path) -> str:
 
 def test_a_load_logs_its_datasets_and_the_yield_of_each(spark, bronze_dir, lake):
     datasets = [("green", "2024-01"), ("green", "2024-09"), ("yellow", "2024-01")]
+    write_file(Path(bronze_dir, monthly_file_name("green", "2024-09")), [], GREEN_TRIPS)
     stored = silver.load_silver(spark, bronze_dir, lake.silver_dir, lake.log_dir, datasets)
     assert_rows(stored.select(*FLEET_MONTH, "puzone"), [("yellow", "2024-01", "Harbour")] * 2)
 
@@ -56,6 +61,43 @@ def test_a_load_without_its_inputs_is_logged_and_writes_no_table(spark, tmp_path
     assert not Path(lake.silver_dir).exists()
 
 
+@pytest.mark.parametrize(
+    ("datasets", "complaint"),
+    [([("yellow", "2024-01"), ("green", "2042-01")], "green_tripdata_2042-01"), ([], "no trip")],
+)
+def test_a_load_of_what_was_not_delivered_leaves_silver_untouched(
+    spark, bronze_dir, lake, datasets, complaint
+):
+    silver.write_silver(trips(spark, [trip()]), lake.silver_dir)
+    files = data_files(Path(lake.silver_dir))
+    with pytest.raises(MissingInputError, match=complaint):
+        silver.load_silver(spark, bronze_dir, lake.silver_dir, lake.log_dir, datasets)
+    assert data_files(Path(lake.silver_dir)) == files
+    assert rows_of(RunLog(spark, lake.log_dir).runs(), "status") == [("FAILED",)]
+
+
+def test_a_stream_and_a_load_refuse_each_others_table(spark, bronze_dir, tmp_path):
+    write_file(tmp_path / "hot" / "today.parquet", [trip()], GREEN_TRIPS)
+    streamed, loaded = str(tmp_path / "streamed"), str(tmp_path / "loaded")
+
+    def stream_into(target: str) -> None:
+        arriving = watch_trips(spark, {"green": str(tmp_path / "hot")})
+        sink = Sink(target, str(tmp_path / "checkpoint"), until_caught_up=True)
+        finish(start_silver(arriving, sink, BronzeFolder(spark, bronze_dir).zones()))
+
+    stream_into(streamed)
+    corrected = trips(spark, [], [trip(fare=20.0)])
+    for store in (silver.reload_months, silver.write_silver):
+        with pytest.raises(TableInUseError):
+            store(corrected, streamed)
+    assert rows_of(silver.read_silver(spark, streamed), "fare_amount") == [(10.0,)]
+
+    silver.write_silver(corrected, loaded)
+    with pytest.raises(TableInUseError):
+        stream_into(loaded)
+    assert rows_of(silver.read_silver(spark, loaded), "fare_amount") == [(20.0,)]
+
+
 def test_a_reload_replaces_adds_and_empties_months_and_touches_no_other(spark, tmp_path):
     first = [trip(month=month) for month in ("2024-01", "2024-02", "2024-03")]
     silver.write_silver(trips(spark, first[:1], first), str(tmp_path))

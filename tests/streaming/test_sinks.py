@@ -1,43 +1,86 @@
-"""Streams that die at the worst moment: while their table is being replaced."""
+"""Streams that die at the worst moments, and readers that come at them."""
+
+from dataclasses import replace
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests.builders import data_files, write_file
-from tests.compare import assert_rows
+from tests.compare import rows_of
+from tripflow.errors import TableInUseError
+from tripflow.sources import snapshots
 from tripflow.sources.sinks import overwrite_table
-from tripflow.streaming import sinks
+from tripflow.streaming.sinks import Sink, finish
+
+COUNTS = {"key": "bigint", "count": "bigint"}
+
+
+def count(rows):
+    return rows.groupBy("key").count()
+
+
+def add_up(counts):
+    return counts.groupBy("key").agg(F.sum("count").alias("count"))
+
 
 WAYS_TO_WRITE = {
-    "upsert": lambda sink, counts: sink.upsert(counts, ["key"]),
-    "republish": lambda sink, counts: sink.republish(counts),
+    "republish": lambda sink, rows: sink.republish(count(rows)),
+    "upsert": lambda sink, rows: sink.upsert(count(rows), ["key"]),
+    "accumulate": lambda sink, rows: sink.accumulate(rows, count, add_up, F.col("key") % 2),
 }
 
 
+@pytest.fixture
+def sink(tmp_path) -> Sink:
+    return Sink(str(tmp_path / "table"), str(tmp_path / "checkpoint"), until_caught_up=True)
+
+
+@pytest.fixture
+def deliver(spark, tmp_path):
+    def run(way: str, sink: Sink, *keys: int):
+        hot = tmp_path / "hot"
+        if keys:
+            write_file(hot / f"{len(data_files(hot))}.parquet", [{"key": k} for k in keys], COUNTS)
+        stream = WAYS_TO_WRITE[way](sink, spark.readStream.schema("key bigint").parquet(str(hot)))
+        finish(stream)
+        return stream
+
+    return run
+
+
 @pytest.mark.parametrize("way", WAYS_TO_WRITE)
-def test_a_restart_after_a_crash_loses_and_doubles_nothing(spark, tmp_path, monkeypatch, way):
-    hot = tmp_path / "hot"
-    sink = sinks.Sink(str(tmp_path / "table"), str(tmp_path / "checkpoint"), until_caught_up=True)
-
-    def count_keys(*new_keys: int) -> None:
-        if new_keys:
-            rows = [{"key": key} for key in new_keys]
-            write_file(hot / f"{len(data_files(hot))}.parquet", rows, {"key": "bigint"})
-        counts = spark.readStream.schema("key bigint").parquet(str(hot)).groupBy("key").count()
-        sinks.finish(WAYS_TO_WRITE[way](sink, counts))
-
-    def crash_after_clearing_the_table(rows, path, *partition_by):
-        if path != sink.target_dir:
-            return overwrite_table(rows, path, *partition_by)
-        overwrite_table(rows.limit(0), path)
+def test_the_table_is_whole_at_any_moment_and_a_restart_doubles_nothing(
+    spark, sink, deliver, monkeypatch, way
+):
+    def stored() -> list[tuple]:
+        return rows_of(snapshots.SnapshotTable(spark, sink.target_dir).read(COUNTS))
+
+    def crash_before_the_manifest(*_):
         raise OSError("power cut")
 
-    count_keys(1, 2)
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
-        patch.setattr(sinks, "overwrite_table", crash_after_clearing_the_table)
-        count_keys(2, 3)
+    def crash_after_the_manifest(*manifest):
+        overwrite_table(*manifest)
+        raise OSError("power cut")
+
+    deliver(way, sink, 1, 2)
+    old, new = [(1, 1), (2, 1)], [(1, 1), (2, 2), (3, 1)]
+    crashes = (crash_before_the_manifest, (2, 3), old), (crash_after_the_manifest, (), new)
+    for crash, keys, seen in crashes:
+        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power"):
+            patch.setattr(snapshots, "overwrite_table", crash)
+            deliver(way, sink, *keys)
+        assert stored() == seen
+
+    deliver(way, sink)
+    assert stored() == new
+    deliver(way, sink, 3)
+    assert stored() == [(1, 1), (2, 2), (3, 2)]
+
 
-    count_keys()
-    assert_rows(spark.read.parquet(sink.target_dir), [(1, 1), (2, 2), (3, 1)])
-    count_keys(3)
-    assert_rows(spark.read.parquet(sink.target_dir), [(1, 1), (2, 2), (3, 2)])
+def test_accumulated_totals_need_no_state_but_their_own_checkpoint(sink, deliver, tmp_path):
+    assert deliver("accumulate", sink, 1).lastProgress.stateOperators == []
+    with pytest.raises(TableInUseError):
+        deliver("accumulate", replace(sink, checkpoint_dir=str(tmp_path / "new")))
+    with pytest.raises(StreamingQueryException, match="not in step"):
+        deliver("accumulate", replace(sink, target_dir=str(tmp_path / "empty")), 2)

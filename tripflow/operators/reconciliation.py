@@ -11,10 +11,13 @@ from tripflow.frames.lookups import as_lookup
 from tripflow.frames.reshape import named
 from tripflow.operators.cleaning import DEFAULT_RULES, CleaningRules, keep_clean
 from tripflow.schemas import FLEET_MONTH, PAIR
+from tripflow.sources.snapshots import DELETED
 
 # What stays the same when a ride's record is corrected, and what may change.
 RIDE = [*FLEET_MONTH, "vendorid", "pickup_datetime", "dropoff_datetime"]
 DETAILS = [*PAIR, "trip_distance", "fare_amount"]
+# What a resent record or a reversal repeats, in whichever file it comes.
+RIDE_VALUES = ["vendorid", "pickup_datetime", "dropoff_datetime", *DETAILS]
 
 
 def overcounted_trips(raw_trips: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
@@ -23,11 +26,8 @@ def overcounted_trips(raw_trips: DataFrame, rules: CleaningRules = DEFAULT_RULES
     Cleaning keeps a record that was sent again. It also keeps a ride that a later record took back,
     since only that reversal, which repeats the ride with a negative fare, breaks a rule.
     """
-    unsigned = raw_trips.withColumns(
-        {"is_reversal": F.col("fare_amount") < 0, "fare_amount": F.abs("fare_amount")}
-    )
     records = named(n_records="count_if(NOT is_reversal)", n_reversed="int(bool_or(is_reversal))")
-    rides = keep_clean(unsigned, rules).groupBy(*RIDE, *DETAILS).agg(*records)
+    rides = _records_and_reversals(raw_trips, rules).groupBy(*RIDE, *DETAILS).agg(*records)
     totals = named(
         n_clean="sum(n_records)",
         n_resent="sum(n_records - 1)",
@@ -38,6 +38,21 @@ def overcounted_trips(raw_trips: DataFrame, rules: CleaningRules = DEFAULT_RULES
     return rides.where("n_records > 0").groupBy(*FLEET_MONTH).agg(*totals)
 
 
+def tally_rides(raw_trips: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+    """One row per ride: its clean records, and as ``is_deleted`` whether a reversal took it back.
+
+    A reversal has its row even if the ride's own record is yet to come.
+    """
+    totals = named(n_records="count_if(NOT is_reversal)", **{DELETED: "bool_or(is_reversal)"})
+    return _records_and_reversals(raw_trips, rules).groupBy(*RIDE_VALUES).agg(*totals)
+
+
+def add_up_tallies(tallies: DataFrame) -> DataFrame:
+    """One row per ride from the ``tally_rides`` of several sets of records."""
+    totals = named(n_records="sum(n_records)", **{DELETED: f"bool_or({DELETED})"})
+    return tallies.groupBy(*RIDE_VALUES).agg(*totals)
+
+
 def delivery_changes(
     stored: DataFrame, delivered: DataFrame, rules: CleaningRules = DEFAULT_RULES
 ) -> DataFrame:
@@ -67,3 +82,9 @@ def delivery_changes(
         .groupBy(*FLEET_MONTH)
         .agg(*per_file)
     )
+
+
+def _records_and_reversals(raw_trips: DataFrame, rules: CleaningRules) -> DataFrame:
+    """The clean trips, and with ``is_reversal`` and a positive fare the reversals of any such."""
+    unsigned = {"is_reversal": F.col("fare_amount") < 0, "fare_amount": F.abs("fare_amount")}
+    return keep_clean(raw_trips.withColumns(unsigned), rules)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripflow.frames.reshape import as_rows
+from tripflow.frames.reshape import as_rows, named
 from tripflow.functions.geo import haversine_miles
 from tripflow.functions.numeric import direction_against
 from tripflow.functions.trips import date_of, hour_of, per_km
@@ -30,6 +30,30 @@ def hourly_kpis(trips: DataFrame) -> DataFrame:
     )
 
 
+def hourly_totals(trips: DataFrame) -> DataFrame:
+    """Each delivery's share of the hourly figures, as sums that can be added up or swapped out."""
+    return trips.groupBy(*FLEET_MONTH, _pickup_hour()).agg(
+        F.sum("fare_amount").alias("fare_total"),
+        F.sum("duration_min").alias("minutes_total"),
+        F.sum("trip_distance").alias("miles_total"),
+        F.sum(per_km("fare_amount")).alias("usd_per_km_total"),
+        F.count(per_km("fare_amount")).alias("n_priced"),
+        _n_trips(),
+    )
+
+
+def kpis_from_totals(totals: DataFrame) -> DataFrame:
+    """The same table as ``hourly_kpis``, from ``hourly_totals`` instead of from the trips."""
+    means = named(
+        avg_fare="sum(fare_total) / sum(n_trips)",
+        avg_duration_min="sum(minutes_total) / sum(n_trips)",
+        avg_distance_miles="sum(miles_total) / sum(n_trips)",
+        avg_usd_per_km="try_divide(sum(usd_per_km_total), sum(n_priced))",
+        n_trips="sum(n_trips)",
+    )
+    return totals.groupBy("fleet", "hour").agg(*means)
+
+
 def count_by_fleet_month(trips: DataFrame) -> DataFrame:
     """Trips per fleet and file month."""
     return trips.groupBy(*FLEET_MONTH).agg(_n_trips())
@@ -93,6 +117,12 @@ def demand_by_zone_hour(trips: DataFrame) -> DataFrame:
     )
 
 
+def add_up_demand(windows: DataFrame) -> DataFrame:
+    """One row per zone and hour from the ``demand_by_zone_hour`` of several sets of trips."""
+    totals = named(n_trips="sum(n_trips)", fare_total="sum(fare_total)")
+    return windows.groupBy("pulocationid", "window_start", "window_end").agg(*totals)
+
+
 def with_straight_miles(gps_trips: DataFrame) -> DataFrame:
     """Add the great-circle distance between a trip's two positions."""
     miles = haversine_miles(

@@ -18,6 +18,7 @@ from tripflow.schemas import (
     Fleet,
     Schema,
 )
+from tripflow.sources.snapshots import SnapshotTable
 from tripflow.sources.tables import read_if_present, table_path
 from tripflow.streaming import jobs
 from tripflow.streaming.sinks import Sink, finish
@@ -31,7 +32,7 @@ def stream_hot_folder_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     stream = jobs.start_hot_folder(
         spark, source, sink.target_dir, sink.checkpoint_dir, until_caught_up=True
     )
-    return _result(spark, stream, sink, jobs.STREAMED_FEATURES)
+    return _appended(spark, stream, sink, jobs.STREAMED_FEATURES)
 
 
 def stream_both_fleets_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,40 +41,46 @@ def stream_both_fleets_to_silver(spark: SparkSession, data_dir: str) -> DataFram
     stream = jobs.start_silver(trips, sink, inputs.zones(spark, data_dir))
     times = ["pickup_datetime", "dropoff_datetime"]
     names = ["puborough", "doborough", "puzone", "dozone"]
-    silver = _result(spark, stream, sink, SILVER)
+    silver = _appended(spark, stream, sink, SILVER)
     return silver.select(*FLEET_MONTH, *times, *PAIR, *names, "trip_distance", *LABELS)
 
 
 def stream_hourly_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard figures per fleet and hour, as published after the last batch."""
     sink, trips = _catch_up(spark), _trips(spark, data_dir, YELLOW, GREEN)
-    return _result(spark, jobs.start_hourly_kpis(trips, sink), sink, HOURLY_KPIS)
+    return _published(spark, jobs.start_hourly_kpis(trips, sink), sink, HOURLY_KPIS)
 
 
 def stream_quality_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw, clean and removed counts of each yellow monthly file after the last batch."""
     sink, trips = _catch_up(spark), _trips(spark, data_dir, YELLOW)
     stream = jobs.start_quality_counts(trips, sink)
-    return _result(spark, stream, sink, jobs.QUALITY_COUNTS).drop("fleet")
+    return _published(spark, stream, sink, jobs.QUALITY_COUNTS).drop("fleet")
 
 
 def stream_pair_means_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pair means as upserted from the yellow stream."""
     sink, trips = _catch_up(spark), _trips(spark, data_dir, YELLOW)
-    return _result(spark, jobs.start_pair_means(trips, sink), sink, PAIR_MEANS)
+    return _published(spark, jobs.start_pair_means(trips, sink), sink, PAIR_MEANS)
 
 
 def stream_zone_demand_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yellow pickups per zone and clock hour, with late trips counted in their own hour."""
     sink, trips = _catch_up(spark), _trips(spark, data_dir, YELLOW)
-    return _result(spark, jobs.start_zone_demand(trips, sink), sink, jobs.ZONE_DEMAND)
+    return _published(spark, jobs.start_zone_demand(trips, sink), sink, jobs.ZONE_DEMAND)
+
+
+def stream_settled_rides(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The yellow rides that stand after the last batch, each once, with its number of records."""
+    sink, trips = _catch_up(spark), _trips(spark, data_dir, YELLOW)
+    return _published(spark, jobs.start_settled_rides(trips, sink), sink, jobs.SETTLED_RIDES)
 
 
 def stream_prediction_error_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Production models' daily error on the yellow stream after the last batch."""
     sink, trips = _catch_up(spark), _trips(spark, data_dir, YELLOW)
     stream = jobs.start_error_monitor(trips, sink, *production_models(spark, data_dir))
-    return _result(spark, stream, sink, jobs.DAILY_ERRORS)
+    return _published(spark, stream, sink, jobs.DAILY_ERRORS)
 
 
 def stream_trip_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +89,7 @@ def stream_trip_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     requests = watch_requests(spark, _files_of(data_dir, "quote_requests"), BACKLOG_FILES_PER_BATCH)
     sink, zones = _catch_up(spark), inputs.zones(spark, data_dir)
     stream = jobs.start_quotes(requests, sink, zones, inputs.means(spark, data_dir), *models)
-    return _result(spark, stream, sink, jobs.ANSWERS)
+    return _appended(spark, stream, sink, jobs.ANSWERS)
 
 
 def _files_of(data_dir: str, table: str) -> str:
@@ -99,6 +106,11 @@ def _catch_up(spark: SparkSession) -> Sink:
     return Sink(scratch_dir(spark, "stream"), scratch_dir(spark, "progress"), until_caught_up=True)
 
 
-def _result(spark: SparkSession, stream: StreamingQuery, sink: Sink, schema: Schema) -> DataFrame:
+def _appended(spark: SparkSession, stream: StreamingQuery, sink: Sink, schema: Schema) -> DataFrame:
     finish(stream)
     return read_if_present(spark, sink.target_dir, schema)
+
+
+def _published(spark: SparkSession, query: StreamingQuery, sink: Sink, schema: Schema) -> DataFrame:
+    finish(query)
+    return SnapshotTable(spark, sink.target_dir).read(schema)

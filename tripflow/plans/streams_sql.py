@@ -35,6 +35,19 @@ SELECT pulocationid, date_trunc('hour', pickup_datetime) AS window_start,
 FROM clean GROUP BY ALL
 """
 
+_RIDE = "pickup_datetime, dropoff_datetime, pulocationid, dolocationid, trip_distance"
+
+STREAM_SETTLED_RIDES = f"""
+WITH {YELLOW_ONLY}, rides AS (
+    SELECT vendorid, {_RIDE}, fare_amount, count(*) AS n_records FROM clean GROUP BY ALL
+), standing AS (
+    SELECT vendorid, {_RIDE}, fare_amount FROM rides
+    EXCEPT SELECT vendorid, {_RIDE}, -fare_amount FROM raw
+)
+SELECT rides.* FROM rides JOIN standing USING ({_RIDE}, fare_amount)
+WHERE rides.vendorid IS NOT DISTINCT FROM standing.vendorid
+"""
+
 STREAM_PREDICTION_ERROR_MONITOR = f"""
 WITH RECURSIVE {YELLOW_ONLY}, {scored("clean")}
 SELECT pickup_datetime::DATE AS pickup_date, {QUOTE_ERRORS} FROM scored GROUP BY ALL

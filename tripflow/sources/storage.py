@@ -1,5 +1,7 @@
 """Looking at folders through Hadoop's file system, so that any path Spark can read will do."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 BYTES_PER_MB = 1_048_576
@@ -30,6 +32,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def matching_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths below a folder that match a glob. Entries may come and go meanwhile."""
+    literally = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
+    file_system, location = _locate(spark, child(literally, pattern))
+    return [status.getPath().toString() for status in file_system.globStatus(location) or []]
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of everything in a folder."""
     file_system, location = _locate(spark, path)

@@ -1,24 +1,28 @@
 """The streams. Each starts a query that applies batch operators unchanged, and returns it.
 
 None sets a watermark. Trips are reported months late and some clocks are years off, so a watermark
-would drop real trips. The state of the aggregates grows with zones and calendar time, not with the
-number of trips.
+would drop real trips. Spark holds the state only of aggregates with few keys; those with a row per
+zone and hour, or per ride, have theirs in their table.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tripflow.functions.trips import date_of
 from tripflow.models.evaluation import error_by_day
 from tripflow.models.serving import Model
 from tripflow.operators.cleaning import DEFAULT_RULES, CleaningRules, keep_clean, to_silver
 from tripflow.operators.features import with_features
 from tripflow.operators.pairs import pair_means, route_distances, with_route_distance
 from tripflow.operators.quality import cleaning_yield
-from tripflow.operators.summaries import demand_by_zone_hour, hourly_kpis
+from tripflow.operators.reconciliation import RIDE_VALUES, add_up_tallies, tally_rides
+from tripflow.operators.summaries import add_up_demand, demand_by_zone_hour, hourly_kpis
 from tripflow.quoting.quotes import with_quote
 from tripflow.quoting.scenarios import resolve_requests
-from tripflow.schemas import FLEET_MONTH, PAIR, YELLOW
+from tripflow.schemas import FLEET_MONTH, PAIR, SILVER, YELLOW
 from tripflow.sources.tables import read_if_present
 from tripflow.streaming.sinks import TRIGGER_SECONDS, Sink, finish
 from tripflow.streaming.sources import BACKLOG_FILES_PER_BATCH, FILES_PER_BATCH, watch_trips
@@ -52,6 +56,7 @@ ZONE_DEMAND = {
     "n_trips": "bigint",
     "fare_total": "double",
 }
+SETTLED_RIDES = {**{name: SILVER[name] for name in RIDE_VALUES}, "n_records": "bigint"}
 DAILY_ERRORS = {
     "pickup_date": "date",
     "n_trips": "bigint",
@@ -149,9 +154,20 @@ def start_zone_demand(
     trips: DataFrame, sink: Sink, rules: CleaningRules = DEFAULT_RULES
 ) -> StreamingQuery:
     """Upsert pickups per zone and clock hour. A late trip rewrites only the month it belongs to."""
-    windows = demand_by_zone_hour(keep_clean(trips, rules))
-    by_month = windows.withColumn("window_month", F.trunc("window_start", "month"))
-    return sink.upsert(by_month, ["pulocationid", "window_start"], "window_month")
+    month = F.trunc(date_of("window_start"), "month")
+    return sink.accumulate(keep_clean(trips, rules), demand_by_zone_hour, add_up_demand, month)
+
+
+def start_settled_rides(
+    trips: DataFrame, sink: Sink, rules: CleaningRules = DEFAULT_RULES
+) -> StreamingQuery:
+    """Keep the rides that stand: a resent record counts once, and a reversal takes its ride out.
+
+    The table remembers a reversal for good, so the order of arrival does not matter. A batch
+    rewrites only the days on which its rides began.
+    """
+    day = date_of("pickup_datetime")
+    return sink.accumulate(trips, partial(tally_rides, rules=rules), add_up_tallies, day)
 
 
 def start_error_monitor(

@@ -1,26 +1,28 @@
-"""Three ways for a stream to keep a Parquet table: append, republish and upsert.
+"""Four ways for a stream to keep a table: append, republish, upsert and accumulate.
 
-With each of them, a stream that is stopped at any point and restarted from its checkpoint ends up
-with the table of an uninterrupted run.
-
-Spark clears a table before it computes what replaces it. New content is therefore staged beside the
-checkpoint first, and readers go without the table only for the short time of copying it over.
+With each of them, the table can be read at any moment, and a stream that is stopped at any point
+and restarted from its checkpoint ends up with the table of an uninterrupted run. An appended table
+is plain Parquet. The others change rows, and are kept as a ``SnapshotTable``.
 """
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tripflow.schemas import Schema
-from tripflow.sources.sinks import MAX_ROWS_PER_FILE, overwrite_table, replace_partitions
-from tripflow.sources.storage import child, exists, is_complete
-from tripflow.sources.tables import read_parquet
+from tripflow.errors import TableInUseError
+from tripflow.sources.sinks import MAX_ROWS_PER_FILE, is_fed_by_stream
+from tripflow.sources.snapshots import SnapshotTable
+from tripflow.sources.storage import list_names
 
 TRIGGER_SECONDS = 30
 
+_WHOLE = "all"
+
 
 @dataclass(frozen=True)
 class Sink:
@@ -37,81 +39,92 @@ class Sink:
 
     def append(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> StreamingQuery:
         """Add each batch's rows to the table."""
+        spark = rows.sparkSession
+        if list_names(spark, self.target_dir) and not is_fed_by_stream(spark, self.target_dir):
+            raise TableInUseError(f"a stream would hide what a batch job put in {self.target_dir}")
         writer = rows.writeStream.format("parquet").partitionBy(*partition_by)
         options = {"path": self.target_dir, "maxRecordsPerFile": MAX_ROWS_PER_FILE}
-        return self._start(writer.options(**options))
+        return self._start(spark, writer.options(**options))
 
     def republish(self, figures: DataFrame) -> StreamingQuery:
         """Replace the table with a small aggregate's current state after every batch."""
+        return self._keep_whole(figures, "complete", lambda current, _: current)
+
+    def upsert(self, figures: DataFrame, keys: Sequence[str]) -> StreamingQuery:
+        """Insert or update the rows that each batch changed, of an aggregate with few keys."""
 
-        def publish(current: DataFrame, batch_id: int) -> None:
-            self._stage(current, batch_id)
-            self._publish_staged(figures.sparkSession, dict(current.dtypes))
+        def merge(changed: DataFrame, table: SnapshotTable) -> DataFrame:
+            stored = table.read(dict(changed.dtypes))
+            return changed.unionByName(stored.join(changed, list(keys), "left_anti"))
 
-        return self._start(figures.writeStream.outputMode("complete").foreachBatch(publish))
+        return self._keep_whole(figures, "update", merge)
 
-    def upsert(
-        self, figures: DataFrame, keys: Sequence[str], partition: str | None = None
+    def accumulate(
+        self,
+        rows: DataFrame,
+        summarize: Callable[[DataFrame], DataFrame],
+        add_up: Callable[[DataFrame], DataFrame],
+        part: Column,
     ) -> StreamingQuery:
-        """Insert or update the rows of an aggregate that each batch changed.
+        """Keep totals whose keys never stop growing in the table alone, with no state in Spark.
 
-        The rows carry totals, not increments, so applying them twice changes nothing. With a
-        ``partition`` column, which must follow from the keys, only the partitions that hold a
-        changed row are rewritten.
+        ``summarize`` gives the totals of a batch, and ``add_up`` merges rows of totals that have
+        the same key. Only the parts that a batch touches are read and rewritten; ``part`` must
+        follow from the key. The table's version is the number of its last batch, so none is added
+        twice.
         """
+        spark = rows.sparkSession
+        table = SnapshotTable(spark, self.target_dir)
+
+        def merge(batch: DataFrame, batch_id: int) -> None:
+            if (version := table.version()) == batch_id:
+                return
+            if version != batch_id - 1:
+                raise TableInUseError(
+                    f"{self.target_dir} is not in step with {self.checkpoint_dir}"
+                )
+            with _handed_to(spark, summarize(batch)) as totals:
+                name = part.cast("string").alias("part")
+                touched = {row.part for row in totals.select(name).distinct().collect()}
+                stored = table.read_parts(dict(totals.dtypes), touched)
+                table.publish(add_up(stored.unionByName(totals)).select("*", name), touched)
+
+        return self._start(spark, rows.writeStream.foreachBatch(merge))
+
+    def _keep_whole(
+        self, figures: DataFrame, mode: str, merge: Callable[[DataFrame, SnapshotTable], DataFrame]
+    ) -> StreamingQuery:
+        """The rows carry totals, not increments, so a batch that is replayed changes nothing."""
+        spark = figures.sparkSession
+        table = SnapshotTable(spark, self.target_dir)
+
+        def publish(batch: DataFrame, _: int) -> None:
+            with _handed_to(spark, batch) as rows:
+                if rows.count():
+                    table.publish(merge(rows, table).withColumn("part", F.lit(_WHOLE)), [_WHOLE])
 
-        def merge(changed: DataFrame, batch_id: int) -> None:
-            changed.persist()
-            try:
-                if self._is_staged(changed.sparkSession, batch_id):
-                    # This is a replay, and the table may be half replaced: only the staged rows are
-                    # whole. The batch must run all the same, for Spark to store its state.
-                    changed.count()
-                else:
-                    self._stage(self._merged(changed, keys, partition), batch_id)
-            finally:
-                changed.unpersist()
-            self._publish_staged(figures.sparkSession, dict(changed.dtypes), partition)
-
-        return self._start(figures.writeStream.outputMode("update").foreachBatch(merge))
-
-    def _start(self, writer: DataStreamWriter) -> StreamingQuery:
+        return self._start(spark, figures.writeStream.outputMode(mode).foreachBatch(publish))
+
+    def _start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+        if list_names(spark, self.target_dir) and not list_names(spark, self.checkpoint_dir):
+            raise TableInUseError(f"{self.target_dir} was not written from {self.checkpoint_dir}")
         if self.until_caught_up:
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=f"{self.trigger_seconds} seconds")
         return writer.option("checkpointLocation", self.checkpoint_dir).start()
 
-    def _merged(self, changed: DataFrame, keys: Sequence[str], partition: str | None) -> DataFrame:
-        """The changed rows, and the stored rows that have to be rewritten along with them."""
-        if not exists(changed.sparkSession, self.target_dir):
-            return changed
-        stored = read_parquet(changed.sparkSession, self.target_dir, dict(changed.dtypes))
-        if partition:
-            touched = [row[0] for row in changed.select(partition).distinct().collect()]
-            stored = stored.where(F.col(partition).isin(touched))
-        return changed.unionByName(stored.join(changed, list(keys), "left_anti"))
-
-    @property
-    def _staging_dir(self) -> str:
-        return child(self.checkpoint_dir, "staged_rows")
-
-    def _stage(self, rows: DataFrame, batch_id: int) -> None:
-        overwrite_table(rows.withColumn("batch", F.lit(batch_id)), self._staging_dir, ["batch"])
-
-    def _is_staged(self, spark: SparkSession, batch_id: int) -> bool:
-        is_this_batch = exists(spark, child(self._staging_dir, f"batch={batch_id}"))
-        return is_this_batch and is_complete(spark, self._staging_dir)
-
-    def _publish_staged(
-        self, spark: SparkSession, schema: Schema, partition: str | None = None
-    ) -> None:
-        # This takes the caller's session, since an aggregating stream's own cannot rebalance.
-        staged = read_parquet(spark, self._staging_dir, schema)
-        if partition:
-            replace_partitions(staged.hint("rebalance", partition), self.target_dir, [partition])
-        else:
-            overwrite_table(staged.hint("rebalance"), self.target_dir)
+
+@contextmanager
+def _handed_to(spark: SparkSession, batch: DataFrame) -> Iterator[DataFrame]:
+    """A batch's rows, computed once, in a session that may plan adaptively, unlike the stream's."""
+    view = f"batch_{uuid.uuid4().hex}"
+    batch.persist().createGlobalTempView(view)
+    try:
+        yield spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+        batch.unpersist()
 
 
 def finish(stream: StreamingQuery) -> None:
