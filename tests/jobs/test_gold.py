@@ -1,10 +1,11 @@
 import pytest
 
 from tests.builders import trip, trips
-from tests.compare import assert_rows, rows_of
+from tests.compare import assert_rows, assert_same, rows_of
 from tripflow.errors import MissingInputError
-from tripflow.jobs.gold import build_gold, build_pair_table, merge_delivery
-from tripflow.jobs.silver import write_silver
+from tripflow.jobs.gold import build_gold, build_pair_table, merge_delivery, write_gold
+from tripflow.jobs.silver import read_silver, write_silver
+from tripflow.operators.pairs import pair_means
 from tripflow.schemas import PAIR
 from tripflow.tracking.run_log import RunLog
 
@@ -37,6 +38,23 @@ def test_a_merge_updates_inserts_and_removes_pairs_and_can_be_repeated(spark, la
         assert_rows(merged, [(1, 2, 2.0, 12.0, 10.0, 5), (5, 6, 2.0, 10.0, 10.0, 5)])
 
 
+@pytest.mark.parametrize("steps", [["gold"], ["pair table", "gold"], ["pair table", "one table"]])
+def test_a_merge_equals_a_full_rebuild_whatever_built_the_table_last(spark, lake, steps):
+    january, february = [trip(1, 2)] * 5, [trip(3, 4, month="2024-02")] * 5
+    write_silver(trips(spark, january + february, january), lake.silver_dir)
+    silver = read_silver(spark, lake.silver_dir)
+    builds = {
+        "pair table": lambda: build_pair_table(trips(spark, january), lake.gold_dir),
+        "gold": lambda: build_gold(spark, lake.silver_dir, lake.gold_dir, lake.log_dir),
+        "one table": lambda: write_gold(silver, lake.gold_dir, "dist_media"),
+    }
+    for step in steps:
+        builds[step]()
+    corrected = [trip(1, 2, fare=40.0)]
+    merged = merge_delivery(trips(spark, [], corrected), lake.gold_dir)
+    assert_same(merged, pair_means(trips(spark, january + february, corrected)))
+
+
 def test_a_merge_refuses_to_pass_off_one_delivery_as_the_whole_history(spark, lake):
     with pytest.raises(MissingInputError, match="build the table first"):
         merge_delivery(trips(spark, [trip()]), lake.gold_dir)

@@ -2,16 +2,19 @@ from pathlib import Path
 
 import pytest
 
-from tests.builders import data_folder, trip, zone
-from tests.compare import assert_rows, rows_of, run_sql
-from tests.odd_tables import ODD_TABLES
+from tests.builders import data_files, data_folder, frame, trip, trips, zone
+from tests.compare import assert_rows, assert_same, rows_of, run_sql
+from tests.odd_tables import ODD_TABLES, ordinary_trips
 from tripflow.errors import CheckFailedError, MissingInputError
-from tripflow.jobs.lakehouse import finished_stages, run_lakehouse
-from tripflow.jobs.silver import load_silver
+from tripflow.jobs.gold import RECIPES, build_gold, read_gold, write_gold
+from tripflow.jobs.lakehouse import finished_stages, refresh_months, run_lakehouse
+from tripflow.jobs.silver import load_silver, read_silver, write_silver
 from tripflow.models.training import Boosting
+from tripflow.operators.cleaning import keep_clean
 from tripflow.plans.gold_sql import SILVER_TO_GOLD
 from tripflow.plans.training import lakehouse_end_to_end
-from tripflow.tracking.run_log import GOLD_RUN, SILVER_RUN
+from tripflow.schemas import ZONES
+from tripflow.tracking.run_log import ETL_EXPERIMENT, GOLD_RUN, SILVER_RUN, RunLog
 
 
 def test_the_inventory_accounts_for_every_stage(spark, odd_dir):
@@ -52,3 +55,40 @@ def test_a_stage_counts_as_finished_only_while_its_input_is_older(spark, odd_dir
 
     load_silver(spark, odd_dir, lake.silver_dir, lake.log_dir)
     assert finished_stages(spark, lake) == [SILVER_RUN]
+    with RunLog(spark, lake.log_dir).start_run(ETL_EXPERIMENT, SILVER_RUN):
+        assert finished_stages(spark, lake) == []
+
+
+def test_a_refresh_equals_a_rebuild_and_opens_no_file_of_another_month(spark, tmp_path, lake):
+    yellow, green = ordinary_trips(300, seed=1), ordinary_trips(300, seed=2)
+    zones = frame(spark, [zone(1, "Harbour")], ZONES)
+    write_silver(trips(spark, yellow, green), lake.silver_dir, zones)
+    build_gold(spark, lake.silver_dir, lake.gold_dir, lake.log_dir)
+
+    stored = [*data_files(Path(lake.silver_dir)), *data_files(Path(lake.gold_dir, "features"))]
+    unchanged = {path: path.read_bytes() for path in stored if "fleet=yellow" in path.parts}
+    for path in unchanged:
+        # Damaged on purpose for this test, so that any attempt to read the file fails.
+        path.write_bytes(b"not Parquet")
+    later = [trip(fare=99.0), trip(fare=0.0, month="2024-02"), *[trip(1, 77, month="2024-05")] * 5]
+    for _ in range(2):
+        refresh_months(trips(spark, [], later), zones, lake.silver_dir, lake.gold_dir)
+    for path, content in unchanged.items():
+        path.write_bytes(content)
+
+    march = [row for row in green if row["file_month"] == "2024-03"]
+    current = keep_clean(trips(spark, yellow, march + later))
+    for name in RECIPES:
+        rebuilt = write_gold(current, str(tmp_path / "rebuilt"), name)
+        assert_same(read_gold(spark, lake.gold_dir, name), rebuilt)
+    assert read_silver(spark, lake.silver_dir).count() == current.count()
+    added = read_silver(spark, lake.silver_dir, month="2024-05")
+    assert rows_of(added, "puzone") == [("Harbour",)] * 5
+
+
+def test_a_refresh_changes_nothing_unless_gold_was_built(spark, lake):
+    write_silver(trips(spark, [trip()]), lake.silver_dir)
+    files, zones = data_files(Path(lake.silver_dir)), frame(spark, [], ZONES)
+    with pytest.raises(MissingInputError, match="build the table first"):
+        refresh_months(trips(spark, [trip(fare=20.0)]), zones, lake.silver_dir, lake.gold_dir)
+    assert data_files(Path(lake.silver_dir)) == files

@@ -1,6 +1,15 @@
-"""Silver to gold: the training table, the pair means and the hourly figures."""
+"""Silver to gold: the training table, the pair means and the hourly figures.
 
+Gold remembers what each monthly file contributed. The training table is partitioned by fleet and
+month, and the two tables of means are derived from totals that are stored the same way. A corrected
+file thus replaces its own share, and the result is that of a full rebuild. Shares are replaced
+rather than subtracted and added, so applying a file twice changes nothing and no float error builds
+up.
+"""
+
+from collections.abc import Callable, Iterable, Sequence
 from functools import partial, reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,20 +17,36 @@ from tripflow.errors import MissingInputError
 from tripflow.jobs.silver import months_without_clean_trips, read_silver
 from tripflow.operators.cleaning import DEFAULT_RULES, CleaningRules, keep_clean
 from tripflow.operators.features import training_table
-from tripflow.operators.pairs import means_from_totals, pair_means, pair_totals
-from tripflow.operators.summaries import hourly_kpis
+from tripflow.operators.pairs import means_from_totals, pair_totals
+from tripflow.operators.summaries import hourly_totals, kpis_from_totals
 from tripflow.runtime import run_concurrently
 from tripflow.schemas import FLEET_MONTH, GOLD_TABLES
+from tripflow.sources.bronze import Dataset
 from tripflow.sources.sinks import overwrite_table, replace_partitions
-from tripflow.sources.storage import child, is_complete
+from tripflow.sources.storage import child, exists, is_complete
 from tripflow.sources.tables import read_parquet
 from tripflow.tracking.run_log import ETL_EXPERIMENT, GOLD_RUN, RunLog
 
-BUILDERS = {"features": training_table, "dist_media": pair_means, "agg_hourly": hourly_kpis}
+
+class Recipe(NamedTuple):
+    """How a table's shares per file are made and stored, and how it follows if it is not those."""
+
+    shares_table: str
+    shares_of: Callable[[DataFrame], DataFrame]
+    derive: Callable[[DataFrame], DataFrame] | None = None
+
+
+RECIPES = {
+    "features": Recipe("features", partial(training_table, keep=FLEET_MONTH)),
+    "dist_media": Recipe("pair_totals", pair_totals, means_from_totals),
+    "agg_hourly": Recipe("hourly_totals", hourly_totals, kpis_from_totals),
+}
 
 # Per table: how many trips a row stands for, and their mean fare, miles and minutes.
+_ONE_TRIP = ("1", "fare_amount", "trip_distance", "duration_min")
 _CONTROL_COLUMNS = {
-    "features": ("1", "fare_amount", "trip_distance", "duration_min"),
+    "silver": _ONE_TRIP,
+    "features": _ONE_TRIP,
     "dist_media": ("n_trips", "fare_media", "dist_media_miles", "duration_media_min"),
     "agg_hourly": ("n_trips", "avg_fare", "avg_distance_miles", "avg_duration_min"),
 }
@@ -32,24 +57,26 @@ def build_gold(spark: SparkSession, silver_dir: str, gold_dir: str, log_dir: str
 
     Each table scans only the few columns it needs, which is cheaper than caching silver for all.
     """
-    with RunLog(spark, log_dir).start_run(ETL_EXPERIMENT, GOLD_RUN) as run:
-        run.log_params(
-            {
-                "gold_features_path": child(gold_dir, "features"),
-                "gold_dist_path": child(gold_dir, "dist_media"),
-                "gold_hourly_path": child(gold_dir, "agg_hourly"),
-            }
-        )
+    paths = {
+        "gold_features_path": child(gold_dir, "features"),
+        "gold_dist_path": child(gold_dir, "dist_media"),
+        "gold_hourly_path": child(gold_dir, "agg_hourly"),
+    }
+    with RunLog(spark, log_dir).start_run(ETL_EXPERIMENT, GOLD_RUN, paths) as run:
         silver = read_silver(spark, silver_dir)
-        run_concurrently(spark, [partial(write_gold, silver, gold_dir, name) for name in BUILDERS])
+        run_concurrently(spark, [partial(_rebuild, silver, gold_dir, name) for name in RECIPES])
         run.log_metrics({"gold_features_rows": read_gold(spark, gold_dir, "features").count()})
     return control_totals(spark, gold_dir)
 
 
 def write_gold(clean_trips: DataFrame, gold_dir: str, name: str) -> DataFrame:
-    """Replace one gold table, and return it as stored."""
-    overwrite_table(BUILDERS[name](clean_trips), child(gold_dir, name))
-    return read_gold(clean_trips.sparkSession, gold_dir, name)
+    """Replace one gold table, and its totals if the folder keeps them. Returns it as stored."""
+    spark, recipe = clean_trips.sparkSession, RECIPES[name]
+    if recipe.derive is None or exists(spark, child(gold_dir, recipe.shares_table)):
+        _rebuild(clean_trips, gold_dir, name)
+    else:
+        overwrite_table(recipe.derive(recipe.shares_of(clean_trips)), child(gold_dir, name))
+    return read_gold(spark, gold_dir, name)
 
 
 def read_gold(spark: SparkSession, gold_dir: str, name: str) -> DataFrame:
@@ -57,13 +84,17 @@ def read_gold(spark: SparkSession, gold_dir: str, name: str) -> DataFrame:
     return read_parquet(spark, child(gold_dir, name), GOLD_TABLES[name])
 
 
-def control_totals(spark: SparkSession, gold_dir: str) -> DataFrame:
-    """Per stored gold table: its rows, and the trips, dollars, miles and minutes behind them.
+def control_totals(spark: SparkSession, gold_dir: str, silver_dir: str | None = None) -> DataFrame:
+    """Per stored table: its rows, and the trips, dollars, miles and minutes behind them.
 
-    'features' and 'agg_hourly' must agree in all but their rows; 'dist_media' lacks the rare pairs.
+    All must agree in everything but their rows, except that 'dist_media' lacks the rare pairs.
     """
-    totals = (
-        read_gold(spark, gold_dir, name).selectExpr(
+    tables = {} if silver_dir is None else {"silver": read_silver(spark, silver_dir)}
+    tables.update({name: read_gold(spark, gold_dir, name) for name in RECIPES})
+
+    def totals_of(name: str) -> DataFrame:
+        trips, fare, miles, minutes = _CONTROL_COLUMNS[name]
+        return tables[name].selectExpr(
             f"'{name}' AS table_name",
             "count(*) AS n_rows",
             f"coalesce(sum({trips}), 0) AS n_trips",
@@ -71,18 +102,16 @@ def control_totals(spark: SparkSession, gold_dir: str) -> DataFrame:
             f"coalesce(sum({trips} * {miles}), 0) AS miles_total",
             f"coalesce(sum({trips} * {minutes}), 0) AS minutes_total",
         )
-        for name, (trips, fare, miles, minutes) in _CONTROL_COLUMNS.items()
-    )
-    return reduce(DataFrame.unionByName, totals)
+
+    return reduce(DataFrame.unionByName, map(totals_of, tables))
 
 
 def build_pair_table(
     trips: DataFrame, gold_dir: str, rules: CleaningRules = DEFAULT_RULES
 ) -> DataFrame:
     """Store the pair means of raw trips so that ``merge_delivery`` can keep them current."""
-    totals = _delivery_totals(trips, rules)
-    overwrite_table(totals, child(gold_dir, "pair_totals"), FLEET_MONTH)
-    return _publish_pair_means(trips.sparkSession, gold_dir)
+    _rebuild(keep_clean(trips, rules), gold_dir, "dist_media")
+    return read_gold(trips.sparkSession, gold_dir, "dist_media")
 
 
 def merge_delivery(
@@ -90,22 +119,43 @@ def merge_delivery(
 ) -> DataFrame:
     """Bring corrected or new monthly files into the pair means, reading no other month's trips.
 
-    A file's totals are replaced rather than subtracted and added, so merging twice changes nothing
-    and no float error builds up. Totals are kept for rare pairs too, which may yet become common.
+    Totals are kept for rare pairs too, which may yet become common.
     """
-    path = child(gold_dir, "pair_totals")
-    if not is_complete(trips.sparkSession, path):
-        raise MissingInputError(f"no pair totals to merge into at {path}; build the table first")
-    totals = _delivery_totals(trips, rules)
-    replace_partitions(totals, path, FLEET_MONTH, months_without_clean_trips(trips, rules))
-    return _publish_pair_means(trips.sparkSession, gold_dir)
+    require_shares(trips.sparkSession, gold_dir, ["dist_media"])
+    emptied = months_without_clean_trips(trips, rules)
+    replace_shares(keep_clean(trips, rules), emptied, gold_dir, "dist_media")
+    return read_gold(trips.sparkSession, gold_dir, "dist_media")
+
+
+def require_shares(spark: SparkSession, gold_dir: str, names: Iterable[str]) -> None:
+    """Fail unless the named tables were built in full, so that files can be merged into them."""
+    for name in names:
+        if not is_complete(spark, path := child(gold_dir, RECIPES[name].shares_table)):
+            raise MissingInputError(f"nothing to merge into at {path}; build the table first")
+
+
+def replace_shares(
+    clean_trips: DataFrame, emptied: Sequence[Dataset], gold_dir: str, name: str
+) -> None:
+    """Bring one table up to date with the files that these trips came in, and the emptied ones."""
+    path = child(gold_dir, RECIPES[name].shares_table)
+    replace_partitions(_shares(clean_trips, name), path, FLEET_MONTH, emptied)
+    _derive(clean_trips.sparkSession, gold_dir, name)
+
+
+def _rebuild(clean_trips: DataFrame, gold_dir: str, name: str) -> None:
+    path = child(gold_dir, RECIPES[name].shares_table)
+    overwrite_table(_shares(clean_trips, name), path, FLEET_MONTH)
+    _derive(clean_trips.sparkSession, gold_dir, name)
 
 
-def _delivery_totals(trips: DataFrame, rules: CleaningRules) -> DataFrame:
-    return pair_totals(keep_clean(trips, rules)).hint("rebalance", *FLEET_MONTH)
+def _shares(clean_trips: DataFrame, name: str) -> DataFrame:
+    shares = RECIPES[name].shares_of(clean_trips)
+    # Totals are few, and are gathered into one file per partition. Trips stay where they are.
+    return shares if RECIPES[name].derive is None else shares.hint("rebalance", *FLEET_MONTH)
 
 
-def _publish_pair_means(spark: SparkSession, gold_dir: str) -> DataFrame:
-    stored = read_gold(spark, gold_dir, "pair_totals")
-    overwrite_table(means_from_totals(stored), child(gold_dir, "dist_media"))
-    return read_gold(spark, gold_dir, "dist_media")
+def _derive(spark: SparkSession, gold_dir: str, name: str) -> None:
+    shares_table, _, derive = RECIPES[name]
+    if derive is not None:
+        overwrite_table(derive(read_gold(spark, gold_dir, shares_table)), child(gold_dir, name))

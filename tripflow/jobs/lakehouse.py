@@ -2,22 +2,23 @@
 
 import logging
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripflow.errors import CheckFailedError
+from tripflow.errors import CheckFailedError, MissingInputError
 from tripflow.frames.reshape import first_per_group, named
-from tripflow.jobs.gold import BUILDERS, build_gold, read_gold
+from tripflow.jobs.gold import RECIPES, build_gold, read_gold, replace_shares, require_shares
 from tripflow.jobs.serving import MODEL_NAMES, production_models, readiness
-from tripflow.jobs.silver import load_silver, read_silver
+from tripflow.jobs.silver import load_silver, read_silver, reload_months
 from tripflow.jobs.training import train_models
 from tripflow.models.promotion import PRODUCTION
 from tripflow.models.registry import ModelRegistry
 from tripflow.models.training import DEFAULT_BOOSTING, Boosting
 from tripflow.models.trials import LOGGED_BASELINE
-from tripflow.operators.cleaning import combine_fleets
+from tripflow.operators.cleaning import DEFAULT_RULES, CleaningRules, combine_fleets, keep_clean
+from tripflow.runtime import run_concurrently
 from tripflow.sources.bronze import BronzeFolder, Dataset
 from tripflow.sources.lake import Lake
 from tripflow.sources.storage import child, is_complete
@@ -63,16 +64,39 @@ def run_lakehouse(
     _require(n_features == n_clean, f"gold holds {n_features} of silver's {n_clean} trips")
 
     if train and TRAINING_RUN not in done:
-        train_models(spark, lake.gold_dir, lake.registry_dir, lake.log_dir, boosting=boosting)
+        folders = lake.gold_dir, lake.registry_dir, lake.log_dir
+        train_models(spark, *folders, boosting=boosting, side_by_side=True)
     _require_servable(spark, lake, bronze.zones())
     return inventory(spark, lake, combine_fleets(bronze.trips(datasets)))
 
 
+def refresh_months(
+    delivery: DataFrame,
+    zones: DataFrame,
+    silver_dir: str,
+    gold_dir: str,
+    rules: CleaningRules = DEFAULT_RULES,
+) -> None:
+    """Carry the raw trips of corrected or new monthly files through silver and all of gold.
+
+    Each file replaces its fleet and month as a whole, even if none of its trips is clean. No trip
+    of another month is read, and yet every table ends up as a full rebuild would leave it. A
+    refresh can be repeated, and one that broke off must be.
+    """
+    spark = delivery.sparkSession
+    if not is_complete(spark, silver_dir):
+        raise MissingInputError(f"no loaded silver table to refresh at {silver_dir}")
+    require_shares(spark, gold_dir, RECIPES)
+    emptied = reload_months(delivery, silver_dir, zones, rules)
+    update = partial(replace_shares, keep_clean(delivery, rules), emptied, gold_dir)
+    run_concurrently(spark, [partial(update, name) for name in RECIPES])
+
+
 def finished_stages(spark: SparkSession, lake: Lake) -> list[str]:
     """The leading stages whose output is there and was made after that of the stage before."""
     runs = RunLog(spark, lake.log_dir).runs().where(F.col("run_name").isin(*STAGES))
-    latest = first_per_group(runs, ["run_name"], [F.desc("end_time")]).where("status = 'FINISHED'")
-    ended = dict(latest.select("run_name", "end_time").collect())
+    latest = first_per_group(runs, ["run_name"], [F.desc("start_time")])
+    ended = dict(latest.where("status = 'FINISHED'").select("run_name", "end_time").collect())
     stored = {
         SILVER_RUN: is_complete(spark, lake.silver_dir),
         GOLD_RUN: _gold_is_complete(spark, lake),
@@ -94,7 +118,7 @@ def inventory(spark: SparkSession, lake: Lake, raw_trips: DataFrame) -> DataFram
     tables = {
         "bronze": raw_trips,
         "silver": read_silver(spark, lake.silver_dir),
-        **{name: read_gold(spark, lake.gold_dir, name) for name in BUILDERS},
+        **{name: read_gold(spark, lake.gold_dir, name) for name in RECIPES},
     }
     counts = (
         table.selectExpr(f"'{name}' AS artefact", "count(*) AS n_rows")
@@ -139,7 +163,7 @@ def _served_versions(spark: SparkSession, lake: Lake) -> DataFrame:
 
 
 def _gold_is_complete(spark: SparkSession, lake: Lake) -> bool:
-    return all(is_complete(spark, child(lake.gold_dir, name)) for name in BUILDERS)
+    return all(is_complete(spark, child(lake.gold_dir, name)) for name in RECIPES)
 
 
 def _require_servable(spark: SparkSession, lake: Lake, zones: DataFrame) -> None:

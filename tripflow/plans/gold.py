@@ -2,14 +2,21 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripflow.jobs.gold import build_gold, build_pair_table, merge_delivery, write_gold
-from tripflow.jobs.silver import write_silver
+from tripflow.jobs.gold import (
+    build_gold,
+    build_pair_table,
+    control_totals,
+    merge_delivery,
+    write_gold,
+)
+from tripflow.jobs.lakehouse import refresh_months
+from tripflow.jobs.silver import load_silver, write_silver
 from tripflow.operators.features import with_per_km_ratios
 from tripflow.operators.pairs import busiest_pairs
 from tripflow.operators.sketches import distinct_pairs_per_period, duration_percentiles_per_pair
 from tripflow.operators.summaries import describe_columns, pace_by_weekday_hour
 from tripflow.plans import inputs
-from tripflow.runtime import scratch_dir
+from tripflow.runtime import materialize, scratch_dir
 from tripflow.schemas import LABELS, PAIR
 from tripflow.sources.lake import Lake
 
@@ -43,6 +50,22 @@ def pair_means_incremental_merge(spark: SparkSession, data_dir: str) -> DataFram
     return merge_delivery(inputs.redelivered_trips(spark, data_dir), gold_dir)
 
 
+def lakehouse_monthly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Control totals of silver and gold, before and after the green fleet's later delivery."""
+    lake = Lake.under(scratch_dir(spark, "lake"))
+    load_silver(spark, data_dir, lake.silver_dir, lake.log_dir)
+    build_gold(spark, lake.silver_dir, lake.gold_dir, lake.log_dir)
+
+    def stored_totals(phase: str) -> DataFrame:
+        totals = control_totals(spark, lake.gold_dir, lake.silver_dir)
+        return totals.selectExpr(f"'{phase}' AS phase", "*")
+
+    before = materialize(stored_totals("before"))
+    delivery, zones = inputs.redelivered_trips(spark, data_dir), inputs.zones(spark, data_dir)
+    refresh_months(delivery, zones, lake.silver_dir, lake.gold_dir)
+    return before.unionByName(stored_totals("after"))
+
+
 def describe_gold_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, spread and range of fare, duration and distance in the training table."""
     return describe_columns(inputs.features(spark, data_dir), [*LABELS, "trip_distance"])

@@ -7,8 +7,7 @@ _TOTALS = """
     coalesce(sum(trip_distance), 0) AS miles_total, coalesce(sum(duration_min), 0) AS minutes_total
 """
 
-SILVER_TO_GOLD = f"""
-WITH {MEANS}
+_GOLD_TOTALS = f"""
 SELECT 'features' AS table_name, count(*) AS n_rows, {_TOTALS} FROM clean
 UNION ALL
 SELECT 'dist_media', (SELECT count(*) FROM means), {_TOTALS}
@@ -17,6 +16,15 @@ UNION ALL
 SELECT 'agg_hourly', count(DISTINCT (fleet, hour)), {_TOTALS} FROM clean
 """
 
+SILVER_TO_GOLD = f"WITH {MEANS} {_GOLD_TOTALS}"
+
+LAKEHOUSE_MONTHLY_REFRESH = " UNION ALL ".join(
+    f"""
+    SELECT '{phase}' AS phase, * FROM (
+        WITH {files} {_GOLD_TOTALS} UNION ALL SELECT 'silver', count(*), {_TOTALS} FROM clean)"""
+    for phase, files in (("before", MEANS), ("after", AFTER_REDELIVERY))
+)
+
 GOLD_FEATURES = f"WITH {CLEAN} SELECT {FEATURES}, fare_amount, duration_min FROM clean"
 
 GOLD_PAIR_MEANS = f"WITH {MEANS} SELECT * FROM means"

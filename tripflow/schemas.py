@@ -183,7 +183,7 @@ HOURLY_KPIS = {
     "n_trips": "bigint",
 }
 
-# Each monthly file's share of the pair means, kept where they are maintained incrementally.
+# Each monthly file's share of the pair means and of the hourly figures.
 PAIR_TOTALS = {
     "fleet": "string",
     "month": "string",
@@ -195,11 +195,24 @@ PAIR_TOTALS = {
     "n_trips": "bigint",
 }
 
+HOURLY_TOTALS = {
+    "fleet": "string",
+    "month": "string",
+    "hour": "int",
+    "fare_total": "double",
+    "minutes_total": "double",
+    "miles_total": "double",
+    "usd_per_km_total": "double",
+    "n_priced": "bigint",
+    "n_trips": "bigint",
+}
+
 GOLD_TABLES = {
     "features": GOLD_FEATURES,
     "dist_media": PAIR_MEANS,
     "agg_hourly": HOURLY_KPIS,
     "pair_totals": PAIR_TOTALS,
+    "hourly_totals": HOURLY_TOTALS,
 }
 
 # The models' inputs. A tree node's ``feature_no`` is a position in this list.
