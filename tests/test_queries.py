@@ -64,6 +64,7 @@ def test_result_is_the_same_without_ansi_mode(spark, settings, name, odd_dir):
     "name",
     [
         "trip_quotes",
+        "quote_ranges",
         "quote_page_data",
         "top_destinations_all_origins",
         "batch_predict_trips",

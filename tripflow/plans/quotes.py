@@ -22,6 +22,7 @@ from tripflow.quoting.quotes import (
     quotes_by_hour,
     quotes_by_weekday,
 )
+from tripflow.quoting.ranges import quote_spreads, quotes_with_ranges
 from tripflow.quoting.scenarios import (
     coverage_by_origin,
     resolve_requests,
@@ -70,6 +71,14 @@ def trip_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     return quote_cards(scenarios, *models)
 
 
+def quote_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every quote with the fares and durations between which eight in ten such trips ended up."""
+    distances, models = inputs.gather(spark, data_dir, inputs.distances, production_models)
+    spreads = quote_spreads(inputs.clean_trips(spark, data_dir), distances, *models)
+    requests, zones = inputs.requests(spark, data_dir), inputs.zones(spark, data_dir)
+    return quotes_with_ranges(to_scenarios(requests, zones, distances), spreads, *models)
+
+
 def return_trip_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every request's quote beside that for the way back, which has a history of its own."""
     distances, models = inputs.gather(spark, data_dir, inputs.distances, production_models)

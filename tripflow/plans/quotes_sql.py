@@ -84,6 +84,25 @@ SELECT request_id, pulocationid, dolocationid, origin_borough, destination_borou
 FROM scored
 """
 
+# The quotes of ``quote_ranges``, and the ratios whose approximate quantiles it multiplies them by.
+QUOTES_BY_KIND = f"""
+WITH RECURSIVE {SCENARIOS}, {scored("scenarios")}
+SELECT request_id, fleet_int, dist_estimated, predicted_fare AS fare,
+       predicted_duration_min AS duration_min
+FROM scored
+"""
+
+TRIPS_AGAINST_QUOTES = f"""
+WITH RECURSIVE {MEANS}, as_quoted AS (
+    SELECT clean.* REPLACE (coalesce(dist_media_miles, 5) AS trip_distance),
+           dist_media_miles IS NULL AS dist_estimated
+    FROM clean LEFT JOIN means USING (pulocationid, dolocationid)
+), {scored("as_quoted")}
+SELECT fleet_int, dist_estimated, fare_amount / predicted_fare AS fare_ratio,
+       duration_min / predicted_duration_min AS duration_ratio
+FROM scored
+"""
+
 RETURN_TRIP_QUOTES = f"""
 WITH RECURSIVE {SCENARIOS}, both_ways AS (
     SELECT *, false AS is_return FROM scenarios
