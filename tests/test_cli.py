@@ -108,6 +108,9 @@ def test_a_lake_can_be_built_step_by_step(result_of, tmp_path):
     more = "--datasets yellow:2024-02 --keep-other-months"
     assert result_of(f"silver BRONZE {lake} {more}").num_rows == 2
     assert result_of(f"gold {lake}").num_rows == 3
+    totals = result_of(f"refresh BRONZE {lake} --datasets green:2024-01 --totals")
+    n_trips = dict(rows_of(totals, "table_name", "n_trips"))
+    assert n_trips["silver"] == n_trips["features"] == n_trips["agg_hourly"]
     n_pairs = result_of(f"merge-pairs BRONZE {lake}").num_rows
     assert result_of(f"merge-pairs BRONZE {lake} --datasets green:2024-02").num_rows == n_pairs
     assert result_of(f"tune {lake} --depths 1 2 --trees 1").num_rows == 2
@@ -141,6 +144,13 @@ def test_a_stream_works_off_its_backlog(spark, status_of, tmp_path, line, n_rows
     assert spark.read.parquet(f"{tmp_path}/target").count() == n_rows
 
 
+def test_the_table_of_an_aggregating_stream_can_be_read(status_of, result_of, tmp_path):
+    assert status_of(f"stream-table settled_rides --table {tmp_path}/target") == 1
+    assert status_of("stream-trips settled_rides YELLOW TARGET CHECKPOINT --until-caught-up") == 0
+    rides = result_of(f"stream-table settled_rides --table {tmp_path}/target")
+    assert rides.num_rows == N_TRIPS // 2
+
+
 @pytest.mark.parametrize(
     ("line", "complaint"),
     [

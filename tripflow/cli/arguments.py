@@ -41,7 +41,8 @@ def build_parser() -> ArgumentParser:
     command(commands.balance, _lake, _target, _file_size, _result)
     command(commands.gold, _lake, _result)
     command(commands.merge_pairs, _bronze, _lake, _datasets, _result)
-    command(commands.train, _lake, _boosting(), _result)
+    command(commands.refresh, _bronze, _lake, _datasets, _totals, _result)
+    command(commands.train, _lake, _boosting(), _side_by_side, _result)
     command(commands.tune, _lake, _model, _depths, _boosting(searched="depth"), _result)
     command(commands.grow, _lake, _model, _boosting(searched="trees"), _result)
     command(commands.promote, _lake, _policy, _result)
@@ -51,6 +52,7 @@ def build_parser() -> ArgumentParser:
     command(commands.ask, _bronze, _lake, _served_models, _form, _view, _result)
     command(commands.stream_trips, _trip_stream, _target, _stream)
     command(commands.stream_quotes, _bronze, _lake, _served_models, _requests, _target, _stream)
+    command(commands.stream_table, _published_table, _result)
     command(commands.report, _choice_of(commands.REPORTS), _lake, _result)
     command(commands.query, _choice_of(QUERIES), _data, _result)
     return parser
@@ -115,6 +117,21 @@ def _datasets(parser: ArgumentParser) -> None:
     parser.add_argument("--datasets", nargs="+", type=dataset, metavar="FLEET:MONTH", help=purpose)
 
 
+def _totals(parser: ArgumentParser) -> None:
+    purpose = "then read all tables and show their control totals"
+    parser.add_argument("--totals", action="store_true", help=purpose)
+
+
+def _side_by_side(parser: ArgumentParser) -> None:
+    purpose = "fit the models at the same time, which is faster and needs more memory"
+    parser.add_argument("--side-by-side", action="store_true", help=purpose)
+
+
+def _published_table(parser: ArgumentParser) -> None:
+    parser.add_argument("name", choices=commands.PUBLISHED_TABLES, help="the stream that keeps it")
+    parser.add_argument("--table", required=True, help="that stream's target folder")
+
+
 def _reload(parser: ArgumentParser) -> None:
     purpose = "replace only the loaded months, not the whole table"
     parser.add_argument("--keep-other-months", action="store_true", help=purpose)

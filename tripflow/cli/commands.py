@@ -7,8 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from tripflow.errors import MissingInputError
 from tripflow.frames.typed import literal_table
 from tripflow.jobs.estimator import Estimator
-from tripflow.jobs.gold import build_gold, build_pair_table, merge_delivery, read_gold
-from tripflow.jobs.lakehouse import run_lakehouse
+from tripflow.jobs.gold import (
+    build_gold,
+    build_pair_table,
+    control_totals,
+    merge_delivery,
+    read_gold,
+)
+from tripflow.jobs.lakehouse import refresh_months, run_lakehouse
 from tripflow.jobs.reports import LakeReports
 from tripflow.jobs.serving import check_lake, predict_trips, production_models
 from tripflow.jobs.silver import load_silver, quarantine, read_silver
@@ -23,9 +29,10 @@ from tripflow.operators.features import training_table
 from tripflow.operators.reconciliation import delivery_changes
 from tripflow.plans.catalog import QUERIES
 from tripflow.quoting.scenarios import resolve_requests
-from tripflow.schemas import FLEET_MONTH, FLEETS, QUOTE_REQUESTS
+from tripflow.schemas import FLEET_MONTH, FLEETS, HOURLY_KPIS, PAIR_MEANS, QUOTE_REQUESTS
 from tripflow.sources.bronze import BronzeFolder
 from tripflow.sources.layout import describe_layout, write_balanced
+from tripflow.sources.snapshots import SnapshotTable
 from tripflow.sources.storage import child
 from tripflow.sources.tables import read_parquet
 from tripflow.streaming import jobs as streams
@@ -41,8 +48,17 @@ TRIP_STREAMS = {
     "quality_counts": streams.start_quality_counts,
     "pair_means": streams.start_pair_means,
     "zone_demand": streams.start_zone_demand,
+    "settled_rides": streams.start_settled_rides,
     "error_monitor": streams.start_error_monitor,
 }
+PUBLISHED_TABLES = {
+    "hourly_kpis": HOURLY_KPIS,
+    "quality_counts": streams.QUALITY_COUNTS,
+    "pair_means": PAIR_MEANS,
+    "zone_demand": streams.ZONE_DEMAND,
+    "settled_rides": streams.SETTLED_RIDES,
+    "error_monitor": streams.DAILY_ERRORS,
+}
 REPORTS = {name: method for name, method in vars(LakeReports).items() if not name.startswith("_")}
 VIEWS = {name: method for name, method in vars(Estimator).items() if not name.startswith("_")}
 
@@ -105,10 +121,17 @@ def merge_pairs(spark: SparkSession, args: Namespace) -> DataFrame:
     return update(_raw_trips(spark, args), args.lake.gold_dir)
 
 
+def refresh(spark: SparkSession, args: Namespace) -> DataFrame | None:
+    """Carry corrected or new monthly files through silver and gold, reading no other months."""
+    zones = BronzeFolder(spark, args.bronze).zones()
+    refresh_months(_raw_trips(spark, args), zones, args.lake.silver_dir, args.lake.gold_dir)
+    return control_totals(spark, args.lake.gold_dir, args.lake.silver_dir) if args.totals else None
+
+
 def train(spark: SparkSession, args: Namespace) -> DataFrame:
     """Train, test, register and promote both models."""
     folders = args.lake.gold_dir, args.lake.registry_dir, args.lake.log_dir
-    return train_models(spark, *folders, boosting=_boosting(args))
+    return train_models(spark, *folders, boosting=_boosting(args), side_by_side=args.side_by_side)
 
 
 def tune(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -120,7 +143,7 @@ def tune(spark: SparkSession, args: Namespace) -> DataFrame:
 def grow(spark: SparkSession, args: Namespace) -> DataFrame:
     """Register the number of trees beyond which the newest month's error stops falling."""
     rows, folders = _monthly_features(spark, args), (args.lake.registry_dir, args.lake.log_dir)
-    return grow_until_converged(rows, *folders, _TARGETS[args.model])
+    return grow_until_converged(rows, *folders, _TARGETS[args.model], boosting=_boosting(args))
 
 
 def promote(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -183,6 +206,14 @@ def stream_quotes(spark: SparkSession, args: Namespace) -> None:
     finish(streams.start_quotes(requests, _sink(args), zones, means, *models))
 
 
+def stream_table(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Read the current rows of a table whose figures a stream keeps changing."""
+    table = SnapshotTable(spark, args.table)
+    if table.version() < 0:
+        raise MissingInputError(f"no stream has published a table at {args.table}")
+    return table.read(PUBLISHED_TABLES[args.name])
+
+
 def report(spark: SparkSession, args: Namespace) -> DataFrame:
     """Look at what the jobs have stored."""
     return REPORTS[args.name](LakeReports(spark, args.lake))
