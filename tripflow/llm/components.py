@@ -8,7 +8,7 @@ with the logarithm of the longest chain.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.llm.tables import Scratch, annotate, with_totals
+from tripflow.llm.tables import Scratch, annotate, splittable, with_totals
 
 
 def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
@@ -41,7 +41,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Tie each node's larger neighbours to its smallest one."""
     least = edges.groupBy("high").agg(F.min("low").alias("least"))
-    moved = edges.join(least.selectExpr("high + 0 AS low", "least"), "low", "left")
+    moved = edges.join(least.select(splittable("high").alias("low"), "least"), "low", "left")
     return moved.selectExpr("high", "coalesce(least, low) AS low").distinct()
 
 

@@ -111,8 +111,15 @@ def with_totals(rows: DataFrame, key: str, having: str = "true", **totals: Colum
     shuffle, and adaptive execution splits a hot key of the join. The key is an integer column.
     """
     groups = rows.groupBy(key).agg(*(total.alias(name) for name, total in totals.items()))
-    # A computed key gets an exchange of its own, without which Spark cannot split the join.
-    return rows.join(groups.where(having).withColumn(key, F.col(key) + 0), key)
+    return rows.join(groups.where(having).withColumn(key, splittable(key)), key)
+
+
+def splittable(key: str) -> Column:
+    """An aggregate's integer key, unchanged, in a form that lets Spark split a skewed join on it.
+
+    That takes an exchange on both sides, and Spark plans none for a key that it knows to be in place.
+    """
+    return F.col(key).bitwiseXOR(0)
 
 
 def repeated_rows(rows: DataFrame, key: str) -> DataFrame:
