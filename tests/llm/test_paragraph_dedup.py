@@ -13,9 +13,8 @@ from tests.llm.corpus import (
     shingles_of,
     smallest_reachable,
 )
-from tripflow.llm import paragraph_dedup
+from tripflow.llm import set_links
 from tripflow.llm.paragraph_dedup import Banding, remove_similar_paragraphs
-from tripflow.llm.paragraphs import with_shared_passages
 from tripflow.llm.text import text_shingles
 
 
@@ -40,10 +39,7 @@ def test_bands_are_tuned_to_the_recall_and_reach_it_on_the_threshold():
 
 
 def test_banding_alone_leaves_the_first_line_of_each_component(spark, monkeypatch):
-    def no_passages(texts, _, scratch):
-        return with_shared_passages(texts, 2_000, scratch)
-
-    monkeypatch.setattr(paragraph_dedup, "with_shared_passages", no_passages)
+    monkeypatch.setattr(set_links, "BLOCK_SHINGLES", 12_000)
     writer = Writer(1)
     lines = [writer.text(90) for _ in range(5)]
     for _ in range(235):
@@ -55,7 +51,7 @@ def test_banding_alone_leaves_the_first_line_of_each_component(spark, monkeypatc
     left = [line if first[i] == i else "" for i, line in enumerate(lines)]
 
     texts, expected = (["\n".join(each[i : i + 4]) for i in range(0, 240, 4)] for each in (lines, left))
-    assert cleaned_texts(spark, texts, recall=0.999999) == expected
+    assert cleaned_texts(spark, texts, recall=0.999999, passage_words=None) == expected
 
 
 def test_a_passage_pasted_into_a_line_goes_and_its_surroundings_stay(spark):
@@ -67,16 +63,23 @@ def test_a_passage_pasted_into_a_line_goes_and_its_surroundings_stay(spark):
     assert cleaned[:20] == texts[:20]
     for text, (before, after) in zip(cleaned[20:], sides[20:]):
         assert text.startswith(before) and text.endswith(after)
-        assert len(text.split()) <= 351 - 20
+        assert len(text.split()) <= 351 - 27
 
 
-def test_short_lines_and_the_first_copy_stay_even_where_paragraphs_overlap(spark):
+def test_short_lines_and_the_first_copy_stay(spark):
     writer = Writer(3)
     line, short, long = writer.text(200), writer.text(19), writer.text(100_000)
-    texts = [None, "", short, short, f"{line}\n{line}", line.title(), long, writer.edited(long, 9)]
-    cleaned = cleaned_texts(spark, texts)
-    assert cleaned == [None, "", short, short, f"{line}\n", cleaned[5], long, ""]
-    assert len(cleaned[5]) < len(line)
+    shouted = line.encode().upper().decode()
+    texts = [None, "", short, short, f"{line}\n{line}", shouted, long, writer.edited(long, 9)]
+    assert cleaned_texts(spark, texts) == [None, "", short, short, f"{line}\n", "", long, ""]
+
+
+def test_the_original_of_many_edited_copies_stays_whole(spark):
+    writer = Writer(4)
+    original = "\n".join(writer.text(100) for _ in range(3))
+    cleaned = cleaned_texts(spark, [original, *(writer.edited(original, 4) for _ in range(150))])
+    assert cleaned[0] == original
+    assert max(len(text.split()) for text in cleaned[1:]) < 120
 
 
 def test_repeated_and_missing_ids(spark):

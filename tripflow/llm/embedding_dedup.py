@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tripflow.llm.arrays import Ragged
 from tripflow.llm.components import connected_components, with_component
 from tripflow.llm.projection_trees import Forest, find_leaves, unit_vectors
-from tripflow.llm.tables import Scratch, annotate, one_per_id, with_totals
+from tripflow.llm.tables import Scratch, annotate, block_pairs, one_per_id, with_totals
 
 
 def group_similar_embeddings(
@@ -119,16 +119,8 @@ def _in_tiles(
     cut = with_totals(camps, "group", parts=F.ceil(F.count("*") / block_points))
     seats = scratch.store(cut.select("point", "leaf", "camp", "clique", block.alias("block")))
 
-    blocks = seats.select("leaf", "camp", "block").distinct()
-    blocks = scratch.store(with_totals(blocks, "leaf", majority=F.mode("camp", True)))
-    pairs = (
-        blocks.where("(camp = majority) IS NOT TRUE")
-        .selectExpr("leaf", "block AS visitor", "camp AS visitor_camp")
-        .join(blocks, "leaf")
-        .where("(camp = visitor_camp) IS NOT TRUE")
-        .selectExpr("array_sort(array_distinct(array(block, visitor))) AS pair")
-        .distinct()
-    )
+    present = seats.selectExpr("leaf AS key", "block", "camp AS settled").distinct()
+    pairs = block_pairs(present, scratch)
     own_seats = F.collect_list(F.struct("leaf", "block")).alias("seats")
     seated = seats.groupBy("point", "clique").agg(own_seats).join(points.drop("root"), "point")
     placed = seated.select("*", F.col("seats.leaf").alias("leaves"), F.inline("seats")).drop("seats")

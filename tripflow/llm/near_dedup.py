@@ -93,7 +93,7 @@ def group_near_duplicates(
         layout = "doc_id long, set_id long, size long, keys array<long>"
         sketches = scratch.store(texts.mapInArrow(sketch, layout))
         candidates = (
-            shared_keys(sketches)
+            shared_keys(sketches, scratch)
             .withColumn("lists", bottom.lists_to_enter(F.col("size"), F.col("lists")))
             .where(F.size("lists") > 0)
             .join(sketches.groupBy("set_id").agg(F.min("doc_id").alias("doc_id")), "set_id")

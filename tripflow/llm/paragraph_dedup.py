@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 from math import ceil, log
 
 import numpy as np
@@ -9,14 +10,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.llm.arrays import Ragged, as_lists, scramble
+from tripflow.llm.arrays import Ragged, as_lists, bounds_of, scramble
 from tripflow.llm.components import with_component
-from tripflow.llm.paragraphs import paragraph_ranges, with_shared_passages
+from tripflow.llm.passages import pasted_passages
 from tripflow.llm.set_links import Similarity, link_sets, shared_keys
 from tripflow.llm.spans import read_spans, remove_spans, span_lists
 from tripflow.llm.tables import Scratch, one_per_id, with_totals
 from tripflow.llm.text import chunks, set_ids, shingle_sets, split_words, text_bytes
 
+_PARAGRAPH_COLUMNS = "doc_id long, start int, end int, set_id long, size long, keys array<long>"
+
 
 @dataclass(frozen=True)
 class Banding:
@@ -56,15 +59,20 @@ class Banding:
 
 
 def remove_similar_paragraphs(
-    docs: DataFrame, similarity: Similarity = Similarity(), min_words: int = 20, recall: float = 0.99
+    docs: DataFrame,
+    similarity: Similarity = Similarity(),
+    min_words: int = 20,
+    recall: float = 0.99,
+    passage_words: int | None = 50,
 ) -> DataFrame:
     """Keep only the first of each group of similar paragraphs.
 
-    Paragraphs are the lines of ``min_words`` or more, and the passages of about twice as many or
-    more that recur without line breaks around them (see ``paragraphs``). Those whose signatures
-    collide are linked if the exact Jaccard similarity of their shingles allows, and links are
-    followed in chains. First means the smallest ``doc_id``, then the earliest start; a paragraph
-    that overlaps the first of its group stays too.
+    Paragraphs are the lines of ``min_words`` or more. Those whose signatures collide are linked if
+    the exact Jaccard similarity of their shingles allows, and links are followed in chains. First
+    means the smallest ``doc_id``, and then the earliest start.
+
+    A passage that is pasted into the middle of a paragraph leaves it similar to no other. Unless
+    ``passage_words`` is None, the later copies of such ``pasted_passages`` are removed as well.
 
     The columns are those of ``remove_spans``; the white space around a paragraph is left. Null and
     empty texts, and rows without an id, come back unchanged. Of rows that share an id, the fullest
@@ -77,32 +85,51 @@ def remove_similar_paragraphs(
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
-            words = split_words(chunk["text"])
-            rows, firsts, counts = paragraph_ranges(chunk, words, min_words)
-            sets = shingle_sets(words.hashes.values, firsts, counts, similarity.shingle_words)
-            yield pa.record_batch(
-                {
-                    "doc_id": chunk["doc_id"].take(rows),
-                    "start": words.starts[firsts].astype(np.int32),
-                    "end": words.ends[firsts + counts - 1].astype(np.int32),
-                    "set_id": set_ids(sets),
-                    "size": sets.sizes,
-                    "keys": as_lists(banding.keys(sets).ravel(), np.arange(len(rows) + 1) * banding.bands),
-                }
-            )
+            yield _signed_paragraphs(chunk, min_words, similarity.shingle_words, banding)
 
     texts = docs.select(F.col("doc_id").cast("long"), text_bytes()).dropna()
-    first = F.min(F.struct("doc_id", "start", "end"))
     with Scratch(docs.sparkSession, "paragraph-dedup") as scratch:
-        layout = "doc_id long, start int, end int, set_id long, size long, keys array<long>"
-        outlined = with_shared_passages(texts, min_words, scratch)
-        paragraphs = scratch.store(outlined.mapInArrow(sign, layout))
-        samples = paragraphs.groupBy("set_id").agg(first.alias("first")).select("set_id", "first.*")
-        colliding = scratch.store(shared_keys(paragraphs).join(samples, "set_id"))
-        components = link_sets(read_spans(texts, colliding, ["doc_id"]), similarity, scratch)
-
-        labelled = scratch.store(with_component(paragraphs.drop("keys"), "set_id", components))
-        grouped = with_totals(labelled, "component", "n > 1", n=F.count("*"), first=first)
-        later = grouped.where("doc_id > first.doc_id OR start >= first.end")
-        removals = scratch.keep(span_lists(later))
+        spans = [pasted_passages(texts, passage_words, scratch)] if passage_words else []
+        paragraphs = scratch.store(texts.mapInArrow(sign, _PARAGRAPH_COLUMNS))
+        spans.append(_later_paragraphs(texts, paragraphs, similarity, scratch))
+        removals = scratch.keep(span_lists(reduce(DataFrame.unionByName, spans)))
     return remove_spans(docs, removals)
+
+
+def _later_paragraphs(
+    texts: DataFrame, paragraphs: DataFrame, similarity: Similarity, scratch: Scratch
+) -> DataFrame:
+    """The spans of all paragraphs but the first of each component."""
+    place = F.struct("doc_id", "start", "end")
+    places = paragraphs.groupBy("set_id").agg(F.min(place).alias("at")).select("set_id", "at.*")
+    samples = scratch.store(shared_keys(paragraphs, scratch).join(places, "set_id"))
+    components = link_sets(read_spans(texts, samples, ["doc_id"]), similarity, scratch)
+
+    labelled = with_component(paragraphs, "set_id", components)
+    labelled = scratch.store(labelled.select("component", place.alias("at")))
+    grouped = with_totals(labelled, "component", "n > 1", n=F.count("*"), first=F.min("at"))
+    return grouped.where("at > first").select("at.*")
+
+
+def _signed_paragraphs(
+    chunk: pa.RecordBatch, min_words: int, shingle_words: int, banding: Banding
+) -> pa.RecordBatch:
+    words, texts = split_words(chunk["text"]), chunk["text"].to_pylist()
+    owners = words.hashes.owners
+    offsets = bounds_of([len(text) + 1 for text in texts])[owners] + words.starts
+    breaks = np.flatnonzero(np.frombuffer(b"\n".join(texts), np.uint8) == ord("\n"))
+    lines = np.concatenate([[0], np.searchsorted(offsets, breaks), [len(offsets)]])
+    long = np.flatnonzero(np.diff(lines) >= min_words)
+    firsts, ends = lines[long], lines[long + 1]
+
+    sets = shingle_sets(words.hashes.values, firsts, ends - firsts, shingle_words)
+    return pa.record_batch(
+        {
+            "doc_id": chunk["doc_id"].take(owners[firsts]),
+            "start": words.starts[firsts].astype(np.int32),
+            "end": words.ends[ends - 1].astype(np.int32),
+            "set_id": set_ids(sets),
+            "size": sets.sizes,
+            "keys": as_lists(banding.keys(sets).ravel(), np.arange(len(sets) + 1) * banding.bands),
+        }
+    )

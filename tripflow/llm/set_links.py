@@ -8,7 +8,8 @@ groups of sets that one task handles, and a tile returns only enough links to sp
 1. Every set moves in with the most typical set of its longest list, its *hub*. A large household is
    cut into tiles that each get a copy of the hub. This ships each set once and settles nearly all.
 2. Lists that still reach across tiles and components are finished in tiles of two blocks each.
-   Blocks that are known to lie in the same component never meet.
+   Only the sets that share a list with the other block take part, and blocks that are known to lie
+   in the same component never meet.
 
 So a group of copies costs in proportion to its size, and each outsider that shares lists with it but
 is not linked to its hub costs one comparison per member. No pair that could join two components is
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 
 from tripflow.llm.arrays import Ragged, changes, ranges
 from tripflow.llm.components import connected_components, with_component
-from tripflow.llm.tables import Scratch, with_totals
+from tripflow.llm.tables import Scratch, block_pairs, splittable, with_totals
 from tripflow.llm.text import chunks, text_shingles
 
 # A block holds about this many shingles, and each of its sets counts for so many more than it has.
@@ -51,14 +52,15 @@ class Similarity:
         return shared / either >= self.threshold
 
 
-def shared_keys(keyed: DataFrame) -> DataFrame:
+def shared_keys(keyed: DataFrame, scratch: Scratch) -> DataFrame:
     """For rows of ``set_id``, ``size`` and ``keys``: each set's keys that a different set has too.
 
     They come as ``lists`` of ``length`` and ``key``, the shortest list first.
     """
     entries = keyed.select("set_id", "size", F.explode("keys").alias("key"))
-    varied = F.min("set_id") != F.max("set_id")
-    shared = with_totals(entries, "key", "varied", length=F.count("*"), varied=varied)
+    varied = (F.min("set_id") != F.max("set_id")).alias("varied")
+    lengths = entries.groupBy("key").agg(F.count("*").alias("length"), varied)
+    shared = entries.join(scratch.store(lengths.where("varied").drop("varied")), "key")
     lists = F.sort_array(F.collect_set(F.struct("length", "key")))
     return shared.groupBy("set_id", "size").agg(lists.alias("lists"))
 
@@ -88,10 +90,11 @@ def link_sets(
     alone = {"side": F.col("set_id"), "component": F.col("set_id")}
     near = components_of(scratch.store(seats).join(members, "set_id").withColumns(alone))
 
-    unsettled = scratch.store(_unsettled(housed, members, near, scratch))
+    unsettled = scratch.store(_open_entries(housed, members, near, scratch))
     if unsettled.isEmpty():
         return near
-    blocks = scratch.store(_in_blocks(unsettled, "camp").join(members.drop("size", "keys"), "set_id"))
+    blocks = _in_blocks(scratch.store(_in_camps(unsettled)), "camp")
+    blocks = scratch.store(blocks.join(members.drop("size", "keys"), "set_id"))
     far = components_of(_in_tiles(blocks, scratch))
     return scratch.store(with_component(near, "component", far).unionByName(far))
 
@@ -111,38 +114,41 @@ def _in_blocks(sets: DataFrame, group: str) -> DataFrame:
     return with_totals(sets, group, parts=parts).withColumn("block", block).drop("parts")
 
 
-def _unsettled(housed: DataFrame, members: DataFrame, near: DataFrame, scratch: Scratch) -> DataFrame:
-    """The sets in lists that span several blocks and components, with the keys of those lists.
+def _open_entries(
+    housed: DataFrame, members: DataFrame, near: DataFrame, scratch: Scratch
+) -> DataFrame:
+    """The entries of the lists that span several blocks and several components."""
+    keyed = with_component(housed, "set_id", near).join(members.select("set_id", "keys"), "set_id")
+    entries = scratch.store(keyed).withColumn("key", F.explode("keys"))
+    is_open = (F.min("block") != F.max("block")) & (F.min("component") != F.max("component"))
+    opened = with_totals(entries, "key", "is_open", is_open=is_open)
+    return opened.select("key", "set_id", "size", "component")
+
+
+def _in_camps(entries: DataFrame) -> DataFrame:
+    """Each set with its ``keys``, and with a ``camp`` from the longest of those lists.
 
-    A household splits into two camps. The one that is linked to the hub names its component in
-    ``settled``; the other, of outsiders, has null there.
+    A list has two camps. That of its largest component names the component in ``settled``; that of
+    all the outsiders has null there.
     """
-    linked = with_component(with_component(housed, "set_id", near), "hub", near, "hub_component")
-    settled = F.when(F.col("component") == F.col("hub_component"), F.col("component"))
-    camps = linked.withColumn("settled", settled).withColumn("camp", F.xxhash64("hub", "settled"))
-    keyed = scratch.store(camps.join(members.select("set_id", "keys"), "set_id"))
-    spans = (F.min("block") != F.max("block")) & (F.min("component") != F.max("component"))
-    entries = with_totals(keyed.withColumn("key", F.explode("keys")), "key", "spans", spans=spans)
-    sets = entries.groupBy("set_id", "size", "component", "settled", "camp")
-    return sets.agg(F.collect_list("key").alias("keys"))
+    parties = entries.groupBy("key", "component").count()
+    largest = F.max(F.struct("count", "component"))["component"].alias("majority")
+    lists = parties.groupBy("key").agg(F.sum("count").alias("length"), largest)
+    listed = entries.join(lists.withColumn("key", splittable("key")), "key")
+    home = F.max(F.struct("length", "key", "majority")).alias("home")
+    sets = listed.groupBy("set_id", "size", "component").agg(F.collect_list("key").alias("keys"), home)
+    settled = F.when(F.col("component") == F.col("home.majority"), F.col("component"))
+    return sets.withColumns({"settled": settled, "camp": F.xxhash64("home.key", settled)}).drop("home")
 
 
 def _in_tiles(blocks: DataFrame, scratch: Scratch) -> DataFrame:
-    """Each set once for every block that its own must still be compared with."""
+    """Each set once for every block that it must still be compared with."""
     present = blocks.select(F.explode("keys").alias("key"), "block", "settled").distinct()
-    present = scratch.store(with_totals(present, "key", majority=F.mode("settled", True)))
-    # Starting from the minority, the many blocks of a list's largest component never form pairs.
-    minority = present.where("(settled = majority) IS NOT TRUE")
-    pairs = (
-        minority.selectExpr("key", "block AS visitor", "settled AS visitor_settled")
-        .join(present, "key")
-        .where("(settled = visitor_settled) IS NOT TRUE")
-        .selectExpr("array_sort(array_distinct(array(block, visitor))) AS pair")
-        .distinct()
+    tiles = block_pairs(present, scratch).selectExpr(
+        "explode(pair) AS block", "xxhash64(pair) AS tile", "size(pair) AS sides", "keys AS common"
     )
-    tiles = pairs.selectExpr("explode(pair) AS block", "xxhash64(pair) AS tile", "size(pair) AS sides")
     side = F.when(F.col("sides") == 2, F.col("block")).otherwise(F.col("set_id"))
-    return blocks.join(tiles, "block").withColumn("side", side)
+    return blocks.join(tiles, "block").where("arrays_overlap(keys, common)").withColumn("side", side)
 
 
 def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:

@@ -14,14 +14,14 @@ from tripflow.llm.text import chunks, text_bytes
 _NO_SPANS = "CAST(array() AS array<struct<start: int, end: int>>)"
 
 
-def merge_spans(spans: DataFrame, *keys: str) -> DataFrame:
-    """The longest ranges that each key's spans cover without a gap: the keys, start and end."""
-    in_order = Window.partitionBy(*keys).orderBy("start", "end")
+def merge_spans(spans: DataFrame, key: str, **totals: Column) -> DataFrame:
+    """The longest ranges that each key's spans cover without a gap, with totals of their spans."""
+    in_order, start = Window.partitionBy(key).orderBy("start", "end"), F.col("start")
     reach = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    opened = spans.withColumn("opens", F.when(F.col("start") <= reach, None).otherwise(F.col("start")))
+    opened = spans.withColumn("opens", F.when(start <= reach, None).otherwise(start))
     began = F.max("opens").over(in_order.rowsBetween(Window.unboundedPreceding, 0))
-    runs = opened.select(*keys, began.alias("start"), "end")
-    return runs.groupBy(*keys, "start").agg(F.max("end").alias("end"))
+    runs = opened.withColumn("start", began).groupBy(key, "start")
+    return runs.agg(F.max("end").alias("end"), *(each.alias(name) for name, each in totals.items()))
 
 
 def span_lists(spans: DataFrame, key: str = "doc_id") -> DataFrame:

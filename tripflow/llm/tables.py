@@ -125,3 +125,21 @@ def splittable(key: str) -> Column:
 def repeated_rows(rows: DataFrame, key: str) -> DataFrame:
     """The rows whose key some other row has too."""
     return with_totals(rows, key, "occurrences > 1", occurrences=F.count("*")).drop("occurrences")
+
+
+def block_pairs(present: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each ``pair`` of blocks that must meet, and the ``keys`` they share. A block may meet itself.
+
+    ``present`` has a row for each ``key`` in a ``block``. Blocks with the same value in ``settled``
+    have nothing to learn from each other.
+    """
+    present = scratch.store(with_totals(present, "key", majority=F.mode("settled", True)))
+    # Starting from the minority, the many blocks of a key's majority are never even paired.
+    minority = present.where("(settled = majority) IS NOT TRUE")
+    return (
+        minority.selectExpr("key", "block AS visitor", "settled AS visitor_settled")
+        .join(present, "key")
+        .where("(settled = visitor_settled) IS NOT TRUE")
+        .groupBy(F.expr("array_sort(array_distinct(array(block, visitor))) AS pair"))
+        .agg(F.collect_set("key").alias("keys"))
+    )
