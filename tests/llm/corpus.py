@@ -18,7 +18,7 @@ DOCUMENTS = pa.schema(
     }
 )
 # Names that the operators use for working columns, and one that needs quoting.
-CLASHING = "anchor base component count end first key lot n point row set_id spans start a.b".split()
+CLASHING = "anchor base component count end first key lot n point row set_id start a.b".split()
 
 
 class Writer:
@@ -29,7 +29,9 @@ class Writer:
 
     def words(self, count: int) -> list[str]:
         letters = "abcdefghiklmnoprstuéñ"
-        return ["".join(self.random.choices(letters, k=self.random.randint(2, 9))) for _ in range(count)]
+        return [
+            "".join(self.random.choices(letters, k=self.random.randint(2, 9))) for _ in range(count)
+        ]
 
     def text(self, count: int) -> str:
         return " ".join(self.words(count))
@@ -45,7 +47,7 @@ class Writer:
 def documents_table(rows: Iterable[tuple]) -> pa.Table:
     """Documents from tuples of id, text and, if it matters, source."""
     records = [
-        dict(zip(DOCUMENTS.names, (doc_id, text, None, *(source or ["web"]), text and len(text) or 0)))
+        {"doc_id": doc_id, "text": text, "source": [*source, "web"][0], "n_chars": len(text or "")}
         for doc_id, text, *source in rows
     ]
     return pa.Table.from_pylist(records, DOCUMENTS)
@@ -87,7 +89,8 @@ def shingles_of(text: str | None) -> set[tuple]:
 
 
 def are_alike(one: set, other: set) -> bool:
-    return bool(one) and 100 * len(one & other) >= 75 * len(one | other)
+    shared = len(one & other)
+    return shared > 0 and 100 * shared >= 75 * (len(one) + len(other) - shared)
 
 
 def smallest_reachable(nodes: Iterable, links: Iterable[tuple]) -> dict:

@@ -13,7 +13,9 @@ def test_long_chains_stars_loops_and_repeated_links(spark):
     with Scratch(spark, "test") as scratch:
         found = connected_components(spark.createDataFrame(links, "x long, y long"), scratch)
         expected = smallest_reachable({node for link in links for node in link}, links)
-        assert sorted(found.collect()) == sorted(item for item in expected.items() if len({*item}) > 1)
+        assert sorted(found.collect()) == sorted(
+            item for item in expected.items() if len({*item}) > 1
+        )
 
 
 def test_no_links(spark):

@@ -46,7 +46,7 @@ def test_every_stage_takes_effect_and_clean_documents_reach_the_mix(spark, folde
 
 
 @pytest.mark.parametrize("name, stage", STAGES[:-1], ids=[name for name, _ in STAGES[:-1]])
-def test_a_filtering_stage_returns_odd_rows_with_the_columns_it_was_given(spark, folder, name, stage):
+def test_a_filtering_stage_returns_odd_rows_with_their_own_columns(spark, folder, name, stage):
     rows = [(1, PROSE[20]), (1, PROSE[20]), (None, PROSE[21], None), (2, None), (3, "")]
     taken_names = ["score", "kept", "removed_lines", "contaminated", "given"]
     docs = documents(spark, [*rows, (4, WRITER.text(50_000))])

@@ -44,9 +44,13 @@ def test_windows_are_found_through_case_and_punctuation_and_short_items_whole(sp
     writer = Writer()
     question, long = writer.words(30), writer.text(150_000)
     items = [(1, " ".join(question)), (1, " ".join(question)), (10, " ".join(question[5:17]))]
-    items += [(2, "Two words"), (3, "one 2 three 4 five 6 seven"), (4, None), (5, "?!"), (None, "x_y")]
+    items += [
+        (2, "Two words"), (3, "one 2 three 4 five 6 seven"), (4, None), (5, "?!"), (None, "x_y")
+    ]
     texts = [None, "", " ".join(question[:9]), " ".join(question[20:]), "--\n".join(question)]
-    texts += ["TWO, words; two", "two wordsmiths", "One 2 three 4 five 6 seven", "one 2 three 4 five 6"]
+    texts += [
+        "TWO, words; two", "two wordsmiths", "One 2 three 4 five 6 seven", "one 2 three 4 five 6"
+    ]
     texts += ["x y", f"{long} {' '.join(question[3:16])} {long}"]
     expected = assert_exact(spark, dict(enumerate(texts)), items)
     assert [doc_id for doc_id, result in expected.items() if result[-1]] == [3, 4, 5, 7, 9, 10]
@@ -62,9 +66,13 @@ def test_ties_and_a_full_filter_lose_nothing(spark, monkeypatch, filter_bits):
 
 def test_each_row_is_judged_by_its_text_whatever_its_id(spark):
     rows = [(1, "the answer"), (1, "the answer"), (1, "other"), (None, "answer"), (None, "no")]
-    found = find_contamination(documents(spark, rows), spark.createDataFrame([(7, "answer")], ITEMS))
+    found = find_contamination(
+        documents(spark, rows), spark.createDataFrame([(7, "answer")], ITEMS)
+    )
     verdicts = [(row["doc_id"], row["text"], row["contaminated"]) for row in records(found)]
-    assert sorted(verdicts, key=str) == sorted(((*row, "answer" in row[1]) for row in rows), key=str)
+    assert sorted(verdicts, key=str) == sorted(
+        ((*row, "answer" in row[1]) for row in rows), key=str
+    )
 
 
 def test_no_documents_or_no_items(spark):

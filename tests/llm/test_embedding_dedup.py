@@ -9,7 +9,9 @@ from tripflow.llm.embedding_dedup import group_similar_embeddings
 from tripflow.llm.projection_trees import Forest, find_leaves
 from tripflow.llm.tables import Scratch
 
-EMBEDDINGS = pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.float64()), "label": pa.int32()})
+EMBEDDINGS = pa.schema(
+    {"vec_id": pa.int64(), "embedding": pa.list_(pa.float64()), "label": pa.int32()}
+)
 
 
 def embeddings(spark, rows):
@@ -65,7 +67,9 @@ def test_spill_raises_what_one_tree_finds_and_leaves_stay_small(spark):
 def test_only_sound_vectors_of_one_label_and_length_are_linked(spark):
     lonely = [None, [], [0.0, 0.0], [1.0, None], [1.0, NAN], [1.0, INF]]
     rows = [(0, [1.0, 0.0], 1), (1, [1e300, 1e299], 1), (2, [1e-300, 0.0], 1), (3, [1.0, 0.0], 2)]
-    rows += [(4, [1.0, 0.0], None), (5, [1.0, 0.0], None), (6, [1.0, 0.0, 0.0], 1), (7, [-1.0, 0.0], 1)]
+    rows += [
+        (4, [1.0, 0.0], None), (5, [1.0, 0.0], None), (6, [1.0, 0.0, 0.0], 1), (7, [-1.0, 0.0], 1)
+    ]
     rows += [(8 + i, vector, 1) for i, vector in enumerate(lonely * 2)]
     expected = {i: (2, 0, i == 0) if i < 3 else (0, i, True) for i in range(len(rows))}
     assert groups_of(spark, rows) == expected

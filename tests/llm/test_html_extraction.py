@@ -14,7 +14,7 @@ THREE = "Nobody, not even the pilot, could say when it would be back, or what it
 BODY = f"<p>{ONE}</p><p>{TWO}</p><p>{THREE}</p>"
 ARTICLE = f"{ONE} {TWO} {THREE}"
 LINKS = "<ul>" + "<li><a href='/x'>Another story, which is also long, to read</a>" * 9 + "</ul>"
-CHATTER = "<p>Great post, thanks, I agree, mostly, but, well, see my own, much better, blog.</p>" * 6
+CHATTER = "<p>Great post, thanks, I agree, mostly, but, well, see my own, better, blog.</p>" * 6
 
 
 @pytest.mark.parametrize(
@@ -48,10 +48,10 @@ def test_furniture_goes_from_around_and_within_the_article(layout, furniture):
         (f"<table><tr><td>{LINKS}<td>{BODY}<td>Contact us</table>", ARTICLE),
         (f"<h1>Ferry</h1><div>{BODY}</div><p>The end.</p>", f"Ferry {ARTICLE} The end."),
         (f"<div class=text>{BODY}</div><div>Menu</div><div class=text>So.</div>", f"{ARTICLE} So."),
-        (f"<article><h1>Ferry</h1><div><div>{BODY}</div></div>So.</article>", f"Ferry {ARTICLE} So."),
+        (f"<article><h1>Ferry</h1><div>{BODY}</div>So.</article>", f"Ferry {ARTICLE} So."),
         (f"<article><header><h1>Ferry</h1>Share</header>{BODY}</article>", f"Ferry {ARTICLE}"),
         (f"<form><div class='has-sidebar'><h1>Ferry</h1>{BODY}</div></form>", f"Ferry {ARTICLE}"),
-        ("<div><p>First of two</p></div><div><p>Other of two</p></div>", "First of two Other of two"),
+        ("<div><p>One half</p></div><div><p>Its twin</p></div>", "One half Its twin"),
         ("<nav><a href=/>Home</a></nav><article>Hi</article>", "Hi"),
         ("<p>a&amp;amp;b &lt;i&gt; &#x1F695;&nbsp;&eacute; 1 < 2", "a&amp;b <i> 🚕 é 1 < 2"),
         ("<P>un<B>broken\n\t word<br>next<p title='a>b'>last</i></div>", "unbroken word next last"),
@@ -72,8 +72,8 @@ def test_very_deep_and_very_long_pages_come_out_whole():
 @given(
     st.lists(
         st.sampled_from(
-            "< > </ <!-- <p> </p> <div> </div> <li> <td> <tr> <h1> <article> <header> <b> </b> </a> "
-            '<a\thref=x> <span\tclass=ad> <script> <form> <svg/> =" &# 9 text,'.split(" ")
+            "< > </ <!-- <p> </p> <div> </div> <li> <td> <tr> <h1> <article> <header> <b> </b> "
+            '</a> <a\thref=x> <span\tclass=ad> <script> <form> <svg/> =" &# 9 text,'.split(" ")
         )
     )
 )

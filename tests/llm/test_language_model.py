@@ -113,7 +113,9 @@ def test_no_documents_to_learn_from_or_to_score(spark):
 @pytest.mark.parametrize("exact", [True, False])
 def test_hash_arrays_return_what_was_stored_and_zeros_otherwise(tmp_path, exact):
     draw, arrays = np.random.default_rng(0), HashArrays(tmp_path.as_uri(), 3, 2, exact)
-    keys = np.unique(np.append(draw.integers(0, 2**64, 60_000, np.uint64), np.uint64([0, 2**64 - 1])))
+    keys = np.unique(
+        np.append(draw.integers(0, 2**64, 60_000, np.uint64), np.uint64([0, 2**64 - 1]))
+    )
     counts = draw.integers(1, 40, (2, len(keys))) * (np.arange(len(keys)) % 3 != 2)
     for shard, own in arrays.by_shard(keys):
         present = own[counts[0, own] > 0]

@@ -20,9 +20,9 @@ from tripflow.llm.text import text_shingles
 
 def by_brute_force(texts: dict) -> dict:
     """Per document: its shingles, its component, and whether it is kept."""
-    sets = {doc_id: {hash(shingle) for shingle in shingles_of(text)} for doc_id, text in texts.items()}
-    overlapping = (pair for pair in combinations(sets, 2) if not sets[pair[0]].isdisjoint(sets[pair[1]]))
-    first = smallest_reachable(sets, ((a, b) for a, b in overlapping if are_alike(sets[a], sets[b])))
+    sets = {doc_id: set(map(hash, shingles_of(text))) for doc_id, text in texts.items()}
+    links = ((a, b) for a, b in combinations(sets, 2) if are_alike(sets[a], sets[b]))
+    first = smallest_reachable(sets, links)
     return {doc_id: (len(sets[doc_id]), first[doc_id], first[doc_id] == doc_id) for doc_id in sets}
 
 
@@ -44,7 +44,7 @@ def test_the_threshold_chains_and_texts_that_are_short_empty_or_very_long(spark)
 
 
 @pytest.mark.parametrize("block_shingles", [12_000, set_links.BLOCK_SHINGLES])
-def test_a_large_group_with_outsiders_is_exact_however_it_is_cut(spark, monkeypatch, block_shingles):
+def test_a_large_group_with_outsiders_is_exact_in_any_blocks(spark, monkeypatch, block_shingles):
     monkeypatch.setattr(set_links, "BLOCK_SHINGLES", block_shingles)
     writer = Writer(1)
     texts, footer = [writer.text(120)], writer.text(16)
@@ -60,7 +60,8 @@ def test_the_union_sketch_estimates_similarity_and_is_exact_for_small_sets():
     parts = [words[:2_004], words[:1_504], words[1_000:], words[:24], words[:14]]
     sets = text_shingles(pa.array([" ".join(part).encode() for part in parts]), 5)
     bottom = BottomK(256, 0.75)
-    assert bottom.estimates(sets, 0, np.array([0, 1, 2])) == pytest.approx([1, 3 / 4, 1 / 3], abs=0.09)
+    estimates = bottom.estimates(sets, 0, np.array([0, 1, 2]))
+    assert estimates == pytest.approx([1, 3 / 4, 1 / 3], abs=0.09)
     assert bottom.estimates(sets, 3, np.array([4])).tolist() == [0.5]
 
 

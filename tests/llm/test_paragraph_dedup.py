@@ -50,7 +50,9 @@ def test_banding_alone_leaves_the_first_line_of_each_component(spark, monkeypatc
     first = smallest_reachable(range(240), links)
     left = [line if first[i] == i else "" for i, line in enumerate(lines)]
 
-    texts, expected = (["\n".join(each[i : i + 4]) for i in range(0, 240, 4)] for each in (lines, left))
+    texts, expected = (
+        ["\n".join(each[i : i + 4]) for i in range(0, 240, 4)] for each in (lines, left)
+    )
     assert cleaned_texts(spark, texts, recall=0.999999, passage_words=None) == expected
 
 

@@ -39,7 +39,8 @@ def test_the_sum_of_squares_gives_the_sum_over_all_pairs():
 def test_the_machine_learns_what_only_pairs_of_features_can_tell():
     rows = SparseRows(np.array([0, 2, 0, 3, 1, 2, 1, 3]), np.ones(8), np.arange(0, 9, 2))
     labels = np.array([1, 0, 0, 1])
-    assert fit_machine(rows, labels, 4, 2, 500, 0).probabilities(rows) == pytest.approx(labels, abs=0.1)
+    machine = fit_machine(rows, labels, width=4, rank=2, steps=500, seed=0)
+    assert machine.probabilities(rows) == pytest.approx(labels, abs=0.1)
 
 
 def test_unseen_junk_is_told_from_prose_whatever_the_partitions(spark):
@@ -47,7 +48,8 @@ def test_unseen_junk_is_told_from_prose_whatever_the_partitions(spark):
     odd = [(0, 0), (1, None), (None, 0), (999, 0)]
     known = spark.createDataFrame([*labels.items(), *odd], LABELS)
     one, other = (
-        fit_quality_model(documents(spark, texts.items(), n), known, max_examples=120) for n in (1, 5)
+        fit_quality_model(documents(spark, texts.items(), n), known, max_examples=120)
+        for n in (1, 5)
     )
     scores = by_id(one.score(documents(spark, unseen.items())), "score")
     assert {doc_id: int(score >= 0.7) for doc_id, score in scores.items()} == truth
@@ -58,7 +60,9 @@ def test_words_and_metadata_count_and_other_columns_do_not(spark):
     rows = [(i, ["plain", "scams"][i % 2], ["web", "spam", None][i % 3]) for i in range(60)]
     docs = documents(spark, rows)
     good = {i: int(text == "plain" and source != "spam") for i, text, source in rows}
-    model = fit_quality_model(docs, spark.createDataFrame(good.items(), LABELS), Features(["source"]))
+    model = fit_quality_model(
+        docs, spark.createDataFrame(good.items(), LABELS), Features(["source"])
+    )
     scores = by_id(model.score(docs), "score")
     assert {doc_id: round(score) for doc_id, score in scores.items()} == good
     altered = docs.withColumns({"lang": F.lit("xx"), "n_chars": F.lit(-1), "score": F.lit("old")})

@@ -25,7 +25,9 @@ def folder(data_root):
 @pytest.fixture(scope="module")
 def table(folder):
     def read(name: str, *columns: str) -> list[tuple]:
-        return list(zip(*pq.read_table(folder / f"{name}.parquet", columns=columns).to_pydict().values()))
+        return list(
+            zip(*pq.read_table(folder / f"{name}.parquet", columns=columns).to_pydict().values())
+        )
 
     return read
 
@@ -63,7 +65,9 @@ def test_quality_scores(result, table, texts):
     found = result(queries.quality_scores, layout)
     assert {i: row[0] for i, row in found.items()} == {i: crc32(b"%d" % i) % 4 == 2 for i in texts}
     assert all(predicted == (score >= 0.7) for _, score, predicted in found.values())
-    unseen = [(label, found[i][2]) for i, label in table("labels", "doc_id", "quality") if found[i][0]]
+    unseen = [
+        (label, found[i][2]) for i, label in table("labels", "doc_id", "quality") if found[i][0]
+    ]
     for kind in (0, 1):
         assert np.mean([predicted == kind for label, predicted in unseen if label == kind]) >= 0.9
 
@@ -84,8 +88,9 @@ def test_repeated_lines(result, texts):
 
 
 def test_benchmark_overlap(result, table, texts):
-    expected, items = {}, table("benchmark", "item_id", "text")
-    for doc_id, (n, spans, ids, any_hit) in test_decontamination.by_brute_force(texts, items).items():
+    hits = test_decontamination.by_brute_force(texts, table("benchmark", "item_id", "text"))
+    expected = {}
+    for doc_id, (n, spans, ids, any_hit) in hits.items():
         digest = sha256(",".join(sorted(map(str, ids))).encode()).hexdigest()
         expected[doc_id] = n, sum(s["end"] - s["start"] for s in spans), len(ids), digest, any_hit
     layout = "doc_id bigint, n_words bigint, n_hit bigint, n_items bigint, items_sha256 string"
@@ -131,6 +136,11 @@ def test_similar_paragraphs(result, texts):
     assert all(found[doc_id] == (0, 0, texts[doc_id]) for doc_id in original)
 
 
+def test_near_duplicate_groups(result, texts):
+    layout = "doc_id bigint, n_shingles bigint, component_id bigint, kept boolean"
+    assert result(queries.near_duplicate_groups, layout) == test_near_dedup.by_brute_force(texts)
+
+
 def test_source_mix(result, table, texts):
     layout = "doc_id bigint, size bigint, source_size bigint, target double, taken bigint"
     found = result(queries.source_mix, layout)

@@ -17,7 +17,9 @@ def sorter(text: bytes, depth: int, memory: int) -> SuffixSorter:
 
 def assert_sorts(text: bytes, depth: int, memory: int) -> None:
     batches = sorter(text, depth, memory).descending()
-    found = [pair for positions, common in batches for pair in zip(positions.tolist(), common.tolist())]
+    found = [
+        pair for positions, common in batches for pair in zip(positions.tolist(), common.tolist())
+    ]
     order = sorted(range(len(text)), key=lambda start: text[start:], reverse=True)
     common = [
         len(os.path.commonprefix([text[a : a + depth], text[b : b + depth]]))

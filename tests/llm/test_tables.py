@@ -20,7 +20,9 @@ def test_scratch_removes_its_own_tables_and_restores_the_session(spark):
 
 
 def test_the_fullest_row_stands_for_an_id_and_rows_without_one_stay(spark):
-    rows = [(1, "b"), (1, "b"), (1, "a"), (1, None), (2, "x"), (2, "longer"), (None, "n"), (None, "n")]
+    rows = [
+        (1, "b"), (1, "b"), (1, "a"), (1, None), (2, "x"), (2, "longer"), (None, "n"), (None, "n")
+    ]
     docs = documents(spark, rows).select(F.lit(0).alias("leading"), "*")
     unique = one_per_id(docs)
     found = sorted(((row["doc_id"], row["text"]) for row in records(unique)), key=str)

@@ -11,7 +11,8 @@ TOKENS = st.lists(st.integers(1, 4), max_size=30)
 
 def prints_of(rows: list[list[int]], gram: int, length: int) -> list[dict]:
     tokens = Ragged(scramble(np.array(sum(rows, []), np.uint64)), bounds_of(list(map(len, rows))))
-    return fingerprints(pa.record_batch({"row": range(len(rows))}), tokens, gram, length).to_pylist()
+    ids = pa.record_batch({"row": range(len(rows))})
+    return fingerprints(ids, tokens, gram, length).to_pylist()
 
 
 @settings(deadline=None, database=None)

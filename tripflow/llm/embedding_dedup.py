@@ -1,9 +1,10 @@
 """Grouping near-duplicate embeddings, which are compared within the leaves of a random forest.
 
-Links never become rows. A leaf's task counts them per vector and returns just enough of them to span
-what they connect, and a pair that shares several leaves counts only in the first. Equal vectors are
-one *point*. A cluster too dense to be split makes an oversized leaf: its points within half the angle
-of its centre are a *clique*, all linked without being compared, and the rest is compared in tiles.
+Links never become rows. A leaf's task counts them per vector and returns just enough of them to
+span what they connect, and a pair that shares several leaves counts only in the first. Equal
+vectors are one *point*. A cluster too dense to be split makes an oversized leaf: its points within
+half the angle of its centre are a *clique*, all linked without being compared, and the rest is
+compared in tiles.
 """
 
 from math import sqrt
@@ -20,7 +21,10 @@ from tripflow.llm.tables import Scratch, annotate, block_pairs, one_per_id, with
 
 
 def group_similar_embeddings(
-    vectors: DataFrame, min_cosine: float = 0.93, within: str | None = None, forest: Forest = Forest()
+    vectors: DataFrame,
+    min_cosine: float = 0.93,
+    within: str | None = None,
+    forest: Forest = Forest(),
 ) -> DataFrame:
     """Group rows whose ``embedding`` is linked, directly or in a chain, by its cosine.
 
@@ -29,9 +33,9 @@ def group_similar_embeddings(
     equal and not null.
 
     Adds ``n_links`` (the other rows linked directly), ``component_id`` (the smallest ``vec_id`` of
-    the group) and ``kept`` (whether that is the row's own). Vectors that are null, empty or zero, or
-    that hold null or anything not finite, link with nothing; nor do vectors of different lengths, or
-    rows without an id. Of rows that share an id, the fullest is returned.
+    the group) and ``kept`` (whether that is the row's own). Vectors that are null, empty or zero,
+    or that hold null or anything not finite, link with nothing; nor do vectors of different
+    lengths, or rows without an id. Of rows that share an id, the fullest is returned.
     """
     if not 0 < min_cosine <= 1:
         raise ValueError("min_cosine must lie in (0, 1]")
@@ -66,7 +70,9 @@ def group_similar_embeddings(
         counts = counts.groupBy("point").agg(F.sum("n_links").alias("n_links")).where("n_links > 0")
         linked = usable.join(scratch.store(with_component(counts, "point", components)), "point")
         linked = scratch.store(linked.select("vec_id", "n_links", "component"))
-        groups = scratch.keep(with_totals(linked, "component", first=F.min("vec_id")).drop("component"))
+        groups = scratch.keep(
+            with_totals(linked, "component", first=F.min("vec_id")).drop("component")
+        )
 
     def columns(found: Column) -> dict[str, Column]:
         component = F.coalesce(found["first"], F.col("vec_id").cast("long"))
@@ -82,7 +88,7 @@ def group_similar_embeddings(
 def _cliques(
     points: DataFrame, leaves: DataFrame, leaf_points: int, min_cosine: float, scratch: Scratch
 ) -> DataFrame:
-    """``point``, ``copies`` and ``clique``: the first oversized leaf whose centre the point is near."""
+    """``point``, ``copies`` and ``clique``: the first oversized leaf whose centre is near."""
 
     @F.arrow_udf("array<double>")
     def unit(vectors: pa.Array) -> pa.Array:
@@ -95,7 +101,8 @@ def _cliques(
     oversized = with_totals(leaves, "leaf", f"size > {leaf_points}", size=F.count("*"))
     members = oversized.join(points, "point").withColumn("vector", unit("vector"))
     members = scratch.store(members.select("leaf", "point", "copies", "vector"))
-    sums = members.select("leaf", F.posexplode("vector")).groupBy("leaf", "pos").agg(F.sum("col").alias("x"))
+    coordinates = members.select("leaf", F.posexplode("vector"))
+    sums = coordinates.groupBy("leaf", "pos").agg(F.sum("col").alias("x"))
     centre = unit(F.sort_array(F.collect_list(F.struct("pos", "x")))["x"])
     centres = scratch.store(sums.groupBy("leaf").agg(centre.alias("centre")))
     cosine = F.expr("aggregate(zip_with(vector, centre, (a, b) -> a * b), 0D, (sum, x) -> sum + x)")
@@ -123,12 +130,12 @@ def _in_tiles(
     pairs = block_pairs(present, scratch)
     own_seats = F.collect_list(F.struct("leaf", "block")).alias("seats")
     seated = seats.groupBy("point", "clique").agg(own_seats).join(points.drop("root"), "point")
-    placed = seated.select("*", F.col("seats.leaf").alias("leaves"), F.inline("seats")).drop("seats")
-    return placed.join(pairs.selectExpr("explode(pair) AS block", "pair"), "block")
+    placed = seated.select("*", F.col("seats.leaf").alias("leaves"), F.inline("seats"))
+    return placed.drop("seats").join(pairs.selectExpr("explode(pair) AS block", "pair"), "block")
 
 
 def _links_in_tile(tile: pa.Table, min_cosine: float) -> pa.Table:
-    """Per point: the rows linked to it here and nowhere else, and a point that stands for its group."""
+    """Per point: the links that count here, and a point that stands for those it reaches."""
     vectors, points = unit_vectors(tile["vector"]), tile["point"].to_numpy()
     linked = np.triu(vectors @ vectors.T >= min_cosine, 1)
     if len(tile["pair"][0]) == 2:

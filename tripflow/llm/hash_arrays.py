@@ -5,7 +5,8 @@ Keys are dealt to shards, and a shard is one Arrow file of four arrays:
 - ``directory`` tells where the keys with each value of the leading bits begin, about eight each.
 - ``checks`` holds the keys in order. Where a rare false match does no harm, only the 32 bits after
   the leading ones are kept, and about two in a billion missing keys are taken for present.
-- ``rows`` holds the different rows of counts, which are few, and ``codes`` tells which one a key has.
+- ``rows`` holds the different rows of counts, which are few, and ``codes`` tells which one a key
+  has.
 
 That takes five to seven bytes per key. All tasks on a machine share the same pages of a file.
 """
@@ -87,7 +88,7 @@ class HashArrays:
         return look_up
 
     def _search(self, directory: np.ndarray, checks: np.ndarray, keys: np.ndarray):
-        """The indices of the keys that are there, and their places: a binary search for all at once."""
+        """The indices of the keys that are there, and their places, by binary search."""
         slots, wanted = self._split(keys, len(directory).bit_length() - 1)
         places, ends = directory[slots].astype(np.int64), directory[1:][slots].astype(np.int64)
         for power in reversed(range(int((ends - places).max()).bit_length())):
@@ -121,7 +122,7 @@ def read_file(location: str) -> bytes:
 
 
 def _map_arrays(location: str) -> list[np.ndarray]:
-    """Map a shard where it lies, or else a copy among the files that Spark fetches to an executor."""
+    """Map a shard where it lies, or else a copy among the executor's own fetched files."""
     store, path = _locate(location)
     if not isinstance(store, fs.LocalFileSystem):
         path = os.path.abspath(SparkFiles.get(xxh3_128_hexdigest(location.encode())))

@@ -92,7 +92,9 @@ def _furniture(page: Page) -> set[Element]:
     """The elements whose own text is no part of the article, going by their markup."""
     runs = ((element, len(text.strip())) for block in page.blocks for element, text in block)
     chars = _subtree_totals(page, runs)
-    titles = _subtree_totals(page, ((each, 1) for each in page.elements if each.tag in ("h1", "main")))
+    titles = _subtree_totals(
+        page, ((each, 1) for each in page.elements if each.tag in ("h1", "main"))
+    )
     furniture, in_article, only_headings = set(), set(), set()
     for element in page.elements[1:]:
         names = _names_of(element)
@@ -156,7 +158,8 @@ def _scores(blocks: list[_Block], density: dict[Element, float]) -> Counter:
     """The points that containers get from the paragraphs within them."""
     scores = Counter()
     for element, text, _ in blocks:
-        points = min(len(text) / FULL_PARAGRAPH_CHARS, 1) + min(len(text) // 100, 3) + text.count(",")
+        for_length = min(len(text) / FULL_PARAGRAPH_CHARS, 1) + min(len(text) // 100, 3)
+        points = for_length + text.count(",")
         for share in ANCESTOR_SHARES:
             while element is not None and element.tag not in CONTAINERS:
                 element = element.parent and element.parent.block

@@ -92,7 +92,9 @@ class Page:
         elif tag == "br":
             self._text(" ")
         if tag not in VOID and not (tag in ("math", "svg") and attributes.endswith("/")):
-            values = {key.lower(): text.strip("\"'") for key, text in _ATTRIBUTE.findall(attributes)}
+            values = {
+                key.lower(): text.strip("\"'") for key, text in _ATTRIBUTE.findall(attributes)
+            }
             self._current = Element(tag, values, self._current)
             self.elements.append(self._current)
             self._open[tag].append(self._current)

@@ -1,7 +1,7 @@
 """An interpolated modified Kneser-Ney n-gram model (Chen and Goodman, 1998), without pruning.
 
-A text's tokens are its words, split at ASCII white space and with A-Z in lower case, and then an end
-token. Before its first word stand as many start tokens as an n-gram needs.
+A text's tokens are its words, split at ASCII white space and with A-Z in lower case, and then an
+end token. Before its first word stand as many start tokens as an n-gram needs.
 
 Spark counts one order at a time, from the highest down, and each shard's task stores its n-grams as
 ``HashArrays``. A lower order needs to know in how many *different* longer n-grams each of its own
@@ -74,7 +74,9 @@ class NgramModel:
         n = self.spectra[order - 1]
         if all(n[:4]):
             ratio = n[0] / (n[0] + 2 * n[1])
-            estimates = [count - (count + 1) * ratio * n[count] / n[count - 1] for count in (1, 2, 3)]
+            estimates = [
+                count - (count + 1) * ratio * n[count] / n[count - 1] for count in (1, 2, 3)
+            ]
             if min(estimates) > 0:
                 return np.array([0, *estimates])
         return np.array([0, *FALLBACK_DISCOUNTS])
@@ -87,7 +89,9 @@ class NgramModel:
         token's probability. A null text is the empty one, whose only token is the end. Rows are
         scored where they are read, from the mapped files, and ids play no part.
         """
-        arrays = [_arrays(self.folder, self.shards, n, self.order) for n in range(1, self.order + 1)]
+        arrays = [
+            _arrays(self.folder, self.shards, n, self.order) for n in range(1, self.order + 1)
+        ]
         discounts = [self.discounts(n) for n in range(1, self.order + 1)]
         once, twice, *often, total = self.spectra[0]
         no_context = np.array([[0, 0, total, once, twice, sum(often)]])
@@ -107,7 +111,9 @@ class NgramModel:
             for column in columns:
                 column[tokens.bounds[:-1]] = 0
             totals = [np.add.reduceat(column, tokens.bounds[:-1]) for column in columns]
-            return pa.StructArray.from_arrays(totals, ["n_tokens", "n_known", "base_score", "score"])
+            return pa.StructArray.from_arrays(
+                totals, ["n_tokens", "n_known", "base_score", "score"]
+            )
 
         @F.arrow_udf(_SCORES)
         def scores(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -168,9 +174,9 @@ def _partial_counts(texts: DataFrame, n: int, arrays: HashArrays, longer: HashAr
             # Sums of this many reports are still exact in single precision.
             for part in steps(len(tokens.values), 1 << 22):
                 keys, counts = _add_up(grams[n - 1][part], reports[:, part])
-                counts = counts.astype(np.float32)
+                counts, codec = counts.astype(np.float32), pa.Codec("zstd")
                 rows = [
-                    (shard, keys[own].tobytes(), pa.compress(counts.take(own, axis=1), "zstd", True))
+                    (shard, keys[own].tobytes(), codec.compress(counts.take(own, 1), asbytes=True))
                     for shard, own in arrays.by_shard(keys)
                 ]
                 yield pa.record_batch(list(map(pa.array, zip(*rows))), ["shard", "keys", "counts"])
@@ -181,8 +187,11 @@ def _partial_counts(texts: DataFrame, n: int, arrays: HashArrays, longer: HashAr
 def _store(partial: DataFrame, arrays: HashArrays) -> list[int]:
     """Add up and write every shard. Returns the number of tokens and the order's spectrum."""
 
-    def merge(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, counts, waiting = [np.empty(0, np.uint64)], [np.empty((arrays.width, 0), np.float32)], 0
+    def merge(
+        key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
+        keys, counts = [np.empty(0, np.uint64)], [np.empty((arrays.width, 0), np.float32)]
+        waiting = 0
         for batch in batches:
             for row in batch.drop_null().to_pylist():
                 keys.append(np.frombuffer(row["keys"], np.uint64))
@@ -224,7 +233,7 @@ def _ngrams(tokens: Ragged, order: int) -> Iterator[np.ndarray]:
 
 
 def _reports(tokens: Ragged, longer: np.ndarray | None) -> np.ndarray:
-    """What each occurrence adds to its n-gram's counts, given those of the longer one ending there."""
+    """What each occurrence adds to its n-gram's counts, given those of the longer one there."""
     reports = np.ones((1 if longer is None else OFTEN + 1, len(tokens.values)), np.float32)
     reports[SEEN, tokens.bounds[:-1]] = 0
     if longer is not None:

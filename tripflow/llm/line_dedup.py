@@ -48,7 +48,9 @@ def remove_repeated_lines(docs: DataFrame, min_run: int = 3, gram: int = 2) -> D
     @F.arrow_udf("binary")
     def without_lines(texts: pa.Array, spans: pa.Array) -> pa.Array:
         rows = zip(texts.to_pylist(), spans.to_pylist())
-        return pa.array([_without(text, cuts) if cuts else None for text, cuts in rows], pa.binary())
+        return pa.array(
+            [_without(text, cuts) if cuts else None for text, cuts in rows], pa.binary()
+        )
 
     def columns(found: Column) -> dict[str, Column]:
         rest = without_lines(F.when(found["spans"].isNotNull(), text_bytes()), found["spans"])

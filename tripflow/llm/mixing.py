@@ -135,7 +135,8 @@ def _plan_sources(lots: DataFrame, curriculum: Curriculum, scratch: Scratch) ->
     words_per_weight = 0.0
     while True:
         used_up = supply <= weight * words_per_weight
-        left = F.sum("source_size") * curriculum.budget - F.sum(F.when(used_up, supply).otherwise(0))
+        spent = F.sum(F.when(used_up, supply).otherwise(0))
+        left = F.sum("source_size") * curriculum.budget - spent
         raised = sources.agg(F.try_divide(left, F.sum(F.when(~used_up, weight)))).first()[0]
         if raised is None or raised <= words_per_weight:
             break

@@ -15,7 +15,7 @@ from tripflow.llm.set_links import Similarity, link_sets, shared_keys
 from tripflow.llm.tables import Scratch, annotate, one_per_id, with_totals
 from tripflow.llm.text import chunks, set_ids, text_bytes, text_shingles
 
-# An estimate may fall this many standard errors short of the threshold and still be checked exactly.
+# An estimate may fall this many standard errors short of the threshold and still be checked.
 STANDARD_ERRORS = 5
 
 _NO_VALUE = np.iinfo(np.uint64).max
@@ -74,10 +74,10 @@ def group_near_duplicates(
     screens them, and the full sets decide. With the defaults, fewer than one in a million of the
     pairs that lie exactly on the threshold is overlooked, and none below it is linked.
 
-    Adds ``n_shingles``, ``component_id`` (the smallest ``doc_id`` of the group) and ``kept`` (whether
-    that is the row's own). A null text, or one without words, is a group of its own. A row without an
-    id is not looked at: it is kept, with null for the other two. Of rows that share an id, the
-    fullest is returned.
+    Adds ``n_shingles``, ``component_id`` (the smallest ``doc_id`` of the group) and ``kept``
+    (whether that is the row's own). A null text, or one without words, is a group of its own. A row
+    without an id is not looked at: it is kept, with null for the other two. Of rows that share an
+    id, the fullest is returned.
     """
     docs = one_per_id(docs)
     bottom = BottomK(sketch_size, similarity.threshold)
@@ -102,7 +102,9 @@ def group_near_duplicates(
         components = link_sets(members, similarity, scratch, bottom.screen)
         labelled = with_component(sketches.drop("keys"), "set_id", components)
         groups = with_totals(labelled, "component", first=F.min("doc_id"))
-        groups = scratch.keep(groups.selectExpr("doc_id", "size", "if(size = 0, doc_id, first) AS first"))
+        groups = scratch.keep(
+            groups.selectExpr("doc_id", "size", "if(size = 0, doc_id, first) AS first")
+        )
 
     def columns(found: Column) -> dict[str, Column]:
         kept = found["first"].eqNullSafe(F.col("doc_id"))

@@ -75,7 +75,8 @@ def unit_vectors(vectors: pa.ChunkedArray) -> np.ndarray:
 def find_leaves(points: DataFrame, forest: Forest, cosine: float, scratch: Scratch) -> DataFrame:
     """``point`` and ``leaf`` for each leaf that a row of ``point``, ``root``, ``vector`` reaches.
 
-    Each root has its own trees, which try to keep the pairs with at least the given cosine together.
+    Each root has its own trees, which try to keep the pairs with at least the given cosine
+    together.
     """
 
     def split(node: int, vectors: np.ndarray) -> Split:
@@ -171,7 +172,7 @@ def _candidate_splits(
 
 
 def _cheapest(axis: np.ndarray, heights: np.ndarray, lows, highs, limit: float):
-    """The best of several splits of ascending heights, if the share that it leaves is in a limit."""
+    """The best of several splits of ascending heights, if it leaves a share within the limit."""
     left = np.searchsorted(heights, highs, side="right")
     right = len(heights) - np.searchsorted(heights, lows, side="right")
     shares = (left**2 + right**2) / len(heights) ** 2

@@ -58,7 +58,9 @@ class Features:
         """Rows that begin with their statistics. The words of a row have a length of 1 together."""
         words = split_words(texts)
         buckets = (words.hashes.values % np.uint64(self.word_buckets)).view(np.int64)
-        cells, counts = np.unique(words.hashes.owners * self.word_buckets + buckets, return_counts=True)
+        cells, counts = np.unique(
+            words.hashes.owners * self.word_buckets + buckets, return_counts=True
+        )
         owners, buckets = np.divmod(cells, self.word_buckets)
         distinct = np.bincount(owners, minlength=len(texts))
 
@@ -77,7 +79,7 @@ class Features:
 
 @dataclass(frozen=True)
 class QualityModel:
-    """A machine, its features, and the mean and deviation by which it wants the statistics scaled."""
+    """A machine, its features, and the means and deviations of the statistics it learned from."""
 
     features: Features
     means: np.ndarray
@@ -142,18 +144,22 @@ def fit_quality_model(
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
             rows = features.of(chunk["text"], chunk["metadata"])
-            cells = {name: as_lists(getattr(rows, name), rows.bounds) for name in ("features", "values")}
+            cells = {
+                name: as_lists(getattr(rows, name), rows.bounds) for name in ("features", "values")
+            }
             yield pa.record_batch({"draw": chunk["draw"], "label": chunk["label"], **cells})
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if taken := _first_cells(batches, max_cells):
             table = pa.Table.from_batches(taken)
-            numbers, values = Ragged.from_arrow(table["features"]), Ragged.from_arrow(table["values"])
+            numbers, values = (Ragged.from_arrow(table[name]) for name in ("features", "values"))
             rows = SparseRows(numbers.values, values.values.copy(), numbers.bounds)
             statistics = rows.values[_statistic_cells(rows)].astype(float)
             means, deviations = statistics.mean(axis=0), np.maximum(statistics.std(axis=0), 0.01)
             _standardize(rows, means, deviations)
-            machine = fit_machine(rows, table["label"].to_numpy(), features.width, rank, steps, seed)
+            machine = fit_machine(
+                rows, table["label"].to_numpy(), features.width, rank, steps, seed
+            )
             parts = [means, deviations, [machine.bias], machine.weights, machine.factors.ravel()]
             yield pa.record_batch({"part": pa.array(parts, pa.list_(pa.float64()))})
 
@@ -162,9 +168,13 @@ def fit_quality_model(
     ordered = described.sortWithinPartitions("draw", "label", "features")
     parts = Ragged.from_arrow(ordered.mapInArrow(fit, "part array<double>").toArrow()["part"])
     if not len(parts):
-        machine = FactorizationMachine(np.inf, np.zeros(features.width), np.zeros((1, features.width)))
+        machine = FactorizationMachine(
+            np.inf, np.zeros(features.width), np.zeros((1, features.width))
+        )
         return QualityModel(features, np.zeros(STATISTICS), np.ones(STATISTICS), machine)
-    machine = FactorizationMachine(parts[2].item(), parts[3], parts[4].reshape(rank, features.width))
+    machine = FactorizationMachine(
+        parts[2].item(), parts[3], parts[4].reshape(rank, features.width)
+    )
     return QualityModel(features, parts[0], parts[1], machine)
 
 

@@ -81,7 +81,9 @@ def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the words that lie in ten-word windows of the benchmark, and their items."""
-    docs, benchmark = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    docs, benchmark = (
+        read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark")
+    )
     items = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
     return find_contamination(docs, benchmark).select(
         "doc_id",
@@ -133,7 +135,7 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, the words that the curriculum takes from it and where in training it is read."""
+    """Per document, the words that the curriculum takes from it, and when it is first read."""
     mix = mix_sources(read_corpus_table(spark, data_dir, "documents"), CURRICULUM, keep_unused=True)
     per_document = mix.groupBy("doc_id", "size", "source_size", "target", "source", "queue_place")
     totals = per_document.agg(

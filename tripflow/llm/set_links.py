@@ -2,8 +2,9 @@
 
 A sketch or a signature gives each set some *keys*, and the sets that share a key form a *list*. Two
 sets are linked if they share a list and their exact Jaccard similarity reaches a threshold. A list
-may hold a third of the corpus, so its pairs never become rows. They are compared in *tiles*, bounded
-groups of sets that one task handles, and a tile returns only enough links to span what it connects.
+may hold a third of the corpus, so its pairs never become rows. They are compared in *tiles*,
+bounded groups of sets that one task handles, and a tile returns only enough links to span what it
+connects.
 
 1. Every set moves in with the most typical set of its longest list, its *hub*. A large household is
    cut into tiles that each get a copy of the hub. This ships each set once and settles nearly all.
@@ -11,9 +12,9 @@ groups of sets that one task handles, and a tile returns only enough links to sp
    Only the sets that share a list with the other block take part, and blocks that are known to lie
    in the same component never meet.
 
-So a group of copies costs in proportion to its size, and each outsider that shares lists with it but
-is not linked to its hub costs one comparison per member. No pair that could join two components is
-left out.
+So a group of copies costs in proportion to its size, and each outsider that shares lists with it
+but is not linked to its hub costs one comparison per member. No pair that could join two components
+is left out.
 """
 
 from collections.abc import Callable, Iterator
@@ -136,9 +137,12 @@ def _in_camps(entries: DataFrame) -> DataFrame:
     lists = parties.groupBy("key").agg(F.sum("count").alias("length"), largest)
     listed = entries.join(lists.withColumn("key", splittable("key")), "key")
     home = F.max(F.struct("length", "key", "majority")).alias("home")
-    sets = listed.groupBy("set_id", "size", "component").agg(F.collect_list("key").alias("keys"), home)
+    sets = listed.groupBy("set_id", "size", "component").agg(
+        F.collect_list("key").alias("keys"), home
+    )
     settled = F.when(F.col("component") == F.col("home.majority"), F.col("component"))
-    return sets.withColumns({"settled": settled, "camp": F.xxhash64("home.key", settled)}).drop("home")
+    camps = sets.withColumns({"settled": settled, "camp": F.xxhash64("home.key", settled)})
+    return camps.drop("home")
 
 
 def _in_tiles(blocks: DataFrame, scratch: Scratch) -> DataFrame:
@@ -148,11 +152,12 @@ def _in_tiles(blocks: DataFrame, scratch: Scratch) -> DataFrame:
         "explode(pair) AS block", "xxhash64(pair) AS tile", "size(pair) AS sides", "keys AS common"
     )
     side = F.when(F.col("sides") == 2, F.col("block")).otherwise(F.col("set_id"))
-    return blocks.join(tiles, "block").where("arrays_overlap(keys, common)").withColumn("side", side)
+    involved = blocks.join(tiles, "block").where("arrays_overlap(keys, common)")
+    return involved.withColumn("side", side)
 
 
 def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Rows in order of their tile, regrouped so that small tiles share a table and none is split."""
+    """Rows in order of their tile, regrouped into tables of one or more whole tiles."""
     waiting = []
     for chunk in chunks(batches):
         tiles = chunk["tile"].to_numpy()
@@ -165,7 +170,9 @@ def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(waiting)
 
 
-def _spanning_links(rows: pa.Table, similarity: Similarity, screen: Screen | None) -> pa.RecordBatch:
+def _spanning_links(
+    rows: pa.Table, similarity: Similarity, screen: Screen | None
+) -> pa.RecordBatch:
     """Links between components, from the sets that share a tile and a list but not a side."""
     sets = text_shingles(rows["text"], similarity.shingle_words)
     sizes, sides = sets.sizes, rows["side"].to_numpy()

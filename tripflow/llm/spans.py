@@ -37,7 +37,9 @@ def or_none(spans: Column) -> Column:
 
 def covered(spans: Column | str) -> Column:
     """The total length of a list of spans."""
-    return F.aggregate(spans, F.lit(0).cast("long"), lambda n, span: n + span["end"] - span["start"])
+    return F.aggregate(
+        spans, F.lit(0).cast("long"), lambda n, span: n + span["end"] - span["start"]
+    )
 
 
 def read_spans(texts: DataFrame, spans: DataFrame, keys: Sequence[str]) -> DataFrame:

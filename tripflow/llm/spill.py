@@ -1,7 +1,8 @@
 """Arrays and priority queues that move to disk when they outgrow their share of memory.
 
-Their files are a task's private spill, like those of Spark's own sorts, and lie in the same folders.
-They have no names and vanish with the task, so nothing depends on an executor staying alive.
+Their files are a task's private spill, like those of Spark's own sorts, and lie in the same
+folders. They have no names and vanish with the task, so nothing depends on an executor staying
+alive.
 """
 
 import mmap

@@ -1,12 +1,12 @@
 """Removing every long string that the corpus already holds, with one suffix array per shard.
 
-A *window* is a string of the length that counts as a repeat, and its *anchor* is the k-gram within it
-that has the smallest hash. Consecutive windows with the same anchor form a *piece*. Equal windows have
-equal anchors, so dealing pieces to shards by their anchor brings all occurrences of a window into one
-suffix array, however large the corpus is.
+A *window* is a string of the length that counts as a repeat, and its *anchor* is the k-gram within
+it that has the smallest hash. Consecutive windows with the same anchor form a *piece*. Equal
+windows have equal anchors, so dealing pieces to shards by their anchor brings all occurrences of a
+window into one suffix array, however large the corpus is.
 
-Text is only moved where there is something to compare. Pieces with the same bytes travel as one, and a
-piece that shares its anchor with no different piece stays where it is.
+Text is only moved where there is something to compare. Pieces with the same bytes travel as one,
+and a piece that shares its anchor with no different piece stays where it is.
 """
 
 from collections.abc import Iterator
@@ -40,9 +40,9 @@ def remove_repeated_strings(
     """Remove each byte that lies in a string of ``length`` bytes which also starts earlier.
 
     Earlier means a smaller ``doc_id``, or an earlier start in the same document. Texts are taken as
-    UTF-8; strings never cross documents, may overlap, and are judged on the input. The length may be
-    from 8 to 255. ``shard_bytes`` is the text that one task sorts, and ``memory_bytes`` what each of
-    its queues and arrays holds before it moves to disk; neither affects the result.
+    UTF-8; strings never cross documents, may overlap, and are judged on the input. The length may
+    be from 8 to 255. ``shard_bytes`` is the text that one task sorts, and ``memory_bytes`` what
+    each of its queues and arrays holds before it moves to disk; neither affects the result.
 
     The columns are those of ``remove_spans``. Null, empty and short texts, and rows without an id,
     come back unchanged. Of rows that share an id, the fullest is returned.
@@ -93,7 +93,9 @@ def _shared_pieces(texts: DataFrame, anchor_bytes: int, length: int) -> DataFram
 
     lane = Window.partitionBy("anchor", "lane").orderBy("digest", "doc_id", "base", "start")
     previous, digest = F.lag("digest").over(lane), F.col("digest")
-    last = F.last("digest").over(lane.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    last = F.last("digest").over(
+        lane.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    )
     pieces = texts.mapInArrow(cut, f"{_PIECE_COLUMNS}, lane long").withColumns(
         {
             "is_copy": (F.col("lane") < 0) | previous.eqNullSafe(digest),
@@ -182,7 +184,7 @@ def _repeats_in_shard(batches: Iterator[pa.RecordBatch], length: int, memory: in
     text = gather([*parts[1::2], np.zeros(PADDING)], np.uint8, memory)
 
     def windows() -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Per chunk of pieces: their headers, their places in the text, their numbers of windows."""
+        """Per chunk of pieces: their headers, places in the text and numbers of windows."""
         for header, begin in zip(headers, bounds_of([size for _, size in layout])):
             yield header, begin + bounds_of(header["size"])[:-1], header["size"] - length + 1
 

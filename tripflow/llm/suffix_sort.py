@@ -1,10 +1,10 @@
 """The suffix array and common prefixes of one shard, by induced sorting in external memory.
 
-This follows Bingmann, Fischer and Osipov, "Inducing Suffix and LCP Arrays in External Memory" (2013).
-A suffix is *larger* or *smaller* than the next one, and a *valley* is a smaller one after a larger
-one. Once the valleys are in order, one sweep upwards induces the order of the larger suffixes, and one
-downwards that of the rest. The valleys get their order by recursion, on a text with one symbol for
-each stretch between two of them.
+This follows Bingmann, Fischer and Osipov, "Inducing Suffix and LCP Arrays in External Memory"
+(2013). A suffix is *larger* or *smaller* than the next one, and a *valley* is a smaller one after a
+larger one. Once the valleys are in order, one sweep upwards induces the order of the larger
+suffixes, and one downwards that of the rest. The valleys get their order by recursion, on a text
+with one symbol for each stretch between two of them.
 
 A sweep pops tuples of (first symbol, position, common prefix) from a disk-backed priority queue and
 pushes those of the preceding positions, a batch at a time. The texts of all levels are mapped from
@@ -123,7 +123,8 @@ class SuffixSorter:
 
     def _turned(self, batches: Iterable[Suffixes]) -> Iterator[Suffixes]:
         """The same suffixes in the opposite order."""
-        pairs = gather(map(np.column_stack, batches), self._index, self._memory).reshape(-1, 2)[::-1]
+        pairs = gather(map(np.column_stack, batches), self._index, self._memory)
+        pairs = pairs.reshape(-1, 2)[::-1]
         for part in steps(len(pairs), self._batch):
             carried = pairs[part.start - 1, 1] if part.start else _UNKNOWN
             yield Suffixes(pairs[part, 0], np.append(carried, pairs[part, 1][:-1]))
@@ -151,7 +152,8 @@ class SuffixSorter:
                 # Suffixes with one first symbol leave the queue in order, and before their seeds.
                 below, from_queue = least + 1, queue.least() == least
                 tuples = (queue if from_queue else seeds).pop(below, self._batch)
-                induced, floor = np.full(tuples.shape[1], from_queue), least if from_queue else below
+                induced = np.full(tuples.shape[1], from_queue)
+                floor = least if from_queue else below
             else:
                 waiting, given = queue.pop(splitter, self._batch), seeds.pop(splitter, self._batch)
                 (tuples, induced), floor = _settle(waiting, given, key_at, splitter), splitter
@@ -174,7 +176,9 @@ class SuffixSorter:
         keys, positions, _ = pushed
         shared = level.byte_of(positions + 1) - level.byte_of(positions)
         followers = np.flatnonzero(keys[1:] == keys[:-1]) + 1
-        least = _range_minima(common.astype(np.uint8), sources[followers - 1] + 1, sources[followers])
+        least = _range_minima(
+            common.astype(np.uint8), sources[followers - 1] + 1, sources[followers]
+        )
         result = np.full(len(keys), _UNKNOWN, self._index)
         result[followers] = np.minimum(shared[followers] + least, self._depth)
         return result

@@ -117,7 +117,8 @@ def with_totals(rows: DataFrame, key: str, having: str = "true", **totals: Colum
 def splittable(key: str) -> Column:
     """An aggregate's integer key, unchanged, in a form that lets Spark split a skewed join on it.
 
-    That takes an exchange on both sides, and Spark plans none for a key that it knows to be in place.
+    That takes an exchange on both sides, and Spark plans none for a key that it knows to be in
+    place.
     """
     return F.col(key).bitwiseXOR(0)
 
