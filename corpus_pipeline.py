@@ -77,8 +77,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _where(docs: DataFrame, operator: Callable[[DataFrame], DataFrame], keep: Column) -> DataFrame:
-    """Filter by an operator's findings, with each row set aside in ``given`` where they can't clash."""
-    return operator(docs.select("doc_id", "text", "n_chars", F.struct("*").alias("given"))).where(keep)
+    """Filter by an operator's findings, with each row set aside in ``given``, safe from them."""
+    rows = docs.select("doc_id", "text", "n_chars", F.struct("*").alias("given"))
+    return operator(rows).where(keep)
 
 
 if __name__ == "__main__":
