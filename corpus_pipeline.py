@@ -25,7 +25,7 @@ from tripflow.runtime import build_session
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep what the folder's quality model accepts. A null text is judged as the empty one."""
     model = quality_model(spark, sf_dir)
-    return _where(docs, model.score, F.col("score") >= GOOD_SCORE).select("given.*")
+    return _keep(docs, model.score, F.col("score") >= GOOD_SCORE)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,22 +35,20 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     without an id; of rows that share an id, the fullest does.
     """
     untouched = F.size("removed_lines") == 0
-    cleaned = _where(docs, remove_repeated_lines, untouched | F.col("text").rlike(r"\S"))
     n_chars = F.when(untouched, F.col("n_chars")).otherwise(F.length("text"))
-    updated = F.col("given").withField("text", F.col("text")).withField("n_chars", n_chars)
-    return cleaned.select(updated.alias("given")).select("given.*")
+    is_left = untouched | F.col("text").rlike(r"\S")
+    return _keep(docs, remove_repeated_lines, is_left, n_chars=n_chars)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group, once. Rows without words or without an id all stay."""
-    return _where(docs, group_near_duplicates, F.col("kept")).select("given.*")
+    return _keep(docs, group_near_duplicates, F.col("kept"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop every row whose text shares a window with the benchmark. A null text shares none."""
     benchmark = read_corpus_table(spark, sf_dir, "benchmark")
-    clean = _where(docs, lambda rows: find_contamination(rows, benchmark), ~F.col("contaminated"))
-    return clean.select("given.*")
+    return _keep(docs, lambda rows: find_contamination(rows, benchmark), ~F.col("contaminated"))
 
 
 def order_for_training(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -69,17 +67,26 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents, each on the stored result of the one before."""
-    results = Scratch(spark, "corpus-pipeline")
+    *earlier, last_filter, ordering = (stage for _, stage in STAGES)
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES[:-1]:
-        docs = results.store(stage(spark, docs, sf_dir))
-    return STAGES[-1][1](spark, docs, sf_dir)
-
-
-def _where(docs: DataFrame, operator: Callable[[DataFrame], DataFrame], keep: Column) -> DataFrame:
-    """Filter by an operator's findings, with each row set aside in ``given``, safe from them."""
-    rows = docs.select("doc_id", "text", "n_chars", F.struct("*").alias("given"))
-    return operator(rows).where(keep)
+    with Scratch(spark, "corpus-stages") as on_the_way:
+        for stage in earlier:
+            docs = on_the_way.store(stage(spark, docs, sf_dir))
+        docs = Scratch(spark, "clean-corpus").store(last_filter(spark, docs, sf_dir))
+    return ordering(spark, docs, sf_dir)
+
+
+def _keep(
+    docs: DataFrame, operator: Callable[[DataFrame], DataFrame], wanted: Column, **changes: Column
+) -> DataFrame:
+    """The rows that an operator's findings let stay, with its text and their own other columns."""
+    # Set aside in a struct, no column is lost to a finding of the same name.
+    given = F.struct("*").withField("text", F.lit("")).alias("given")
+    kept = operator(docs.select("doc_id", "text", "n_chars", given)).where(wanted)
+    restored = F.col("given").withField("text", F.col("text"))
+    for name, value in changes.items():
+        restored = restored.withField(name, value)
+    return kept.select(restored.alias("given")).select("given.*")
 
 
 if __name__ == "__main__":
