@@ -47,11 +47,13 @@ def test_furniture_goes_from_around_and_within_the_article(layout, furniture):
         (f"<div><div><p>Weather: mild</p></div><div>{BODY}</div></div>", ARTICLE),
         (f"<table><tr><td>{LINKS}<td>{BODY}<td>Contact us</table>", ARTICLE),
         (f"<h1>Ferry</h1><div>{BODY}</div><p>The end.</p>", f"Ferry {ARTICLE} The end."),
-        (f"<div class=text>{BODY}</div><div>Menu</div><div class=text>So.</div>", f"{ARTICLE} So."),
+        (f"<div class=a>{BODY}</div><div class=a>Menu</div><div class=a><p>So.", f"{ARTICLE} So."),
         (f"<article><h1>Ferry</h1><div>{BODY}</div>So.</article>", f"Ferry {ARTICLE} So."),
         (f"<article><header><h1>Ferry</h1>Share</header>{BODY}</article>", f"Ferry {ARTICLE}"),
         (f"<form><div class='has-sidebar'><h1>Ferry</h1>{BODY}</div></form>", f"Ferry {ARTICLE}"),
         ("<div><p>One half</p></div><div><p>Its twin</p></div>", "One half Its twin"),
+        (f"<div>{BODY}</div><div>{f'<div><p>{TWO}</div>' * 5}</div><p>© Tide.", ARTICLE),
+        (f"<div><h1>Ferry</h1><p>{ONE}<p>{TWO}</div><div><p>{TWO}<p>{THREE}", f"Ferry {ONE} {TWO}"),
         ("<nav><a href=/>Home</a></nav><article>Hi</article>", "Hi"),
         ("<p>a&amp;amp;b &lt;i&gt; &#x1F695;&nbsp;&eacute; 1 < 2", "a&amp;b <i> 🚕 é 1 < 2"),
         ("<P>un<B>broken\n\t word<br>next<p title='a>b'>last</i></div>", "unbroken word next last"),
@@ -65,6 +67,7 @@ def test_the_best_container_and_its_siblings_are_kept_as_clean_text(page, expect
 
 def test_very_deep_and_very_long_pages_come_out_whole():
     assert main_text("<div><b>" * 20_000 + ONE) == ONE
+    assert main_text("<ul><li>x" * 20_000) == " ".join("x" * 20_000)
     assert main_text(f"<p><b>{ONE}<br>" * 20_000) == " ".join([ONE] * 20_000)
 
 

@@ -2,13 +2,14 @@
 
 import re
 from collections import Counter
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.llm.html_tree import HEADINGS, Element, Page
+from tripflow.llm.html_tree import CONTAINERS, HEADINGS, Element, Page
 from tripflow.llm.text import text_bytes
 
 # Tags, ARIA roles, and words in class names or ids that mark what surrounds an article.
@@ -26,14 +27,15 @@ FURNITURE_WORDS = frozenset(
 )
 # First words of class names that describe an element, as "has-sidebar" does, and do not name it.
 MODIFIER_WORDS = frozenset("category has no tag with without".split())
-# Elements that can be chosen as the article, and those that are menus if they hold mostly links.
-CONTAINERS = frozenset("article body center div form main section td".split())
+# Elements that are menus if they hold mostly links.
 GROUPS = frozenset("div dl ol section table ul".split())
 
 # The part of a paragraph's points that goes to its container, to the one around that, and so on.
 ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 FULL_PARAGRAPH_CHARS = 25
-ARTICLE_FACTOR = 3
+# Points count more in an ``article``, and when they are earned right beside the headline.
+ARTICLE_FACTOR, HEADLINE_FACTOR = 3, 2
+# A sibling continues the best container if it has this share of its points, and at least so many.
 SIBLING_SHARE, SIBLING_POINTS = 0.2, 10
 PROSE_LINK_DENSITY, MENU_LINK_DENSITY = 0.25, 0.6
 
@@ -70,22 +72,39 @@ def main_text(source: str) -> str:
     """The main text of one page."""
     page = Page(source)
     blocks = _blocks_without(page, _furniture(page))
-    if not blocks:
-        return ""
     chars = _subtree_totals(page, ((block.element, len(block.text)) for block in blocks))
     links = _subtree_totals(page, ((block.element, block.link_chars) for block in blocks))
     density = {element: min(links[element] / n, 1) for element, n in chars.items() if n}
-    scores = _scores(blocks, density)
+    scores, own_points = _scores(blocks, density)
+    best = max(page.elements, key=scores.__getitem__)
+    if not scores[best]:
+        return ""
 
-    best = max((element for element in page.elements if element in scores), key=scores.get)
-    best = _whole_of(best, scores, chars)
-    siblings = [each for each in page.elements if each.parent is best.parent and each in density]
-    kept = _continuations(best, siblings, scores, density)
+    # Only paragraphs that stand together make a continuation; a thread of comments never adds up.
+    enough = max(SIBLING_POINTS, SIBLING_SHARE * own_points[best])
+    strong = _subtree_totals(page, ((each, 1) for each, n in own_points.items() if n >= enough))
+    prose = _subtree_totals(page, ((block.element, 1) for block in blocks if _is_prose(block)))
+    whole = _whole_of(best, chars)
+    siblings = [each for each in page.elements if each.parent is whole.parent and each in density]
+
+    def continues(sibling: Element) -> bool:
+        if whole.tag in ("article", "main") and sibling.tag != whole.tag:
+            return False
+        is_like = sibling.tag not in CONTAINERS or _look_alike(sibling, whole)
+        is_text = bool(strong[sibling] or (is_like and prose[sibling]))
+        return is_text and density[sibling] < PROSE_LINK_DENSITY
+
+    kept, follower = {whole}, None
+    for sibling in reversed(siblings):
+        belongs = (follower in kept) if sibling.tag in HEADINGS else continues(sibling)
+        if belongs:
+            kept.add(sibling)
+        follower = sibling
     for element in page.elements:
         is_menu = element.tag in GROUPS and density.get(element, 0) > MENU_LINK_DENSITY
         if element.parent in kept and not is_menu:
             kept.add(element)
-    return " ".join(block.text for block in blocks if block.element in kept) if scores[best] else ""
+    return " ".join(block.text for block in blocks if block.element in kept)
 
 
 def _furniture(page: Page) -> set[Element]:
@@ -143,7 +162,7 @@ def _blocks_without(page: Page, furniture: set[Element]) -> list[_Block]:
     return blocks
 
 
-def _subtree_totals(page: Page, amounts) -> Counter:
+def _subtree_totals(page: Page, amounts: Iterable[tuple[Element, int]]) -> Counter:
     """For each element, the sum of the amounts given for it and for all elements within it."""
     totals = Counter()
     for element, amount in amounts:
@@ -154,56 +173,39 @@ def _subtree_totals(page: Page, amounts) -> Counter:
     return totals
 
 
-def _scores(blocks: list[_Block], density: dict[Element, float]) -> Counter:
-    """The points that containers get from the paragraphs within them."""
-    scores = Counter()
+def _scores(blocks: list[_Block], density: dict[Element, float]) -> tuple[Counter, Counter]:
+    """The points that containers get from all paragraphs within them, and from their own alone."""
+    scores, own_points = Counter(), Counter()
     for element, text, _ in blocks:
         for_length = min(len(text) / FULL_PARAGRAPH_CHARS, 1) + min(len(text) // 100, 3)
-        points = for_length + text.count(",")
-        for share in ANCESTOR_SHARES:
-            while element is not None and element.tag not in CONTAINERS:
-                element = element.parent and element.parent.block
-            if element is None:
-                break
-            factor = ARTICLE_FACTOR if element.tag == "article" else 1
-            scores[element] += points * share * factor * (1 - density[element])
-            element = element.parent and element.parent.block
-    return scores
-
-
-def _whole_of(best: Element, scores: Counter, chars: Counter) -> Element:
-    """The ``article`` around the best container or else its outermost wrapper, with its score."""
-    whole = best
-    while whole is not None and whole.tag != "article":
-        whole = whole.parent
-    if whole is None:
-        whole = best
-        while whole.parent is not None and chars[whole.parent] == chars[whole]:
-            whole = whole.parent
-    scores[whole] = scores[best]
-    return whole
-
-
-def _continuations(
-    best: Element, siblings: list[Element], scores: Counter, density: dict[Element, float]
-) -> set[Element]:
-    """The best container, the siblings that read as more of it, and the headings before them."""
-    kept, follower = set(), None
-    for sibling in reversed(siblings):
-        if sibling.tag in HEADINGS:
-            belongs = follower in kept
-        elif best.tag in ("article", "main") and sibling.tag != best.tag:
-            belongs = False
-        else:
-            belongs = density[sibling] < PROSE_LINK_DENSITY and (
-                sibling.tag not in CONTAINERS
-                or _look_alike(sibling, best)
-                or scores[sibling] >= max(SIBLING_POINTS, SIBLING_SHARE * scores[best])
-            )
-        if belongs or sibling is best:
-            kept.add(sibling)
-        follower = sibling
-    return kept
+        for share, container in zip(ANCESTOR_SHARES, _containers_around(element)):
+            points = (for_length + text.count(",")) * share * (1 - density[container])
+            scores[container] += points * (ARTICLE_FACTOR if container.tag == "article" else 1)
+            own_points[container] += points if share == 1 else 0
+    for container in {block.element.container for block in blocks if block.element.tag == "h1"}:
+        scores[container] += (HEADLINE_FACTOR - 1) * own_points[container]
+    return scores, own_points
+
+
+def _containers_around(element: Element | None) -> Iterator[Element]:
+    while element is not None:
+        yield element.container
+        element = element.container.parent
+
+
+def _whole_of(best: Element, chars: Counter) -> Element:
+    """The ``article`` around the best container, or else its outermost mere wrapper."""
+    for container in _containers_around(best):
+        if container.tag == "article":
+            return container
+    while best.parent is not None and chars[best.parent] == chars[best]:
+        best = best.parent
+    return best
+
+
+def _is_prose(block: _Block) -> bool:
+    is_sentence = len(block.text) > 80 or block.text.endswith((".", "!", "?"))
+    return is_sentence and block.element.tag not in CONTAINERS and "©" not in block.text
 
 
 def _look_alike(one: Element, other: Element) -> bool:

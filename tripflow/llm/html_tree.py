@@ -15,6 +15,8 @@ BLOCKS = HEADINGS | frozenset(
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 RAW_TEXT = frozenset("iframe noembed noframes noscript script style textarea title".split())
 FRAME = frozenset("body head html".split())
+# The blocks that pages are laid out with, any of which may hold the article.
+CONTAINERS = frozenset("article body center div form main section td".split())
 
 # The open elements that a start tag ends, besides a paragraph, which every block ends.
 _ENDED_BY = {
@@ -36,7 +38,7 @@ _OVERLONG_REFERENCE = re.compile(r"&#\d{100,};?")
 
 @dataclass(eq=False)
 class Element:
-    """An element, the ``block`` whose text it contributes to, and whether it lies in a link."""
+    """An element, the ``block`` and ``container`` that it is or lies in, and if it is in a link."""
 
     tag: str
     attributes: dict[str, str]
@@ -45,6 +47,7 @@ class Element:
     def __post_init__(self):
         outer = self.parent
         self.block = self if outer is None or self.tag in BLOCKS else outer.block
+        self.container = self if self.tag in CONTAINERS else outer.container
         self.in_link = outer is not None and (
             outer.in_link or (self.tag == "a" and "href" in self.attributes)
         )
