@@ -55,6 +55,22 @@ def test_a_large_group_with_outsiders_is_exact_in_any_blocks(spark, monkeypatch,
     assert 20 < len(set(assert_exact(spark, dict(enumerate(texts))).values())) < 200
 
 
+def test_neither_near_copies_nor_the_fillings_of_a_template_meet_block_by_block(spark, monkeypatch):
+    in_tiles, left_over = set_links._in_tiles, []
+
+    def counted(blocks, scratch):
+        left_over.append(blocks.count())
+        return in_tiles(blocks, scratch)
+
+    monkeypatch.setattr(set_links, "_in_tiles", counted)
+    writer = Writer(2)
+    template = writer.text(100)
+    texts = [f"{template} {writer.text(3 if i < 1_500 else 40)}" for i in range(3_000)]
+    found = by_id(group_near_duplicates(documents(spark, enumerate(texts))), "component_id")
+    assert found == {i: 0 if i < 1_500 else i for i in range(3_000)}
+    assert sum(left_over) == 0
+
+
 def test_the_union_sketch_estimates_similarity_and_is_exact_for_small_sets():
     words = Writer().words(3_004)
     parts = [words[:2_004], words[:1_504], words[1_000:], words[:24], words[:14]]

@@ -8,13 +8,14 @@ connects.
 
 1. Every set moves in with the most typical set of its longest list, its *hub*. A large household is
    cut into tiles that each get a copy of the hub. This ships each set once and settles nearly all.
-2. Lists that still reach across tiles and components are finished in tiles of two blocks each.
-   Only the sets that share a list with the other block take part, and blocks that are known to lie
-   in the same component never meet.
-
-So a group of copies costs in proportion to its size, and each outsider that shares lists with it
-but is not linked to its hub costs one comparison per member. No pair that could join two components
-is left out.
+2. Of the lists that still reach across tiles and components, a set leaves those for which it has
+   too many shingles of its own. That rules out the fillings of a template without comparing them.
+3. The rest is finished in tiles of two blocks each. Only the sets that share a list with the other
+   block take part, and blocks that are known to lie in the same component never meet.
+
+The first two steps cost in proportion to the size of a group. Only an outsider that survives both
+costs a comparison with each member of its lists. No pair that could join two components is left
+out.
 """
 
 from collections.abc import Callable, Iterator
@@ -22,7 +23,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.llm.arrays import Ragged, changes, ranges
@@ -52,6 +53,11 @@ class Similarity:
     def holds(self, shared: np.ndarray, either: np.ndarray) -> np.ndarray:
         return shared / either >= self.threshold
 
+    def least_shared(self, size: Column, least_other: Column) -> Column:
+        """The shingles that a set must share to be alike with any set of a least size."""
+        both = size + F.greatest(least_other, size * self.threshold)
+        return both * self.threshold / (1 + self.threshold) - 1e-6
+
 
 def shared_keys(keyed: DataFrame, scratch: Scratch) -> DataFrame:
     """For rows of ``set_id``, ``size`` and ``keys``: each set's keys that a different set has too.
@@ -86,7 +92,7 @@ def link_sets(
         ordered = rows.repartition("tile").sortWithinPartitions("tile", F.desc("typical"))
         return connected_components(ordered.mapInArrow(compare, "a long, b long"), scratch)
 
-    housed = scratch.store(_in_blocks(_with_hubs(members), "hub"))
+    housed = scratch.store(_in_blocks(_with_hubs(members), "hub", "set_id"))
     seats = housed.selectExpr("explode(array(set_id, hub)) AS set_id", "block AS tile").distinct()
     alone = {"side": F.col("set_id"), "component": F.col("set_id")}
     near = components_of(scratch.store(seats).join(members, "set_id").withColumns(alone))
@@ -94,7 +100,8 @@ def link_sets(
     unsettled = scratch.store(_open_entries(housed, members, near, scratch))
     if unsettled.isEmpty():
         return near
-    blocks = _in_blocks(scratch.store(_in_camps(unsettled)), "camp")
+    camps = scratch.store(_in_camps(scratch.store(_with_prospects(unsettled, members, similarity))))
+    blocks = _in_blocks(camps, "camp", "party")
     blocks = scratch.store(blocks.join(members.drop("size", "keys"), "set_id"))
     far = components_of(_in_tiles(blocks, scratch))
     return scratch.store(with_component(near, "component", far).unionByName(far))
@@ -108,10 +115,10 @@ def _with_hubs(members: DataFrame) -> DataFrame:
     return listed.groupBy("set_id", "size").agg(hub.alias("hub"))
 
 
-def _in_blocks(sets: DataFrame, group: str) -> DataFrame:
-    """Add ``block``, which cuts each group into parts of bounded size."""
+def _in_blocks(sets: DataFrame, group: str, together: str) -> DataFrame:
+    """Add ``block``, which cuts each group into parts of bounded size, by a hash of a column."""
     parts = F.ceil(F.sum(F.col("size") + SET_OVERHEAD) / BLOCK_SHINGLES)
-    block = F.xxhash64(group, F.pmod(F.xxhash64("set_id"), "parts"))
+    block = F.xxhash64(group, F.pmod(F.xxhash64(together), "parts"))
     return with_totals(sets, group, parts=parts).withColumn("block", block).drop("parts")
 
 
@@ -122,27 +129,58 @@ def _open_entries(
     keyed = with_component(housed, "set_id", near).join(members.select("set_id", "keys"), "set_id")
     entries = scratch.store(keyed).withColumn("key", F.explode("keys"))
     is_open = (F.min("block") != F.max("block")) & (F.min("component") != F.max("component"))
-    opened = with_totals(entries, "key", "is_open", is_open=is_open)
-    return opened.select("key", "set_id", "size", "component")
+    opened = with_totals(entries, "key", "is_open", is_open=is_open, least_size=F.min("size"))
+    return opened.select("key", "least_size", "set_id", "size", "component")
+
+
+def _with_prospects(entries: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
+    """The entries whose set has enough shingles that other components may have too."""
+
+    def list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks(batches):
+            sets = text_shingles(chunk["text"], similarity.shingle_words)
+            owners = chunk.select(["set_id", "component"]).take(sets.owners)
+            yield owners.append_column("shingle", pa.array(sets.values.view(np.int64)))
+
+    texts = entries.select("set_id", "component").distinct().join(members, "set_id")
+    shingles = texts.select("set_id", "component", "text").mapInArrow(
+        list_shingles, "set_id long, component long, shingle long"
+    )
+    # Crediting two of a shingle's holders at most needs no join, and errs on the safe side.
+    holders = F.array_distinct(F.array(F.min("set_id"), F.max("set_id")))
+    if_private = F.when(F.min("component") == F.max("component"), holders).alias("holders")
+    private = shingles.groupBy("shingle").agg(if_private).selectExpr("explode(holders) AS set_id")
+    shareable = F.col("size") - F.coalesce("count", F.lit(0))
+    needed = similarity.least_shared(F.col("size"), F.col("least_size"))
+    counted = entries.join(private.groupBy("set_id").count(), "set_id", "left")
+    return counted.where(shareable >= needed).drop("count", "least_size")
 
 
 def _in_camps(entries: DataFrame) -> DataFrame:
-    """Each set with its ``keys``, and with a ``camp`` from the longest of those lists.
+    """Each set with the ``keys`` of its lists that hold several components, and with its ``camp``.
 
-    A list has two camps. That of its largest component names the component in ``settled``; that of
-    all the outsiders has null there.
+    That goes by the largest component of the set's longest list. Its members form one camp, which
+    names it in ``settled``, and the outsiders another, with null there. Within a camp, a ``party``
+    is a handful of sets with the same longest list, which had better share a block.
     """
-    parties = entries.groupBy("key", "component").count()
+    shares = entries.groupBy("key", "component").count()
     largest = F.max(F.struct("count", "component"))["component"].alias("majority")
-    lists = parties.groupBy("key").agg(F.sum("count").alias("length"), largest)
-    listed = entries.join(lists.withColumn("key", splittable("key")), "key")
-    home = F.max(F.struct("length", "key", "majority")).alias("home")
+    lists = shares.groupBy("key").agg(
+        F.sum("count").alias("length"), largest, F.count("*").alias("n")
+    )
+    listed = entries.join(lists.where("n > 1").withColumn("key", splittable("key")), "key")
     sets = listed.groupBy("set_id", "size", "component").agg(
-        F.collect_list("key").alias("keys"), home
+        F.collect_list("key").alias("keys"),
+        F.max(F.struct("length", "key", "majority")).alias("home"),
     )
     settled = F.when(F.col("component") == F.col("home.majority"), F.col("component"))
-    camps = sets.withColumns({"settled": settled, "camp": F.xxhash64("home.key", settled)})
-    return camps.drop("home")
+    parties = F.ceil(4 * F.col("home.length") * (F.col("size") + SET_OVERHEAD) / BLOCK_SHINGLES)
+    placed = {
+        "settled": settled,
+        "camp": F.xxhash64("home.majority", settled),
+        "party": F.xxhash64("home.key", F.pmod(F.xxhash64("set_id"), parties)),
+    }
+    return sets.withColumns(placed).drop("home")
 
 
 def _in_tiles(blocks: DataFrame, scratch: Scratch) -> DataFrame:
