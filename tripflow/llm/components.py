@@ -17,11 +17,9 @@ def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
     Nodes that are the smallest of their component are not listed; see ``with_component``.
     """
     ends = links.toDF("a", "b").where("a != b")
-    edges = scratch.store(
-        ends.selectExpr("greatest(a, b) AS high", "least(a, b) AS low").distinct()
-    )
+    edges = scratch.note(ends.selectExpr("greatest(a, b) AS high", "least(a, b) AS low").distinct())
     while not _are_stars(edges):
-        edges = scratch.store(_large_star(scratch.store(_small_star(edges))))
+        edges = scratch.note(_large_star(scratch.note(_small_star(edges))))
     return edges.toDF("node", "component")
 
 

@@ -40,7 +40,7 @@ def find_contamination(
         tests = scratch.store(_item_fingerprints(benchmark, window, gram))
         texts = docs.select(row_key.alias("row"), text_bytes())
         hits = _likely_fingerprints(texts, tests, gram).join(tests, "fingerprint", "semi")
-        windows = scratch.store(extend(tests, "item_id").select("run", "item_id").distinct())
+        windows = scratch.note(extend(tests, "item_id").select("run", "item_id").distinct())
         matches = scratch.store(extend(hits, "row").join(windows, "run"))
         items = matches.groupBy("row").agg(F.sort_array(F.collect_set("item_id")).alias("items"))
         findings = scratch.keep(span_lists(matches, "row").join(items, "row"))

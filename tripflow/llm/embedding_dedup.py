@@ -57,19 +57,19 @@ def group_similar_embeddings(
         merged = F.count("*").alias("copies"), F.first("vector").alias("vector")
         points = scratch.store(usable.groupBy("point", "root").agg(*merged))
         leaves = find_leaves(points, forest, min_cosine, scratch)
-        cliques = scratch.store(_cliques(points, leaves, forest.leaf_points, min_cosine, scratch))
+        cliques = scratch.note(_cliques(points, leaves, forest.leaf_points, min_cosine, scratch))
         tiles = _in_tiles(points, leaves, cliques, forest.leaf_points, scratch)
         layout = "point long, n_links long, partner long"
         compared = tiles.groupBy("leaf", "pair").applyInArrow(compare, layout)
         certain = with_totals(cliques, "clique", size=F.sum("copies"), partner=F.min("point"))
         certain = certain.selectExpr("point", "size - copies AS n_links", "partner")
-        found = scratch.store(compared.unionByName(certain))
+        found = scratch.note(compared.unionByName(certain))
 
         components = connected_components(found.select("point", "partner"), scratch)
         counts = found.select("point", "n_links").union(points.selectExpr("point", "copies - 1"))
         counts = counts.groupBy("point").agg(F.sum("n_links").alias("n_links")).where("n_links > 0")
-        linked = usable.join(scratch.store(with_component(counts, "point", components)), "point")
-        linked = scratch.store(linked.select("vec_id", "n_links", "component"))
+        linked = usable.join(scratch.note(with_component(counts, "point", components)), "point")
+        linked = scratch.note(linked.select("vec_id", "n_links", "component"))
         groups = scratch.keep(
             with_totals(linked, "component", first=F.min("vec_id")).drop("component")
         )
@@ -104,7 +104,7 @@ def _cliques(
     coordinates = members.select("leaf", F.posexplode("vector"))
     sums = coordinates.groupBy("leaf", "pos").agg(F.sum("col").alias("x"))
     centre = unit(F.sort_array(F.collect_list(F.struct("pos", "x")))["x"])
-    centres = scratch.store(sums.groupBy("leaf").agg(centre.alias("centre")))
+    centres = scratch.note(sums.groupBy("leaf").agg(centre.alias("centre")))
     cosine = F.expr("aggregate(zip_with(vector, centre, (a, b) -> a * b), 0D, (sum, x) -> sum + x)")
     near = members.join(centres, "leaf").where(cosine > sqrt((1 + min_cosine) / 2) + 1e-9)
     return near.groupBy("point", "copies").agg(F.min("leaf").alias("clique"))
@@ -121,10 +121,10 @@ def _in_tiles(
     members = leaves.join(cliques.drop("copies"), "point", "left")
     camp = F.when(F.col("size") > block_points, F.col("clique"))
     camps = with_totals(members, "leaf", size=F.count("*")).withColumn("camp", camp)
-    camps = scratch.store(camps.withColumn("group", F.xxhash64("leaf", "camp")))
+    camps = scratch.note(camps.withColumn("group", F.xxhash64("leaf", "camp")))
     block = F.xxhash64("group", F.pmod(F.xxhash64("point"), "parts"))
     cut = with_totals(camps, "group", parts=F.ceil(F.count("*") / block_points))
-    seats = scratch.store(cut.select("point", "leaf", "camp", "clique", block.alias("block")))
+    seats = scratch.note(cut.select("point", "leaf", "camp", "clique", block.alias("block")))
 
     present = seats.selectExpr("leaf AS key", "block", "camp AS settled").distinct()
     pairs = block_pairs(present, scratch)

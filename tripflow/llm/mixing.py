@@ -97,7 +97,7 @@ def mix_sources(
 
     with Scratch(docs.sparkSession, "mixing") as scratch:
         totals = F.sum("size").alias("words"), F.count("*").alias("rows")
-        lots = scratch.store(queued.groupBy(F.col(lot).alias("lot")).agg(*totals))
+        lots = scratch.note(queued.groupBy(F.col(lot).alias("lot")).agg(*totals))
         plans = scratch.keep(_plan_lots(lots, _plan_sources(lots, curriculum, scratch)))
 
     in_lot = Window.partitionBy(lot).orderBy(draw).rowsBetween(Window.unboundedPreceding, 0)

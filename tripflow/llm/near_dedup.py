@@ -98,7 +98,7 @@ def group_near_duplicates(
             .where(F.size("lists") > 0)
             .join(sketches.groupBy("set_id").agg(F.min("doc_id").alias("doc_id")), "set_id")
         )
-        members = scratch.store(candidates).join(texts, "doc_id")
+        members = scratch.note(candidates).join(texts, "doc_id")
         components = link_sets(members, similarity, scratch, bottom.screen)
         labelled = with_component(sketches.drop("keys"), "set_id", components)
         groups = with_totals(labelled, "component", first=F.min("doc_id"))

@@ -102,7 +102,7 @@ def _later_paragraphs(
     """The spans of all paragraphs but the first of each component."""
     place = F.struct("doc_id", "start", "end")
     places = paragraphs.groupBy("set_id").agg(F.min(place).alias("at")).select("set_id", "at.*")
-    samples = scratch.store(shared_keys(paragraphs, scratch).join(places, "set_id"))
+    samples = scratch.note(shared_keys(paragraphs, scratch).join(places, "set_id"))
     components = link_sets(read_spans(texts, samples, ["doc_id"]), similarity, scratch)
 
     labelled = with_component(paragraphs, "set_id", components)

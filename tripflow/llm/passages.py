@@ -48,9 +48,7 @@ def pasted_passages(texts: DataFrame, passage_words: int, scratch: Scratch) -> D
             first_byte=F.min("first_byte"),
             end_byte=F.max(F.col("first_byte") + F.col("n_bytes")),
         ).where(F.col("end") - F.col("start") >= least_covered)
-        return scratch.store(
-            passages.selectExpr("doc_id", "first_byte AS start", "end_byte AS end")
-        )
+        return scratch.note(passages.selectExpr("doc_id", "first_byte AS start", "end_byte AS end"))
 
 
 def _marks(chunk: pa.RecordBatch, width: int) -> pa.RecordBatch:

@@ -116,7 +116,7 @@ def find_leaves(points: DataFrame, forest: Forest, cosine: float, scratch: Scrat
         small = pending.join(large, "node", "anti").groupBy("node")
         leaves.append(small.applyInArrow(grow, "point long, leaf long"))
         if large.isEmpty():
-            return scratch.store(reduce(DataFrame.union, leaves))
+            return scratch.note(reduce(DataFrame.union, leaves))
 
         part = F.pmod(F.xxhash64("point", "node"), "parts")
         blocks = pending.join(large, "node").withColumn("part", part)

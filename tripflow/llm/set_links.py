@@ -67,7 +67,7 @@ def shared_keys(keyed: DataFrame, scratch: Scratch) -> DataFrame:
     entries = keyed.select("set_id", "size", F.explode("keys").alias("key"))
     varied = (F.min("set_id") != F.max("set_id")).alias("varied")
     lengths = entries.groupBy("key").agg(F.count("*").alias("length"), varied)
-    shared = entries.join(scratch.store(lengths.where("varied").drop("varied")), "key")
+    shared = entries.join(scratch.note(lengths.where("varied").drop("varied")), "key")
     lists = F.sort_array(F.collect_set(F.struct("length", "key")))
     return shared.groupBy("set_id", "size").agg(lists.alias("lists"))
 
@@ -92,19 +92,19 @@ def link_sets(
         ordered = rows.repartition("tile").sortWithinPartitions("tile", F.desc("typical"))
         return connected_components(ordered.mapInArrow(compare, "a long, b long"), scratch)
 
-    housed = scratch.store(_in_blocks(_with_hubs(members), "hub", "set_id"))
+    housed = scratch.note(_in_blocks(_with_hubs(members), "hub", "set_id"))
     seats = housed.selectExpr("explode(array(set_id, hub)) AS set_id", "block AS tile").distinct()
     alone = {"side": F.col("set_id"), "component": F.col("set_id")}
-    near = components_of(scratch.store(seats).join(members, "set_id").withColumns(alone))
+    near = components_of(scratch.note(seats).join(members, "set_id").withColumns(alone))
 
-    unsettled = scratch.store(_open_entries(housed, members, near, scratch))
+    unsettled = scratch.note(_open_entries(housed, members, near, scratch))
     if unsettled.isEmpty():
         return near
-    camps = scratch.store(_in_camps(scratch.store(_with_prospects(unsettled, members, similarity))))
+    camps = scratch.note(_in_camps(scratch.note(_with_prospects(unsettled, members, similarity))))
     blocks = _in_blocks(camps, "camp", "party")
     blocks = scratch.store(blocks.join(members.drop("size", "keys"), "set_id"))
     far = components_of(_in_tiles(blocks, scratch))
-    return scratch.store(with_component(near, "component", far).unionByName(far))
+    return scratch.note(with_component(near, "component", far).unionByName(far))
 
 
 def _with_hubs(members: DataFrame) -> DataFrame:
@@ -127,7 +127,7 @@ def _open_entries(
 ) -> DataFrame:
     """The entries of the lists that span several blocks and several components."""
     keyed = with_component(housed, "set_id", near).join(members.select("set_id", "keys"), "set_id")
-    entries = scratch.store(keyed).withColumn("key", F.explode("keys"))
+    entries = scratch.note(keyed).withColumn("key", F.explode("keys"))
     is_open = (F.min("block") != F.max("block")) & (F.min("component") != F.max("component"))
     opened = with_totals(entries, "key", "is_open", is_open=is_open, least_size=F.min("size"))
     return opened.select("key", "least_size", "set_id", "size", "component")

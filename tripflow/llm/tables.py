@@ -30,9 +30,16 @@ class Scratch:
             frame.write.parquet(path)
         return self._spark.read.schema(frame.schema).parquet(path)
 
+    def note(self, frame: DataFrame) -> DataFrame:
+        """Like ``store``, for findings that are small beside the corpus: one file per core.
+
+        Shuffles are sized for the corpus, and each of their partitions would leave a tiny file.
+        """
+        return self.store(frame.repartition(self._spark.sparkContext.defaultParallelism))
+
     def keep(self, frame: DataFrame) -> DataFrame:
-        """Like ``store``, in a folder of its own that stays."""
-        return Scratch(self._spark, self._label).store(frame)
+        """Like ``note``, in a folder of its own that stays."""
+        return Scratch(self._spark, self._label).note(frame)
 
     def __enter__(self) -> "Scratch":
         return self
@@ -134,7 +141,7 @@ def block_pairs(present: DataFrame, scratch: Scratch) -> DataFrame:
     ``present`` has a row for each ``key`` in a ``block``. Blocks with the same value in ``settled``
     have nothing to learn from each other.
     """
-    present = scratch.store(with_totals(present, "key", majority=F.mode("settled", True)))
+    present = scratch.note(with_totals(present, "key", majority=F.mode("settled", True)))
     # Starting from the minority, the many blocks of a key's majority are never even paired.
     minority = present.where("(settled = majority) IS NOT TRUE")
     return (
