@@ -7,6 +7,7 @@ import pytest
 
 from tests.llm.corpus import by_id, documents, records, words_of
 from tripflow.errors import TripflowError
+from tripflow.llm import language_model
 from tripflow.llm.hash_arrays import HashArrays
 from tripflow.llm.language_model import FALLBACK_DISCOUNTS, NgramModel, fit_ngram_model
 
@@ -78,6 +79,15 @@ def test_scores_equal_the_textbook_formulas(spark, order, shard_bytes):
     assert model.discounts(order).tolist() == pytest.approx(textbook.discounts[order])
 
 
+def test_a_model_too_large_to_map_whole_gives_the_same_scores(spark, monkeypatch):
+    model = fit_ngram_model(documents(spark, enumerate(chatter(300))), shard_bytes=9_000)
+    docs = documents(spark, enumerate([*chatter(200, 1), None, "", "same row", "same row"]))
+    columns = "n_tokens", "n_known", "base_score", "score", "perplexity"
+    in_place = by_id(model.score(docs), *columns)
+    monkeypatch.setattr(language_model, "_CHUNK_BYTES", 5_000)
+    assert by_id(model.score(docs, max_mapped_bytes=0), *columns) == in_place
+
+
 def test_the_chances_of_all_next_tokens_add_up_to_one():
     textbook = Textbook(chatter(300), 3)
     tokens = [*textbook.following[()], b"unknown"]

@@ -10,23 +10,25 @@ add up to 1. That way only hashes are shuffled, never the words.
 """
 
 import json
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import asdict, dataclass
+from functools import partial
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.errors import TripflowError
-from tripflow.llm.arrays import ODD, Ragged, bounds_of, scramble
+from tripflow.llm.arrays import ODD, Ragged, bounds_of, changes, scramble
 from tripflow.llm.hash_arrays import HashArrays, read_file, write_file
 from tripflow.llm.spill import steps
-from tripflow.llm.tables import shuffles_released, unused_name
+from tripflow.llm.tables import Scratch, annotate, shuffles_released, unused_name
 from tripflow.llm.text import chunks, split_words, text_bytes, text_chunks
 from tripflow.runtime import scratch_dir
-from tripflow.sources.storage import exists
+from tripflow.schemas import ddl
+from tripflow.sources.storage import exists, size_in_bytes
 
 # The counts of an n-gram. The highest order has only the first, which is also its adjusted count.
 # Below it, the adjusted count is the number of different tokens that precede the n-gram. The rest
@@ -36,11 +38,13 @@ SEEN, ADJUSTED, TOTAL, ONCE, TWICE, OFTEN = range(6)
 
 # The discounts of an order whose counts of counts are too few to estimate them from.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
+# What a machine can keep in its page cache beside the executors.
+MAX_MAPPED_BYTES = 16 << 30
 
 _START, _END = scramble(np.array([1, 2], np.uint64))
 _CHUNK_BYTES = 2 << 20
 _MERGE_KEYS = 1 << 20
-_SCORES = "n_tokens long, n_known long, base_score double, score double"
+_SCORES = {"n_tokens": "long", "n_known": "long", "base_score": "double", "score": "double"}
 
 
 @dataclass(frozen=True)
@@ -81,52 +85,69 @@ class NgramModel:
                 return np.array([0, *estimates])
         return np.array([0, *FALLBACK_DISCOUNTS])
 
-    def score(self, docs: DataFrame) -> DataFrame:
+    def score(self, docs: DataFrame, max_mapped_bytes: int = MAX_MAPPED_BYTES) -> DataFrame:
         """Add ``score``, the log10 probability of each whole text, and ``perplexity`` per token.
 
         Also adds ``n_tokens``, ``n_known`` (those seen in training) and, as a yardstick,
         ``base_score`` under a unigram model with add-one smoothing. All unknown words share one
-        token's probability. A null text is the empty one, whose only token is the end. Rows are
-        scored where they are read, from the mapped files, and ids play no part.
+        token's probability. A null text is the empty one, whose only token is the end. Ids play no
+        part.
+
+        Up to ``max_mapped_bytes``, every worker maps the whole model and scores rows where it reads
+        them. A larger model stays spread out, and the n-grams are sent to the tasks that map their
+        shards. The scores are the same.
         """
-        arrays = [
-            _arrays(self.folder, self.shards, n, self.order) for n in range(1, self.order + 1)
-        ]
-        discounts = [self.discounts(n) for n in range(1, self.order + 1)]
-        once, twice, *often, total = self.spectra[0]
-        no_context = np.array([[0, 0, total, once, twice, sum(often)]])
-        outcomes, train_tokens = self.vocabulary + 1, self.train_tokens
-
-        def scores_of(texts: pa.Array, readers: list) -> pa.StructArray:
-            tokens = _tokens(texts)
-            chances, contexts = 1 / outcomes, no_context
-            for n, grams in enumerate(_ngrams(tokens, len(readers))):
-                counts = readers[n](grams)
-                chances = _interpolate(_adjusted(counts), contexts, discounts[n], chances)
-                contexts = np.roll(counts, 1, axis=0)
-                if n == 0:
-                    seen = counts[:, SEEN].copy()
-            base = np.log10((seen + 1) / (train_tokens + outcomes))
-            columns = [np.ones_like(seen), np.minimum(seen, 1), base, np.log10(chances)]
-            for column in columns:
-                column[tokens.bounds[:-1]] = 0
-            totals = [np.add.reduceat(column, tokens.bounds[:-1]) for column in columns]
-            return pa.StructArray.from_arrays(
-                totals, ["n_tokens", "n_known", "base_score", "score"]
-            )
 
-        @F.arrow_udf(_SCORES)
-        def scores(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            readers = [each.reader() for each in arrays]
-            for texts in batches:
-                parts = [scores_of(part, readers) for part in text_chunks(texts, _CHUNK_BYTES)]
-                yield pa.concat_arrays(parts)
+        def columns(found: Column) -> dict[str, Column]:
+            perplexity = F.pow(F.lit(10), -found["score"] / found["n_tokens"])
+            return {**{name: found[name] for name in _SCORES}, "perplexity": perplexity}
 
+        if size_in_bytes(docs.sparkSession, self.folder) > max_mapped_bytes:
+            key = F.md5(text_bytes())
+            texts = docs.select(key.alias("key"), text_bytes()).dropDuplicates(["key"])
+            return annotate(docs, key, _scores_by_shuffle(texts, self._scorer()), columns)
         slot = unused_name()
-        scored, found = docs.withColumn(slot, scores(text_bytes())), F.col(slot)
-        columns = {name: found[name] for name in scored.schema[slot].dataType.names}
-        perplexity = F.pow(F.lit(10), -found["score"] / found["n_tokens"])
-        return scored.withColumns({**columns, "perplexity": perplexity}).drop(slot)
+        scored = docs.withColumn(slot, _scores_in_place(text_bytes(), self._scorer()))
+        return scored.withColumns(columns(F.col(slot))).drop(slot)
+
+    def _scorer(self) -> "_Scorer":
+        orders = range(1, self.order + 1)
+        once, twice, *often, total = self.spectra[0]
+        return _Scorer(
+            arrays=[_arrays(self.folder, self.shards, n, self.order) for n in orders],
+            discounts=[self.discounts(n) for n in orders],
+            no_context=np.array([[0, 0, total, once, twice, sum(often)]]),
+            outcomes=self.vocabulary + 1,
+            train_tokens=self.train_tokens,
+        )
+
+
+@dataclass(frozen=True)
+class _Scorer:
+    """What a task needs of a model. ``outcomes`` counts its tokens and the unknown one."""
+
+    arrays: list[HashArrays]
+    discounts: list[np.ndarray]
+    no_context: np.ndarray
+    outcomes: int
+    train_tokens: int
+
+    def scores(self, texts: pa.Array, readers: Sequence[Callable]) -> pa.RecordBatch:
+        """The ``_SCORES`` of texts, given for each order a function from n-grams to counts."""
+        tokens = _tokens(texts)
+        chances, contexts = 1 / self.outcomes, self.no_context
+        for n, grams in enumerate(_ngrams(tokens, len(readers))):
+            counts = readers[n](grams)
+            chances = _interpolate(_adjusted(counts), contexts, self.discounts[n], chances)
+            contexts = np.roll(counts, 1, axis=0)
+            if n == 0:
+                seen = counts[:, SEEN].copy()
+        base = np.log10((seen + 1) / (self.train_tokens + self.outcomes))
+        columns = [np.ones_like(seen), np.minimum(seen, 1), base, np.log10(chances)]
+        for column in columns:
+            column[tokens.bounds[:-1]] = 0
+        totals = [np.add.reduceat(column, tokens.bounds[:-1]) for column in columns]
+        return pa.record_batch(totals, list(_SCORES))
 
 
 def fit_ngram_model(
@@ -145,7 +166,7 @@ def fit_ngram_model(
     if exists(spark, folder):
         raise TripflowError(f"a model needs a new folder, and {folder} exists")
     texts = docs.select(text_bytes())
-    shards = max(ceil((texts.agg(F.sum(F.length("text"))).first()[0] or 0) / shard_bytes), 1)
+    shards = _portions(texts, shard_bytes)
 
     spectra, longer = [], None
     for n in range(order, 0, -1):
@@ -174,17 +195,19 @@ def _partial_counts(texts: DataFrame, n: int, arrays: HashArrays, longer: HashAr
             # Sums of this many reports are still exact in single precision.
             for part in steps(len(tokens.values), 1 << 22):
                 keys, counts = _add_up(grams[n - 1][part], reports[:, part])
-                counts, codec = counts.astype(np.float32), pa.Codec("zstd")
-                rows = [
-                    (shard, keys[own].tobytes(), codec.compress(counts.take(own, 1), asbytes=True))
-                    for shard, own in arrays.by_shard(keys)
-                ]
-                yield pa.record_batch(list(map(pa.array, zip(*rows))), ["shard", "keys", "counts"])
+                counts, (shards, parts) = counts.astype(np.float32), zip(*arrays.by_shard(keys))
+                yield pa.record_batch(
+                    {
+                        "shard": np.array(shards, np.int32),
+                        "keys": [keys[own].tobytes() for own in parts],
+                        "counts": [_pack(counts[:, own]) for own in parts],
+                    }
+                )
 
-    return texts.mapInArrow(count, "shard long, keys binary, counts binary")
+    return texts.mapInArrow(count, "shard int, keys binary, counts binary")
 
 
-def _store(partial: DataFrame, arrays: HashArrays) -> list[int]:
+def _store(reported: DataFrame, arrays: HashArrays) -> list[int]:
     """Add up and write every shard. Returns the number of tokens and the order's spectrum."""
 
     def merge(
@@ -195,8 +218,7 @@ def _store(partial: DataFrame, arrays: HashArrays) -> list[int]:
         for batch in batches:
             for row in batch.drop_null().to_pylist():
                 keys.append(np.frombuffer(row["keys"], np.uint64))
-                packed = pa.decompress(row["counts"], 4 * arrays.width * len(keys[-1]), "zstd")
-                counts.append(np.frombuffer(packed, np.float32).reshape(arrays.width, -1))
+                counts.append(_unpack(row["counts"], np.float32, arrays.width, len(keys[-1])))
                 if (waiting := waiting + len(keys[-1])) > _MERGE_KEYS:
                     merged = _add_up(np.concatenate(keys), np.hstack(counts))
                     keys, counts, waiting = [merged[0]], [merged[1]], 0
@@ -207,12 +229,89 @@ def _store(partial: DataFrame, arrays: HashArrays) -> list[int]:
         spectrum = np.bincount(np.minimum(adjusted, 5), minlength=6)[1:]
         yield pa.record_batch({"figures": [[counts[SEEN].sum(), *spectrum, adjusted.sum()]]})
 
-    every_shard = partial.sparkSession.range(arrays.shards).toDF("shard")
-    shards = partial.unionByName(every_shard, allowMissingColumns=True).groupBy("shard")
+    every_shard = reported.sparkSession.range(arrays.shards).selectExpr("int(id) AS shard")
+    rows = reported.unionByName(every_shard, allowMissingColumns=True)
+    shards = rows.groupBy("shard")
     figures = shards.applyInArrow(merge, "figures array<long>")
     return list(figures.agg(*(F.sum(F.col("figures")[i]) for i in range(7))).first())
 
 
+def _scores_in_place(text: Column, scorer: _Scorer) -> Column:
+    @F.arrow_udf(ddl(_SCORES))
+    def scores(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        readers = [each.reader() for each in scorer.arrays]
+        for texts in batches:
+            parts = [scorer.scores(part, readers) for part in text_chunks(texts, _CHUNK_BYTES)]
+            yield pa.concat_batches(parts).to_struct_array()
+
+    return scores(text)
+
+
+def _scores_by_shuffle(texts: DataFrame, scorer: _Scorer) -> DataFrame:
+    """The scores of texts by their ``key``, with no task mapping more than a shard at a time.
+
+    Each block of texts asks each shard once for its different n-grams, so a common one is not hot.
+    """
+
+    def ask(block: pa.Table) -> pa.Table:
+        number, questions = block["block"][0].as_py(), []
+        for n, grams in enumerate(_ngrams(_tokens(block["text"]), len(scorer.arrays))):
+            keys = np.sort(grams)
+            keys = keys[changes(keys)]
+            questions += [
+                {"block": number, "n": n, "shard": shard, "keys": keys[own].tobytes()}
+                for shard, own in scorer.arrays[n].by_shard(keys)
+            ]
+        return pa.Table.from_pylist(questions)
+
+    def answer(
+        key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
+        look_up = scorer.arrays[key[0].as_py()].reader()
+        for batch in batches:
+            found = (look_up(np.frombuffer(keys, np.uint64)) for keys in batch["keys"].to_pylist())
+            yield batch.drop_columns("keys").append_column(
+                "counts", [_pack(each.T) for each in found]
+            )
+
+    def evaluate(block: pa.Table, answers: pa.Table) -> pa.Table:
+        packed = {(row["n"], row["shard"]): row["counts"] for row in answers.to_pylist()}
+
+        def look_up(n: int, grams: np.ndarray) -> np.ndarray:
+            (keys, slots), width = np.unique(grams, return_inverse=True), scorer.arrays[n].width
+            counts = np.empty((len(keys), width), np.int64)
+            for shard, own in scorer.arrays[n].by_shard(keys):
+                counts[own] = _unpack(packed[n, shard], np.int64, width, len(own)).T
+            return counts[slots]
+
+        readers = [partial(look_up, n) for n in range(len(scorer.arrays))]
+        return pa.table(scorer.scores(block["text"], readers)).add_column(0, "key", block["key"])
+
+    with Scratch(texts.sparkSession, "ngram-scores") as scratch:
+        texts = scratch.store(texts)
+        block = F.pmod(F.xxhash64("key"), F.lit(_portions(texts, _CHUNK_BYTES)))
+        blocks = texts.withColumn("block", block).groupBy("block")
+        questions = blocks.applyInArrow(ask, "block long, n long, shard long, keys binary")
+        layout = "block long, n long, shard long, counts binary"
+        answers = scratch.store(questions.groupBy("n", "shard").applyInArrow(answer, layout))
+        together = blocks.cogroup(answers.groupBy("block"))
+        return scratch.keep(together.applyInArrow(evaluate, f"key string, {ddl(_SCORES)}"))
+
+
+def _portions(texts: DataFrame, size: int) -> int:
+    """Into how many portions of so many bytes the texts divide; one at least."""
+    return max(ceil((texts.agg(F.sum(F.length("text"))).first()[0] or 0) / size), 1)
+
+
+def _pack(counts: np.ndarray) -> bytes:
+    return pa.compress(counts.tobytes(), "zstd", asbytes=True)
+
+
+def _unpack(packed: bytes, dtype, width: int, length: int) -> np.ndarray:
+    plain = pa.decompress(packed, width * length * np.dtype(dtype).itemsize, "zstd")
+    return np.frombuffer(plain, dtype).reshape(width, length)
+
+
 def _tokens(texts: pa.Array) -> Ragged:
     """Each text's start, words and end."""
     words = split_words(texts).hashes
