@@ -96,11 +96,11 @@ def test_the_chances_of_all_next_tokens_add_up_to_one():
 
 
 def test_a_stored_model_prefers_unseen_text_of_its_kind_to_the_same_words_reversed(spark, tmp_path):
-    docs, folder = documents(spark, enumerate(chatter(300))), str(tmp_path / "model")
-    assert fit_ngram_model(docs, folder=folder) == NgramModel.load(folder)
+    docs, folder = documents(spark, enumerate(chatter(300))), str(tmp_path / "my modèle")
+    assert fit_ngram_model(docs, folder=folder) == NgramModel.load(spark, folder)
     text = " ".join(chatter(20, 1))
     unseen = documents(spark, [(1, text), (2, " ".join(reversed(text.split())))])
-    perplexities = by_id(NgramModel.load(folder).score(unseen), "perplexity")
+    perplexities = by_id(NgramModel.load(spark, folder).score(unseen), "perplexity")
     assert 5 * perplexities[1] < perplexities[2]
     with pytest.raises(TripflowError):
         fit_ngram_model(docs, folder=folder)
@@ -121,13 +121,13 @@ def test_no_documents_to_learn_from_or_to_score(spark):
 
 
 @pytest.mark.parametrize("exact", [True, False])
-def test_hash_arrays_return_what_was_stored_and_zeros_otherwise(tmp_path, exact):
+def test_hash_arrays_written_twice_return_their_counts_or_else_zeros(tmp_path, exact):
     draw, arrays = np.random.default_rng(0), HashArrays(tmp_path.as_uri(), 3, 2, exact)
     keys = np.unique(
         np.append(draw.integers(0, 2**64, 60_000, np.uint64), np.uint64([0, 2**64 - 1]))
     )
     counts = draw.integers(1, 40, (2, len(keys))) * (np.arange(len(keys)) % 3 != 2)
-    for shard, own in arrays.by_shard(keys):
+    for shard, own in 2 * arrays.by_shard(keys):
         present = own[counts[0, own] > 0]
         arrays.write(shard, keys[present], counts[:, present])
     assert np.array_equal(arrays.reader()(keys), counts.T)

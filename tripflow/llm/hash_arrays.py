@@ -106,8 +106,10 @@ class HashArrays:
 
 
 def write_file(location: str, content) -> None:
-    """Write bytes under a passing name, and then give them their own."""
+    """Write bytes under a passing name and then give them their own, unless that is taken."""
     store, path = _locate(location)
+    if store.get_file_info(path).is_file:
+        return
     draft = f"{path}.{uuid.uuid4().hex}"
     store.create_dir(os.path.dirname(path))
     with store.open_output_stream(draft) as file:

@@ -17,7 +17,7 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.errors import TripflowError
@@ -28,7 +28,7 @@ from tripflow.llm.tables import Scratch, annotate, shuffles_released, unused_nam
 from tripflow.llm.text import chunks, split_words, text_bytes, text_chunks
 from tripflow.runtime import scratch_dir
 from tripflow.schemas import ddl
-from tripflow.sources.storage import exists, size_in_bytes
+from tripflow.sources.storage import as_uri, exists, size_in_bytes
 
 # The counts of an n-gram. The highest order has only the first, which is also its adjusted count.
 # Below it, the adjusted count is the number of different tokens that precede the n-gram. The rest
@@ -55,13 +55,15 @@ class NgramModel:
     """
 
     folder: str
+    n_bytes: int
     shards: int
     train_tokens: int
     spectra: list[list[int]]
 
     @classmethod
-    def load(cls, folder: str) -> "NgramModel":
+    def load(cls, spark: SparkSession, folder: str) -> "NgramModel":
         """The model that ``fit_ngram_model`` stored in a folder."""
+        folder = as_uri(spark, folder)
         return cls(**{**json.loads(read_file(f"{folder}/model.json")), "folder": folder})
 
     @property
@@ -102,7 +104,7 @@ class NgramModel:
             perplexity = F.pow(F.lit(10), -found["score"] / found["n_tokens"])
             return {**{name: found[name] for name in _SCORES}, "perplexity": perplexity}
 
-        if size_in_bytes(docs.sparkSession, self.folder) > max_mapped_bytes:
+        if self.n_bytes > max_mapped_bytes:
             key = F.md5(text_bytes())
             texts = docs.select(key.alias("key"), text_bytes()).dropDuplicates(["key"])
             return annotate(docs, key, _scores_by_shuffle(texts, self._scorer()), columns)
@@ -155,7 +157,7 @@ def fit_ngram_model(
 ) -> NgramModel:
     """Count all n-grams of all texts up to an order, and store them in a new folder.
 
-    The folder is an absolute path or a URI that all executors reach; by default, one in the shared
+    Executors must reach the folder through Arrow's file systems; by default it lies in the shared
     space. There is one shard per order for each ``shard_bytes`` of text. Every row counts, repeated
     or not, and a null text is the empty one. Without rows, all tokens are unknown and certain.
     """
@@ -168,14 +170,14 @@ def fit_ngram_model(
     texts = docs.select(text_bytes())
     shards = _portions(texts, shard_bytes)
 
-    spectra, longer = [], None
+    uri, spectra, longer = as_uri(spark, folder), [], None
     for n in range(order, 0, -1):
-        arrays = _arrays(folder, shards, n, order)
+        arrays = _arrays(uri, shards, n, order)
         with shuffles_released(spark):
             train_tokens, *spectrum = _store(_partial_counts(texts, n, arrays, longer), arrays)
         spectra, longer = [spectrum, *spectra], arrays
-    model = NgramModel(folder, shards, train_tokens, spectra)
-    write_file(f"{folder}/model.json", json.dumps(asdict(model)).encode())
+    model = NgramModel(uri, size_in_bytes(spark, folder), shards, train_tokens, spectra)
+    write_file(f"{uri}/model.json", json.dumps(asdict(model)).encode())
     return model
 
 

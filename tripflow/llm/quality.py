@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tripflow.llm.arrays import Ragged, as_lists, bounds_of, ranges
 from tripflow.llm.factorization_machine import FactorizationMachine, SparseRows, fit_machine
+from tripflow.llm.tables import one_per_id
 from tripflow.llm.text import Words, chunks, shingle_sets, split_words, text_bytes, text_chunks
 
 # The kinds of bytes whose shares describe a text: capitals, digits, sentence marks, other symbols,
@@ -127,7 +128,8 @@ def fit_quality_model(
     fits it, whatever the size of the corpus.
 
     Labels that are null, have no id or have no document are ignored, and those of one id are
-    averaged. With no example at all, nothing speaks against any text and each scores 1.
+    averaged and go to its fullest row. With no example at all, nothing speaks against any text and
+    each scores 1.
     """
     sample = (
         labels.select("doc_id", F.col("label").cast("double"))
@@ -139,7 +141,8 @@ def fit_quality_model(
         .limit(max_examples)
     )
     inputs = docs.select("doc_id", text_bytes(), features.metadata_of(docs).alias("metadata"))
-    examples = inputs.join(F.broadcast(sample), "doc_id").withColumn("draw", F.xxhash64("text"))
+    examples = one_per_id(inputs).join(F.broadcast(sample), "doc_id")
+    examples = examples.withColumn("draw", F.xxhash64("text"))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
