@@ -1,20 +1,32 @@
-"""The ready-made queries on the sample tables, against plain recomputations."""
+"""The ready-made queries on the sample tables, against SQL or plain recomputations."""
 
 import html
 import re
 from collections import Counter
-from hashlib import sha256
 from math import log10
 from zlib import crc32
 
+import duckdb
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from tests.llm import test_decontamination, test_line_dedup, test_near_dedup, test_suffix_dedup
+from tests.compare import assert_same
+from tests.llm import test_line_dedup
 from tests.llm.corpus import shingles_of, words_of
 from tests.llm.test_language_model import Textbook
-from tripflow.llm import queries
+from tripflow.llm import queries, queries_sql
+
+# Made up for the test: texts with few words or none, and vectors near the threshold from others.
+ODD_TEXTS = "unnest([NULL, '', ' ', 'Odd one', 'odd ONE', repeat('é ', 80)]) AS text"
+ADDED_ROWS = {
+    "documents": f"SELECT -unnest(range(1, 7)) AS doc_id, {ODD_TEXTS}",
+    "benchmark": f"SELECT -unnest(range(1, 7)) AS item_id, {ODD_TEXTS}",
+    "embeddings": """
+        SELECT -1 - vec_id AS vec_id, nullif(label, 0) AS label,
+               [x + 0.4 * embedding[i % len(embedding) + 1] FOR x, i IN embedding] AS embedding
+        FROM embeddings""",
+}
 
 
 @pytest.fixture(scope="module")
@@ -25,9 +37,8 @@ def folder(data_root):
 @pytest.fixture(scope="module")
 def table(folder):
     def read(name: str, *columns: str) -> list[tuple]:
-        return list(
-            zip(*pq.read_table(folder / f"{name}.parquet", columns=columns).to_pydict().values())
-        )
+        values = pq.read_table(folder / f"{name}.parquet").to_pydict()
+        return list(zip(*(values[column] for column in columns)))
 
     return read
 
@@ -51,13 +62,17 @@ def result(spark, folder):
     return run
 
 
-def test_repeated_strings(result, texts):
-    expected = {}
-    for doc_id, (spans, rest) in test_suffix_dedup.by_brute_force(texts, 100).items():
-        size = len(texts[doc_id].encode())
-        expected[doc_id] = size, size - len(rest), len(spans), sha256(rest).hexdigest()
-    layout = "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string"
-    assert result(queries.repeated_strings, layout) == expected
+@pytest.mark.parametrize(
+    "name", ["repeated_strings", "embedding_groups", "benchmark_overlap", "near_duplicate_groups"]
+)
+def test_query_matches_its_sql_on_the_samples_and_some_odd_rows(spark, folder, tmp_path, name):
+    with duckdb.connect(config={"temp_directory": ""}) as database:
+        for table, more_rows in ADDED_ROWS.items():
+            database.execute(f"CREATE TABLE {table} AS FROM '{folder}/{table}.parquet'")
+            database.execute(f"INSERT INTO {table} BY NAME {more_rows}")
+            database.execute(f"COPY {table} TO '{tmp_path}/{table}.parquet'")
+        expected = database.sql(getattr(queries_sql, name.upper())).to_arrow_table()
+    assert_same(getattr(queries, name)(spark, str(tmp_path)), expected)
 
 
 def test_quality_scores(result, table, texts):
@@ -72,31 +87,12 @@ def test_quality_scores(result, table, texts):
         assert np.mean([predicted == kind for label, predicted in unseen if label == kind]) >= 0.9
 
 
-def test_embedding_groups(result, table):
-    ids, vectors, labels = map(np.array, zip(*table("embeddings", "vec_id", "embedding", "label")))
-    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-    n_links = ((units @ units.T >= 0.93) & np.equal.outer(labels, labels)).sum(axis=1) - 1
-    layout = "vec_id bigint, n_links bigint, component_id bigint, kept boolean"
-    found = result(queries.embedding_groups, layout)
-    assert {vec_id: row[0] for vec_id, row in found.items()} == dict(zip(ids, n_links))
-
-
 def test_repeated_lines(result, texts):
     layout = "doc_id bigint, n_removed_lines bigint, n_runs bigint, text string"
     found = {doc_id: row[2] for doc_id, row in result(queries.repeated_lines, layout).items()}
     assert found == test_line_dedup.by_brute_force(texts) != texts
 
 
-def test_benchmark_overlap(result, table, texts):
-    hits = test_decontamination.by_brute_force(texts, table("benchmark", "item_id", "text"))
-    expected = {}
-    for doc_id, (n, spans, ids, any_hit) in hits.items():
-        digest = sha256(",".join(sorted(map(str, ids))).encode()).hexdigest()
-        expected[doc_id] = n, sum(s["end"] - s["start"] for s in spans), len(ids), digest, any_hit
-    layout = "doc_id bigint, n_words bigint, n_hit bigint, n_items bigint, items_sha256 string"
-    assert result(queries.benchmark_overlap, f"{layout}, contaminated boolean") == expected
-
-
 def test_language_model_scores(result, texts):
     held_out = {doc_id: crc32(b"%d" % doc_id) % 7 == 2 for doc_id in texts}
     training = [text for doc_id, text in texts.items() if not held_out[doc_id]]
@@ -136,11 +132,6 @@ def test_similar_paragraphs(result, texts):
     assert all(found[doc_id] == (0, 0, texts[doc_id]) for doc_id in original)
 
 
-def test_near_duplicate_groups(result, texts):
-    layout = "doc_id bigint, n_shingles bigint, component_id bigint, kept boolean"
-    assert result(queries.near_duplicate_groups, layout) == test_near_dedup.by_brute_force(texts)
-
-
 def test_source_mix(result, table, texts):
     layout = "doc_id bigint, size bigint, source_size bigint, target double, taken bigint"
     found = result(queries.source_mix, layout)
