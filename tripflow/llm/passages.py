@@ -26,12 +26,13 @@ def pasted_passages(texts: DataFrame, passage_words: int, scratch: Scratch) -> D
     """``doc_id``, ``start`` and ``end``: the bytes of binary texts that repeat an earlier passage.
 
     Every passage of ``passage_words`` or more is found, except for under a quarter of that number
-    at either end. Shorter ones are found if their marks reach as far.
+    at either end. Shorter ones are found if their marks reach as far. One word said over and over
+    is no passage.
     """
+    if passage_words < 16:
+        raise ValueError("a passage needs at least 16 words")
     width = passage_words // 4 + _TRIPLE + 1
     least_covered = passage_words - 2 * (width - _TRIPLE - 1)
-    if least_covered < width:
-        raise ValueError("a passage needs at least 16 words")
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_marks(chunk, width) for chunk in chunks(batches))
@@ -58,7 +59,7 @@ def _marks(chunk: pa.RecordBatch, width: int) -> pa.RecordBatch:
     starts = starts[(smallest == starts) | (smallest == starts + width - _TRIPLE)]
     marks = gram_hashes(hashes.values, width)[starts]
     rows = np.searchsorted(hashes.bounds, starts, side="right") - 1
-    # One word said over and over is no passage, and would give the same mark at every step.
+    # One word said over and over would give the same mark at every step.
     fresh = changes(marks, rows)
     marks, rows, starts = marks[fresh], rows[fresh], starts[fresh]
     return pa.record_batch(
