@@ -20,13 +20,14 @@ out.
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.llm.arrays import Ragged, changes, ranges
+from tripflow.llm.arrays import Ragged, as_lists, bounds_of, changes, ranges, stable_order
 from tripflow.llm.components import connected_components, with_component
 from tripflow.llm.tables import Scratch, block_pairs, splittable, with_totals
 from tripflow.llm.text import chunks, text_shingles
@@ -97,10 +98,13 @@ def link_sets(
     alone = {"side": F.col("set_id"), "component": F.col("set_id")}
     near = components_of(scratch.note(seats).join(members, "set_id").withColumns(alone))
 
-    unsettled = scratch.note(_open_entries(housed, members, near, scratch))
-    if unsettled.isEmpty():
+    entries = scratch.note(_open_entries(housed, members, near, scratch))
+    unsettled = scratch.note(entries.select("set_id", "size", "component").distinct())
+    if not (n_shingles := unsettled.agg(F.sum("size")).first()[0]):
         return near
-    camps = scratch.note(_in_camps(scratch.note(_with_prospects(unsettled, members, similarity))))
+    texts = unsettled.join(members, "set_id").select("set_id", "component", "text")
+    private = _private_shingles(texts, n_shingles, similarity.shingle_words)
+    camps = scratch.note(_in_camps(scratch.note(_with_prospects(entries, private, similarity))))
     blocks = _in_blocks(camps, "camp", "party")
     blocks = scratch.store(blocks.join(members.drop("size", "keys"), "set_id"))
     far = components_of(_in_tiles(blocks, scratch))
@@ -133,27 +137,48 @@ def _open_entries(
     return opened.select("key", "least_size", "set_id", "size", "component")
 
 
-def _with_prospects(entries: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
+def _with_prospects(entries: DataFrame, private: DataFrame, similarity: Similarity) -> DataFrame:
     """The entries whose set has enough shingles that other components may have too."""
+    shareable = F.col("size") - F.coalesce("n_private", F.lit(0))
+    needed = similarity.least_shared(F.col("size"), F.col("least_size"))
+    counted = entries.join(private, "set_id", "left")
+    return counted.where(shareable >= needed).drop("n_private", "least_size")
 
-    def list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches):
-            sets = text_shingles(chunk["text"], similarity.shingle_words)
-            owners = chunk.select(["set_id", "component"]).take(sets.owners)
-            yield owners.append_column("shingle", pa.array(sets.values.view(np.int64)))
 
-    texts = entries.select("set_id", "component").distinct().join(members, "set_id")
-    shingles = texts.select("set_id", "component", "text").mapInArrow(
-        list_shingles, "set_id long, component long, shingle long"
-    )
-    # Crediting two of a shingle's holders at most needs no join, and errs on the safe side.
-    holders = F.array_distinct(F.array(F.min("set_id"), F.max("set_id")))
-    if_private = F.when(F.min("component") == F.max("component"), holders).alias("holders")
-    private = shingles.groupBy("shingle").agg(if_private).selectExpr("explode(holders) AS set_id")
-    shareable = F.col("size") - F.coalesce("count", F.lit(0))
-    needed = similarity.least_shared(F.col("size"), F.col("least_size"))
-    counted = entries.join(private.groupBy("set_id").count(), "set_id", "left")
-    return counted.where(shareable >= needed).drop("count", "least_size")
+def _private_shingles(sets: DataFrame, n_shingles: int, width: int) -> DataFrame:
+    """``n_private`` by ``set_id``: at least so many of a set's shingles are in no other component.
+
+    Of a shingle's holders only the first and the last travel, so a common one is not hot.
+    """
+    n_shards = ceil(n_shingles / BLOCK_SHINGLES)
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks(batches):
+            shingles = text_shingles(chunk["text"], width)
+            holders = chunk.select(["component", "set_id"]).take(shingles.owners).columns
+            held = np.vstack(_extremes(np.column_stack([shingles.values.view(np.int64), *holders])))
+            held = held[stable_order(held[:, 0] % n_shards)]
+            shards, sizes = np.unique(held[:, 0] % n_shards, return_counts=True)
+            yield pa.record_batch(
+                {"shard": shards, "held": as_lists(held.ravel(), bounds_of(3 * sizes))}
+            )
+
+    def count(shard: pa.Table) -> pa.Table:
+        first, last = _extremes(Ragged.from_arrow(shard["held"]).values.reshape(-1, 3))
+        is_private, has_two = first[:, 1] == last[:, 1], first[:, 2] != last[:, 2]
+        credited = np.concatenate([first[is_private, 2], last[is_private & has_two, 2]])
+        return pa.table(np.unique(credited, return_counts=True), ["set_id", "n"])
+
+    dealt = sets.mapInArrow(deal, "shard long, held array<long>")
+    counts = dealt.groupBy("shard").applyInArrow(count, "set_id long, n long")
+    return counts.groupBy("set_id").agg(F.sum("n").alias("n_private"))
+
+
+def _extremes(held: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Among rows of shingle, component and set, the smallest and the greatest of each shingle."""
+    held = held[np.lexsort(held.T[::-1])]
+    opens = changes(held[:, 0])
+    return held[opens], held[np.roll(opens, -1)]
 
 
 def _in_camps(entries: DataFrame) -> DataFrame:
