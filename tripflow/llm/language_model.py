@@ -233,7 +233,7 @@ def _store(reported: DataFrame, arrays: HashArrays) -> list[int]:
 
     every_shard = reported.sparkSession.range(arrays.shards).selectExpr("int(id) AS shard")
     rows = reported.unionByName(every_shard, allowMissingColumns=True)
-    shards = rows.groupBy("shard")
+    shards = rows.repartitionById(arrays.shards, "shard").groupBy("shard")
     figures = shards.applyInArrow(merge, "figures array<long>")
     return list(figures.agg(*(F.sum(F.col("figures")[i]) for i in range(7))).first())
 
