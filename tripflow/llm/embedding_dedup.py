@@ -56,8 +56,11 @@ def group_similar_embeddings(
     with Scratch(vectors.sparkSession, "embedding-dedup") as scratch:
         merged = F.count("*").alias("copies"), F.first("vector").alias("vector")
         points = scratch.store(usable.groupBy("point", "root").agg(*merged))
-        leaves = find_leaves(points, forest, min_cosine, scratch)
-        cliques = scratch.note(_cliques(points, leaves, forest.leaf_points, min_cosine, scratch))
+        leaves = find_leaves(points, forest, min_cosine, scratch, drop_loners=True)
+        is_oversized = F.count("*") > forest.leaf_points
+        leaves = scratch.note(with_totals(leaves, "leaf", is_oversized=is_oversized))
+        crowds = leaves.where("is_oversized").join(points, "point")
+        cliques = scratch.note(_cliques(crowds, min_cosine, scratch))
         tiles = _in_tiles(points, leaves, cliques, forest.leaf_points, scratch)
         layout = "point long, n_links long, partner long"
         compared = tiles.groupBy("leaf", "pair").applyInArrow(compare, layout)
@@ -85,9 +88,7 @@ def group_similar_embeddings(
     return annotate(vectors, F.col("vec_id"), groups, columns)
 
 
-def _cliques(
-    points: DataFrame, leaves: DataFrame, leaf_points: int, min_cosine: float, scratch: Scratch
-) -> DataFrame:
+def _cliques(crowds: DataFrame, min_cosine: float, scratch: Scratch) -> DataFrame:
     """``point``, ``copies`` and ``clique``: the first oversized leaf whose centre is near."""
 
     @F.arrow_udf("array<double>")
@@ -98,9 +99,7 @@ def _cliques(
         scaled = values / np.repeat(np.where(lengths > 0, lengths, 1), rows.sizes)
         return pa.ListArray.from_arrays(pa.array(rows.bounds, pa.int32()), scaled)
 
-    oversized = with_totals(leaves, "leaf", f"size > {leaf_points}", size=F.count("*"))
-    members = oversized.join(points, "point").withColumn("vector", unit("vector"))
-    members = scratch.store(members.select("leaf", "point", "copies", "vector"))
+    members = scratch.store(crowds.withColumn("vector", unit("vector")))
     coordinates = members.select("leaf", F.posexplode("vector"))
     sums = coordinates.groupBy("leaf", "pos").agg(F.sum("col").alias("x"))
     centre = unit(F.sort_array(F.collect_list(F.struct("pos", "x")))["x"])
@@ -119,8 +118,7 @@ def _in_tiles(
     the same clique are no pair.
     """
     members = leaves.join(cliques.drop("copies"), "point", "left")
-    camp = F.when(F.col("size") > block_points, F.col("clique"))
-    camps = with_totals(members, "leaf", size=F.count("*")).withColumn("camp", camp)
+    camps = members.withColumn("camp", F.when(F.col("is_oversized"), F.col("clique")))
     camps = scratch.note(camps.withColumn("group", F.xxhash64("leaf", "camp")))
     block = F.xxhash64("group", F.pmod(F.xxhash64("point"), "parts"))
     cut = with_totals(camps, "group", parts=F.ceil(F.count("*") / block_points))

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.llm.arrays import Ragged
+from tripflow.llm.arrays import Ragged, changes
 from tripflow.llm.tables import Scratch
 
 # A split is the cheapest of so many directions, each cut at these quantiles.
@@ -72,11 +72,14 @@ def unit_vectors(vectors: pa.ChunkedArray) -> np.ndarray:
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
-def find_leaves(points: DataFrame, forest: Forest, cosine: float, scratch: Scratch) -> DataFrame:
+def find_leaves(
+    points: DataFrame, forest: Forest, cosine: float, scratch: Scratch, drop_loners: bool = False
+) -> DataFrame:
     """``point`` and ``leaf`` for each leaf that a row of ``point``, ``root``, ``vector`` reaches.
 
     Each root has its own trees, which try to keep the pairs with at least the given cosine
-    together.
+    together. ``drop_loners`` leaves out a point where an ordinary leaf has no such pair for it,
+    which the task that grew the leaf can tell at little cost.
     """
 
     def split(node: int, vectors: np.ndarray) -> Split:
@@ -88,6 +91,8 @@ def find_leaves(points: DataFrame, forest: Forest, cosine: float, scratch: Scrat
             return split(node, vectors) if len(vectors) > forest.leaf_points else Split()
 
         reached = _descend(rows, split_of)
+        if drop_loners:
+            reached = reached.filter(_may_have_partner(reached, cosine, forest.leaf_points))
         return pa.table({"point": reached["point"], "leaf": reached["node"]})
 
     def lay_out(sample: pa.Table) -> pa.Table:
@@ -153,6 +158,19 @@ def _descend(rows: pa.Table, split_of: Callable[[int, np.ndarray], Split | None]
     return placed.append_column("is_leaf", pa.array(np.repeat(is_leaf, sizes)))
 
 
+def _may_have_partner(reached: pa.Table, cosine: float, leaf_points: int) -> np.ndarray:
+    """For rows in runs by leaf: whether the leaf is oversized or holds a point close enough."""
+    vectors = unit_vectors(reached["vector"])
+    leaves = np.split(vectors, np.flatnonzero(changes(reached["node"].to_numpy()))[1:])
+    masks = [
+        (leaf @ leaf.T > cosine - 1e-9).sum(axis=1) > 1
+        if len(leaf) <= leaf_points
+        else np.ones(len(leaf), bool)
+        for leaf in leaves
+    ]
+    return np.concatenate(masks)
+
+
 def _candidate_splits(
     node: int, vectors: np.ndarray, spill: float, cosine: float
 ) -> Iterator[tuple[float, Split]]:
