@@ -51,7 +51,7 @@ def group_similar_embeddings(
     )
 
     def compare(tile: pa.Table) -> pa.Table:
-        return _links_in_tile(tile, min_cosine)
+        return _links_in_tile(tile.sort_by("point"), min_cosine)
 
     with Scratch(vectors.sparkSession, "embedding-dedup") as scratch:
         merged = F.count("*").alias("copies"), F.first("vector").alias("vector")
@@ -103,7 +103,7 @@ def _cliques(crowds: DataFrame, min_cosine: float, scratch: Scratch) -> DataFram
     coordinates = members.select("leaf", F.posexplode("vector"))
     sums = coordinates.groupBy("leaf", "pos").agg(F.sum("col").alias("x"))
     centre = unit(F.sort_array(F.collect_list(F.struct("pos", "x")))["x"])
-    centres = scratch.note(sums.groupBy("leaf").agg(centre.alias("centre")))
+    centres = scratch.store(sums.groupBy("leaf").agg(centre.alias("centre")))
     cosine = F.expr("aggregate(zip_with(vector, centre, (a, b) -> a * b), 0D, (sum, x) -> sum + x)")
     near = members.join(centres, "leaf").where(cosine > sqrt((1 + min_cosine) / 2) + 1e-9)
     return near.groupBy("point", "copies").agg(F.min("leaf").alias("clique"))

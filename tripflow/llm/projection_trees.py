@@ -140,6 +140,7 @@ def _descend(rows: pa.Table, split_of: Callable[[int, np.ndarray], Split | None]
 
     ``split_of`` gives the split of a node with these vectors, or None to leave it for a later pass.
     """
+    rows = rows.sort_by("point")
     vectors = unit_vectors(rows["vector"])
     reached, waiting = [], [(rows["node"][0].as_py(), np.arange(len(rows)))]
     while waiting:

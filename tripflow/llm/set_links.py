@@ -89,8 +89,9 @@ def link_sets(
             yield _spanning_links(table, similarity, screen)
 
     def components_of(tiles: DataFrame) -> DataFrame:
-        rows = tiles.select("tile", "side", "component", "typical", "keys", "text")
-        ordered = rows.repartition("tile").sortWithinPartitions("tile", F.desc("typical"))
+        rows = tiles.select("tile", "side", "component", "typical", "set_id", "keys", "text")
+        # With the order fixed, a task that is run again returns the very same links.
+        ordered = rows.repartition("tile").sortWithinPartitions("tile", F.desc("typical"), "set_id")
         return connected_components(ordered.mapInArrow(compare, "a long, b long"), scratch)
 
     housed = scratch.note(_in_blocks(_with_hubs(members), "hub", "set_id"))
@@ -190,12 +191,11 @@ def _in_camps(entries: DataFrame) -> DataFrame:
     """
     shares = entries.groupBy("key", "component").count()
     largest = F.max(F.struct("count", "component"))["component"].alias("majority")
-    lists = shares.groupBy("key").agg(
-        F.sum("count").alias("length"), largest, F.count("*").alias("n")
-    )
-    listed = entries.join(lists.where("n > 1").withColumn("key", splittable("key")), "key")
+    is_open = (F.count("*") > 1).alias("is_open")
+    lists = shares.groupBy("key").agg(F.sum("count").alias("length"), largest, is_open)
+    listed = entries.join(lists.where("is_open").withColumn("key", splittable("key")), "key")
     sets = listed.groupBy("set_id", "size", "component").agg(
-        F.collect_list("key").alias("keys"),
+        F.sort_array(F.collect_list("key")).alias("keys"),
         F.max(F.struct("length", "key", "majority")).alias("home"),
     )
     settled = F.when(F.col("component") == F.col("home.majority"), F.col("component"))

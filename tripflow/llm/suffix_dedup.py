@@ -93,10 +93,11 @@ def _shared_pieces(texts: DataFrame, anchor_bytes: int, length: int) -> DataFram
 
     lane = Window.partitionBy("anchor", "lane").orderBy("digest", "doc_id", "base", "start")
     previous, digest = F.lag("digest").over(lane), F.col("digest")
-    last = F.last("digest").over(
-        lane.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    )
-    pieces = texts.mapInArrow(cut, f"{_PIECE_COLUMNS}, lane long").withColumns(
+    whole_lane = lane.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    last = F.last("digest").over(whole_lane)
+    # Lanes depend on which texts share a batch, which must be the same if a task is run again.
+    ordered = texts.sortWithinPartitions("doc_id", "base")
+    pieces = ordered.mapInArrow(cut, f"{_PIECE_COLUMNS}, lane long").withColumns(
         {
             "is_copy": (F.col("lane") < 0) | previous.eqNullSafe(digest),
             "has_rival": (F.col("lane") > 0) | previous.isNotNull() | (last != digest),
