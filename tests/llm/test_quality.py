@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import Writer, by_id, documents, records
 from tripflow.llm.factorization_machine import FactorizationMachine, SparseRows, fit_machine
-from tripflow.llm.quality import Features, fit_quality_model
+from tripflow.llm.quality import Features, QualityModel, fit_quality_model
 
 LABELS = "doc_id long, label int"
 SPOILERS = [
@@ -53,10 +53,10 @@ def test_unseen_junk_is_told_from_prose_whatever_the_partitions(spark):
     )
     scores = by_id(one.score(documents(spark, unseen.items())), "score")
     assert {doc_id: int(score >= 0.7) for doc_id, score in scores.items()} == truth
-    assert np.array_equal(one.machine.factors, other.machine.factors)
+    assert one == other
 
 
-def test_words_and_metadata_count_and_other_columns_do_not(spark):
+def test_words_and_metadata_count_and_other_columns_do_not_even_after_saving(spark, tmp_path):
     rows = [(i, ["plain", "scams"][i % 2], ["web", "spam", None][i % 3]) for i in range(60)]
     docs = documents(spark, rows)
     good = {i: int(text == "plain" and source != "spam") for i, text, source in rows}
@@ -66,7 +66,8 @@ def test_words_and_metadata_count_and_other_columns_do_not(spark):
     scores = by_id(model.score(docs), "score")
     assert {doc_id: round(score) for doc_id, score in scores.items()} == good
     altered = docs.withColumns({"lang": F.lit("xx"), "n_chars": F.lit(-1), "score": F.lit("old")})
-    assert by_id(model.score(altered), "score") == scores
+    model.save(spark, folder := str(tmp_path / "model"))
+    assert by_id(QualityModel.load(spark, folder).score(altered), "score") == scores
 
 
 def test_odd_rows_all_get_a_score_and_the_end_of_a_long_text_counts(spark):

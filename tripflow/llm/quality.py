@@ -1,11 +1,12 @@
 """Telling good documents from junk with a factorisation machine."""
 
+import json
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.llm.arrays import Ragged, as_lists, bounds_of, ranges
@@ -26,6 +27,10 @@ BYTE_KINDS = (
 STATISTICS = len(BYTE_KINDS) + 6
 MAX_DEVIATIONS = 4
 
+_PARAMETERS = (
+    "means array<double>, deviations array<double>, bias double, weights array<double>, "
+    "factors array<double>"
+)
 _IS_OF_KIND = np.array([[byte in kind for kind in BYTE_KINDS] for byte in range(256)], float)
 
 
@@ -80,12 +85,22 @@ class Features:
 
 @dataclass(frozen=True)
 class QualityModel:
-    """A machine, its features, and the means and deviations of the statistics it learned from."""
+    """A model's features, and one row of ``parameters``: its machine and its statistics' scales."""
 
     features: Features
-    means: np.ndarray
-    deviations: np.ndarray
-    machine: FactorizationMachine
+    parameters: pa.Table
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "QualityModel":
+        """The model that ``save`` stored in a folder."""
+        stored = spark.read.parquet(folder).toArrow()
+        features = Features(**json.loads(stored["features"][0].as_py()))
+        return cls(features, stored.drop_columns("features"))
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Store the model as a Parquet table of one row, in a new folder."""
+        described = self.parameters.append_column("features", [[json.dumps(asdict(self.features))]])
+        spark.createDataFrame(described).write.parquet(folder)
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Add ``score``, from 0 to 1: how likely the whole document is to deserve the label 1.
@@ -93,10 +108,13 @@ class QualityModel:
         Rows are scored where they are read, in time linear in their length, and ids play no part.
         A null text scores as the empty one. The model's size is fixed by its features and its rank.
         """
-        shared = docs.sparkSession.sparkContext.broadcast(
-            (self.machine.bias, self.machine.weights, self.machine.factors)
+        features, bias = self.features, self.parameters["bias"][0].as_py()
+        means, deviations, weights, factors = (
+            Ragged.from_arrow(self.parameters[name]).values
+            for name in ("means", "deviations", "weights", "factors")
         )
-        features, means, deviations = self.features, self.means, self.deviations
+        context = docs.sparkSession.sparkContext
+        shared = context.broadcast((bias, weights, factors.reshape(-1, features.width)))
 
         @F.arrow_udf("double")
         def probability(texts: pa.Array, metadata: pa.Array) -> pa.Array:
@@ -147,38 +165,53 @@ def fit_quality_model(
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
             rows = features.of(chunk["text"], chunk["metadata"])
-            cells = {
-                name: as_lists(getattr(rows, name), rows.bounds) for name in ("features", "values")
-            }
-            yield pa.record_batch({"draw": chunk["draw"], "label": chunk["label"], **cells})
+            yield pa.record_batch(
+                {
+                    "draw": chunk["draw"],
+                    "label": chunk["label"],
+                    "features": as_lists(rows.features, rows.bounds),
+                    "values": as_lists(rows.values, rows.bounds),
+                }
+            )
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if taken := _first_cells(batches, max_cells):
-            table = pa.Table.from_batches(taken)
-            numbers, values = (Ragged.from_arrow(table[name]) for name in ("features", "values"))
-            rows = SparseRows(numbers.values, values.values.copy(), numbers.bounds)
-            statistics = rows.values[_statistic_cells(rows)].astype(float)
-            means, deviations = statistics.mean(axis=0), np.maximum(statistics.std(axis=0), 0.01)
-            _standardize(rows, means, deviations)
-            machine = fit_machine(
-                rows, table["label"].to_numpy(), features.width, rank, steps, seed
-            )
-            parts = [means, deviations, [machine.bias], machine.weights, machine.factors.ravel()]
-            yield pa.record_batch({"part": pa.array(parts, pa.list_(pa.float64()))})
+            yield _fit_parameters(pa.Table.from_batches(taken), features.width, rank, steps, seed)
 
     layout = "draw long, label double, features array<int>, values array<float>"
     described = examples.mapInArrow(describe, layout).repartition(1)
     ordered = described.sortWithinPartitions("draw", "label", "features")
-    parts = Ragged.from_arrow(ordered.mapInArrow(fit, "part array<double>").toArrow()["part"])
-    if not len(parts):
-        machine = FactorizationMachine(
-            np.inf, np.zeros(features.width), np.zeros((1, features.width))
-        )
-        return QualityModel(features, np.zeros(STATISTICS), np.ones(STATISTICS), machine)
-    machine = FactorizationMachine(
-        parts[2].item(), parts[3], parts[4].reshape(rank, features.width)
+    if len(parameters := ordered.mapInArrow(fit, _PARAMETERS).toArrow()):
+        return QualityModel(features, parameters)
+    approving = FactorizationMachine(
+        np.inf, np.zeros(features.width), np.zeros((1, features.width))
+    )
+    parameters = _as_parameters(np.zeros(STATISTICS), np.ones(STATISTICS), approving)
+    return QualityModel(features, pa.table(parameters))
+
+
+def _fit_parameters(examples: pa.Table, width: int, rank: int, steps: int, seed: int):
+    numbers, values = (Ragged.from_arrow(examples[name]) for name in ("features", "values"))
+    rows = SparseRows(numbers.values, values.values.copy(), numbers.bounds)
+    statistics = rows.values[_statistic_cells(rows)].astype(float)
+    means, deviations = statistics.mean(axis=0), np.maximum(statistics.std(axis=0), 0.01)
+    _standardize(rows, means, deviations)
+    machine = fit_machine(rows, examples["label"].to_numpy(), width, rank, steps, seed)
+    return _as_parameters(means, deviations, machine)
+
+
+def _as_parameters(
+    means: np.ndarray, deviations: np.ndarray, machine: FactorizationMachine
+) -> pa.RecordBatch:
+    return pa.record_batch(
+        {
+            "means": [means],
+            "deviations": [deviations],
+            "bias": [machine.bias],
+            "weights": [machine.weights],
+            "factors": [machine.factors.ravel()],
+        }
     )
-    return QualityModel(features, parts[0], parts[1], machine)
 
 
 def _statistics(texts: pa.Array, words: Words, distinct: np.ndarray) -> np.ndarray:

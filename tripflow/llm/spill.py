@@ -15,33 +15,44 @@ import numpy as np
 from tripflow.llm.arrays import stable_order
 
 
+class Spool:
+    """A flat array that is built by appending, and mapped from a file beyond ``memory`` bytes."""
+
+    def __init__(self, dtype, memory: int):
+        self._dtype, self._memory = dtype, memory
+        self._file = tempfile.SpooledTemporaryFile(memory + 1, dir=_spill_folder())
+
+    def append(self, part: np.ndarray) -> None:
+        self._file.write(np.ascontiguousarray(part, self._dtype).ravel().view(np.uint8))
+
+    def finish(self) -> np.ndarray:
+        with self._file as file:
+            if file.tell() <= self._memory:
+                file.seek(0)
+                return np.frombuffer(file.read(), self._dtype)
+            file.rollover()
+            file.flush()
+            return np.frombuffer(mmap.mmap(file.fileno(), 0), self._dtype)
+
+
+def gather(parts: Iterable[np.ndarray], dtype, memory: int) -> np.ndarray:
+    """The finished ``Spool`` of some parts."""
+    spool = Spool(dtype, memory)
+    for part in parts:
+        spool.append(part)
+    return spool.finish()
+
+
 def zeros(length: int, dtype, memory: int) -> np.ndarray:
     """An array of zeros, mapped from a file if it takes more than ``memory`` bytes."""
     size = length * np.dtype(dtype).itemsize
     if size <= memory:
         return np.zeros(length, dtype)
-    with _spill_file() as file:
+    with tempfile.TemporaryFile(dir=_spill_folder()) as file:
         file.truncate(size)
         return np.frombuffer(mmap.mmap(file.fileno(), 0), dtype)
 
 
-def gather(parts: Iterable[np.ndarray], dtype, memory: int) -> np.ndarray:
-    """The parts as one flat array, mapped from a file if they take more than ``memory`` bytes."""
-    parts = (np.ascontiguousarray(part, dtype).ravel() for part in parts)
-    held = [np.empty(0, dtype)]
-    for part in parts:
-        held.append(part)
-        memory -= part.nbytes
-        if memory < 0:
-            with _spill_file() as file:
-                file.writelines(held)
-                held.clear()
-                file.writelines(parts)
-                file.flush()
-                return np.frombuffer(mmap.mmap(file.fileno(), 0), dtype)
-    return np.concatenate(held)
-
-
 def steps(length: int, step: int) -> Iterator[slice]:
     """Slices by which to go through an array that may not fit in memory."""
     return (slice(start, min(start + step, length)) for start in range(0, length, step))
@@ -90,6 +101,6 @@ class DiskQueue:
         return np.concatenate(taken, axis=1)
 
 
-def _spill_file():
+def _spill_folder() -> str | None:
     folders = os.environ.get("SPARK_LOCAL_DIRS", "").split(",")
-    return tempfile.TemporaryFile(dir=folders[os.getpid() % len(folders)] or None)
+    return folders[os.getpid() % len(folders)] or None

@@ -5,8 +5,8 @@ it that has the smallest hash. Consecutive windows with the same anchor form a *
 windows have equal anchors, so dealing pieces to shards by their anchor brings all occurrences of a
 window into one suffix array, however large the corpus is.
 
-Text is only moved where there is something to compare. Pieces with the same bytes travel as one,
-and a piece that shares its anchor with no different piece stays where it is.
+Of pieces with the same bytes only the first is sorted, since the others repeat all its windows. Nor
+is a piece sorted that shares its anchor with no different one, since nothing could match it.
 """
 
 from collections.abc import Iterator
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tripflow.llm.arrays import ODD, bounds_of, changes, eight_bytes_at, ranges
 from tripflow.llm.spans import read_spans, remove_spans, span_lists
-from tripflow.llm.spill import gather, steps, zeros
+from tripflow.llm.spill import Spool, steps, zeros
 from tripflow.llm.suffix_sort import MAX_DEPTH, PADDING, SuffixSorter
 from tripflow.llm.tables import Scratch, one_per_id, with_totals
 from tripflow.llm.text import chunks, hash_slices, text_bytes
@@ -31,7 +31,8 @@ MAX_PIECES_PER_ANCHOR = 1_000
 
 _SCAN_BYTES = 1 << 16
 _PIECE_COLUMNS = "anchor long, digest long, doc_id long, base int, start int, end int"
-_HEADER = np.dtype([("doc_id", "<i8"), ("offset", "<i4"), ("size", "<i4")])
+# Where a piece starts in its document, and its place in the text of its shard.
+_HEADER = np.dtype([(name, np.int64) for name in ("doc_id", "start", "place", "size")])
 
 
 def remove_repeated_strings(
@@ -169,39 +170,37 @@ def _in_lanes(pieces: pa.RecordBatch) -> pa.RecordBatch:
 
 def _repeats_in_shard(batches: Iterator[pa.RecordBatch], length: int, memory: int):
     """The spans of the windows that are not the first of their kind, in pieces in corpus order."""
-
-    def records() -> Iterator[np.ndarray]:
-        for chunk in chunks(batches):
-            texts = chunk["text"].to_pylist()
-            sizes = [len(text) for text in texts]
-            header = np.rec.fromarrays([chunk["doc_id"], chunk["start"], sizes], _HEADER)
-            layout.append((header.nbytes, sum(sizes)))
-            yield np.frombuffer(header.tobytes() + b"".join(texts), np.uint8)
-
-    layout = []
-    spool = gather(records(), np.uint8, memory)
-    parts = np.split(spool, np.cumsum(layout, dtype=np.int64))[:-1]
-    headers = [part.view(_HEADER) for part in parts[0::2]]
-    text = gather([*parts[1::2], np.zeros(PADDING)], np.uint8, memory)
-
-    def windows() -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Per chunk of pieces: their headers, places in the text and numbers of windows."""
-        for header, begin in zip(headers, bounds_of([size for _, size in layout])):
-            yield header, begin + bounds_of(header["size"])[:-1], header["size"] - length + 1
-
+    text, headers = _spool_pieces(batches, memory)
+    portions = [headers[part] for part in steps(len(headers), _SCAN_BYTES // 8)]
     is_window = zeros(len(text), bool, memory)
-    for _, places, counts in windows():
-        is_window[ranges(places, counts)] = True
+    for pieces in portions:
+        is_window[ranges(pieces["place"], pieces["size"] - length + 1)] = True
     is_repeat = _later_occurrences(SuffixSorter(text, length, memory), is_window, length, memory)
 
-    for header, places, counts in windows():
-        found = np.flatnonzero(is_repeat[places[0] : places[-1] + counts[-1]]) + places[0]
+    for pieces in portions:
+        places = pieces["place"]
+        found = np.flatnonzero(is_repeat[places[0] : places[-1] + pieces["size"][-1]]) + places[0]
         opens = changes(found - np.arange(len(found)))
-        firsts, lasts = found[opens], found[np.roll(opens, -1)]
-        pieces = np.searchsorted(places, firsts, side="right") - 1
-        shift = header["offset"][pieces] - places[pieces]
-        spans = (firsts + shift).astype(np.int32), (lasts + shift + length).astype(np.int32)
-        yield pa.record_batch([header["doc_id"][pieces], *spans], ["doc_id", "start", "end"])
+        firsts, ends = found[opens], found[np.roll(opens, -1)] + length
+        owners = pieces[np.searchsorted(places, firsts, side="right") - 1]
+        spans = (
+            (each - owners["place"] + owners["start"]).astype(np.int32) for each in (firsts, ends)
+        )
+        yield pa.record_batch([owners["doc_id"], *spans], ["doc_id", "start", "end"])
+
+
+def _spool_pieces(batches: Iterator[pa.RecordBatch], memory: int) -> tuple[np.ndarray, np.ndarray]:
+    """The pieces' bytes end to end with padding after them, and a ``_HEADER`` for each piece."""
+    text, headers, total = Spool(np.uint8, memory), Spool(_HEADER, memory), 0
+    for chunk in chunks(batches):
+        texts = chunk["text"].to_pylist()
+        bounds = total + bounds_of([len(each) for each in texts])
+        fields = [chunk["doc_id"], chunk["start"], bounds[:-1], np.diff(bounds)]
+        headers.append(np.rec.fromarrays(fields, _HEADER))
+        text.append(np.frombuffer(b"".join(texts), np.uint8))
+        total = bounds[-1]
+    text.append(np.zeros(PADDING))
+    return text.finish(), headers.finish()
 
 
 def _later_occurrences(sorter: SuffixSorter, is_window: np.ndarray, length: int, memory: int):
