@@ -24,7 +24,7 @@ from tripflow.errors import TripflowError
 from tripflow.llm.arrays import ODD, Ragged, bounds_of, changes, scramble
 from tripflow.llm.hash_arrays import HashArrays, read_file, write_file
 from tripflow.llm.spill import steps
-from tripflow.llm.tables import Scratch, annotate, shuffles_released, unused_name
+from tripflow.llm.tables import Scratch, annotate, shuffles_released, tasks_for, unused_name
 from tripflow.llm.text import chunks, split_words, text_bytes, text_chunks
 from tripflow.runtime import scratch_dir
 from tripflow.schemas import ddl
@@ -233,8 +233,8 @@ def _store(reported: DataFrame, arrays: HashArrays) -> list[int]:
 
     every_shard = reported.sparkSession.range(arrays.shards).selectExpr("int(id) AS shard")
     rows = reported.unionByName(every_shard, allowMissingColumns=True)
-    shards = rows.repartitionById(arrays.shards, "shard").groupBy("shard")
-    figures = shards.applyInArrow(merge, "figures array<long>")
+    dealt = rows.repartitionById(tasks_for(rows.sparkSession, arrays.shards), "shard")
+    figures = dealt.groupBy("shard").applyInArrow(merge, "figures array<long>")
     return list(figures.agg(*(F.sum(F.col("figures")[i]) for i in range(7))).first())
 
 

@@ -11,6 +11,7 @@ is a piece sorted that shares its anchor with no different one, since nothing co
 
 from collections.abc import Iterator
 from functools import reduce
+from itertools import groupby, pairwise
 from math import ceil
 
 import numpy as np
@@ -22,7 +23,7 @@ from tripflow.llm.arrays import ODD, bounds_of, changes, eight_bytes_at, ranges
 from tripflow.llm.spans import read_spans, remove_spans, span_lists
 from tripflow.llm.spill import Spool, steps, zeros
 from tripflow.llm.suffix_sort import MAX_DEPTH, PADDING, SuffixSorter
-from tripflow.llm.tables import Scratch, one_per_id, with_totals
+from tripflow.llm.tables import Scratch, one_per_id, tasks_for, with_totals
 from tripflow.llm.text import chunks, hash_slices, text_bytes
 from tripflow.llm.winnowing import window_minima
 
@@ -42,7 +43,7 @@ def remove_repeated_strings(
 
     Earlier means a smaller ``doc_id``, or an earlier start in the same document. Texts are taken as
     UTF-8; strings never cross documents, may overlap, and are judged on the input. The length may
-    be from 8 to 255. ``shard_bytes`` is the text that one task sorts, and ``memory_bytes`` what
+    be from 8 to 255. ``shard_bytes`` is the text of one suffix array, and ``memory_bytes`` what
     each of its queues and arrays holds before it moves to disk; neither affects the result.
 
     The columns are those of ``remove_spans``. Null, empty and short texts, and rows without an id,
@@ -55,7 +56,8 @@ def remove_repeated_strings(
     in_document = "doc_id", "base + start AS start", "base + end AS end"
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _repeats_in_shard(batches, length, memory_bytes)
+        for _, shard in groupby(_cut_at_shards(batches), lambda batch: batch["shard"][0].as_py()):
+            yield from _repeats_in_shard(shard, length, memory_bytes)
 
     with Scratch(spark, "suffix-dedup") as scratch:
         repeats, contested, total_bytes = [], [], 0
@@ -73,9 +75,14 @@ def remove_repeated_strings(
                 break
             texts = rivals.where("crowded").selectExpr("doc_id", "base + start AS base", "text")
 
-        shards = max(ceil(total_bytes / shard_bytes), spark.sparkContext.defaultParallelism)
-        sharded = reduce(DataFrame.union, contested).repartition(shards, "anchor")
-        ordered = sharded.sortWithinPartitions("doc_id", "start").select("doc_id", "start", "text")
+        needed = max(ceil(total_bytes / shard_bytes), spark.sparkContext.defaultParallelism)
+        tasks = tasks_for(spark, needed)
+        ordered = (
+            reduce(DataFrame.union, contested)
+            .repartition(tasks, "anchor")
+            .selectExpr(f"pmod(anchor, {ceil(needed / tasks)}) AS shard", "doc_id", "start", "text")
+            .sortWithinPartitions("shard", "doc_id", "start")
+        )
         repeats.append(ordered.mapInArrow(search, "doc_id long, start int, end int"))
         removals = scratch.keep(span_lists(reduce(DataFrame.union, repeats)))
     return remove_spans(docs, removals)
@@ -168,6 +175,12 @@ def _in_lanes(pieces: pa.RecordBatch) -> pa.RecordBatch:
     return pieces.append_column("lane", pa.array(lanes))
 
 
+def _cut_at_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        firsts = np.flatnonzero(changes(batch["shard"].to_numpy()))
+        yield from (batch[first:end] for first, end in pairwise([*firsts, len(batch)]))
+
+
 def _repeats_in_shard(batches: Iterator[pa.RecordBatch], length: int, memory: int):
     """The spans of the windows that are not the first of their kind, in pieces in corpus order."""
     text, headers = _spool_pieces(batches, memory)

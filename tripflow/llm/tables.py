@@ -66,6 +66,12 @@ def shuffles_released(spark: SparkSession) -> Iterator[None]:
         spark.conf.unset(_SHUFFLE_CLEANUP)
 
 
+def tasks_for(spark: SparkSession, shards: int) -> int:
+    """A task for each shard, but no more than the session has shuffle partitions or cores."""
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return min(shards, max(partitions, spark.sparkContext.defaultParallelism))
+
+
 def unused_name() -> str:
     """A name for a working column that no input column has."""
     return f"_{uuid.uuid4().hex}"
