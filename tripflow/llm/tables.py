@@ -31,11 +31,12 @@ class Scratch:
         return self._spark.read.schema(frame.schema).parquet(path)
 
     def note(self, frame: DataFrame) -> DataFrame:
-        """Like ``store``, for findings that are small beside the corpus: one file per core.
+        """Like ``store``, for findings that are small beside the corpus: a file per core at most.
 
         Shuffles are sized for the corpus, and each of their partitions would leave a tiny file.
         """
-        return self.store(frame.repartition(self._spark.sparkContext.defaultParallelism))
+        cores = self._spark.sparkContext.defaultParallelism
+        return self.store(frame.repartitionById(cores, F.spark_partition_id()))
 
     def keep(self, frame: DataFrame) -> DataFrame:
         """Like ``note``, in a folder of its own that stays."""
