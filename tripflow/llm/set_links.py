@@ -35,6 +35,8 @@ from tripflow.llm.text import chunks, text_shingles
 # A block holds about this many shingles, and each of its sets counts for so many more than it has.
 BLOCK_SHINGLES = 300_000
 SET_OVERHEAD = 1_000
+# Within a tile, a shingle that at most so many sets have counts as seldom shared.
+SELDOM = 8
 
 # Given the sets of a task, one of them and its candidates: which of those deserve an exact check.
 Screen = Callable[[Ragged, int, np.ndarray], np.ndarray]
@@ -241,11 +243,17 @@ def _spanning_links(
     sizes, sides = sets.sizes, rows["side"].to_numpy()
     numbered = Ragged(np.unique(sets.values, return_inverse=True)[1], sets.bounds)
     in_own = np.zeros(len(sets.values), np.int32)
+    # Counts of a set's seldom and often shared shingles bound what it can share with any other.
+    holders = np.bincount(numbered.values)[numbered.values]
+    grades = np.column_stack([(holders > 1) & (holders <= SELDOM), holders > SELDOM])
+    shareable = np.add.reduceat(grades, sets.bounds[:-1], dtype=np.int64)
     components, labels = np.unique(rows["component"].to_numpy(), return_inverse=True)
     initial = labels.copy()
 
     for own, others in _later_in_lists(rows):
-        others = np.unique(others[(labels[others] != labels[own]) & (sides[others] != sides[own])])
+        others = others[(labels[others] != labels[own]) & (sides[others] != sides[own])]
+        most = np.minimum(shareable[others], shareable[own]).sum(axis=1)
+        others = others[similarity.holds(most, sizes[own] + sizes[others] - most)]
         if screen is not None and len(others):
             others = others[screen(sets, own, others)]
         if not len(others):
@@ -277,4 +285,4 @@ def _later_in_lists(rows: pa.Table) -> Iterator[tuple[int, np.ndarray]]:
     listed = owners[order]
     for row in np.unique(owners[followers > 0]).tolist():
         own = slice(keys.bounds[row], keys.bounds[row + 1])
-        yield row, listed[ranges(places[own] + 1, followers[own])]
+        yield row, np.flatnonzero(np.bincount(listed[ranges(places[own] + 1, followers[own])]))
