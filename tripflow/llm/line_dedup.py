@@ -53,7 +53,9 @@ def remove_repeated_lines(docs: DataFrame, min_run: int = 3, gram: int = 2) -> D
         )
 
     def columns(found: Column) -> dict[str, Column]:
-        rest = without_lines(F.when(found["spans"].isNotNull(), text_bytes()), found["spans"])
+        # So marked, the cutting is not done a second time for a filter on the new text.
+        once = without_lines.asNondeterministic()
+        rest = once(F.when(found["spans"].isNotNull(), text_bytes()), found["spans"])
         return {
             "text": F.coalesce(rest.cast("string"), "text"),
             "removed_lines": or_none(found["spans"]),
