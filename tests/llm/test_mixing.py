@@ -46,6 +46,12 @@ def test_shares_follow_the_schedules_through_training(spark):
     assert "rangepartitioning(position" in plan and not re.search("Python|Arrow|Pandas", plan)
 
 
+def test_texts_are_shuffled_once_into_their_queue_and_once_into_order(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    plan = plan_of(mix_sources(documents(spark, corpus(a=9, b=9)), STEADY))
+    assert plan.count("Exchange hashpartitioning") == 2 and "SortMergeJoin" in plan
+
+
 def test_a_source_is_silent_while_its_weight_is_zero(spark):
     curriculum = Curriculum([Schedule([1, 0, 0, 1]), Schedule([0, 0])], budget=0.5)
     rows = records(mix_sources(documents(spark, corpus(a=100, b=100)), curriculum))

@@ -88,16 +88,17 @@ def mix_sources(
     read has one row at the end, which takes nothing and has neither epoch nor position.
     """
     draw, lot, plan, ahead = (unused_name() for _ in range(4))
+    number = F.shiftright(draw, 64 - LOT_BITS).alias("number")
     queued = docs.withColumns(
         {
             "size": F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long"),
             draw: F.xxhash64(F.lit(seed), "doc_id", "text"),
         }
-    ).withColumn(lot, F.struct("source", F.shiftright(draw, 64 - LOT_BITS).alias("number")))
+    ).withColumn(lot, F.xxhash64("source", number))
 
     with Scratch(docs.sparkSession, "mixing") as scratch:
         totals = F.sum("size").alias("words"), F.count("*").alias("rows")
-        lots = scratch.note(queued.groupBy(F.col(lot).alias("lot")).agg(*totals))
+        lots = scratch.note(queued.groupBy(F.col(lot).alias("lot"), "source", number).agg(*totals))
         plans = scratch.keep(_plan_lots(lots, _plan_sources(lots, curriculum, scratch)))
 
     in_lot = Window.partitionBy(lot).orderBy(draw).rowsBetween(Window.unboundedPreceding, 0)
@@ -123,7 +124,7 @@ def mix_sources(
 
 def _plan_sources(lots: DataFrame, curriculum: Curriculum, scratch: Scratch) -> DataFrame:
     """Each source with its size, its target and the stretches of its schedule."""
-    sizes = lots.groupBy("lot.source").agg(F.sum("words").alias("source_size"))
+    sizes = lots.groupBy("source").agg(F.sum("words").alias("source_size"))
     lined_up = number_rows(
         sizes.withColumn("line", F.lit(0)), ["line"], [F.col("source").asc_nulls_last()], "number"
     )
@@ -147,13 +148,14 @@ def _plan_sources(lots: DataFrame, curriculum: Curriculum, scratch: Scratch) ->
 
 def _plan_lots(lots: DataFrame, sources: DataFrame) -> DataFrame:
     """Each lot with its source's plan, and with the rows and words of the lots ahead of it."""
-    queue = Window.partitionBy("lot.source").orderBy("lot.number")
+    queue = Window.partitionBy("source").orderBy("number")
     offsets = lots.select(
         "lot",
+        F.col("source").alias("owner"),
         (F.sum("words").over(queue) - F.col("words")).alias("words_ahead"),
         (F.sum("rows").over(queue) - F.col("rows")).alias("rows_ahead"),
     )
-    return offsets.join(sources, F.col("lot.source").eqNullSafe(F.col("source"))).drop("source")
+    return offsets.join(sources, F.expr("owner <=> source")).drop("owner", "source")
 
 
 def _readings(ahead: Column, stretches: Column) -> Column:
