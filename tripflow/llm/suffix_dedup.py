@@ -60,20 +60,21 @@ def remove_repeated_strings(
             yield from _repeats_in_shard(shard, length, memory_bytes)
 
     with Scratch(spark, "suffix-dedup") as scratch:
-        repeats, contested, total_bytes = [], [], 0
+        repeats, contested, total_bytes, store = [], [], 0, scratch.store
         # The last anchors are whole windows, which no two different pieces share.
         for anchor_bytes in sorted({max(8, length // 4), max(8, length - length // 6), length}):
-            pieces = scratch.store(_shared_pieces(texts, anchor_bytes, length))
+            pieces = store(_shared_pieces(texts, anchor_bytes, length))
             repeats.append(pieces.where("is_copy").selectExpr(*in_document))
             rivals = pieces.where("NOT is_copy").drop("is_copy")
             rivals = with_totals(rivals, "anchor", crowded=F.count("*") > MAX_PIECES_PER_ANCHOR)
-            rivals = scratch.store(read_spans(texts, rivals, ["doc_id", "base"]))
+            rivals = store(read_spans(texts, rivals, ["doc_id", "base"]))
             contested.append(rivals.where("NOT crowded").selectExpr("anchor", *in_document, "text"))
             sizes = dict(rivals.groupBy("crowded").agg(F.expr("sum(end - start)")).collect())
             total_bytes += sizes.get(False, 0)
             if True not in sizes:
                 break
             texts = rivals.where("crowded").selectExpr("doc_id", "base + start AS base", "text")
+            store = scratch.note
 
         needed = max(ceil(total_bytes / shard_bytes), spark.sparkContext.defaultParallelism)
         tasks = tasks_for(spark, needed)
