@@ -71,7 +71,7 @@ def group_near_duplicates(
 
     Words end at ASCII white space and have A-Z in lower case; a text of fewer words than a shingle
     is one shingle. Inverted lists of the sketches' values propose pairs, the sketch of their union
-    screens them, and the full sets decide. With the defaults, fewer than one in a million of the
+    screens them, and the full sets decide. With the defaults, about one in a million of the
     pairs that lie exactly on the threshold is overlooked, and none below it is linked.
 
     Adds ``n_shingles``, ``component_id`` (the smallest ``doc_id`` of the group) and ``kept``
