@@ -1,20 +1,29 @@
+from collections import Counter
+
 import pytest
 
-from tests.llm.corpus import Writer, by_id, documents, records, spans_of
+from tests.llm.corpus import Writer, by_id, documents, records, spans_of, words_of
 from tripflow.llm.line_dedup import remove_repeated_lines
 
 
-def by_brute_force(texts: dict, min_run: int = 3) -> dict:
+def by_brute_force(texts: dict, min_run: int = 3, min_words: int = 6, min_copies: int = 10) -> dict:
     """Per document, the text that is left."""
-    seen, results = set(), {}
+    wholes, runs = {}, {}
+    for doc_id, text in texts.items():
+        whole = wholes[doc_id] = tuple(filter(None, map(str.strip, (text or "").split("\n"))))
+        places = ((i, n) for n in range(1, min_run + 1) for i in range(len(whole) - n + 1))
+        runs[doc_id] = [(start, whole[start : start + n]) for start, n in places]
+    copies = Counter(run for each in runs.values() for _, run in each)
+    seen, seen_whole, results = set(), set(), {}
     for doc_id in sorted(texts):
         lines = (texts[doc_id] or "").split("\n")
         counted = [number for number, line in enumerate(lines) if line.strip()]
-        gone = set()
-        for start in range(len(counted) - min_run + 1):
-            run = tuple(lines[number].strip() for number in counted[start : start + min_run])
-            if run in seen:
-                gone.update(range(start, start + min_run))
+        gone = set(range(len(counted))) if wholes[doc_id] in seen_whole else set()
+        seen_whole.add(wholes[doc_id])
+        for start, run in runs[doc_id]:
+            is_long = len(run) == min_run or len(words_of(" ".join(run))) >= min_words
+            if run in seen and (is_long or copies[run] >= min_copies):
+                gone.update(range(start, start + len(run)))
             seen.add(run)
         for span in reversed(spans_of(gone)):
             del lines[counted[span["start"]] : counted[span["end"] - 1] + 1]
@@ -31,6 +40,34 @@ def test_every_later_run_is_deleted_and_nothing_else(spark, min_run, gram):
     cleaned = remove_repeated_lines(documents(spark, texts.items()), min_run, gram)
     assert by_id(cleaned, "text") == by_brute_force(texts, min_run)
 
+    # All these lines are common, which would hide a long run that winnowing overlooks.
+    cleaned = remove_repeated_lines(documents(spark, texts.items()), min_run, gram, min_copies=9999)
+    assert by_id(cleaned, "text") == by_brute_force(texts, min_run, min_copies=9999)
+
+
+def cleaned_texts(spark, texts: list) -> list:
+    found = by_id(remove_repeated_lines(documents(spark, enumerate(texts))), "text")
+    return [found[doc_id] for doc_id in range(len(texts))]
+
+
+def test_one_or_two_repeated_lines_go_if_they_hold_enough_words(spark):
+    writer = Writer(1)
+    line, pair, brief = writer.text(6), f"{writer.text(3)}\n\n{writer.text(3)}", writer.text(5)
+    first, own = f"{line}\na\n{pair}\nb\n{brief}", writer.text(150)
+    texts = [first, f"c\n{line}\nd", f"e\n{pair}\nf", line, f"{own}\ng\n{own}", f"h\n{brief}"]
+    assert cleaned_texts(spark, texts) == [first, "c\nd", "e\nf", "", f"{own}\ng", f"h\n{brief}"]
+
+
+def test_a_line_of_few_words_goes_once_it_is_common(spark):
+    common, rare = [f"page {i}\nmenu" for i in range(10)], [f"note {i}\nyes" for i in range(9)]
+    expected = [common[0], *(f"page {i}" for i in range(1, 10)), *rare]
+    assert cleaned_texts(spark, common + rare) == expected
+
+
+def test_a_copy_of_a_whole_document_goes_however_short(spark):
+    texts = ["a\nb", " a\n\nb", "a", "a", "a\nb\nc"]
+    assert cleaned_texts(spark, texts) == ["a\nb", "", "a", "", "a\nb\nc"]
+
 
 def test_a_match_is_extended_to_both_ends_of_a_very_long_run(spark):
     lines = [f"line {number}" for number in range(60_000)]

@@ -1,4 +1,4 @@
-"""Deleting runs of lines that the corpus already holds, found by winnowing over line hashes."""
+"""Deleting lines that the corpus already holds: long runs by winnowing, short ones by counting."""
 
 from collections.abc import Iterator
 
@@ -11,12 +11,20 @@ from xxhash import xxh3_64_intdigest
 from tripflow.llm.arrays import Ragged, bounds_of
 from tripflow.llm.spans import or_none, span_lists
 from tripflow.llm.tables import Scratch, annotate, one_per_id, repeated_rows, with_totals
-from tripflow.llm.text import chunks, text_bytes
+from tripflow.llm.text import chunks, gram_hashes, text_bytes, whole_grams
 from tripflow.llm.winnowing import FINGERPRINT_COLUMNS, extend, fingerprints
 
+_SHORT_RUN_COLUMNS = "doc_id long, run long, start int, end int, n_words long, whole boolean"
 
-def remove_repeated_lines(docs: DataFrame, min_run: int = 3, gram: int = 2) -> DataFrame:
-    """Delete every run of ``min_run`` or more lines that also begins earlier in the corpus.
+
+def remove_repeated_lines(
+    docs: DataFrame, min_run: int = 3, gram: int = 2, min_words: int = 6, min_copies: int = 10
+) -> DataFrame:
+    """Delete every run of lines that also begins earlier in the corpus, unless it may be chance.
+
+    A run of ``min_run`` or more lines always goes. A shorter one, down to a single line, goes if it
+    holds ``min_words`` or more words, if the corpus holds it ``min_copies`` or more times, or if it
+    is all of its document and all of an earlier one.
 
     Earlier means a smaller ``doc_id``, or further up in the same document; runs may overlap and are
     judged on the input. Lines end at line feeds and are compared without their outer white space.
@@ -35,7 +43,8 @@ def remove_repeated_lines(docs: DataFrame, min_run: int = 3, gram: int = 2) -> D
 
     def winnow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
-            yield fingerprints(chunk.select(["doc_id"]), _line_hashes(chunk["text"]), gram, min_run)
+            hashes = _line_hashes(_lines(chunk["text"]))
+            yield fingerprints(chunk.select(["doc_id"]), hashes, gram, min_run)
 
     texts = docs.select(F.col("doc_id").cast("long"), text_bytes()).dropna()
     with Scratch(docs.sparkSession, "line-dedup") as scratch:
@@ -43,7 +52,8 @@ def remove_repeated_lines(docs: DataFrame, min_run: int = 3, gram: int = 2) -> D
         runs = scratch.store(extend(repeated_rows(prints, "fingerprint"), "doc_id"))
         place = F.struct("doc_id", "start")
         later = with_totals(runs, "run", earliest=F.min(place)).where(place > F.col("earliest"))
-        deletions = scratch.keep(span_lists(later))
+        short = _later_short_runs(texts, min_run, min_words, min_copies, scratch)
+        deletions = scratch.keep(span_lists(later.select(short.columns).unionByName(short)))
 
     @F.arrow_udf("binary")
     def without_lines(texts: pa.Array, spans: pa.Array) -> pa.Array:
@@ -64,13 +74,53 @@ def remove_repeated_lines(docs: DataFrame, min_run: int = 3, gram: int = 2) -> D
     return annotate(docs, F.col("doc_id"), deletions, columns)
 
 
-def _line_hashes(texts: pa.Array) -> Ragged:
-    rows = [
-        [xxh3_64_intdigest(line) for line in map(bytes.strip, text.split(b"\n")) if line]
-        for text in texts.to_pylist()
+def _later_short_runs(
+    texts: DataFrame, min_run: int, min_words: int, min_copies: int, scratch: Scratch
+) -> DataFrame:
+    """The spans of the repeats of under ``min_run`` lines that are to go."""
+
+    def list_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks(batches):
+            yield from _short_runs(chunk, min_run)
+
+    runs = scratch.store(texts.mapInArrow(list_runs, _SHORT_RUN_COLUMNS))
+    place, document = F.struct("doc_id", "start"), F.when(F.col("whole"), F.col("doc_id"))
+    totals = {"copies": F.count("*"), "earliest": F.min(place), "original": F.min(document)}
+    later = with_totals(runs, "run", "copies > 1", **totals).where(place > F.col("earliest"))
+    is_long, is_common = F.col("n_words") >= min_words, F.col("copies") >= min_copies
+    is_copy = document > F.col("original")
+    return later.where(is_long | is_common | is_copy).select("doc_id", "start", "end")
+
+
+def _short_runs(chunk: pa.RecordBatch, min_run: int) -> Iterator[pa.RecordBatch]:
+    lines = _lines(chunk["text"])
+    hashes = _line_hashes(lines)
+    words_before = bounds_of([len(line.split()) for row in lines for line in row])
+    for length in range(1, min_run):
+        firsts = whole_grams(hashes, length)
+        rows = hashes.owners[firsts]
+        starts = (firsts - hashes.bounds[rows]).astype(np.int32)
+        yield pa.record_batch(
+            {
+                "doc_id": chunk["doc_id"].take(rows),
+                "run": gram_hashes(hashes.values, length)[firsts].view(np.int64),
+                "start": starts,
+                "end": starts + length,
+                "n_words": words_before[firsts + length] - words_before[firsts],
+                "whole": hashes.sizes[rows] == length,
+            }
+        )
+
+
+def _lines(texts: pa.Array) -> list[list[bytes]]:
+    return [
+        [line for line in map(bytes.strip, text.split(b"\n")) if line] for text in texts.to_pylist()
     ]
-    hashes = np.array([line for row in rows for line in row], np.uint64)
-    return Ragged(hashes, bounds_of([len(row) for row in rows]))
+
+
+def _line_hashes(lines: list[list[bytes]]) -> Ragged:
+    hashes = np.array([xxh3_64_intdigest(line) for row in lines for line in row], np.uint64)
+    return Ragged(hashes, bounds_of([len(row) for row in lines]))
 
 
 def _without(text: bytes, cuts: list[dict]) -> bytes:

@@ -69,7 +69,7 @@ def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the runs of three or more lines that were seen earlier."""
+    """Every document without the lines that were seen earlier, but for short chance matches."""
     cleaned = remove_repeated_lines(read_corpus_table(spark, data_dir, "documents"))
     return cleaned.select(
         "doc_id",
