@@ -68,6 +68,18 @@ def test_a_passage_pasted_into_a_line_goes_and_its_surroundings_stay(spark):
         assert len(text.split()) <= 351 - 27
 
 
+def test_a_phrase_said_over_and_over_goes_within_and_across_documents(spark):
+    writer = Writer(5)
+    # Made up for the test: junk that repeats a phrase of 1 to 13 words.
+    chants = [" ".join((writer.words(period) * 200)[:200]) for period in range(1, 14)]
+    sides = [(writer.text(60), writer.text(60)) for _ in range(26)]
+    texts = [f"{before} {chants[i % 13]} {after}" for i, (before, after) in enumerate(sides)]
+    for i, (text, (before, after)) in enumerate(zip(cleaned_texts(spark, texts), sides)):
+        phrase = chants[i].split()[: i + 1] if i < 13 else []
+        assert text.startswith(" ".join([before, *phrase])) and text.endswith(after)
+        assert len(text.split()) <= 120 + len(phrase) + 24
+
+
 def test_short_lines_and_the_first_copy_stay(spark):
     writer = Writer(3)
     line, short, long = writer.text(200), writer.text(19), writer.text(100_000)

@@ -19,15 +19,15 @@ from tripflow.llm.text import chunks, gram_hashes, split_words, whole_grams
 from tripflow.llm.winnowing import window_minima
 
 _TRIPLE = 3
-_MARK_COLUMNS = "mark long, doc_id long, start int, first_byte int, n_bytes int"
+_MARK_COLUMNS = "mark long, doc_id long, start int, n_words int, first_byte int, n_bytes int"
 
 
 def pasted_passages(texts: DataFrame, passage_words: int, scratch: Scratch) -> DataFrame:
     """``doc_id``, ``start`` and ``end``: the bytes of binary texts that repeat an earlier passage.
 
     Every passage of ``passage_words`` or more is found, except for under a quarter of that number
-    at either end. Shorter ones are found if their marks reach as far. One word said over and over
-    is no passage.
+    at either end. Shorter ones are found if their marks reach as far. A passage may overlap the one
+    that it repeats, as when a word or a phrase is said over and over.
     """
     if passage_words < 16:
         raise ValueError("a passage needs at least 16 words")
@@ -44,7 +44,7 @@ def pasted_passages(texts: DataFrame, passage_words: int, scratch: Scratch) -> D
         place = F.struct("doc_id", "start")
         later = with_totals(repeated, "mark", origin=F.min(place)).where(place > F.col("origin"))
         passages = merge_spans(
-            later.withColumn("end", F.col("start") + width),
+            later.withColumn("end", F.col("start") + F.col("n_words")),
             "doc_id",
             first_byte=F.min("first_byte"),
             end_byte=F.max(F.col("first_byte") + F.col("n_bytes")),
@@ -59,15 +59,19 @@ def _marks(chunk: pa.RecordBatch, width: int) -> pa.RecordBatch:
     starts = starts[(smallest == starts) | (smallest == starts + width - _TRIPLE)]
     marks = gram_hashes(hashes.values, width)[starts]
     rows = np.searchsorted(hashes.bounds, starts, side="right") - 1
-    # One word said over and over would give the same mark at every step.
-    fresh = changes(marks, rows)
+    # A phrase said over and over gives the same mark at equal steps. The first may be the origin of
+    # the others and keeps a row of its own; they share one that reaches to the end of the last.
+    steps = np.where(changes(marks, rows), 0, np.diff(starts, prepend=0))
+    fresh = changes(marks, rows, steps)
+    ends = starts[np.roll(fresh, -1)] + width
     marks, rows, starts = marks[fresh], rows[fresh], starts[fresh]
     return pa.record_batch(
         {
             "mark": marks.view(np.int64),
             "doc_id": chunk["doc_id"].take(rows),
             "start": (starts - hashes.bounds[rows]).astype(np.int32),
+            "n_words": (ends - starts).astype(np.int32),
             "first_byte": words.starts[starts].astype(np.int32),
-            "n_bytes": (words.ends[starts + width - 1] - words.starts[starts]).astype(np.int32),
+            "n_bytes": (words.ends[ends - 1] - words.starts[starts]).astype(np.int32),
         }
     )
