@@ -65,7 +65,20 @@ def test_a_passage_pasted_into_a_line_goes_and_its_surroundings_stay(spark):
     assert cleaned[:20] == texts[:20]
     for text, (before, after) in zip(cleaned[20:], sides[20:]):
         assert text.startswith(before) and text.endswith(after)
-        assert len(text.split()) <= 351 - 27
+        assert text == f"{before}  {after}"
+
+
+def test_a_passage_goes_whole_though_earlier_texts_hold_only_scraps_of_it(spark):
+    writer = Writer(6)
+    passages = [writer.words(50) for _ in range(10)]
+    scraps = [" ".join(part) for words in passages for part in (words[1:25], words[25:49])]
+    wholes = [" ".join(words) for words in passages]
+    earlier = [f"{writer.text(60)} {part} {writer.text(60)}" for part in scraps + wholes]
+    own = [writer.text(60) for _ in wholes]
+    later = [f"{whole} {between} {whole}" for whole, between in zip(wholes, own)]
+    cleaned = cleaned_texts(spark, earlier + later)
+    assert cleaned[:20] == earlier[:20]
+    assert cleaned[30:] == [f" {between} " for between in own]
 
 
 def test_a_phrase_said_over_and_over_goes_within_and_across_documents(spark):
@@ -77,7 +90,7 @@ def test_a_phrase_said_over_and_over_goes_within_and_across_documents(spark):
     for i, (text, (before, after)) in enumerate(zip(cleaned_texts(spark, texts), sides)):
         phrase = chants[i].split()[: i + 1] if i < 13 else []
         assert text.startswith(" ".join([before, *phrase])) and text.endswith(after)
-        assert len(text.split()) <= 120 + len(phrase) + 24
+        assert len(text.split()) == 120 + len(phrase)
 
 
 def test_short_lines_and_the_first_copy_stay(spark):

@@ -3,6 +3,7 @@
 Passages are outlined by *marks*: runs of words whose smallest word triple is their first or their
 last (closed syncmers; Edgar, 2021). Whether a run is a mark depends on nothing around it, so all
 copies of a passage carry the same marks, and these cover it but for a few words at either end.
+Those are found by comparing every run of words beside its outermost marks, wherever these stand.
 """
 
 from collections.abc import Iterator
@@ -12,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.llm.arrays import changes
+from tripflow.llm.arrays import changes, ranges
 from tripflow.llm.spans import merge_spans
 from tripflow.llm.tables import Scratch, with_totals
 from tripflow.llm.text import chunks, gram_hashes, split_words, whole_grams
@@ -20,19 +21,21 @@ from tripflow.llm.winnowing import window_minima
 
 _TRIPLE = 3
 _MARK_COLUMNS = "mark long, doc_id long, start int, n_words int, first_byte int, n_bytes int"
+_RUN_COLUMNS = "run long, doc_id long, start int, end int"
 
 
 def pasted_passages(texts: DataFrame, passage_words: int, scratch: Scratch) -> DataFrame:
     """``doc_id``, ``start`` and ``end``: the bytes of binary texts that repeat an earlier passage.
 
-    Every passage of ``passage_words`` or more is found, except for under a quarter of that number
-    at either end. Shorter ones are found if their marks reach as far. A passage may overlap the one
-    that it repeats, as when a word or a phrase is said over and over.
+    Every passage of ``passage_words`` or more is found, from its first word to its last. Shorter
+    ones are found if their marks cover about half that number. A passage may overlap the one that
+    it repeats, so that of a word or a phrase said over and over only the first is left out.
     """
     if passage_words < 16:
         raise ValueError("a passage needs at least 16 words")
     width = passage_words // 4 + _TRIPLE + 1
-    least_covered = passage_words - 2 * (width - _TRIPLE - 1)
+    margin = width - _TRIPLE - 1
+    least_covered = passage_words - 2 * margin
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_marks(chunk, width) for chunk in chunks(batches))
@@ -48,8 +51,63 @@ def pasted_passages(texts: DataFrame, passage_words: int, scratch: Scratch) -> D
             "doc_id",
             first_byte=F.min("first_byte"),
             end_byte=F.max(F.col("first_byte") + F.col("n_bytes")),
+            first_mark=F.min_by("mark", "first_byte"),
+            last_mark=F.max_by("mark", "first_byte"),
         ).where(F.col("end") - F.col("start") >= least_covered)
-        return scratch.note(passages.selectExpr("doc_id", "first_byte AS start", "end_byte AS end"))
+        passages = briefly.note(passages)
+        outlined = passages.selectExpr("doc_id", "first_byte AS start", "end_byte AS end")
+        beside = _later_runs_beside(passages, repeated, texts, width, margin, briefly)
+        parts = outlined.withColumn("outlined", F.lit(True)).unionByName(beside, True)
+        extended = merge_spans(parts, "doc_id", outlined=F.bool_or("outlined")).where("outlined")
+        return scratch.note(extended.drop("outlined"))
+
+
+def _later_runs_beside(
+    passages: DataFrame,
+    marks: DataFrame,
+    texts: DataFrame,
+    width: int,
+    margin: int,
+    scratch: Scratch,
+) -> DataFrame:
+    """The bytes of the repeated runs of ``width`` words up to ``margin`` outside an outermost mark.
+
+    Every place of such a mark is read, since its earliest may share only a part of the passage.
+    Runs are grouped by their hash, so a mark with many places never makes pairs of them.
+    """
+    sides = "stack(2, first_mark, true, last_mark, false) AS (mark, leftwards)"
+    outermost = scratch.note(passages.selectExpr(sides).distinct())
+    # Of equal marks at equal steps, the first and the last have the surroundings of all.
+    at = F.array_distinct(F.array("start", F.col("start") + F.col("n_words") - width))
+    places = marks.join(outermost, "mark").select("doc_id", "leftwards", F.explode(at).alias("at"))
+    first = F.col("at") + F.when(F.col("leftwards"), -margin).otherwise(1)
+    wanted = places.groupBy("doc_id").agg(F.collect_list(first).alias("firsts"))
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_runs(chunk, width, margin) for chunk in chunks(batches))
+
+    runs = scratch.store(texts.join(wanted, "doc_id").mapInArrow(read, _RUN_COLUMNS))
+    place = F.struct("doc_id", "start")
+    repeated = with_totals(runs, "run", "copies > 1", copies=F.count("*"), origin=F.min(place))
+    return repeated.where(place > F.col("origin")).select("doc_id", "start", "end")
+
+
+def _runs(chunk: pa.RecordBatch, width: int, count: int) -> pa.RecordBatch:
+    """The ``count`` runs of words from each of a text's ``firsts`` on, as far as they lie in it."""
+    words = split_words(chunk["text"])
+    hashes, firsts = words.hashes, chunk["firsts"].flatten().to_numpy()
+    rows = np.repeat(np.arange(len(chunk)), chunk["firsts"].value_lengths())
+    low, high = np.maximum(firsts, 0), np.minimum(firsts + count, hashes.sizes[rows] - width + 1)
+    starts = np.sort(ranges(hashes.bounds[rows] + low, np.maximum(high - low, 0)))
+    starts = starts[changes(starts)]
+    return pa.record_batch(
+        {
+            "run": gram_hashes(hashes.values, width)[starts].view(np.int64),
+            "doc_id": chunk["doc_id"].take(hashes.owners[starts]),
+            "start": words.starts[starts].astype(np.int32),
+            "end": words.ends[starts + width - 1].astype(np.int32),
+        }
+    )
 
 
 def _marks(chunk: pa.RecordBatch, width: int) -> pa.RecordBatch:
