@@ -2,6 +2,7 @@ from collections import Counter
 
 import pytest
 
+from tests.compare import plan_of
 from tests.llm.corpus import Writer, by_id, documents, records, spans_of, words_of
 from tripflow.llm.line_dedup import remove_repeated_lines
 
@@ -84,5 +85,13 @@ def test_repeated_and_missing_ids(spark):
     assert sorted(found, key=str) == [(1, text), (2, ""), (None, text)]
 
 
+@pytest.mark.parametrize("broadcast_up_to", ["-1", "10m"])
+def test_texts_move_once_and_unsorted_at_any_size(spark, settings, broadcast_up_to):
+    settings({"spark.sql.autoBroadcastJoinThreshold": broadcast_up_to})
+    plan = plan_of(remove_repeated_lines(documents(spark, [(1, "a\nb\nc"), (2, "a\nb\nc")])))
+    assert plan.count("ShuffledHashJoin") == 1
+    assert "Sort" not in plan and "Broadcast" not in plan
+
+
 def test_no_documents(spark):
     assert remove_repeated_lines(documents(spark, [])).collect() == []

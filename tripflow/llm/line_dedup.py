@@ -71,7 +71,9 @@ def remove_repeated_lines(
             "removed_lines": or_none(found["spans"]),
         }
 
-    return annotate(docs, F.col("doc_id"), deletions, columns)
+    # The deletions grow with the corpus, so they are not for broadcasting. Hashing them by
+    # partition moves each text once, and spares sorting the texts, which may spill them to disk.
+    return annotate(docs, F.col("doc_id"), deletions.hint("shuffle_hash"), columns)
 
 
 def _later_short_runs(
