@@ -1,18 +1,81 @@
-"""Turning a fitted Spark ML pipeline into the node table that models are served from."""
+"""Turning trees into a Spark ML model, and that into the node table that is served."""
+
+import json
+import math
+import time
+from collections.abc import Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml import PipelineModel
-from pyspark.ml.regression import GBTRegressionModel
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.frames.reshape import named
-from tripflow.runtime import scratch_dir
+from tripflow.models.histograms import Node
+from tripflow.runtime import run_concurrently, scratch_dir
 from tripflow.schemas import TREE_NODES
 from tripflow.sources.storage import child
 
 _BISECTIONS = 200
+_SAVED_TREES = "treeID int, metadata string, weights double"
+_SAVED_NODES = """treeID int, nodeData struct<
+    id: int, prediction: double, impurity: double, impurityStats: array<double>, rawCount: bigint,
+    gain: double, leftChild: int, rightChild: int,
+    split: struct<featureIndex: int, leftCategoriesOrThreshold: array<double>, numCategories: int>
+>"""
+
+
+def as_regressor(
+    spark: SparkSession,
+    settings: GBTRegressor,
+    trees: Sequence[Sequence[Node]],
+    thresholds: Sequence[Sequence[float]],
+) -> GBTRegressionModel:
+    """Trees that were fitted to residuals as a Spark ML model, given where each feature's bins end.
+
+    Spark ML takes trees from Python only as a saved model. Its trees after the first predict twice
+    the residual. The variance within a node is not known, and no prediction needs it.
+    """
+
+    def metadata(kind: str, params: dict[str, object]) -> str:
+        about = {"class": f"org.apache.spark.ml.regression.{kind}", "uid": settings.uid}
+        made = {"timestamp": int(1000 * time.time()), "sparkVersion": spark.version}
+        sizes = {"numFeatures": len(thresholds), "numTrees": len(trees)}
+        return json.dumps({**about, **made, **sizes, "paramMap": params, "defaultParamMap": {}})
+
+    def node_data(number: int, node: Node, factor: int) -> tuple:
+        value = factor * node.mean
+        stats = [node.n_trips, node.n_trips * value, math.nan]
+        figures = number, value, math.nan, stats, int(node.n_trips)
+        if node.feature < 0:
+            return *figures, -1.0, -1, -1, (-1, [], -1)
+        gain = factor**2 * node.error_removed / node.n_trips
+        split = node.feature, [float(thresholds[node.feature][node.last_left])], -1
+        return *figures, gain, node.left, node.left + 1, split
+
+    def write(name: str, kind: str, layout: str, rows: list[tuple]) -> None:
+        table = spark.createDataFrame(spark.sparkContext.parallelize(rows, 1), layout)
+        table.write.save(child(saved, name), kind)
+
+    nodes = [
+        (tree_no, node_data(number, node, 2 if tree_no else 1))
+        for tree_no, tree in enumerate(trees)
+        for number, node in enumerate(tree)
+    ]
+    of_tree, step = metadata("DecisionTreeRegressionModel", {}), settings.getStepSize()
+    params = {param.name: value for param, value in settings.extractParamMap().items()}
+    weights = [(no, of_tree, step if no else 1.0) for no in range(len(trees))]
+    saved = scratch_dir(spark, "trees")
+    parts = [
+        ("metadata", "text", "value string", [(metadata("GBTRegressionModel", params),)]),
+        ("treesMetadata", "parquet", _SAVED_TREES, weights),
+        ("data", "parquet", _SAVED_NODES, nodes),
+    ]
+    run_concurrently(spark, [partial(write, *part) for part in parts])
+    return GBTRegressionModel.load(saved)
 
 
 def saved_nodes(spark: SparkSession, regressor: GBTRegressionModel) -> DataFrame:

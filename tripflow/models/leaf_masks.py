@@ -1,4 +1,4 @@
-"""Evaluating a tree ensemble on one Arrow batch. This is the only Python that runs inside tasks.
+"""Evaluating a tree ensemble on one Arrow batch.
 
 Instead of walking the trees, it intersects bit masks in the manner of QuickScorer (Lucchese et al.,
 SIGIR 2015). The model's thresholds cut each feature into intervals, and each interval has a mask

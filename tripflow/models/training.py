@@ -1,9 +1,10 @@
-"""Fitting gradient-boosted trees with Spark ML."""
+"""Fitting gradient-boosted trees, as Spark ML pipelines."""
 
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
+from itertools import pairwise
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import StandardScaler, VectorAssembler
@@ -14,6 +15,8 @@ from pyspark.sql import functions as F
 from tripflow.errors import MissingInputError
 from tripflow.frames.reshape import named
 from tripflow.frames.typed import literal_table
+from tripflow.models.export import as_regressor
+from tripflow.models.histograms import Node, PackedTrips
 from tripflow.operators.features import SEED
 from tripflow.runtime import materialize, run_concurrently
 from tripflow.schemas import FEATURES, LABELS
@@ -26,6 +29,8 @@ BINNED_FEATURES = ("pulocationid", "dolocationid", "trip_distance")
 LOTS_PER_CELL = 16
 # Residuals are checkpointed this often. Each task carries the trees since then in its lineage.
 TREES_PER_CHECKPOINT = 5
+# Spark ML keeps several objects per row. More trips than this are packed into arrays instead.
+PACK_ABOVE = 1_000_000
 
 # Labels are added up in whole steps of this size, so that the order of adding plays no part.
 _LABEL_STEP = 2.0**-24
@@ -38,7 +43,8 @@ class Boosting:
 
     Spark ML subsamples rows by their place in a partition, so the number of ``partitions`` is as
     much part of a fit as its seed: with the same settings, any cluster gives the same model. It is
-    also the number of tasks in each pass; allow one for every few million trips.
+    also the number of tasks in each pass. It plays no part once a table is large enough to be
+    packed: tasks then follow its size, and do not affect the model.
     """
 
     trees: int = 50
@@ -58,6 +64,11 @@ class Boosting:
             "seed": self.seed,
         }
 
+    def residual_weights(self) -> list[float]:
+        """The weight of each tree, if it is fitted to the residuals of those before it."""
+        # After the first, trees follow the gradient of the squared error: twice the residual.
+        return [2 * self.step if number else 1.0 for number in range(self.trees)]
+
 
 DEFAULT_BOOSTING = Boosting()
 
@@ -65,35 +76,52 @@ DEFAULT_BOOSTING = Boosting()
 class TrainingSet:
     """Training rows, read twice and then stored for any number of fits with these ``partitions``.
 
-    A fit passes over its rows once per level of every tree, 250 times by default, which no cluster
-    can afford on all trips. But trees only ever see which bin each feature falls in, and for the
+    A fit passes over its rows once per level of every tree, 250 times by default, which is too dear
+    on the trips as they are. But trees only ever see which bin each feature falls in, and for the
     squared error, rows in one *cell* of bins act like a single row that has their mean label and
     their count as its weight. So features are moved to the centres of their bins, and each cell's
-    trips are dealt by hash into a few lots that are merged. Every trip still counts, subsampling
-    still draws a part of a busy cell, and the cost of a fit stops growing with the table.
+    trips are dealt by hash into a few lots that are merged. Every trip still counts, and
+    subsampling still draws a part of a busy cell.
+
+    There are so many cells that ``merged`` rows keep growing with the table. Of more than
+    ``pack_above`` trips, the bins are therefore ``packed`` instead, and the same trees are grown
+    from histograms. The two ways differ in which trips subsampling draws.
 
     Trees split halfway between centres, which is where the bins end. A fitted pipeline therefore
     needs no binning: it standardises the plain features, by their scale in the plain rows.
     """
 
-    def __init__(self, rows: DataFrame, partitions: int = DEFAULT_BOOSTING.partitions):
+    def __init__(
+        self,
+        rows: DataFrame,
+        partitions: int = DEFAULT_BOOSTING.partitions,
+        pack_above: int = PACK_ABOVE,
+    ):
         self._spark, self._partitions = rows.sparkSession, partitions
         profiles = _profile_features(rows)
         self.n_rows = profiles[0].n_rows
+        self._scaling = _scaling(self._spark, profiles)
+        self.merged = self.packed = None
+        if self.n_rows > pack_above:
+            self._borders = {name: _borders(name, each) for name, each in zip(FEATURES, profiles)}
+            self.packed = PackedTrips(rows, self.n_rows, self._borders, LABELS)
+            self.label_means = self.packed.label_means
+            return
         # Placed by content and stored, rows keep their positions whatever the file layout, and when
         # an executor is lost.
         placed = _merge_alike(rows, profiles).repartition(partitions, *FEATURES, "lot")
         self.merged = materialize(placed.sortWithinPartitions(*FEATURES, "lot"))
         means = (f"try_divide(sum({y} * {y}_weight), sum({y}_weight)) AS {y}" for y in LABELS)
         self.label_means = self.merged.selectExpr(*means).first().asDict()
-        self._scaling = _scaling(self._spark, profiles)
 
     def fit(self, label: str, boosting: Boosting = DEFAULT_BOOSTING) -> PipelineModel:
         """A pipeline that takes the eight plain features to a prediction of the label.
 
         Trips without the label are left out. Fails if that leaves none.
         """
-        return self._pipeline(_fit_trees(self._examples(label, boosting), boosting))
+        if self.packed:
+            return self._pipeline_of(list(self._boost_packed(label, boosting)), boosting)
+        return self._pipeline(_regressor(boosting).fit(self._examples(label, boosting)))
 
     def fit_all(self, fits: Sequence[tuple[str, Boosting]]) -> list[PipelineModel]:
         """Several fits side by side, since each leaves the cluster idle between its passes."""
@@ -104,11 +132,14 @@ class TrainingSet:
 
         Spark ML cannot resume a fit, so every tree is a fit of its own on the stored residuals.
         """
+        weights, single = boosting.residual_weights(), replace(boosting, trees=1)
+        if self.packed:
+            for nodes, weight in zip(self._boost_packed(label, boosting), weights):
+                yield self._pipeline_of([nodes], single), weight
+            return
         examples = self._examples(label, boosting)
-        for number in range(boosting.trees):
-            tree = _fit_trees(examples, replace(boosting, trees=1, seed=boosting.seed + number))
-            # After the first, trees follow the gradient of the squared error: twice the residual.
-            weight = 2 * boosting.step if number else 1.0
+        for number, weight in enumerate(weights):
+            tree = _regressor(replace(single, seed=boosting.seed + number)).fit(examples)
             yield self._pipeline(tree), weight
             residual = F.col("label") - weight * F.col("prediction")
             examples = tree.transform(examples).withColumn("label", residual).drop("prediction")
@@ -118,11 +149,27 @@ class TrainingSet:
     def _examples(self, label: str, boosting: Boosting) -> DataFrame:
         if boosting.partitions != self._partitions:
             raise ValueError(f"these rows are laid out for fits in {self._partitions} partitions")
-        if self.label_means[label] is None:
-            raise MissingInputError(f"there are no values of {label} to train on")
+        self._require(label)
         labelled = self._scaling.transform(self.merged).where(f"{label}_weight > 0")
         return labelled.selectExpr("features", f"{label} AS label", f"{label}_weight AS weight")
 
+    def _boost_packed(self, label: str, boosting: Boosting) -> Iterator[list[Node]]:
+        self._require(label)
+        weights = boosting.residual_weights()
+        return self.packed.boost(label, weights, boosting.depth, boosting.subsample, boosting.seed)
+
+    def _require(self, label: str) -> None:
+        if self.label_means[label] is None:
+            raise MissingInputError(f"there are no values of {label} to train on")
+
+    def _pipeline_of(self, trees: Sequence[list[Node]], boosting: Boosting) -> PipelineModel:
+        scaler = self._scaling.stages[-1]
+        thresholds = [
+            [(end - mean) * (1.0 / stddev) for end in ends]
+            for ends, mean, stddev in zip(self._borders.values(), scaler.mean, scaler.std)
+        ]
+        return self._pipeline(as_regressor(self._spark, _regressor(boosting), trees, thresholds))
+
     def _pipeline(self, trees: GBTRegressionModel) -> PipelineModel:
         return PipelineModel([*self._scaling.stages, trees])
 
@@ -138,15 +185,14 @@ def split_off_newest_month(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     return rows.where(F.col("month") < newest), rows.where(F.col("month") == newest)
 
 
-def _fit_trees(examples: DataFrame, boosting: Boosting) -> GBTRegressionModel:
-    regressor = GBTRegressor(
+def _regressor(boosting: Boosting) -> GBTRegressor:
+    return GBTRegressor(
         weightCol="weight",
         # Spark ML may add a bin for zero, and would then merge others to make room for it.
         maxBins=MAX_BINS + 1,
         checkpointInterval=TREES_PER_CHECKPOINT,
         **boosting.spark_params(),
     )
-    return regressor.fit(examples)
 
 
 def _profile_features(rows: DataFrame) -> list[Row]:
@@ -154,7 +200,8 @@ def _profile_features(rows: DataFrame) -> list[Row]:
 
     All come from one pass that counts the rows per hundredth of each feature, so the quantiles are
     taken over some ten thousand counts however many rows there are. A value weighs the square root
-    of its count, so that a hot one does not use up the bins.
+    of its count, so that a hot one does not use up the bins. A feature with no more values than
+    bins also lists them as ``few_values``.
     """
     each_value = rows.selectExpr(f"posexplode(array({', '.join(FEATURES)})) AS (feature, value)")
     steps = each_value.groupBy("feature", F.expr("rint(100 * value) / 100 AS step")).agg(
@@ -168,18 +215,29 @@ def _profile_features(rows: DataFrame) -> list[Row]:
         mean="sum(n * middle) / sum(n)",
         stddev=f"if(count(*) > 1 OR max(spread) > 0, {deviation}, 0)",
         centres=f"percentile(step, array({shares}), ceil(sqrt(n)))",
+        few_values=f"if(count(*) <= {MAX_BINS}, sort_array(collect_list(step)), NULL)",
     )
     if profiles := sorted(steps.groupBy("feature").agg(*figures).collect()):
         return profiles
     raise MissingInputError("there are no rows to train on")
 
 
+def _centres(profile: Row) -> list[float]:
+    # A quarter step off the hundredths, no border between two centres falls on a real value.
+    return sorted({round(centre, 2) + 0.0025 for centre in profile.centres})
+
+
+def _borders(name: str, profile: Row) -> list[float]:
+    """Where the bins of a feature end, all but the last."""
+    is_binned = name in BINNED_FEATURES or profile.few_values is None
+    centres = _centres(profile) if is_binned else profile.few_values
+    return [(lower + upper) / 2 for lower, upper in pairwise(centres)]
+
+
 def _merge_alike(rows: DataFrame, profiles: Sequence[Row]) -> DataFrame:
     cell = dict(zip(FEATURES, FEATURES))
     for name in BINNED_FEATURES:
-        # A quarter step off the hundredths, no border between two centres falls on a real value.
-        centres = {round(centre, 2) + 0.0025 for centre in profiles[FEATURES.index(name)].centres}
-        cell[name] = _nearest(name, sorted(centres))
+        cell[name] = _nearest(name, _centres(profiles[FEATURES.index(name)]))
     lot = f"pmod(xxhash64({', '.join([*FEATURES, *LABELS])}), {LOTS_PER_CELL})"
     totals = {label: f"avg(rint({label} / {_LABEL_STEP}D)) * {_LABEL_STEP}D" for label in LABELS}
     weights = {f"{label}_weight": f"count({label})" for label in LABELS}

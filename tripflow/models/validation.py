@@ -4,16 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.frames.typed import literal_table
-from tripflow.functions.numeric import at_least
-from tripflow.models.export import saved_nodes
-from tripflow.models.serving import DURATION, FARE
-from tripflow.models.training import (
-    DEFAULT_BOOSTING,
-    Boosting,
-    TrainingSet,
-    split_off_newest_month,
-    with_prediction,
-)
+from tripflow.models.export import export_nodes, saved_nodes
+from tripflow.models.serving import DURATION, FARE, Model
+from tripflow.models.training import DEFAULT_BOOSTING, Boosting, TrainingSet, split_off_newest_month
 from tripflow.operators.features import is_training_row, split_for_training
 from tripflow.schemas import FEATURES
 
@@ -22,14 +15,15 @@ _IMPORTANCE = {"feature": "string", "train_rows": "bigint", "importance": "doubl
 
 def predict_with_holdout(rows: DataFrame, boosting: Boosting = DEFAULT_BOOSTING) -> DataFrame:
     """Split a stored table, fit both models on one side, and predict both sides, unfloored."""
-    labels = {"predicted_fare": FARE.label, "predicted_duration_min": DURATION.label}
+    targets = {"predicted_fare": FARE, "predicted_duration_min": DURATION}
     split = split_for_training(rows, seed=boosting.seed)
     if rows.isEmpty():
-        return split.withColumns({name: F.lit(None).cast("double") for name in labels})
+        return split.withColumns({name: F.lit(None).cast("double") for name in targets})
     training = TrainingSet(split.where(is_training_row()), boosting.partitions)
-    pipelines = training.fit_all([(label, boosting) for label in labels.values()])
-    for name, pipeline in zip(labels, pipelines):
-        split = with_prediction(split, pipeline, name)
+    pipelines = training.fit_all([(target.label, boosting) for target in targets.values()])
+    for (name, target), pipeline in zip(targets.items(), pipelines):
+        model = Model(target, export_nodes(rows.sparkSession, pipeline))
+        split = split.withColumn(name, model.output())
     return split
 
 
@@ -44,8 +38,8 @@ def predict_newest_month(rows: DataFrame, boosting: Boosting = DEFAULT_BOOSTING)
     if earlier.isEmpty():
         return newest.limit(0).withColumn("predicted_fare", F.lit(None).cast("double"))
     pipeline = TrainingSet(earlier, boosting.partitions).fit(FARE.label, boosting)
-    scored = with_prediction(newest, pipeline, "predicted_fare")
-    return scored.withColumn("predicted_fare", at_least(F.col("predicted_fare"), FARE.floor))
+    model = Model(FARE, export_nodes(rows.sparkSession, pipeline))
+    return newest.withColumn("predicted_fare", model.predict())
 
 
 def rank_features(rows: DataFrame, label: str, boosting: Boosting = DEFAULT_BOOSTING) -> DataFrame:
