@@ -1,5 +1,7 @@
 """Fits on packed trips, as large tables get them, held against Spark ML's own."""
 
+from unittest.mock import Mock
+
 import pytest
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
@@ -9,6 +11,7 @@ from tests.odd_tables import ordinary_trips
 from tripflow.models import histograms
 from tripflow.models.serving import DURATION, FARE
 from tripflow.models.training import PACK_ABOVE, Boosting, TrainingSet, with_prediction
+from tripflow.models.trials import run_trial
 from tripflow.operators.features import training_table
 from tripflow.schemas import FEATURES
 
@@ -73,3 +76,10 @@ def test_subsampling_follows_the_seed_and_not_the_layout(rows, packed, monkeypat
     monkeypatch.setattr(histograms, "TREES_PER_LINEAGE", 2)
     again = TrainingSet(rows.repartition(3), pack_above=0).fit(FARE.label, boosting)
     assert widest_gap(rows, first, again) == 0
+
+
+def test_a_trial_reports_the_errors_of_the_pipeline_that_it_registers(rows, packed):
+    trial = run_trial(Mock(), packed, rows, DURATION, Boosting(trees=2, depth=2))
+    scored = with_prediction(rows, trial.as_version().pipeline, "predicted")
+    mae = scored.selectExpr("avg(abs(predicted - duration_min))").first()[0]
+    assert (trial.n_train, trial.errors["mae"]) == (2000, pytest.approx(mae))

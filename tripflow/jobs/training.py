@@ -58,7 +58,7 @@ def train_models(
     version without a stage. Models are trained in turn, or ``side_by_side`` if the cluster can hold
     the rows of all their fits at once. Returns one row of figures per model.
 
-    The features are read three times: for their scales and bins, to merge them, and for the test.
+    The features are read three times: for their scales and bins, to store them, and for the test.
     """
     registry, one_writer = ModelRegistry(spark, registry_dir), Lock()
     log, source = RunLog(spark, log_dir, on_start), {"gold_path": child(gold_dir, "features")}
@@ -76,7 +76,7 @@ def train_models(
             try:
                 with run.start_child(f"train_{name}", params) as part:
                     trial = run_trial(part, training, test, target, boosting)
-                    version = trial.as_version(spark)
+                    version = trial.as_version()
                     with one_writer:
                         (number,) = registry.register([version])
                         stage = _promote_or_report(registry, name, part)

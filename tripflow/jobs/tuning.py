@@ -74,7 +74,7 @@ def tune_depth(
         trials = run_concurrently(spark, [partial(attempt, depth) for depth in depths])
         best = min(trials, key=lambda trial: (trial.errors["rmse"], trial.boosting.depth))
         run.log_params({"best_depth": best.boosting.depth})
-        ModelRegistry(spark, registry_dir).register([best.as_version(spark)])
+        ModelRegistry(spark, registry_dir).register([best.as_version()])
 
     results = (
         {

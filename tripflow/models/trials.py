@@ -2,15 +2,16 @@
 
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.models.evaluation import METRIC_DECIMALS, error_metrics
 from tripflow.models.export import export_nodes
 from tripflow.models.registry import NewVersion
-from tripflow.models.serving import Target
-from tripflow.models.training import Boosting, TrainingSet, with_prediction
+from tripflow.models.serving import Model, Target
+from tripflow.models.training import Boosting, TrainingSet
 from tripflow.schemas import FEATURES
 from tripflow.tracking.run_log import Run
 
@@ -20,7 +21,7 @@ LOGGED_BASELINE = "mae_of_mean"
 
 @dataclass(frozen=True)
 class Trial:
-    """A fitted pipeline and its ``errors``: rmse, mae, r2 and ``baseline_mae``.
+    """A fitted pipeline, its ``nodes`` and its ``errors``: rmse, mae, r2 and ``baseline_mae``.
 
     The baseline always predicts the training mean. An error that cannot be measured is None.
     """
@@ -29,6 +30,7 @@ class Trial:
     boosting: Boosting
     run_id: str
     pipeline: PipelineModel
+    nodes: pa.Table
     n_train: int
     n_unseen: int
     errors: dict[str, float | None]
@@ -40,10 +42,9 @@ class Trial:
             for name, error in self.errors.items()
         }
 
-    def as_version(self, spark: SparkSession) -> NewVersion:
+    def as_version(self) -> NewVersion:
         """The model in the form that the registry takes."""
-        nodes = export_nodes(spark, self.pipeline)
-        return NewVersion(self.target.model_name, self.run_id, nodes, self.pipeline)
+        return NewVersion(self.target.model_name, self.run_id, self.nodes, self.pipeline)
 
 
 def run_trial(
@@ -51,14 +52,15 @@ def run_trial(
 ) -> Trial:
     """Fit a model, test it in one pass, and log it to a run that was opened with ``fit_params``."""
     pipeline = training.fit(target.label, boosting)
+    nodes = export_nodes(unseen.sparkSession, pipeline)
     metrics = error_metrics("predicted", target.label)
     metrics["baseline_mae"] = error_metrics("mean", target.label)["mae"]
     mean = F.lit(training.label_means[target.label])
-    scored = with_prediction(unseen, pipeline, "predicted").withColumn("mean", mean)
+    scored = unseen.withColumns({"predicted": Model(target, nodes).output(), "mean": mean})
     n_unseen, *values = scored.selectExpr("count(*)", *metrics.values()).first()
 
     errors = dict(zip(metrics, values))
-    trial = Trial(target, boosting, run.run_id, pipeline, training.n_rows, n_unseen, errors)
+    trial = Trial(target, boosting, run.run_id, pipeline, nodes, training.n_rows, n_unseen, errors)
     run.log_params({"test_rows": n_unseen})
     logged = trial.rounded_errors()
     logged[LOGGED_BASELINE] = logged.pop("baseline_mae")
