@@ -83,3 +83,16 @@ def test_a_trial_reports_the_errors_of_the_pipeline_that_it_registers(rows, pack
     scored = with_prediction(rows, trial.as_version().pipeline, "predicted")
     mae = scored.selectExpr("avg(abs(predicted - duration_min))").first()[0]
     assert (trial.n_train, trial.errors["mae"]) == (2000, pytest.approx(mae))
+
+
+def test_packed_trips_are_read_twice_for_any_number_of_fits(spark, rows):
+    n_read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    training = TrainingSet(rows.mapInArrow(count, rows.schema), pack_above=0)
+    training.fit_all([(target.label, Boosting(trees=2, depth=1)) for target in (FARE, DURATION)])
+    assert n_read.value == 2 * 2000
