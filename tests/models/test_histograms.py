@@ -96,3 +96,16 @@ def test_packed_trips_are_read_twice_for_any_number_of_fits(spark, rows):
     training = TrainingSet(rows.mapInArrow(count, rows.schema), pack_above=0)
     training.fit_all([(target.label, Boosting(trees=2, depth=1)) for target in (FARE, DURATION)])
     assert n_read.value == 2 * 2000
+
+
+@pytest.mark.parametrize("depth", [7, 9])
+def test_deep_trees_tell_all_their_leaves_apart(spark, depth):
+    digits = {"hour": "id % 8", "day_of_week": "id div 8 % 8", "month_num": "id div 64"}
+    cells = spark.range(2**depth).selectExpr(
+        *(f"{digits.get(name, 0)} AS {name}" for name in FEATURES),
+        "double(id) AS fare_amount",
+        "double(id) AS duration_min",
+    )
+    boosting = Boosting(trees=2, depth=depth, subsample=1.0)
+    pipeline = TrainingSet(cells, pack_above=0).fit(DURATION.label, boosting)
+    assert with_prediction(cells, pipeline, "minutes").where("minutes != duration_min").isEmpty()
