@@ -2,6 +2,7 @@
 
 from unittest.mock import Mock
 
+import pyarrow as pa
 import pytest
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
@@ -9,7 +10,8 @@ from pyspark.sql import functions as F
 from tests.builders import trip, trips
 from tests.odd_tables import ordinary_trips
 from tripflow.models import histograms
-from tripflow.models.serving import DURATION, FARE
+from tripflow.models.export import as_tree, export_nodes
+from tripflow.models.serving import DURATION, FARE, Model
 from tripflow.models.training import PACK_ABOVE, Boosting, TrainingSet, with_prediction
 from tripflow.models.trials import run_trial
 from tripflow.operators.features import training_table
@@ -109,3 +111,10 @@ def test_deep_trees_tell_all_their_leaves_apart(spark, depth):
     boosting = Boosting(trees=2, depth=depth, subsample=1.0)
     pipeline = TrainingSet(cells, pack_above=0).fit(DURATION.label, boosting)
     assert with_prediction(cells, pipeline, "minutes").where("minutes != duration_min").isEmpty()
+
+
+def test_packed_trees_grown_one_at_a_time_add_up_to_a_single_fit(spark, rows, packed, fitted):
+    grown = enumerate(packed.grow(DURATION.label, ON_ALL_TRIPS))
+    trees = [as_tree(export_nodes(spark, tree), number, weight) for number, (tree, weight) in grown]
+    gap = F.abs(Model(DURATION, pa.concat_tables(trees)).output() - F.col("whole"))
+    assert with_prediction(rows, fitted, "whole").agg(F.max(gap)).first()[0] < 1e-9
