@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.builders import trip, trips
 from tests.odd_tables import ordinary_trips
 from tripflow.models import histograms
-from tripflow.models.export import as_tree, export_nodes
+from tripflow.models.export import as_tree, export_nodes, saved_nodes
 from tripflow.models.serving import DURATION, FARE, Model
 from tripflow.models.training import PACK_ABOVE, Boosting, TrainingSet, with_prediction
 from tripflow.models.trials import run_trial
@@ -118,3 +118,11 @@ def test_packed_trees_grown_one_at_a_time_add_up_to_a_single_fit(spark, rows, pa
     trees = [as_tree(export_nodes(spark, tree), number, weight) for number, (tree, weight) in grown]
     gap = F.abs(Model(DURATION, pa.concat_tables(trees)).output() - F.col("whole"))
     assert with_prediction(rows, fitted, "whole").agg(F.max(gap)).first()[0] < 1e-9
+
+
+def test_splits_remove_as_much_error_as_spark_ml_counts(spark, fitted, by_spark_ml):
+    def removed_by_tree(pipeline) -> dict[int, float]:
+        nodes = saved_nodes(spark, pipeline.stages[-1]).groupBy("tree_no")
+        return dict(nodes.agg(F.expr("sum(error_removed * tree_weight)")).collect())
+
+    assert removed_by_tree(fitted) == pytest.approx(removed_by_tree(by_spark_ml), rel=1e-4)
