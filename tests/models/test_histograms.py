@@ -4,6 +4,7 @@ from unittest.mock import Mock
 
 import pyarrow as pa
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
@@ -126,3 +127,8 @@ def test_splits_remove_as_much_error_as_spark_ml_counts(spark, fitted, by_spark_
         return dict(nodes.agg(F.expr("sum(error_removed * tree_weight)")).collect())
 
     assert removed_by_tree(fitted) == pytest.approx(removed_by_tree(by_spark_ml), rel=1e-4)
+
+
+def test_a_pipeline_of_packed_trips_can_be_saved_and_loaded(rows, fitted, tmp_path):
+    fitted.save(path := str(tmp_path / "pipeline"))
+    assert widest_gap(rows, fitted, PipelineModel.load(path)) == 0
