@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import trip, trips
 from tests.odd_tables import ordinary_trips
+from tripflow.errors import MissingInputError
 from tripflow.models import histograms
 from tripflow.models.export import as_tree, export_nodes, saved_nodes
 from tripflow.models.serving import DURATION, FARE, Model
@@ -132,3 +133,13 @@ def test_splits_remove_as_much_error_as_spark_ml_counts(spark, fitted, by_spark_
 def test_a_pipeline_of_packed_trips_can_be_saved_and_loaded(rows, fitted, tmp_path):
     fitted.save(path := str(tmp_path / "pipeline"))
     assert widest_gap(rows, fitted, PipelineModel.load(path)) == 0
+
+
+def test_trips_without_a_label_are_left_out_of_that_labels_fit_only(rows):
+    gaps = {"fare_amount": "if(hour < 12, 8D, NULL)", "duration_min": "double(NULL)"}
+    blanked = rows.withColumns({label: F.expr(value) for label, value in gaps.items()})
+    training = TrainingSet(blanked, pack_above=0)
+    with pytest.raises(MissingInputError, match="no values of duration_min"):
+        training.fit(DURATION.label)
+    pipeline = training.fit(FARE.label, Boosting(trees=2))
+    assert with_prediction(rows, pipeline, "fare").where("fare != 8").isEmpty()
