@@ -9,6 +9,7 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
 from tests.builders import trip, trips
+from tests.compare import plan_of
 from tests.odd_tables import ordinary_trips
 from tripflow.errors import MissingInputError
 from tripflow.models import histograms
@@ -16,6 +17,7 @@ from tripflow.models.export import as_tree, export_nodes, saved_nodes
 from tripflow.models.serving import DURATION, FARE, Model
 from tripflow.models.training import PACK_ABOVE, Boosting, TrainingSet, with_prediction
 from tripflow.models.trials import run_trial
+from tripflow.models.validation import predict_newest_month
 from tripflow.operators.features import training_table
 from tripflow.schemas import FEATURES
 
@@ -143,3 +145,9 @@ def test_trips_without_a_label_are_left_out_of_that_labels_fit_only(rows):
         training.fit(DURATION.label)
     pipeline = training.fit(FARE.label, Boosting(trees=2))
     assert with_prediction(rows, pipeline, "fare").where("fare != 8").isEmpty()
+
+
+def test_the_newest_month_is_scored_in_batches(rows):
+    months = rows.withColumn("month", F.expr("if(hour < 12, '2024-01', '2024-02')"))
+    plan = plan_of(predict_newest_month(months, Boosting(trees=1, depth=2)))
+    assert "score_trees(" in plan and "UDF(" not in plan
