@@ -21,8 +21,6 @@ SESSION_SETTINGS = {
 }
 SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
-    # With a few files open at once, a task need not sort its rows by partition before writing.
-    "spark.sql.maxConcurrentOutputFileWriters": "8",
     # Trips take 30 % less space than with Snappy, and are written and read as fast.
     "spark.sql.parquet.compression.codec": "zstd",
 }
@@ -33,8 +31,8 @@ T = TypeVar("T")
 def build_session(app_name: str = "tripflow") -> SparkSession:
     """A session for the command line, with those ``SQL_DEFAULTS`` that the user has not set.
 
-    Master, memory and folders come from Spark's own settings. Nothing else in the library changes
-    the settings of a session.
+    Master, memory and folders come from Spark's own settings. Nothing else in the library leaves
+    the settings of a session changed.
     """
     spark = SparkSession.builder.appName(app_name).config(map=SESSION_SETTINGS).getOrCreate()
     for key, value in SQL_DEFAULTS.items():

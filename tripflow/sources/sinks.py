@@ -1,10 +1,13 @@
 """Writing Parquet tables: new, in place of an old one, or a few partitions at a time.
 
-Rows are written by the tasks that hold them, with no shuffle. Trips arrive in monthly files, so a
-task writes to one or two partitions and a large month is shared among many tasks.
+Rows are written by the tasks that hold them, with no shuffle and no sort. Trips arrive in monthly
+files, so a task writes to one or two partitions and a large month is shared among many tasks.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections import Counter
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +18,35 @@ from tripflow.sources.storage import child, exists
 
 # Trips take 20 to 30 bytes each in Parquet, so this keeps a file near 128 MB at most.
 MAX_ROWS_PER_FILE = 5_000_000
+# Enough for the hours of a day. A task that meets more partitions sorts the rest of its rows.
+OPEN_FILES_PER_TASK = 32
+
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+# Writes run side by side, and the last one of a session to end takes the setting back.
+_unsorted_writes: Counter[SparkSession] = Counter()
+_one_at_a_time = Lock()
+
+
+@contextmanager
+def unsorted_writes(spark: SparkSession) -> Iterator[None]:
+    """Have tasks keep a file open for each partition they write to, unless the user says otherwise.
+
+    By default, a task first gathers all of its rows in memory to sort them by partition.
+    """
+    with _one_at_a_time:
+        ours = spark in _unsorted_writes or spark.conf.get(_OPEN_FILES_SETTING, None) is None
+        if ours:
+            spark.conf.set(_OPEN_FILES_SETTING, OPEN_FILES_PER_TASK)
+            _unsorted_writes[spark] += 1
+    try:
+        yield
+    finally:
+        if ours:
+            with _one_at_a_time:
+                _unsorted_writes[spark] -= 1
+                if not _unsorted_writes[spark]:
+                    del _unsorted_writes[spark]
+                    spark.conf.unset(_OPEN_FILES_SETTING)
 
 
 def is_fed_by_stream(spark: SparkSession, path: str) -> bool:
@@ -69,4 +101,5 @@ def _write(frame: DataFrame, path: str, partition_by: Sequence[str], mode: str,
     if is_fed_by_stream(frame.sparkSession, path):
         raise TableInUseError(f"a stream keeps {path}; batch jobs can change only a copy of it")
     writer = frame.write.mode(mode).options(maxRecordsPerFile=MAX_ROWS_PER_FILE, **options)
-    writer.partitionBy(*partition_by).parquet(path)
+    with unsorted_writes(frame.sparkSession):
+        writer.partitionBy(*partition_by).parquet(path)
