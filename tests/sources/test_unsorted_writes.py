@@ -4,6 +4,7 @@ import time
 from pathlib import Path
 
 from tripflow.sources.sinks import overwrite_table, unsorted_writes
+from tripflow.streaming.sinks import Sink, finish
 
 SETTING = "spark.sql.maxConcurrentOutputFileWriters"
 N_ROWS = 100_000
@@ -36,3 +37,16 @@ def test_the_users_number_of_open_files_stands(spark):
     with unsorted_writes(session):
         assert session.conf.get(SETTING) == "0"
     assert session.conf.get(SETTING, None) == "0"
+
+
+def append_by_stream(spark, folder: Path, n_parts: int) -> int:
+    """Deliver more rows and let a stream catch up. Returns how many rows its table then has."""
+    hot, table = str(folder / "hot"), folder / "table"
+    spark.range(N_ROWS).write.parquet(hot, mode="append")
+    rows = watched(spark.readStream.schema("id bigint").parquet(hot), table, n_parts)
+    finish(Sink(str(table), str(folder / "progress"), until_caught_up=True).append(rows, ["part"]))
+    return spark.read.parquet(str(table)).count()
+
+
+def test_a_stream_holds_no_rows_back(spark, tmp_path):
+    assert append_by_stream(spark.newSession(), tmp_path, n_parts=2) == N_ROWS

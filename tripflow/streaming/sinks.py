@@ -7,15 +7,17 @@ is plain Parquet. The others change rows, and are kept as a ``SnapshotTable``.
 
 import uuid
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager, suppress
 from dataclasses import dataclass
+from threading import Thread
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tripflow.errors import TableInUseError
-from tripflow.sources.sinks import MAX_ROWS_PER_FILE, is_fed_by_stream
+from tripflow.sources.sinks import MAX_ROWS_PER_FILE, is_fed_by_stream, unsorted_writes
 from tripflow.sources.snapshots import SnapshotTable
 from tripflow.sources.storage import list_names
 
@@ -44,7 +46,12 @@ class Sink:
             raise TableInUseError(f"a stream would hide what a batch job put in {self.target_dir}")
         writer = rows.writeStream.format("parquet").partitionBy(*partition_by)
         options = {"path": self.target_dir, "maxRecordsPerFile": MAX_ROWS_PER_FILE}
-        return self._start(spark, writer.options(**options))
+        # Every batch looks up in the session how to write, so the setting must outlast the start.
+        with ExitStack() as setting:
+            setting.enter_context(unsorted_writes(spark))
+            stream = self._start(spark, writer.options(**options))
+            Thread(target=_hold_while, args=(stream, setting.pop_all()), daemon=True).start()
+        return stream
 
     def republish(self, figures: DataFrame) -> StreamingQuery:
         """Replace the table with a small aggregate's current state after every batch."""
@@ -115,6 +122,12 @@ class Sink:
         return writer.option("checkpointLocation", self.checkpoint_dir).start()
 
 
+def _hold_while(stream: StreamingQuery, held: ExitStack) -> None:
+    """Let go once the stream has ended. Its error still reaches whoever else waits for it."""
+    with held, suppress(StreamingQueryException):
+        stream.awaitTermination()
+
+
 @contextmanager
 def _handed_to(spark: SparkSession, batch: DataFrame) -> Iterator[DataFrame]:
     """A batch's rows, computed once, in a session that may plan adaptively, unlike the stream's."""
