@@ -3,7 +3,7 @@
 import time
 from pathlib import Path
 
-from tripflow.sources.sinks import overwrite_table, unsorted_writes
+from tripflow.sources.sinks import create_table, overwrite_table, unsorted_writes
 from tripflow.streaming.sinks import Sink, finish
 
 SETTING = "spark.sql.maxConcurrentOutputFileWriters"
@@ -39,6 +39,12 @@ def test_the_users_number_of_open_files_stands(spark):
     assert session.conf.get(SETTING, None) == "0"
 
 
+def test_creating_a_table_holds_no_rows_back(spark, tmp_path):
+    table = tmp_path / "table"
+    create_table(watched(spark.range(N_ROWS), table), str(table), ["part"])
+    assert spark.read.parquet(str(table)).count() == N_ROWS
+
+
 def append_by_stream(spark, folder: Path, n_parts: int) -> int:
     """Deliver more rows and let a stream catch up. Returns how many rows its table then has."""
     hot, table = str(folder / "hot"), folder / "table"
