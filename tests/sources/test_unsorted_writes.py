@@ -3,6 +3,8 @@
 import time
 from pathlib import Path
 
+import pytest
+
 from tripflow.sources.sinks import create_table, overwrite_table, unsorted_writes
 from tripflow.streaming.sinks import Sink, finish
 
@@ -39,6 +41,13 @@ def test_the_users_number_of_open_files_stands(spark):
     assert session.conf.get(SETTING, None) == "0"
 
 
+def test_a_failed_write_leaves_the_session_as_it_was(spark):
+    session = spark.newSession()
+    with pytest.raises(OSError), unsorted_writes(session):
+        raise OSError("the disk is full")
+    assert session.conf.get(SETTING, None) is None
+
+
 def test_creating_a_table_holds_no_rows_back(spark, tmp_path):
     table = tmp_path / "table"
     create_table(watched(spark.range(N_ROWS), table), str(table), ["part"])
