@@ -5,7 +5,12 @@ from pathlib import Path
 
 import pytest
 
-from tripflow.sources.sinks import create_table, overwrite_table, unsorted_writes
+from tripflow.sources.sinks import (
+    create_table,
+    overwrite_table,
+    replace_partitions,
+    unsorted_writes,
+)
 from tripflow.streaming.sinks import Sink, finish
 
 SETTING = "spark.sql.maxConcurrentOutputFileWriters"
@@ -48,6 +53,12 @@ def test_a_failed_write_leaves_the_session_as_it_was(spark):
     assert session.conf.get(SETTING, None) is None
 
 
+def test_replacing_partitions_holds_no_rows_back(spark, tmp_path):
+    overwrite_table(spark.range(3).selectExpr("id", "id AS part"), str(tmp_path), ["part"])
+    replace_partitions(watched(spark.range(N_ROWS), tmp_path), str(tmp_path), ["part"])
+    assert spark.read.parquet(str(tmp_path)).count() == N_ROWS + 1
+
+
 def test_creating_a_table_holds_no_rows_back(spark, tmp_path):
     table = tmp_path / "table"
     create_table(watched(spark.range(N_ROWS), table), str(table), ["part"])
