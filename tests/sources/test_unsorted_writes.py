@@ -76,3 +76,8 @@ def append_by_stream(spark, folder: Path, n_parts: int) -> int:
 
 def test_a_stream_holds_no_rows_back(spark, tmp_path):
     assert append_by_stream(spark.newSession(), tmp_path, n_parts=2) == N_ROWS
+
+
+def test_a_restarted_stream_holds_no_rows_back_with_a_partition_per_hour(spark, tmp_path):
+    totals = [append_by_stream(spark.newSession(), tmp_path, n_parts=24) for _ in range(2)]
+    assert totals == [N_ROWS, 2 * N_ROWS]
