@@ -1,6 +1,7 @@
 """A task writes its rows as they come, so that its memory does not grow with their number."""
 
 import time
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
@@ -65,6 +66,15 @@ def test_creating_a_table_holds_no_rows_back(spark, tmp_path):
     assert spark.read.parquet(str(table)).count() == N_ROWS
 
 
+def test_a_write_that_ends_does_not_make_another_one_sort(spark):
+    session = spark.newSession()
+    with ExitStack() as later:
+        with unsorted_writes(session):
+            later.enter_context(unsorted_writes(session))
+        assert int(session.conf.get(SETTING)) > 0
+    assert session.conf.get(SETTING, None) is None
+
+
 def append_by_stream(spark, folder: Path, n_parts: int) -> int:
     """Deliver more rows and let a stream catch up. Returns how many rows its table then has."""
     hot, table = str(folder / "hot"), folder / "table"
