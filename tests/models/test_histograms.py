@@ -151,3 +151,19 @@ def test_the_newest_month_is_scored_in_batches(rows):
     months = rows.withColumn("month", F.expr("if(hour < 12, '2024-01', '2024-02')"))
     plan = plan_of(predict_newest_month(months, Boosting(trees=1, depth=2)))
     assert "score_trees(" in plan and "UDF(" not in plan
+
+
+def test_a_trip_is_packed_from_one_array_that_keeps_its_gaps(rows, monkeypatch):
+    handed_over, map_in_arrow = [], type(rows).mapInArrow
+
+    def note_columns(frame, *arguments):
+        handed_over.extend(kind for _, kind in frame.dtypes)
+        return map_in_arrow(frame, *arguments)
+
+    monkeypatch.setattr(type(rows), "mapInArrow", note_columns)
+    blanked = rows.withColumn("fare_amount", F.expr("if(hour < 12, fare_amount, NULL)"))
+    blocks = TrainingSet(blanked, pack_above=0).packed.blocks
+    assert handed_over == ["array<double>"]
+    stored = blocks.selectExpr("sum(fare_amount_count)", "sum(fare_amount_total)").first()
+    given = blanked.selectExpr("count(fare_amount)", "sum(fare_amount)").first()
+    assert tuple(stored) == pytest.approx(tuple(given))

@@ -76,10 +76,12 @@ class PackedTrips:
         # Copies of a trip share a lot. With their source in the key, they do not share a task.
         source = F.spark_partition_id()
         dealt = rows.select(*borders, *labels, lot).repartition(tasks, "lot", source)
+        # One array per trip reaches Python much faster than a column for each of its values.
+        trips = dealt.select(F.array(*borders, *labels, "lot").cast("array<double>").alias("trip"))
         layout = ["codes binary", "lots binary"]
         layout += [f"{y}_values binary, {y}_total double, {y}_count bigint" for y in labels]
         pack = partial(_pack, dict(borders), self._fields, list(labels))
-        self.blocks = materialize(dealt.mapInArrow(pack, ", ".join(layout)))
+        self.blocks = materialize(trips.mapInArrow(pack, ", ".join(layout)))
         means = (f"try_divide(sum({y}_total), sum({y}_count)) AS {y}" for y in labels)
         self.label_means = self.blocks.selectExpr(*means).first().asDict()
 
@@ -220,15 +222,17 @@ def _pack(
     labels: list[str],
     batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
+    names = [*borders, *labels, "lot"]
     while some := list(islice(batches, ARROW_BATCHES_PER_BLOCK)):
-        trips = pa.Table.from_batches(some)
-        codes = np.zeros((fields[-1].code + 1, len(trips)), np.uint16)
+        flat = pa.chunked_array([batch["trip"].flatten() for batch in some]).to_numpy()
+        trips = dict(zip(names, flat.reshape(-1, len(names)).T))
+        lots = trips["lot"].astype(np.uint16)
+        codes = np.zeros((fields[-1].code + 1, len(lots)), np.uint16)
         for (name, ends), (code, shift, _) in zip(borders.items(), fields):
-            codes[code] |= np.searchsorted(ends, trips[name].to_numpy()).astype(np.uint16) << shift
-        lots = trips["lot"].to_numpy().astype(np.uint16)
+            codes[code] |= np.searchsorted(ends, trips[name]).astype(np.uint16) << shift
         block = {"codes": codes.tobytes(), "lots": lots.tobytes()}
         for label in labels:
-            values = trips[label].to_numpy().astype(float)
+            values = trips[label].copy()
             block[f"{label}_values"] = _in_steps(values).tobytes()
             block[f"{label}_total"] = float(np.nansum(values))
             block[f"{label}_count"] = int(np.count_nonzero(~np.isnan(values)))
