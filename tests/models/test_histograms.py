@@ -2,6 +2,7 @@
 
 from unittest.mock import Mock
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.ml import PipelineModel
@@ -167,3 +168,25 @@ def test_a_trip_is_packed_from_one_array_that_keeps_its_gaps(rows, monkeypatch):
     stored = blocks.selectExpr("sum(fare_amount_count)", "sum(fare_amount_total)").first()
     given = blanked.selectExpr("count(fare_amount)", "sum(fare_amount)").first()
     assert tuple(stored) == pytest.approx(tuple(given))
+
+
+@pytest.mark.parametrize("n_leaves", [1, 2, 8, 9, 64, 65, 128, 200])
+def test_looking_up_masks_finds_the_same_leaves_as_walking_the_tree(n_leaves):
+    random = np.random.default_rng(n_leaves)
+    fields, bins = histograms._lay_out([range(31)] * 3), random.integers(32, size=(3, 5000))
+    codes = np.array([bins[0] | bins[1] << 5, bins[2]], np.uint16)
+    tree, walked = [histograms.Node(0.0, 0.0)], np.zeros(5000, int)
+    for _ in range(n_leaves - 1):
+        number, feature, left = np.bincount(walked).argmax(), random.integers(3), len(tree)
+        last_left = int(np.median(bins[feature, walked == number]))
+        tree[number] = histograms.Node(0.0, 0.0, feature, last_left, left)
+        tree += [histograms.Node(0.0, left / 4), histograms.Node(0.0, (left + 1) / 4)]
+        walked = np.where(walked == number, left + (bins[feature] > last_left), walked)
+
+    leaves = [number for number, node in enumerate(tree) if node.feature < 0]
+    for first, masks in histograms._leaf_masks(fields, tree, leaves).items():
+        bits = {leaf: 1 << place for place, leaf in enumerate(leaves[first : first + 64])}
+        assert histograms._route(masks, codes).tolist() == [bits.get(no, 0) for no in walked]
+    block = codes, np.zeros(5000, np.uint16), histograms._in_steps(walked / 4)
+    ((_, _, residuals),) = histograms._subtract(fields, [(tree, 1.0)], [block])
+    assert not residuals.any()

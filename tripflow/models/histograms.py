@@ -35,6 +35,7 @@ _RESIDUAL_STEP = 2.0**-16
 _LOTS = 1 << 16
 # The bins of a few features share one code of this many bits, and are counted together.
 _CODE_BITS = 10
+_LEAVES_PER_MASK = 64
 
 # The codes, the lots and the residuals of some trips.
 Block = tuple[np.ndarray, np.ndarray, np.ndarray]
@@ -94,9 +95,10 @@ class PackedTrips:
         try:
             for number, weight in enumerate(weights):
                 if number % TREES_PER_LINEAGE:
-                    residuals = cached[-1].map(partial(_subtract, self._fields, trees[-1:]))
+                    source, pending = cached[-1], trees[-1:]
                 else:
-                    residuals = labelled.map(partial(_subtract, self._fields, list(trees)))
+                    source, pending = labelled, list(trees)
+                residuals = source.mapPartitions(partial(_subtract, self._fields, pending))
                 cached.append(residuals.persist(StorageLevel.MEMORY_AND_DISK_DESER))
                 draw = partial(_draw_lots, subsample, [seed % 2**64, number])
                 count = partial(_histograms, residuals, self._fields, draw)
@@ -153,18 +155,18 @@ def _histograms(
 
     def add_up(blocks: Iterator[Block]) -> Iterator[np.ndarray]:
         is_drawn, by_code = draw(), np.zeros((fields[-1].code + 1, 2, size))
-        offsets = np.zeros(len(tree), np.intp)
-        offsets[leaves] = np.arange(len(leaves)) << _CODE_BITS
+        groups = _leaf_masks(fields, tree, leaves)
         for codes, lots, values in blocks:
-            reached, wanted = _route(fields, tree, codes), np.zeros(len(lots), bool)
-            for leaf in leaves:
-                wanted |= reached == leaf
-            rows = np.flatnonzero(wanted & is_drawn.take(lots))
-            starts, drawn = offsets.take(reached.take(rows)), values.take(rows).astype(float)
-            for code, (counts, sums) in zip(codes, by_code):
-                keys = starts + code.take(rows)
-                counts += np.bincount(keys, minlength=size)
-                sums += np.bincount(keys, drawn, size)
+            wanted = is_drawn.take(lots)
+            for first, masks in groups.items():
+                reached = _route(masks, codes)
+                rows = np.flatnonzero(wanted & (reached != 0))
+                starts = (_bit_number(reached.take(rows)).astype(np.intp) + first) << _CODE_BITS
+                drawn = values.take(rows).astype(float)
+                for code, (counts, sums) in zip(codes, by_code):
+                    keys = starts + code.take(rows)
+                    counts += np.bincount(keys, minlength=size)
+                    sums += np.bincount(keys, drawn, size)
         by_bin = np.zeros((len(leaves), 2, len(fields), max(field.mask for field in fields) + 1))
         for feature, (code, shift, mask) in enumerate(fields):
             spread = by_code[code].reshape(2, len(leaves), -1, mask + 1, 1 << shift)
@@ -178,27 +180,59 @@ def _draw_lots(share: float, seed: Sequence[int]) -> np.ndarray:
     return np.random.default_rng(seed).random(_LOTS) < share
 
 
-def _route(fields: list[_Field], tree: list[Node], codes: np.ndarray) -> np.ndarray:
-    """The number of each trip's leaf."""
-    kind = np.min_scalar_type(len(tree)).type
-    reached, bins = np.zeros(codes.shape[1], kind), {}
+def _leaf_masks(fields: list[_Field], tree: list[Node], leaves: list[int]) -> dict[int, np.ndarray]:
+    """For every value of every code, a bit for each of the leaves that a trip with it can reach.
+
+    Leaves are taken in groups that fit one mask, each under the place of its first in ``leaves``.
+    """
+    values = np.arange(1 << _CODE_BITS)
+    admits = np.ones((len(tree), fields[-1].code + 1, len(values)), bool)
     for number, node in enumerate(tree):
-        if node.feature < 0:
-            continue
-        if node.feature not in bins:
+        if node.feature >= 0:
             code, shift, mask = fields[node.feature]
-            bins[node.feature] = (codes[code] >> shift) & mask
-        goes_right = (bins[node.feature] > node.last_left).view(np.uint8)
-        reached += (reached == number).view(np.uint8) * (goes_right + kind(node.left - number))
+            goes_right = ((values >> shift) & mask) > node.last_left
+            children = admits[node.left : node.left + 2]
+            children[:] = admits[number]
+            children[:, code] &= [~goes_right, goes_right]
+    groups = {}
+    for first in range(0, len(leaves), _LEAVES_PER_MASK):
+        some = leaves[first : first + _LEAVES_PER_MASK]
+        kind = np.min_scalar_type(1 << (len(some) - 1))
+        bits = admits[some].astype(kind) << np.arange(len(some), dtype=kind)[:, None, None]
+        groups[first] = bits.sum(axis=0, dtype=kind)
+    return groups
+
+
+def _route(masks: np.ndarray, codes: np.ndarray) -> np.ndarray:
+    """The bit of each trip's leaf, if that is in the group, by a lookup per code at any depth."""
+    reached = np.full(codes.shape[1], np.bitwise_or.reduce(masks, axis=None))
+    for by_value, code in zip(masks, codes):
+        if by_value.min() < by_value.max():
+            # Codes are always in range; this mode only spares the check.
+            reached &= by_value.take(code, mode="wrap")
     return reached
 
 
-def _subtract(fields: list[_Field], trees: list[tuple[list[Node], float]], block: Block) -> Block:
-    codes, lots, residuals = block
+def _bit_number(reached: np.ndarray) -> np.ndarray:
+    """The position of each mask's only bit, or the mask's width if it has none."""
+    return np.bitwise_count(reached - 1)
+
+
+def _subtract(
+    fields: list[_Field], trees: list[tuple[list[Node], float]], blocks: Iterable[Block]
+) -> Iterator[Block]:
+    steps = []
     for tree, weight in trees:
-        outputs = _in_steps(np.array([weight * node.mean for node in tree]))
-        residuals = residuals - outputs.take(_route(fields, tree, codes))
-    return codes, lots, residuals
+        leaves = [number for number, node in enumerate(tree) if node.feature < 0]
+        outputs = _in_steps(np.array([weight * tree[leaf].mean for leaf in leaves]))
+        for first, masks in _leaf_masks(fields, tree, leaves).items():
+            # Trips whose leaf is in another group select a trailing zero.
+            some = outputs[first : first + _LEAVES_PER_MASK]
+            steps.append((masks, np.pad(some, (0, _LEAVES_PER_MASK))))
+    for codes, lots, residuals in blocks:
+        for masks, outputs in steps:
+            residuals = residuals - outputs.take(_bit_number(_route(masks, codes)))
+        yield codes, lots, residuals
 
 
 def _in_steps(values: np.ndarray) -> np.ndarray:
