@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.ml import PipelineModel
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import functions as F
 
 from tests.builders import trip, trips
@@ -190,3 +190,12 @@ def test_looking_up_masks_finds_the_same_leaves_as_walking_the_tree(n_leaves):
     block = codes, np.zeros(5000, np.uint16), histograms._in_steps(walked / 4)
     ((_, _, residuals),) = histograms._subtract(fields, [(tree, 1.0)], [block])
     assert not residuals.any()
+
+
+def test_a_model_that_grows_in_steps_is_exported_once_per_step(rows, packed, fitted, monkeypatch):
+    monkeypatch.setattr(GBTRegressionModel, "load", load := Mock(wraps=GBTRegressionModel.load))
+    steps = packed.grow_in_steps(DURATION.label, ON_ALL_TRIPS, step=2)
+    half, whole = (Model(DURATION, nodes) for nodes in steps)
+    assert (half.trees.n_trees, whole.trees.n_trees, load.call_count) == (2, 4, 2)
+    gap = F.abs(whole.output() - F.col("at_once"))
+    assert with_prediction(rows, fitted, "at_once").agg(F.max(gap)).first()[0] < 1e-9

@@ -7,21 +7,18 @@ that it can be compared with the Production version before anyone promotes it.
 from collections.abc import Sequence
 from dataclasses import replace
 from functools import partial
-from itertools import islice
 
-import pyarrow as pa
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.frames.typed import literal_table, records_table
 from tripflow.models.evaluation import error_after_each_tree, error_metrics
-from tripflow.models.export import as_tree, export_nodes, first_trees
+from tripflow.models.export import first_trees
 from tripflow.models.registry import ModelRegistry, NewVersion
 from tripflow.models.serving import DURATION, Model, Target
 from tripflow.models.training import DEFAULT_BOOSTING, Boosting, TrainingSet, split_off_newest_month
 from tripflow.models.trials import Trial, fit_params, run_trial
-from tripflow.runtime import run_concurrently
+from tripflow.runtime import materialize, run_concurrently
 from tripflow.tracking.run_log import MODEL_EXPERIMENT, RunLog
 
 DEPTHS = (3, 5, 7)
@@ -108,21 +105,17 @@ def grow_until_converged(
         earlier, newest = split_off_newest_month(rows)
         training = TrainingSet(earlier, boosting.partitions)
         mean = training.label_means[target.label]
-        growth = enumerate(training.grow(target.label, replace(boosting, trees=max_trees)))
-
-        def export(number: int, tree: tuple[PipelineModel, float]) -> pa.Table:
-            return as_tree(export_nodes(spark, tree[0]), number, weight=tree[1])
-
-        trees = []
-        for _ in range(max_trees // TREES_PER_CHECK):
-            # Each tree is exported while the next one is being fitted.
-            exports = (partial(export, *tree) for tree in islice(growth, TREES_PER_CHECK))
-            trees += run_concurrently(spark, exports)
-            nodes = pa.concat_tables(trees)
-            validation = _rmse_at_each_check(newest, Model(target, nodes), mean)
-            if validation[len(trees)] > CONVERGED_ABOVE * validation[len(trees) - TREES_PER_CHECK]:
+        # Every check reads these rows, which would otherwise be picked from all months again.
+        newest = materialize(newest)
+        validation = {0: _rmse_of_mean(newest, target, mean)}
+        longest = replace(boosting, trees=max_trees)
+        for nodes in training.grow_in_steps(target.label, longest, TREES_PER_CHECK):
+            model = Model(target, nodes)
+            validation |= _rmse_at_each_check(newest, model)
+            *_, before, now = validation.values()
+            if now > CONVERGED_ABOVE * before:
                 break
-        fitted = _rmse_at_each_check(earlier, Model(target, nodes), mean)
+        fitted = {0: _rmse_of_mean(earlier, target, mean), **_rmse_at_each_check(earlier, model)}
 
         best = min(validation, key=lambda n: (validation[n], n))
         for n, rmse in validation.items():
@@ -136,9 +129,11 @@ def grow_until_converged(
     return literal_table(spark, curve, _GROWTH_RESULT)
 
 
-def _rmse_at_each_check(rows: DataFrame, model: Model, mean: float) -> dict[int, float]:
-    rmse_of_mean = error_metrics(f"{mean!r}D", model.target.label)["rmse"]
+def _rmse_of_mean(rows: DataFrame, target: Target, mean: float) -> float:
+    return rows.selectExpr(error_metrics(f"{mean!r}D", target.label)["rmse"]).first()[0]
+
+
+def _rmse_at_each_check(rows: DataFrame, model: Model) -> dict[int, float]:
     checks = list(range(TREES_PER_CHECK, model.trees.n_trees + 1, TREES_PER_CHECK))
     curve = error_after_each_tree(rows, [model]).where(F.col("n_trees").isin(checks))
-    points = rows.selectExpr("0", rmse_of_mean).union(curve.select("n_trees", "rmse"))
-    return dict(sorted(points.collect()))
+    return dict(sorted(curve.select("n_trees", "rmse").collect()))

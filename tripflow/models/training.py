@@ -4,8 +4,9 @@ import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
-from itertools import pairwise
+from itertools import islice, pairwise
 
+import pyarrow as pa
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from tripflow.errors import MissingInputError
 from tripflow.frames.reshape import named
 from tripflow.frames.typed import literal_table
-from tripflow.models.export import as_regressor
+from tripflow.models.export import as_regressor, as_tree, export_nodes
 from tripflow.models.histograms import Node, PackedTrips
 from tripflow.operators.features import SEED
 from tripflow.runtime import materialize, run_concurrently
@@ -146,6 +147,27 @@ class TrainingSet:
             if (number + 1) % TREES_PER_CHECKPOINT == 0:
                 examples = materialize(examples)
 
+    def grow_in_steps(self, label: str, boosting: Boosting, step: int) -> Iterator[pa.Table]:
+        """The nodes of the whole model each time that it has grown by ``step`` more trees."""
+        steps, trees = range(boosting.trees // step), []
+        if self.packed:
+            # An export takes a dozen Spark jobs, whether of one tree or of all.
+            growth = self._boost_packed(label, boosting)
+            for _ in steps:
+                trees += islice(growth, step)
+                yield export_nodes(self._spark, self._pipeline_of(trees, boosting))
+            return
+
+        def export(number: int, tree: tuple[PipelineModel, float]) -> pa.Table:
+            return as_tree(export_nodes(self._spark, tree[0]), number, weight=tree[1])
+
+        numbered = enumerate(self.grow(label, boosting))
+        for _ in steps:
+            # Each tree is exported while the next one is being fitted.
+            exports = (partial(export, *tree) for tree in islice(numbered, step))
+            trees += run_concurrently(self._spark, exports)
+            yield pa.concat_tables(trees)
+
     def _examples(self, label: str, boosting: Boosting) -> DataFrame:
         if boosting.partitions != self._partitions:
             raise ValueError(f"these rows are laid out for fits in {self._partitions} partitions")
