@@ -199,3 +199,10 @@ def test_a_model_that_grows_in_steps_is_exported_once_per_step(rows, packed, fit
     assert (half.trees.n_trees, whole.trees.n_trees, load.call_count) == (2, 4, 2)
     gap = F.abs(whole.output() - F.col("at_once"))
     assert with_prediction(rows, fitted, "at_once").agg(F.max(gap)).first()[0] < 1e-9
+
+
+def test_only_packed_blocks_are_shuffled(rows, monkeypatch):
+    monkeypatch.setattr(histograms, "materialize", store := Mock(wraps=histograms.materialize))
+    TrainingSet(rows, pack_above=0)
+    after_packing, before_packing = plan_of(*store.call_args.args).rsplit("MapInArrow", 1)
+    assert "Exchange" in after_packing and "Exchange" not in before_packing

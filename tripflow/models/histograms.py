@@ -73,16 +73,14 @@ class PackedTrips:
         self._fields = _lay_out(borders.values())
         cores = rows.sparkSession.sparkContext.defaultParallelism
         tasks = cores * math.ceil(n_rows / TRIPS_PER_TASK / cores)
-        lot = F.pmod(F.xxhash64(*borders, *labels), F.lit(_LOTS)).alias("lot")
-        # Copies of a trip share a lot. With their source in the key, they do not share a task.
-        source = F.spark_partition_id()
-        dealt = rows.select(*borders, *labels, lot).repartition(tasks, "lot", source)
+        lot = F.pmod(F.xxhash64(*borders, *labels), F.lit(_LOTS))
         # One array per trip reaches Python much faster than a column for each of its values.
-        trips = dealt.select(F.array(*borders, *labels, "lot").cast("array<double>").alias("trip"))
+        trips = rows.select(F.array(*borders, *labels, lot).cast("array<double>").alias("trip"))
         layout = ["codes binary", "lots binary"]
         layout += [f"{y}_values binary, {y}_total double, {y}_count bigint" for y in labels]
         pack = partial(_pack, dict(borders), self._fields, list(labels))
-        self.blocks = materialize(trips.mapInArrow(pack, ", ".join(layout)))
+        # Trips are packed where they are read, so that only their blocks are shuffled.
+        self.blocks = materialize(trips.mapInArrow(pack, ", ".join(layout)).repartition(tasks))
         means = (f"try_divide(sum({y}_total), sum({y}_count)) AS {y}" for y in labels)
         self.label_means = self.blocks.selectExpr(*means).first().asDict()
 
