@@ -118,8 +118,11 @@ def start_features(
     Every input split holds all 24 hours. Rows are therefore regrouped by hour, with busy hours
     split among tasks, or each task would leave 24 small files.
     """
-    rows = with_features(keep_clean(trips, rules)).withColumn("ingested_at", F.current_timestamp())
-    return sink.append(rows.select(*STREAMED_FEATURES).hint("rebalance", "hour"), ["hour"])
+    by_hour = with_features(keep_clean(trips, rules)).hint("rebalance", "hour")
+    # The stage that holds the batch's time is compiled anew for every batch, and so never warms up.
+    # Added after the shuffle, the time leaves the code that reads and cleans the same for all.
+    rows = by_hour.withColumn("ingested_at", F.current_timestamp())
+    return sink.append(rows.select(*STREAMED_FEATURES), ["hour"])
 
 
 def start_silver(

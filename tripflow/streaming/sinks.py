@@ -5,11 +5,12 @@ and restarted from its checkpoint ends up with the table of an uninterrupted run
 is plain Parquet. The others change rows, and are kept as a ``SnapshotTable``.
 """
 
+import time
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager, suppress
 from dataclasses import dataclass
-from threading import Thread
+from threading import Lock, Thread
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,11 +20,17 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tripflow.errors import TableInUseError
 from tripflow.sources.sinks import MAX_ROWS_PER_FILE, is_fed_by_stream, unsorted_writes
 from tripflow.sources.snapshots import SnapshotTable
-from tripflow.sources.storage import list_names
+from tripflow.sources.storage import as_uri, list_names
 
 TRIGGER_SECONDS = 30
 
 _WHOLE = "all"
+_LOG_FILES_SETTING = "spark.sql.streaming.checkpointFileManagerClass"
+_PLAIN_RENAMES = (
+    "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+)
+# No stream may pick up a setting that is made for the start of another.
+_one_start_at_a_time = Lock()
 
 
 @dataclass(frozen=True)
@@ -49,7 +56,7 @@ class Sink:
         # Every batch looks up in the session how to write, so the setting must outlast the start.
         with ExitStack() as setting:
             setting.enter_context(unsorted_writes(spark))
-            stream = self._start(spark, writer.options(**options))
+            stream = self._start(spark, writer.options(**options), self._is_local(spark))
             Thread(target=_hold_while, args=(stream, setting.pop_all()), daemon=True).start()
         return stream
 
@@ -112,14 +119,41 @@ class Sink:
 
         return self._start(spark, figures.writeStream.outputMode(mode).foreachBatch(publish))
 
-    def _start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+    def _is_local(self, spark: SparkSession) -> bool:
+        folders = self.target_dir, self.checkpoint_dir
+        return all(as_uri(spark, folder).startswith("file:") for folder in folders)
+
+    def _start(
+        self, spark: SparkSession, writer: DataStreamWriter, plain_renames: bool = False
+    ) -> StreamingQuery:
         if list_names(spark, self.target_dir) and not list_names(spark, self.checkpoint_dir):
             raise TableInUseError(f"{self.target_dir} was not written from {self.checkpoint_dir}")
         if self.until_caught_up:
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=f"{self.trigger_seconds} seconds")
-        return writer.option("checkpointLocation", self.checkpoint_dir).start()
+        writer = writer.option("checkpointLocation", self.checkpoint_dir)
+        with _one_start_at_a_time:
+            if plain_renames and spark.conf.get(_LOG_FILES_SETTING, None) is None:
+                return _start_with_plain_renames(spark, writer)
+            return writer.start()
+
+
+def _start_with_plain_renames(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+    """Start a stream whose logs are in local or mounted folders.
+
+    A batch commits to four logs, each by a rename. Without Hadoop's native library, Spark's default
+    way to that rename first looks for links, with a child process for every look.
+    """
+    spark.conf.set(_LOG_FILES_SETTING, _PLAIN_RENAMES)
+    try:
+        stream = writer.start()
+        # Sources open their logs in the stream's own thread.
+        while stream.isActive and stream.status["message"].startswith("Initializing"):
+            time.sleep(0.01)
+        return stream
+    finally:
+        spark.conf.unset(_LOG_FILES_SETTING)
 
 
 def _hold_while(stream: StreamingQuery, held: ExitStack) -> None:
