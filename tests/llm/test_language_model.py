@@ -1,5 +1,7 @@
 import random
 from collections import Counter, defaultdict
+from dataclasses import replace
+from itertools import cycle
 from math import log10
 
 import numpy as np
@@ -10,6 +12,7 @@ from tripflow.errors import TripflowError
 from tripflow.llm import language_model
 from tripflow.llm.hash_arrays import HashArrays
 from tripflow.llm.language_model import FALLBACK_DISCOUNTS, NgramModel, fit_ngram_model
+from tripflow.llm.text import text_bytes
 
 
 class Textbook:
@@ -88,6 +91,39 @@ def test_a_model_too_large_to_map_whole_gives_the_same_scores(spark, monkeypatch
     assert by_id(model.score(docs, max_mapped_bytes=0), *columns) == in_place
 
 
+def keys_sent_by_one_task(spark, texts: list[str]) -> Counter:
+    """How often a task that counts these texts sends each word to its shard."""
+    rows = documents(spark, enumerate(texts)).coalesce(1).select(text_bytes())
+    sent = language_model._partial_counts(rows, 1, HashArrays("unused", 3, 1, True), None)
+    return Counter(key for row in sent.collect() for key in np.frombuffer(row["keys"], np.uint64))
+
+
+def test_a_task_sends_common_words_once_and_carries_no_more_than_its_limit(spark, monkeypatch):
+    texts = [f"the the of of rare{number}" for number in range(200)] * 2
+    monkeypatch.setattr(language_model, "_CHUNK_BYTES", 200)
+    assert Counter(keys_sent_by_one_task(spark, texts).values()) == {1: 204}
+
+    monkeypatch.setattr(language_model, "_CARRIED_KEYS", 3)
+    seen = np.array([[1, 9, 10_000, 7, 1, 8, 2]], float)
+    carried, sent = language_model._carried_and_sent(seen)
+    assert (seen[0, carried].tolist(), seen[0, sent].tolist()) == ([9, 8, 7], [2, 1, 1, 10_000])
+
+
+def test_the_model_is_the_same_however_many_chunks_counts_are_carried_over(spark, monkeypatch):
+    # More different words than a task carries, and one that is too frequent to be carried.
+    many = " ".join(f"n{number}" for number in range(language_model._CARRIED_KEYS + 100))
+    texts = [*chatter(100), None, "", many, "again " * 5_000, *chatter(100), None, " "]
+    docs = documents(spark, zip(cycle([1, 1, None]), texts)).coalesce(1)
+    asked = dict(enumerate([*chatter(40, 1), None, "", "again again", "n7 n8 n9"]))
+    at_once = fit_ngram_model(docs)
+    monkeypatch.setattr(language_model, "_CHUNK_BYTES", 3_000)
+    in_chunks = fit_ngram_model(docs)
+    assert replace(in_chunks, folder=at_once.folder) == at_once
+    textbook = Textbook(texts, 3)
+    scores = by_id(in_chunks.score(documents(spark, asked.items())), "score")
+    assert scores == pytest.approx({key: textbook.score(text) for key, text in asked.items()})
+
+
 def test_the_chances_of_all_next_tokens_add_up_to_one():
     textbook = Textbook(chatter(300), 3)
     tokens = [*textbook.following[()], b"unknown"]

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.errors import TripflowError
-from tripflow.llm.arrays import ODD, Ragged, bounds_of, changes, scramble
+from tripflow.llm.arrays import ODD, Ragged, bounds_of, changes, scramble, stable_order
 from tripflow.llm.hash_arrays import HashArrays, read_file, write_file
 from tripflow.llm.spill import steps
 from tripflow.llm.tables import Scratch, annotate, shuffles_released, tasks_for, unused_name
@@ -43,6 +43,11 @@ MAX_MAPPED_BYTES = 16 << 30
 
 _START, _END = scramble(np.array([1, 2], np.uint64))
 _CHUNK_BYTES = 2 << 20
+_CARRIED_KEYS = 1 << 17
+# Counts are sent in single precision, in which a large sum would lose its fractions.
+_MAX_CARRIED_TOTAL = 1 << 12
+# How finely fractional counts are told apart when they are put in order.
+_SHARE_STEPS = 1 << 12
 _MERGE_KEYS = 1 << 20
 _SCORES = {"n_tokens": "long", "n_known": "long", "base_score": "double", "score": "double"}
 
@@ -186,29 +191,61 @@ def _arrays(folder: str, shards: int, n: int, order: int) -> HashArrays:
 
 
 def _partial_counts(texts: DataFrame, n: int, arrays: HashArrays, longer: HashArrays | None):
-    """Counts of the n-grams, added up per chunk of text and packed into one row per shard."""
+    """Counts of the n-grams, added up per chunk of text and packed into one row per shard.
+
+    The common n-grams would be sent again with every chunk. A task instead carries a fixed number
+    of them from each chunk into the next, and sends their sums.
+    """
+
+    def send(keys: np.ndarray, counts: np.ndarray, chosen: np.ndarray) -> Iterator[pa.RecordBatch]:
+        if parts := {shard: chosen[own] for shard, own in arrays.by_shard(keys[chosen])}:
+            yield pa.record_batch(
+                {
+                    "shard": np.array(list(parts), np.int32),
+                    "keys": [keys[own].tobytes() for own in parts.values()],
+                    "counts": [_pack(np.float32(counts.take(own, 1))) for own in parts.values()],
+                }
+            )
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         look_up = longer and longer.reader()
+        keys, counts = np.empty(0, np.uint64), np.empty((arrays.width, 0))
         for chunk in chunks(batches, _CHUNK_BYTES):
-            tokens = _tokens(chunk["text"])
-            grams = list(_ngrams(tokens, n + bool(longer)))
-            reports = _reports(tokens, longer and look_up(grams[n]))
+            grams, reports = _occurrences(chunk["text"], n, look_up)
             # Sums of this many reports are still exact in single precision.
-            for part in steps(len(tokens.values), 1 << 22):
-                keys, counts = _add_up(grams[n - 1][part], reports[:, part])
-                counts, (shards, parts) = counts.astype(np.float32), zip(*arrays.by_shard(keys))
-                yield pa.record_batch(
-                    {
-                        "shard": np.array(shards, np.int32),
-                        "keys": [keys[own].tobytes() for own in parts],
-                        "counts": [_pack(counts[:, own]) for own in parts],
-                    }
-                )
+            for part in steps(len(grams), 1 << 22):
+                keys, counts = _add_up([keys, grams[part]], [counts, reports[:, part]])
+                carried, sent = _carried_and_sent(counts)
+                yield from send(keys, counts, sent)
+                keys, counts = keys[carried], counts.take(carried, 1)
+            # Two chunks' occurrences are never in memory together.
+            del grams, reports
+        yield from send(keys, counts, np.arange(len(keys)))
 
     return texts.mapInArrow(count, "shard int, keys binary, counts binary")
 
 
+def _occurrences(texts: pa.Array, n: int, look_up: Callable | None):
+    """The n-gram that ends at each token and its ``_reports``, given a reader of the next order."""
+    tokens = _tokens(texts)
+    grams = list(_ngrams(tokens, n + bool(look_up)))
+    return grams[n - 1], _reports(tokens, look_up and look_up(grams[n]))
+
+
+def _carried_and_sent(counts: np.ndarray) -> list[np.ndarray]:
+    """The places of the n-grams that are the likeliest to occur again, and those of the others.
+
+    Both are in the order of their counts, since equal counts side by side compress to very little.
+    """
+    totals = counts.sum(axis=0)
+    small = totals < _MAX_CARRIED_TOTAL
+    rarity = np.where(small, _MAX_CARRIED_TOTAL - counts[SEEN], _MAX_CARRIED_TOTAL + 1)
+    # Among n-grams seen equally often, low shares show that other texts have them too.
+    by_shares = stable_order(totals * _SHARE_STEPS)
+    order = by_shares[stable_order(rarity[by_shares])]
+    return np.split(order, [min(np.count_nonzero(small), _CARRIED_KEYS)])
+
+
 def _store(reported: DataFrame, arrays: HashArrays) -> list[int]:
     """Add up and write every shard. Returns the number of tokens and the order's spectrum."""
 
@@ -222,9 +259,9 @@ def _store(reported: DataFrame, arrays: HashArrays) -> list[int]:
                 keys.append(np.frombuffer(row["keys"], np.uint64))
                 counts.append(_unpack(row["counts"], np.float32, arrays.width, len(keys[-1])))
                 if (waiting := waiting + len(keys[-1])) > _MERGE_KEYS:
-                    merged = _add_up(np.concatenate(keys), np.hstack(counts))
+                    merged = _add_up(keys, counts)
                     keys, counts, waiting = [merged[0]], [merged[1]], 0
-        keys, counts = _add_up(np.concatenate(keys), np.hstack(counts))
+        keys, counts = _add_up(keys, counts)
         counts = np.rint(counts, out=counts).astype(np.int64)
         arrays.write(key[0].as_py(), keys, counts)
         adjusted = _adjusted(counts.T)
@@ -345,9 +382,13 @@ def _reports(tokens: Ragged, longer: np.ndarray | None) -> np.ndarray:
     return reports
 
 
-def _add_up(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    distinct, slots = np.unique(keys, return_inverse=True)
-    return distinct, np.array([np.bincount(slots, row) for row in counts], float)
+def _add_up(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The different keys of several parts, ascending, and the sums of their counts."""
+    distinct, slots = np.unique(np.concatenate(keys), return_inverse=True)
+    sums = np.empty((len(counts[0]), len(distinct)))
+    for row, parts in enumerate(zip(*counts)):
+        sums[row] = np.bincount(slots, np.concatenate(parts, dtype=float))
+    return distinct, sums
 
 
 def _adjusted(counts: np.ndarray) -> np.ndarray:
