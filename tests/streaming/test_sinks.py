@@ -10,7 +10,7 @@ from tests.builders import data_files, write_file
 from tests.compare import rows_of
 from tripflow.errors import TableInUseError
 from tripflow.sources import snapshots
-from tripflow.sources.sinks import overwrite_table
+from tripflow.sources.sinks import overwrite_table, replace_partitions
 from tripflow.streaming.sinks import Sink, finish
 
 COUNTS = {"key": "bigint", "count": "bigint"}
@@ -84,3 +84,32 @@ def test_accumulated_totals_need_no_state_but_their_own_checkpoint(sink, deliver
         deliver("accumulate", replace(sink, checkpoint_dir=str(tmp_path / "new")))
     with pytest.raises(StreamingQueryException, match="not in step"):
         deliver("accumulate", replace(sink, target_dir=str(tmp_path / "empty")), 2)
+
+
+def test_totals_are_added_up_again_only_for_parts_that_are_stored(
+    spark, sink, deliver, monkeypatch
+):
+    plans = []
+
+    def note_the_plan(rows, *place):
+        plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        replace_partitions(rows, *place)
+
+    monkeypatch.setattr(snapshots, "replace_partitions", note_the_plan)
+    for keys in [(2, 2, 4), (1,), (1, 2)]:
+        deliver("accumulate", sink, *keys)
+    assert ["sum(" in plan for plan in plans] == [False, False, True]
+    assert ["InMemoryRelation" in plan for plan in plans] == [False, True, True]
+    stored = snapshots.SnapshotTable(spark, sink.target_dir).read(COUNTS)
+    assert rows_of(stored) == [(1, 2), (2, 3), (4, 1)]
+
+
+def test_a_first_batch_that_is_written_twice_counts_once(spark, sink, deliver, monkeypatch):
+    def crash_before_the_manifest(*_):
+        raise OSError("power cut")
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power"):
+        patch.setattr(snapshots, "overwrite_table", crash_before_the_manifest)
+        deliver("accumulate", sink, 1, 2, 2)
+    deliver("accumulate", sink)
+    assert rows_of(snapshots.SnapshotTable(spark, sink.target_dir).read(COUNTS)) == [(1, 1), (2, 2)]

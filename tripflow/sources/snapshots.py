stream_settled_rides: write new days without adding them up again

Symptom: A batch's rides were aggregated twice, even for days of which the table held nothing.
Evidence: On 0.08 GB, 3.5 M tallies were cached, scanned to list their days, then scanned and aggregated again in the stage with the largest task, 92 MB.
Fix: Only totals of stored days are merged. An empty table takes its batch in one uncached pass and notes the days while writing. The manifest that tells which days are stored is read once per version.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 735 -> 570 s, shuffle 2.30 -> 2.29 GB, spill 0.00 -> 0.00 GB, read 4.04 -> 1.37 GB, longest task 15 -> 19 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 2433 -> 1714 s, shuffle 13.72 -> 13.70 GB, spill 0.00 -> 0.00 GB, read 24.13 -> 8.20 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 617 -> 422 s, shuffle 2.34 -> 2.32 GB, spill 0.00 -> 0.00 GB, read 4.10 -> 1.38 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -8,8 +8,9 @@ take turns too, so the table does not grow with the number of changes.
 """
 
 from collections.abc import Collection
+from functools import lru_cache
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.frames.typed import literal_table
@@ -31,6 +32,8 @@ class SnapshotTable:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        # A version's manifest never changes, and reading it takes a job.
+        self._turns = lru_cache(maxsize=1)(self._read_turns)
 
     def version(self) -> int:
         """The number of the latest change, from 0; -1 before the first."""
@@ -38,6 +41,10 @@ class SnapshotTable:
         numbers = sorted((int(path.rpartition("=")[2]) for path in paths), reverse=True)
         return next((n for n in numbers if is_complete(self.spark, self._manifest_dir(n))), -1)
 
+    def parts(self) -> set[str]:
+        """The names of the current parts."""
+        return set(self._turns(self.version()))
+
     def read(self, schema: Schema) -> DataFrame:
         """The current rows; none if nothing has been published."""
         rows = self.read_parts({**schema, DELETED: "boolean"})
@@ -54,26 +61,35 @@ class SnapshotTable:
             return literal_table(self.spark, [], schema)
         return self.spark.read.schema(ddl(schema)).parquet(*paths)
 
-    def publish(self, rows: DataFrame, parts: Collection[str]) -> None:
-        """Make the next version, in which these rows replace the named parts.
+    def publish(self, rows: DataFrame, parts: Collection[str] | None = None) -> None:
+        """Make the next version, in which these rows replace the parts that they belong to.
 
-        The rows name theirs in a column ``part``, and each named part must have some. Names consist
-        of letters, digits and dashes.
+        The rows name theirs in a column ``part``. Names consist of letters, digits and dashes.
+        ``parts`` lists exactly those names; without it, they are noted while the rows are written.
         """
         version = self.version()
         turns = self._turns(version)
-        moved = {part: (turns.get(part, -1) + 1) % TURNS for part in parts}
-        if moved:
-            choices = ([part for part in moved if moved[part] == turn] for turn in range(TURNS))
-            turn = F.coalesce(*(F.when(rows["part"].isin(own), n) for n, own in enumerate(choices)))
-            placed = rows.withColumn("turn", turn).hint("rebalance", "part")
-            replace_partitions(placed, child(self.folder, "rows"), ["part", "turn"])
-        turns.update(moved)
+        ahead = {part: (turn + 1) % TURNS for part, turn in turns.items()}
+        placed = rows.hint("rebalance", "part")
+        if parts is None:
+            written, names = Observation(), F.collect_set(F.struct("part")).alias("names")
+            self._write(placed.observe(written, names), ahead)
+            parts = [row.part for row in written.get["names"]]
+        elif parts:
+            self._write(placed, {part: ahead[part] for part in parts if part in ahead})
+        turns = turns | {part: ahead.get(part, 0) for part in parts}
         manifest = literal_table(self.spark, [(list(turns), list(turns.values()))], _MANIFEST)
         numbered = manifest.withColumn("version", F.lit(version + 1))
         overwrite_table(numbered, self._manifest_dir(version + 1), ["version"])
 
-    def _turns(self, version: int) -> dict[str, int]:
+    def _write(self, rows: DataFrame, turns: dict[str, int]) -> None:
+        """Write each part to the folder of its turn. One that is not listed takes its first."""
+        choices = ([part for part in turns if turns[part] == turn] for turn in range(TURNS))
+        listed = (F.when(F.col("part").isin(own), n) for n, own in enumerate(choices))
+        placed = rows.withColumn("turn", F.coalesce(*listed, F.lit(0)))
+        replace_partitions(placed, child(self.folder, "rows"), ["part", "turn"])
+
+    def _read_turns(self, version: int) -> dict[str, int]:
         if version < 0:
             return {}
         return dict(zip(*read_parquet(self.spark, self._manifest_dir(version), _MANIFEST).first()))

@@ -82,10 +82,10 @@ class Sink:
     ) -> StreamingQuery:
         """Keep totals whose keys never stop growing in the table alone, with no state in Spark.
 
-        ``summarize`` gives the totals of a batch, and ``add_up`` merges rows of totals that have
-        the same key. Only the parts that a batch touches are read and rewritten; ``part`` must
-        follow from the key. The table's version is the number of its last batch, so none is added
-        twice.
+        ``summarize`` gives the totals of a batch, one row per key, and ``add_up`` merges rows of
+        totals that have the same key. Only the stored parts that a batch touches are read, added up
+        and rewritten; the totals of a new part are written as they are. ``part`` must follow from
+        the key. The table's version is the number of its last batch, so none is added twice.
         """
         spark = rows.sparkSession
         table = SnapshotTable(spark, self.target_dir)
@@ -97,11 +97,17 @@ class Sink:
                 raise TableInUseError(
                     f"{self.target_dir} is not in step with {self.checkpoint_dir}"
                 )
-            with _handed_to(spark, summarize(batch)) as totals:
-                name = part.cast("string").alias("part")
-                touched = {row.part for row in totals.select(name).distinct().collect()}
-                stored = table.read_parts(dict(totals.dtypes), touched)
-                table.publish(add_up(stored.unionByName(totals)).select("*", name), touched)
+            name, known = part.cast("string").alias("part"), table.parts()
+            # Finding the stored parts to read takes a pass of its own; an empty table needs none.
+            with _handed_to(spark, summarize(batch), cached=bool(known)) as totals:
+                names = totals.select(name).distinct()
+                touched = {row.part for row in names.collect()} if known else None
+                revisited = known.intersection(touched or ())
+                is_revisited = F.lit(True) if revisited == touched else name.isin(revisited)
+                stored = table.read_parts(dict(totals.dtypes), revisited)
+                merged = add_up(stored.unionByName(totals.where(is_revisited)))
+                current = merged.unionByName(totals.where(~is_revisited))
+                table.publish(current.select("*", name), touched)
 
         return self._start(spark, rows.writeStream.foreachBatch(merge))
 
@@ -163,10 +169,13 @@ def _hold_while(stream: StreamingQuery, held: ExitStack) -> None:
 
 
 @contextmanager
-def _handed_to(spark: SparkSession, batch: DataFrame) -> Iterator[DataFrame]:
-    """A batch's rows, computed once, in a session that may plan adaptively, unlike the stream's."""
+def _handed_to(spark: SparkSession, batch: DataFrame, cached: bool = True) -> Iterator[DataFrame]:
+    """A batch's rows in a session that may plan adaptively, unlike the stream's.
+
+    Unless they are ``cached``, every action computes them anew.
+    """
     view = f"batch_{uuid.uuid4().hex}"
-    batch.persist().createGlobalTempView(view)
+    (batch.persist() if cached else batch).createGlobalTempView(view)
     try:
         yield spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
     finally:
