@@ -1,12 +1,16 @@
+from unittest.mock import patch
+
 import pytest
 
-from tests.builders import trip, trips
-from tests.compare import assert_rows, assert_same, rows_of
+from tests.builders import NAN, trip, trips
+from tests.compare import assert_rows, assert_same, plan_of, rows_of
 from tripflow.errors import MissingInputError
-from tripflow.jobs.gold import build_gold, build_pair_table, merge_delivery, write_gold
+from tripflow.frames.typed import conform
+from tripflow.jobs.gold import build_gold, build_pair_table, merge_delivery, read_gold, write_gold
 from tripflow.jobs.silver import read_silver, write_silver
 from tripflow.operators.pairs import pair_means
-from tripflow.schemas import PAIR
+from tripflow.schemas import FLEET_MONTH, PAIR, SILVER
+from tripflow.sources.sinks import overwrite_table
 from tripflow.tracking.run_log import RunLog
 
 
@@ -26,6 +30,19 @@ def test_a_second_build_leaves_the_same_tables_and_logs_again(spark, lake):
     assert (f"{lake.gold_dir}/dist_media",) in rows_of(log.params(), "param_value")
 
 
+@pytest.mark.parametrize("copies", [0, 3])
+def test_one_read_of_the_features_serves_the_log_and_the_totals(spark, lake, copies):
+    uncleaned = trips(spark, [trip(), trip(pu=None), trip(fare=NAN)] * copies)
+    overwrite_table(conform(uncleaned, SILVER), lake.silver_dir, FLEET_MONTH)
+    with patch("tripflow.jobs.gold.read_gold", wraps=read_gold) as reads:
+        totals = build_gold(spark, lake.silver_dir, lake.gold_dir, lake.log_dir)
+    assert [read.args[2] for read in reads.call_args_list].count("features") == 1
+    assert "FileScan" not in plan_of(totals)
+    assert ("features", copies) in rows_of(totals, "table_name", "n_rows")
+    logged = rows_of(RunLog(spark, lake.log_dir).metrics(), "metric_key", "metric_value")
+    assert logged == [("gold_features_rows", copies)]
+
+
 def test_a_merge_updates_inserts_and_removes_pairs_and_can_be_repeated(spark, lake):
     yellow = [trip(1, 2), trip(3, 4), trip(5, 6), trip(7, 8)] * 4
     green = [trip(1, 2), trip(3, 4), trip(7, 8, month="2024-02")]

@@ -3,10 +3,10 @@ from pathlib import Path
 import pytest
 
 from tests.builders import data_files, data_folder, trip, trips, write_file, zone
-from tests.compare import assert_rows, assert_same, rows_of
+from tests.compare import assert_rows, assert_same, plan_of, rows_of
 from tripflow.errors import CheckFailedError, MissingInputError, TableInUseError
 from tripflow.jobs import silver
-from tripflow.schemas import FLEET_MONTH, GREEN_TRIPS
+from tripflow.schemas import FLEET_MONTH, FLEETS, GREEN_TRIPS
 from tripflow.sources.bronze import BronzeFolder, monthly_file_name
 from tripflow.streaming.jobs import start_silver
 from tripflow.streaming.sinks import Sink, finish
@@ -54,6 +54,13 @@ def test_a_load_replaces_the_whole_table_unless_told_to_keep_other_months(spark,
     assert_rows(totals.select("metric_value"), [(3.0,), (1.0,), (1.0,)])
 
 
+def test_a_load_does_not_scan_the_stored_trips_for_its_yields(spark, bronze_dir, lake, monkeypatch):
+    plans = []
+    monkeypatch.setattr(silver, "_log_yields", lambda _, yields: plans.append(plan_of(yields)))
+    silver.load_silver(spark, bronze_dir, lake.silver_dir, lake.log_dir)
+    assert plans[0].count("FileScan") == len(FLEETS)
+
+
 def test_a_load_without_its_inputs_is_logged_and_writes_no_table(spark, tmp_path, lake):
     with pytest.raises(MissingInputError):
         silver.load_silver(spark, str(tmp_path / "absent"), lake.silver_dir, lake.log_dir)

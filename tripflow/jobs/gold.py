lakehouse_monthly_refresh: log row counts without rescanning tables

Symptom: A load and a gold build each went through all the trips they had just written, only to log how many there were.
Evidence: On 0.09 GB, the passes over silver and over the features took 3.95 M rows each, of 45.5 M rows read in all.
Fix: Silver's rows per partition come from the Parquet footers, by Spark's aggregate pushdown. A gold build reads its control totals once, logs the number of features from them and hands them to the caller.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 633 -> 499 s, shuffle 0.09 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 3.01 -> 3.01 GB, longest task 21 -> 15 s, peak JVM execution memory of a task 38 -> 38 MB; at 6 GB of input CPU 3520 -> 1723 s, shuffle 0.26 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 17.81 -> 17.81 GB, longest task 40 -> 18 s, peak JVM execution memory of a task 42 -> 42 MB; with hot keys, at 1 GB of input CPU 1148 -> 566 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 3.03 -> 3.03 GB, longest task 41 -> 20 s, peak JVM execution memory of a task 38 -> 38 MB.

@@ -11,15 +11,16 @@ from collections.abc import Callable, Iterable, Sequence
 from functools import partial, reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from tripflow.errors import MissingInputError
+from tripflow.frames.reshape import named
 from tripflow.jobs.silver import months_without_clean_trips, read_silver
 from tripflow.operators.cleaning import DEFAULT_RULES, CleaningRules, keep_clean
 from tripflow.operators.features import training_table
 from tripflow.operators.pairs import means_from_totals, pair_totals
 from tripflow.operators.summaries import hourly_totals, kpis_from_totals
-from tripflow.runtime import run_concurrently
+from tripflow.runtime import materialize, run_concurrently
 from tripflow.schemas import FLEET_MONTH, GOLD_TABLES
 from tripflow.sources.bronze import Dataset
 from tripflow.sources.sinks import overwrite_table, replace_partitions
@@ -52,10 +53,14 @@ _CONTROL_COLUMNS = {
 }
 
 
-def build_gold(spark: SparkSession, silver_dir: str, gold_dir: str, log_dir: str) -> DataFrame:
+def build_gold(
+    spark: SparkSession, silver_dir: str, gold_dir: str, log_dir: str, with_silver: bool = False
+) -> DataFrame:
     """Replace the three gold tables from the stored silver table, and return ``control_totals``.
 
     Each table scans only the few columns it needs, which is cheaper than caching silver for all.
+    The totals are read from the stored tables once, for the run log and the caller alike, and do
+    not follow later changes. ``with_silver`` adds those of the silver table.
     """
     paths = {
         "gold_features_path": child(gold_dir, "features"),
@@ -65,8 +70,12 @@ def build_gold(spark: SparkSession, silver_dir: str, gold_dir: str, log_dir: str
     with RunLog(spark, log_dir).start_run(ETL_EXPERIMENT, GOLD_RUN, paths) as run:
         silver = read_silver(spark, silver_dir)
         run_concurrently(spark, [partial(_rebuild, silver, gold_dir, name) for name in RECIPES])
-        run.log_metrics({"gold_features_rows": read_gold(spark, gold_dir, "features").count()})
-    return control_totals(spark, gold_dir)
+        totals = control_totals(spark, gold_dir, silver_dir if with_silver else None)
+        metrics = named(gold_features_rows="max(if(table_name = 'features', n_rows, NULL))")
+        measured = Observation()
+        totals = materialize(totals.observe(measured, *metrics))
+        run.log_metrics(measured.get)
+    return totals
 
 
 def write_gold(clean_trips: DataFrame, gold_dir: str, name: str) -> DataFrame:

@@ -20,7 +20,7 @@ from tripflow.runtime import materialize, run_concurrently
 from tripflow.schemas import FLEET_MONTH, SILVER
 from tripflow.sources.bronze import BronzeFolder, Dataset
 from tripflow.sources.sinks import create_table, overwrite_table, replace_partitions
-from tripflow.sources.tables import read_parquet
+from tripflow.sources.tables import read_parquet, rows_per_partition
 from tripflow.tracking.reports import yield_as_metrics
 from tripflow.tracking.run_log import ETL_EXPERIMENT, SILVER_RUN, Run, RunLog, StartListener
 
@@ -65,9 +65,9 @@ def load_silver(
         trips = combine_fleets(bronze.trips(datasets))
         store = reload_months if keep_other_months else write_silver
         store(trips, silver_dir, bronze.zones(), rules)
-        silver = read_silver(spark, silver_dir)
-        _log_yields(run, _stored_yields(trips, silver, datasets or []))
-    return silver
+        stored = rows_per_partition(spark, silver_dir, FLEET_MONTH)
+        _log_yields(run, _stored_yields(trips, stored, datasets or []))
+    return read_silver(spark, silver_dir)
 
 
 def write_silver(
@@ -140,12 +140,12 @@ def quarantine(
     return stored
 
 
-def _stored_yields(trips: DataFrame, silver: DataFrame, datasets: Sequence[Dataset]) -> DataFrame:
+def _stored_yields(trips: DataFrame, stored: DataFrame, datasets: Sequence[Dataset]) -> DataFrame:
     """The yield of the loaded files; one that was asked for but holds no rows has zeros."""
     asked_for = literal_table(trips.sparkSession, datasets, dict.fromkeys(FLEET_MONTH, "string"))
     rows = (
         trips.selectExpr(*FLEET_MONTH, "1 AS raw", "0 AS clean")
-        .union(silver.selectExpr(*FLEET_MONTH, "0", "1"))
+        .union(stored.selectExpr(*FLEET_MONTH, "0", "n_rows"))
         .union(asked_for.selectExpr(*FLEET_MONTH, "0", "0"))
     )
     counts = rows.groupBy(*FLEET_MONTH).agg(

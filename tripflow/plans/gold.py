@@ -16,7 +16,7 @@ from tripflow.operators.pairs import busiest_pairs
 from tripflow.operators.sketches import distinct_pairs_per_period, duration_percentiles_per_pair
 from tripflow.operators.summaries import describe_columns, pace_by_weekday_hour
 from tripflow.plans import inputs
-from tripflow.runtime import materialize, scratch_dir
+from tripflow.runtime import scratch_dir
 from tripflow.schemas import LABELS, PAIR
 from tripflow.sources.lake import Lake
 
@@ -54,16 +54,13 @@ def lakehouse_monthly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Control totals of silver and gold, before and after the green fleet's later delivery."""
     lake = Lake.under(scratch_dir(spark, "lake"))
     load_silver(spark, data_dir, lake.silver_dir, lake.log_dir)
-    build_gold(spark, lake.silver_dir, lake.gold_dir, lake.log_dir)
-
-    def stored_totals(phase: str) -> DataFrame:
-        totals = control_totals(spark, lake.gold_dir, lake.silver_dir)
-        return totals.selectExpr(f"'{phase}' AS phase", "*")
-
-    before = materialize(stored_totals("before"))
+    before = build_gold(spark, lake.silver_dir, lake.gold_dir, lake.log_dir, with_silver=True)
     delivery, zones = inputs.redelivered_trips(spark, data_dir), inputs.zones(spark, data_dir)
     refresh_months(delivery, zones, lake.silver_dir, lake.gold_dir)
-    return before.unionByName(stored_totals("after"))
+    after = control_totals(spark, lake.gold_dir, lake.silver_dir)
+    return before.selectExpr("'before' AS phase", "*").unionByName(
+        after.selectExpr("'after' AS phase", "*")
+    )
 
 
 def describe_gold_features(spark: SparkSession, data_dir: str) -> DataFrame:

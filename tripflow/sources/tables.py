@@ -1,11 +1,19 @@
 """Reading Parquet tables with a declared schema."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tripflow.frames.typed import literal_table
 from tripflow.schemas import INPUT_TABLES, Schema, ddl
 from tripflow.sources.storage import child, exists
 
+# Only Spark's newer Parquet reader can answer a count from the files' footers.
+_COUNT_FROM_FOOTERS = {
+    "spark.sql.sources.useV1SourceList": "",
+    "spark.sql.parquet.aggregatePushdown": "true",
+}
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps a table. It may be one file or a folder of files."""
@@ -32,3 +40,16 @@ def read_if_present(spark: SparkSession, path: str, schema: Schema) -> DataFrame
     if exists(spark, path):
         return read_parquet(spark, path, schema)
     return literal_table(spark, [], schema)
+
+
+def rows_per_partition(spark: SparkSession, path: str, partition_by: Sequence[str]) -> DataFrame:
+    """The ``n_rows`` of each partition of a stored table, at a cost per file instead of per row.
+
+    The count runs in a session of its own, so that no other read meets the settings it needs.
+    """
+    counter, keys = spark.newSession(), dict.fromkeys(partition_by, "string")
+    settings = spark.conf.getAll | _COUNT_FROM_FOOTERS
+    for key, value in settings.items() - counter.conf.getAll.items():
+        counter.conf.set(key, value)
+    counts = read_parquet(counter, path, keys).groupBy(*partition_by).count().collect()
+    return literal_table(spark, counts, {**keys, "n_rows": "bigint"})
